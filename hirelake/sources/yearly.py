@@ -1,0 +1,26 @@
+"""Derived tables with one folder per ``hire_year``, so that a year can be read or replaced alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hirelake.sources.storage import read_parquet
+
+YEAR = "hire_year"
+
+
+def write_by_year(rows: DataFrame, path: str, year: int | None = None) -> DataFrame:
+    """Write all years of ``rows``, or only ``year``, and return the table at ``path`` as read back.
+
+    A year that is written replaces its earlier contents, and other years stay as they are. Rows
+    without a year get a folder of their own. Rebalancing gives a busy year as many tasks as its
+    size calls for, and a stray year one file.
+    """
+    if year is None:
+        writer = rows.hint("rebalance", YEAR).write.partitionBy(YEAR)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    else:
+        one_year = rows.where(F.col(YEAR) == year).drop(YEAR).hint("rebalance")
+        one_year.write.mode("overwrite").parquet(f"{path}/{YEAR}={year}")
+    return read_parquet(rows.sparkSession, rows.schema, path).select(*rows.columns)
