@@ -25,6 +25,7 @@ _ALIKE_IN_LATIN = "dlokvh"
 _PLACEHOLDER_KEYS = ("a n", "none", "null", "tbd", "unknovn")
 
 _ASIDE = r'\([^()]*+\)|(?<=\s)"[^"]*+"'
+_PLAIN_NAME = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
 
 
 def _accented_letters() -> dict[str, str]:
@@ -40,14 +41,19 @@ def name_key(name: Column) -> Column:
     Accents, punctuation, remarks in brackets and nicknames in quotes go, and Cyrillic is transliterated.
     Other scripts stay as they are.
     """
+    plain_words = F.split(F.translate(F.lower(name), _ALIKE, _ALIKE_IN_LATIN), " ")
+    words = F.when(name.rlike(_PLAIN_NAME), plain_words).otherwise(_latin_words(name))
+    return F.array_join(F.sort_array(words), " ")
+
+
+def _latin_words(name: Column) -> Column:
     text = F.lower(F.regexp_replace(name, _ASIDE, " "))
     for letter, spelled in _SPELLED_OUT.items():
         text = F.replace(text, F.lit(letter), F.lit(spelled))
     accented = _accented_letters()
     letters = "".join(accented) + _CYRILLIC + _ALIKE
     plain = F.translate(text, letters, "".join(accented.values()) + _CYRILLIC_IN_LATIN + _ALIKE_IN_LATIN)
-    words = F.regexp_extract_all(F.regexp_replace(plain, r"[\p{M}']", ""), F.lit(r"[\p{L}\p{N}]++"), 0)
-    return F.array_join(F.sort_array(words), " ")
+    return F.regexp_extract_all(F.regexp_replace(plain, r"[\p{M}']", ""), F.lit(r"[\p{L}\p{N}]++"), 0)
 
 
 def names_a_person(key: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
+from hirelake.functions.evaluation import once
 
 PAIR = ("department_id", "job_id")
 NAMES = ("department", "job")
@@ -27,7 +28,7 @@ def hired_in(hires: DataFrame, year: int, last_year: int | None = None) -> DataF
 def with_report_period(hires: DataFrame) -> DataFrame:
     """Add ``hire_year`` (UTC) and ``hire_quarter`` (as written), both null without a valid date."""
     text = F.col("datetime")
-    dated = hires.withColumn("hire_year", dates.utc_year(text))
+    dated = hires.withColumn("hire_year", once(dates.utc_year(text)))
     return dated.withColumn("hire_quarter", F.when(F.col("hire_year").isNotNull(), dates.written_quarter(text)))
 
 
@@ -49,9 +50,8 @@ def quarter_counts(hires: DataFrame, year: int) -> DataFrame:
 
 def quarter_counts_by_year(hires: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hires with a valid date per ``hire_year`` and combination of ``keys``, in ``q1`` to ``q4``."""
-    counts = count_by_quarter(with_report_period(hires), ["hire_year", *keys], F.col("hire_quarter"))
-    # Undated hires count in no quarter. Dropping them only now saves parsing every date a second time.
-    return counts.where(year_total() > 0)
+    dated = with_report_period(hires).where(F.col("hire_year").isNotNull())
+    return count_by_quarter(dated, ["hire_year", *keys], F.col("hire_quarter"))
 
 
 def year_total() -> Column:

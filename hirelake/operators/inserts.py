@@ -28,18 +28,19 @@ def with_consecutive_ids(rows: DataFrame, order: Sequence[str], after: int) -> D
 
 
 def first_ids(uploads: DataFrame, after: int) -> DataFrame:
-    """``(upload_id, first_id)``: where each upload's ids begin if every line gets one, counting on from ``after``.
+    """``(upload_id, line_count, first_id)``, if every line gets an id and they count on from ``after``.
 
     Lines know their place in their file, so only the uploads' ``line_count`` has to be put in order.
     """
     sizes = OrderedRows.of(uploads.select("upload_id", "line_count"), ["upload_id"])
     placed = sizes.sum_before("earlier_lines", F.col("line_count")).rows
-    return placed.select("upload_id", (F.col("earlier_lines") + 1 + after).alias("first_id"))
+    return placed.select("upload_id", "line_count", (F.col("earlier_lines") + 1 + after).alias("first_id"))
 
 
 def with_line_ids(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """The lines of the uploads in ``starts``, with ``id`` counting up from each upload's ``first_id``."""
-    return lines.join(starts, "upload_id").withColumn("id", F.col("line_no") - 1 + F.col("first_id")).drop("first_id")
+    placed = lines.join(starts, "upload_id").withColumn("id", F.col("line_no") - 1 + F.col("first_id"))
+    return placed.select(*lines.columns)
 
 
 def with_missing_ids_generated(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import LINE_ORDER, first_ids, with_line_ids
-from hirelake.operators.keys import largest_id, not_stored
+from hirelake.operators.keys import largest_id
 from hirelake.operators.upload_rules import has_bad_key, is_header, is_short, typed_lines
-from hirelake.plans.ingest.uploads import UPLOAD_STATUS
+from hirelake.plans.ingest.uploads import QUARANTINE_STATUS, UPLOAD_STATUS
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES
 from hirelake.scratch import staged
 from hirelake.sources.keyed import not_in_ledger
@@ -17,7 +17,6 @@ from hirelake.sources.uploads import inbox_lines
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
 QUARANTINED_LINES = "quarantined_lines"
-QUARANTINE_STATUS = "quarantine_status"
 
 _KINDS = ("blank", "header", "short", "bad_key", "loaded")
 _SET_ASIDE = ("short", "bad_key")
@@ -32,7 +31,8 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     pending = not_in_ledger(lines.where(is_meant_for(HIRES)), warehouse, QUARANTINE_STATUS, "upload_id")
     if warehouse.has(UPLOAD_STATUS):
-        pending = not_stored(pending, warehouse.read(UPLOAD_STATUS).where(F.col("status") == "loaded"), ["upload_id"])
+        loaded_whole = warehouse.read(UPLOAD_STATUS).where(F.col("status") == "loaded")
+        pending = pending.join(loaded_whole, "upload_id", "left_anti")
 
     sorted_lines = staged(_sorted_by_kind(pending))
     uploads = staged(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from hirelake.operators.keys import largest_id, union_all
 from hirelake.operators.upload_rules import MAX_LINES, TYPED_COLUMNS, typed_lines, verdicts
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES, KEYED_TABLES, RECORD_KEY, UPLOADS
 from hirelake.scratch import staged
+from hirelake.session import side_by_side
 from hirelake.sources.keyed import Load, by_table, not_in_ledger, stored_keys
 from hirelake.sources.routing import is_meant_for
 from hirelake.sources.uploads import archived_lines, inbox_lines
@@ -20,6 +22,9 @@ from hirelake.sources.warehouse import Warehouse, open_for_writing
 # One row per upload. Where its hires got new ids, ``first_id`` traces them back to their lines.
 UPLOAD_STATUS = "upload_status"
 
+# One row per upload that was loaded line by line instead.
+QUARANTINE_STATUS = "quarantine_status"
+
 
 def load_uploads(
     warehouse: Warehouse,
@@ -36,28 +41,40 @@ def load_uploads(
 
     A caller whose ``lines`` are meant for only some of the tables can say so in ``tables``.
     """
-    typed = staged(typed_lines(not_in_ledger(lines, warehouse, UPLOAD_STATUS, "upload_id")).select(*TYPED_COLUMNS))
+    for ledger in (UPLOAD_STATUS, QUARANTINE_STATUS):
+        lines = not_in_ledger(lines, warehouse, ledger, "upload_id")
+    typed = staged(typed_lines(lines).select(*TYPED_COLUMNS))
     files = staged(verdicts(typed, max_lines, keep_ids))
     accepted = files.where(F.col("status") == "loaded")
     rows = typed.where(F.col("line_no").isNotNull()).drop("field_count")
 
-    records, receipts = [], []
+    steps = []
     if own_id_tables := [table for table in tables if keep_ids or table != HIRES]:
-        offered = rows.where(F.col("target").isin(own_id_tables)).join(accepted, "upload_id", "left_semi")
-        new = staged(first_new_rows(offered, stored_keys(warehouse, own_id_tables), LINE_ORDER, RECORD_KEY))
-        records.append(new)
-        receipts.append(new.groupBy("upload_id").agg(F.count("*"), F.lit(None).cast("long")))
+        steps.append(partial(_under_own_ids, warehouse, rows, accepted, own_id_tables))
     if HIRES in tables and not keep_ids:
-        is_hire = F.col("target") == HIRES
-        starts = staged(first_ids(accepted.where(is_hire), largest_id(warehouse.read(HIRES)) or 0))
-        records.append(with_line_ids(rows.where(is_hire), starts))
-        receipts.append(accepted.join(starts, "upload_id").select("upload_id", "line_count", "first_id"))
-
-    written = union_all(records)
-    receipt = union_all(frame.toDF("upload_id", "rows_written", "first_id") for frame in receipts)
-    status = files.drop("line_count").join(receipt, "upload_id", "left").fillna({"rows_written": 0})
-    warehouse.commit(append={**by_table(written, tables), UPLOAD_STATUS: status})
-    return Load(warehouse.read(UPLOAD_STATUS).drop("first_id"), written)
+        steps.append(partial(_under_new_ids, warehouse, rows, accepted))
+    records, receipts = map(union_all, zip(*side_by_side(warehouse.spark, *steps)))
+
+    status = files.drop("line_count").join(receipts, "upload_id", "left").fillna({"rows_written": 0})
+    warehouse.commit(append={**by_table(records, tables), UPLOAD_STATUS: status})
+    return Load(warehouse.read(UPLOAD_STATUS).drop("first_id"), records)
+
+
+def _under_own_ids(
+    warehouse: Warehouse, rows: DataFrame, accepted: DataFrame, tables: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines for these tables whose id is new, and each upload's count of them."""
+    offered = rows.where(F.col("target").isin(*tables)).join(accepted, "upload_id", "left_semi")
+    new = staged(first_new_rows(offered, stored_keys(warehouse, tables), LINE_ORDER, RECORD_KEY))
+    counts = new.groupBy("upload_id").agg(F.count("*").alias("rows_written"))
+    return new, counts.withColumn("first_id", F.lit(None).cast("long"))
+
+
+def _under_new_ids(warehouse: Warehouse, rows: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted hire lines with the next free ids, and each upload's count and first id."""
+    is_hire = F.col("target") == HIRES
+    starts = first_ids(accepted.where(is_hire), largest_id(warehouse.read(HIRES)) or 0)
+    return with_line_ids(rows.where(is_hire), starts), starts.withColumnRenamed("line_count", "rows_written")
 
 
 def load_hire_uploads(warehouse: Warehouse, uploads: DataFrame, max_lines: int | None = MAX_LINES) -> Load:

@@ -22,7 +22,6 @@ from hirelake.schemas import DEPARTMENTS, HIRE_BATCHES, HIRE_COLUMNS, HIRES, JOB
 from hirelake.scratch import staged
 from hirelake.sources.keyed import not_in_ledger
 from hirelake.sources.warehouse import Warehouse, open_for_writing
-from hirelake.sources.yearly import write_by_year
 
 ALL_YEARS = "hires_by_quarter_all_years"
 
@@ -98,4 +97,4 @@ def hires_by_quarter_all_years(
     hires = warehouse.read(HIRES) if year is None else hire_counts.hired_in(warehouse.read(HIRES), year)
     counts = hire_counts.quarter_counts_by_year(hires, PAIR)
     report = add_up(with_names(counts, warehouse.read(DEPARTMENTS), warehouse.read(JOBS)), ["hire_year", *NAMES])
-    return write_by_year(report, f"{warehouse.location}/{ALL_YEARS}", year)
+    return warehouse.replace_partitions(ALL_YEARS, report, "hire_year", only=year)

@@ -10,7 +10,6 @@ from hirelake.operators.hire_counts import with_department_name, with_job_name,
 from hirelake.operators.missing import fill_missing, lacks_any, require_nothing_missing
 from hirelake.schemas import DEPARTMENTS, HIRE_VALUES, HIRES, JOBS
 from hirelake.sources.warehouse import Warehouse, open_for_writing
-from hirelake.sources.yearly import write_by_year
 
 SILVER_HIRES = "silver_hires"
 SILVER_HIRES_BY_YEAR = "silver_hires_by_year"
@@ -55,4 +54,4 @@ def silver_hires_by_year(
         "job",
         "imputed",
     )
-    return write_by_year(silver, f"{warehouse.location}/{SILVER_HIRES_BY_YEAR}", year)
+    return warehouse.replace_partitions(SILVER_HIRES_BY_YEAR, silver, "hire_year", only=year)

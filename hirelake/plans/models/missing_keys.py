@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions import dates
 from hirelake.operators.choices import ChoiceModel
-from hirelake.operators.hire_counts import PAIR, count_hires, hired_in, with_known_flag
+from hirelake.operators.hire_counts import PAIR, count_hires, hired_in, with_known_flag, with_report_period
 from hirelake.schemas import DEPARTMENTS, FOREIGN_KEY, HIRES, JOBS, REPORT_YEAR
 from hirelake.scratch import staged
 from hirelake.sources.warehouse import read_table, read_tables
@@ -18,7 +17,7 @@ def _likeliest_ids(spark: SparkSession, location: str, dimension: str, test_from
     label = FOREIGN_KEY[dimension]
     (feature,) = set(PAIR) - {label}
     hires, stored = read_tables(spark, location, HIRES, dimension)
-    hires = with_known_flag(hires, stored, label, "labelled").withColumn("hire_year", dates.utc_year(F.col("datetime")))
+    hires = with_report_period(with_known_flag(hires, stored, label, "labelled"))
 
     training = hires.where(F.col("labelled") & (F.col("hire_year") < test_from))
     model = ChoiceModel.fit(training, feature, label, last_year=test_from - 1, top=top)

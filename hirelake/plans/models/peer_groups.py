@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.evaluation import once
 from hirelake.operators.keys import join_summary
 from hirelake.operators.kmeans import kmeans
 from hirelake.plans.reports.job_mix import stored_pair_counts
@@ -40,5 +41,5 @@ def _profiles(pairs: DataFrame) -> DataFrame:
         lambda job: F.struct((job.hires / F.col("hires") / F.col("length")).alias("value"), job.job_id.alias("dim")),
     )
     departments = pairs.groupBy("department_id").agg(F.sum("hires").alias("hires"), counts.alias("counts"))
-    measured = departments.withColumn("length", F.explode(F.array(length)))
+    measured = departments.withColumn("length", once(length))
     return measured.select("department_id", "hires", entries.alias("entries"))

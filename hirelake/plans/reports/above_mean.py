@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions import dates
 from hirelake.operators import hire_counts
 from hirelake.operators.hire_counts import above_mean, count_hires, hired_in, sorted_by_total
 from hirelake.schemas import DEPARTMENTS, HIRES, REPORT_YEAR
@@ -50,14 +49,15 @@ def departments_hiring_more_than(
 def departments_above_mean_by_year(spark: SparkSession, location: str) -> DataFrame:
     """List the departments above the mean for every year, with the ``streak`` of years they have been so."""
     hires, departments = read_tables(spark, location, HIRES, DEPARTMENTS)
-    year = dates.utc_year(F.col("datetime")).alias("hire_year")
-    counts = count_hires(hires, year, F.col("department_id").alias("id"), name="total_hired")
+    dated = hire_counts.with_report_period(hires).where(F.col("hire_year").isNotNull())
+    counts = count_hires(dated, "hire_year", F.col("department_id").alias("id"), name="total_hired")
     totals = counts.join(departments, "id")
     means = totals.groupBy("hire_year").agg(F.avg("total_hired").alias("mean_hired"))
     above = totals.join(means, "hire_year").where(F.col("total_hired") > F.col("mean_hired"))
 
     # Along a run of consecutive years, the year minus its position stays the same.
-    runs = above.withColumn("run", F.col("hire_year") - F.row_number().over(Window.partitionBy("id").orderBy("hire_year")))
+    position = F.row_number().over(Window.partitionBy("id").orderBy("hire_year"))
+    runs = above.withColumn("run", F.col("hire_year") - position)
     streak = F.row_number().over(Window.partitionBy("id", "run").orderBy("hire_year"))
     return runs.select("hire_year", "id", "department", "total_hired", "mean_hired", streak.alias("streak"))
 
@@ -74,6 +74,6 @@ def departments_against_overall_mean(spark: SparkSession, location: str, year: i
     everyone = by_total.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     mean = F.sum(total * tied).over(everyone) / F.sum(tied).over(everyone)
     rank = F.sum(tied).over(by_total) - tied + 1
-    standings = totals.groupBy(total).count()
-    standings = standings.select(total, mean.alias("mean_hired"), (total > mean).alias("above_mean"), rank.alias("hiring_rank"))
+    standing = [mean.alias("mean_hired"), (total > mean).alias("above_mean"), rank.alias("hiring_rank")]
+    standings = totals.groupBy(total).count().select(total, *standing)
     return totals.join(standings, "total_hired").select(*departments.columns, *standings.columns)

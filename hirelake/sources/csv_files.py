@@ -4,12 +4,13 @@ Small files, the usual case, are each read by one task and numbered in place, wi
 Files above ``whole_file_limit`` are read in splits like any large text, and the numbering is then
 carried across the splits. The result is the same either way.
 
-Subfolders are not entered, and names that start with ``_`` or ``.`` are hidden, as always in Spark.
+Files in subfolders are not read, and names that start with ``_`` or ``.`` are hidden, as always in Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import posixpath
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -36,40 +37,49 @@ class CsvFiles:
 
     def __init__(self, spark: SparkSession, folders: Sequence[str], whole_file_limit: int = WHOLE_FILE_LIMIT):
         """``folders`` are paths or globs. One that names no folder is an error; an empty folder is not."""
-        for folder in folders:
-            if not Folder(spark, folder).matches_a_folder():
-                raise FileNotFoundError(f"No such folder: {folder}")
         self._spark = spark
         self._limit = whole_file_limit
+        roots = {root for folder in folders for root in Folder(spark, folder).expand()}
+        # Spark enters subfolders that look like partitions, unless it is told to enter them all.
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         with _listing_in_few_tasks(spark):
-            self._files = spark.read.format("binaryFile").load([str(folder) for folder in folders])
+            files = reader.load([escape_glob(root) for root in sorted(roots)])
+
+        # Scans pass over files of zero bytes, so the list comes from the file index, spelled as scans spell it.
+        listed = {uri.replace(":///", ":/", 1) for uri in files.inputFiles()}
+        self._uris = sorted(uri for uri in listed if unquote(posixpath.dirname(uri)) in roots)
+        subfolders = {posixpath.dirname(uri) for uri in listed.difference(self._uris)}
+        self._files = files.where(~_parent(F.col("_metadata.file_path")).isin(*subfolders))
+
+    @property
+    def names(self) -> list[str]:
+        """The name of every file."""
+        return [unquote(posixpath.basename(uri)) for uri in self._uris]
 
     def lines(self) -> DataFrame:
         """Every file's lines, numbered from 1."""
-        small, large = self._by_size(self._files)
-        parts = [self._listing(), _numbered_in_place(small, csv_text.lines(_content()))]
-        if large:
-            parts.append(self._split_lines(large).rows.select("path", "number", "text"))
-        return _located(union_all(parts))
+        return self._numbered(self._files, csv_text.lines, lambda paths: self._split_lines(paths).rows)
 
     def records(self, file_names: Sequence[str]) -> DataFrame:
         """The quoted-CSV records of the files with one of these names. Other files are not opened."""
-        small, large = self._by_size(self._files.where(F.col("_metadata.file_name").isin(*file_names)))
-        parts = [self._listing(), _numbered_in_place(small, csv_text.records(_content()))]
-        if large:
-            parts.append(self._split_records(large))
-        return _located(union_all(parts))
-
-    def _listing(self) -> DataFrame:
-        """Scans pass over files of zero bytes, so the names come from Spark's file index."""
-        paths = self._spark.createDataFrame(pa.table({"path": pa.array(self._files.inputFiles(), pa.string())}))
-        return paths.withColumns({"number": F.lit(None).cast("long"), "text": F.lit(None).cast("string")})
+        wanted = self._files.where(F.col("_metadata.file_name").isin(*file_names))
+        return self._numbered(wanted, csv_text.records, self._split_records)
 
-    def _by_size(self, files: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The small files, and the paths of the large ones. Sizes are known without opening a file."""
+    def _numbered(
+        self, files: DataFrame, cut: Callable[[Column], Column], read_in_splits: Callable[[Sequence[str]], DataFrame]
+    ) -> DataFrame:
+        path = F.col("_metadata.file_path").alias("path")
         is_large = F.col("_metadata.file_size") > self._limit
-        large = files.where(is_large).select("_metadata.file_path").collect()
-        return files.where(~is_large), [path for (path,) in large]
+        small = _located(files.where(~is_large).select(path, F.col("content").cast("string")))
+        pieces = small.select("folder", "file_name", F.posexplode(cut(F.col("content"))).alias("index", "text"))
+        parts = [_located(self._file_rows()), pieces.withColumn("number", F.col("index").cast("long") + 1)]
+        if large := [file.path for file in files.where(is_large).select(path).collect()]:
+            parts.append(_located(read_in_splits(large)))
+        return union_all(part.select("folder", "file_name", "number", "text") for part in parts)
+
+    def _file_rows(self) -> DataFrame:
+        paths = self._spark.createDataFrame(pa.table({"path": pa.array(self._uris, pa.string())}))
+        return paths.withColumns({"number": F.lit(None).cast("long"), "text": F.lit(None).cast("string")})
 
     def _split_lines(self, paths: Sequence[str]) -> OrderedRows:
         """A split is read in order by one task, so its start and a rising id give the order of lines."""
@@ -130,19 +140,11 @@ def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_LISTING_TASKS, before)
 
 
-def _content() -> Column:
-    return F.col("content").cast("string")
-
-
-def _numbered_in_place(files: DataFrame, pieces: Column) -> DataFrame:
-    exploded = files.select(F.col("_metadata.file_path").alias("path"), F.posexplode(pieces).alias("index", "text"))
-    return exploded.select("path", (F.col("index").cast("long") + 1).alias("number"), "text")
+def _parent(path: Column) -> Column:
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def _located(rows: DataFrame) -> DataFrame:
-    """Split ``path``, a URI that the index spells ``file:///`` and scans ``file:/``, at its last slash."""
-    uri = F.replace(F.replace("path", F.lit(":///"), F.lit(":/")), F.lit("+"), F.lit("%2B"))
-    path = F.url_decode(uri)
-    file_name = F.substring_index(path, "/", -1)
-    folder = F.left(path, F.length(path) - F.length(file_name) - 1)
-    return rows.select(folder.alias("folder"), file_name.alias("file_name"), "number", "text")
+    """Turn ``path``, a URI, into folder and file name. URL decoding would read a plus as a space."""
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return rows.select(_parent(path).alias("folder"), F.substring_index(path, "/", -1).alias("file_name"), "*")

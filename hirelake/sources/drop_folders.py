@@ -14,25 +14,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text
+from hirelake.functions.evaluation import once
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
 from hirelake.sources.routing import file_names, target_of
 
 FILE_FIELDS = ("folder", "file_name", "file_id")
 
+# An archived file of more bytes than this is parsed by many tasks.
+SPREAD_ABOVE = 2 * 1024 * 1024
+
 
 def _as_records(pieces: DataFrame) -> DataFrame:
-    return pieces.select(
+    return pieces.withColumn("fields", once(csv_text.quoted_fields(F.col("text")))).select(
         F.struct(*FILE_FIELDS).alias("file"),
         target_of(F.col("file_name")).alias("target"),
         F.col("number").alias("record_no"),
-        csv_text.quoted_fields(F.col("text")).alias("fields"),
+        "fields",
     )
 
 
-def archived_records(folder_files: DataFrame) -> DataFrame:
-    """The records of files that are kept as rows, each with its whole ``content``. No shuffle."""
-    records = F.when(target_of(F.col("file_name")).isNotNull(), csv_text.records(F.col("content")))
-    pieces = folder_files.select(*FILE_FIELDS, F.posexplode_outer(records).alias("index", "text"))
+def archived_records(folder_files: DataFrame, spread_above: int = SPREAD_ABOVE) -> DataFrame:
+    """The records of files that are kept as rows, each with its whole ``content``.
+
+    The task that reads a file cuts it into records. Taking those apart costs far more, so the records of
+    a large file are spread out first. Small files need no shuffle.
+    """
+    texts = F.when(target_of(F.col("file_name")).isNotNull(), csv_text.records(F.col("content")))
+    records = F.posexplode_outer(texts).alias("index", "text")
+    is_large = F.octet_length("content") > spread_above
+    small, large = (folder_files.where(size).select(*FILE_FIELDS, records) for size in (~is_large, is_large))
+    pieces = small.unionByName(large.hint("rebalance"))
     return _as_records(pieces.withColumn("number", F.col("index").cast("long") + 1))
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.keys import not_stored, union_all
+from hirelake.operators.keys import union_all
 from hirelake.schemas import KEYED_TABLES, RECORD_KEY, as_records, as_table
 from hirelake.sources.warehouse import Warehouse
 
@@ -55,4 +55,6 @@ def not_in_ledger(rows: DataFrame, warehouse: Warehouse, ledger: str, key: str)
 
     A job commits its ledger together with the rows it writes, so this is exactly what a restart has to do.
     """
-    return not_stored(rows, warehouse.read(ledger), [key]) if warehouse.has(ledger) else rows
+    if not warehouse.has(ledger):
+        return rows
+    return rows.join(warehouse.read(ledger).select(key), key, "left_anti").select(*rows.columns)

@@ -14,9 +14,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options: str) -> DataFrame:
     """Read Parquet under a known schema, which saves the job that would infer it."""
-    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+    return spark.read.load([escape_glob(path) for path in paths], "parquet", schema, **options)
 
 
 class Folder:
@@ -37,9 +37,27 @@ class Folder:
         """Whether the folder holds ``name``, or without a name whether it exists itself."""
         return self._fs.exists(self._child(name))
 
-    def matches_a_folder(self) -> bool:
-        """Whether the path, which may be a glob, names at least one folder."""
-        return any(match.isDirectory() for match in self._fs.globStatus(self._root) or ())
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths in the folder whose names match a glob."""
+        return self._paths(self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")))
+
+    def expand(self) -> list[str]:
+        """What the path matches when taken as a glob. It is an error if no folder is among that."""
+        matches = self._fs.globStatus(self._root)
+        if not any(match.isDirectory() for match in matches or ()):
+            raise FileNotFoundError(f"No such folder: {self.path}")
+        return self._paths(matches)
+
+    def _paths(self, statuses) -> list[str]:
+        if not statuses:
+            return []
+        # Fetching the paths from the JVM one by one would take longer than listing them did.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0")
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""

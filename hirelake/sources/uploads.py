@@ -10,37 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text
+from hirelake.functions.evaluation import once
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
 
 _INBOX_NAME = r"(?s)\A(-?[0-9]+)_(.*)"
 
 
+def _as_lines(pieces: DataFrame) -> DataFrame:
+    split = pieces.withColumn("fields", once(csv_text.plain_fields(F.col("text"))))
+    return split.select("upload_id", "file_name", F.col("number").alias("line_no"), "fields")
+
+
 def archived_lines(uploads: DataFrame) -> DataFrame:
     """The lines of uploads that are kept as rows, each with its whole ``content``. No shuffle."""
     lines = F.posexplode_outer(csv_text.lines(F.col("content"))).alias("index", "text")
-    return uploads.select("upload_id", "file_name", lines).select(
-        "upload_id",
-        "file_name",
-        (F.col("index").cast("long") + 1).alias("line_no"),
-        csv_text.plain_fields(F.col("text")).alias("fields"),
-    )
+    pieces = uploads.select("upload_id", "file_name", lines)
+    return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1))
 
 
 def inbox_lines(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """The lines of the files in ``inbox``, which are named ``<upload id>_<file name>``.
 
     The id gives the load order and tells a restart what is already in, as in ``17_jobs.csv``. A file
-    without one fails the job rather than being passed over in silence.
+    without an id of its own fails the job, rather than being passed over or mixed up with another.
     """
+    files = CsvFiles(spark, [inbox], whole_file_limit)
     stored_name = F.col("file_name")
-    complaint = F.concat(F.lit("Inbox files must be named <upload id>_<file name>, but found "), stored_name)
-    upload_id = F.coalesce(F.regexp_extract(stored_name, _INBOX_NAME, 1).try_cast("long"), F.raise_error(complaint))
-    return CsvFiles(spark, [inbox], whole_file_limit).lines().select(
-        upload_id.alias("upload_id"),
-        F.regexp_extract(stored_name, _INBOX_NAME, 2).alias("file_name"),
-        F.col("number").alias("line_no"),
-        csv_text.plain_fields(F.col("text")).alias("fields"),
-    )
+    upload_id = F.regexp_extract(stored_name, _INBOX_NAME, 1).try_cast("long")
+    ids = files.listing().groupBy(upload_id.alias("id")).agg(F.count("*").alias("files"), F.min(stored_name))
+    if misnamed := ids.where(F.col("id").isNull() | (F.col("files") > 1)).first():
+        raise ValueError(f"Inbox files must be named <unique upload id>_<file name>, unlike {misnamed[-1]}")
+    given_name = F.regexp_extract(stored_name, _INBOX_NAME, 2)
+    return _as_lines(files.lines().withColumns({"upload_id": upload_id, "file_name": given_name}))
 
 
 def scan_inbox(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:

@@ -4,7 +4,7 @@ A warehouse is a folder. It may start with plain ``<table>.parquet`` files or fo
 writes new Parquet under ``loads/<load id>/<table>`` and then publishes one small file,
 ``commits/<number>.json``, which lists the folders that make up each table from then on.
 
-That gives the loaders what plain ``append`` cannot:
+That gives the loaders what plain ``append`` and ``overwrite`` cannot:
 
 * A job that stops half-way leaves only folders that no commit lists, so nobody reads them.
 * Rows and the status report about them become visible in the same step, so a restart can tell
@@ -18,20 +18,23 @@ from __future__ import annotations
 
 import copy
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.operators.keys import among, union_all
 from hirelake.schemas import SCHEMAS, no_rows
 from hirelake.scratch import new_folder
+from hirelake.session import side_by_side
 from hirelake.sources.storage import Folder, read_parquet
 
 _LOAD_ID = r".*/loads/([0-9a-f]{32})/"
@@ -53,15 +56,6 @@ class Changes:
     """The notes to commit with the derived table, so that these changes are not offered again."""
 
 
-def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
-
-
-def _load_id(folder: str) -> str:
-    match = re.match(_LOAD_ID, folder)
-    return match.group(1) if match else ""
-
-
 class Warehouse:
     """The tables at a location, as of the latest commit when it was opened or that it made itself."""
 
@@ -70,20 +64,10 @@ class Warehouse:
         self._folder = Folder(spark, location)
         self.location = self._folder.path
         self.version = self._latest_version()
-        self._state: dict[str, Any] = {"base": None, "folders": {}, "schemas": {}, "notes": {}}
+        self._state: dict[str, Any] = {"base": None, "folders": {}, "schemas": {}, "partitioned_by": {}, "notes": {}}
         if self.version:
             self._state = json.loads(self._folder.read_text(_commit_file(self.version)))
 
-    def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes find the last of any number of them."""
-        version, step = 0, 1
-        while step:
-            if self._folder.exists(_commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
     def landing_path(self, table: str) -> str:
         """Where the plain Parquet of ``table`` lies, and where further files of a feed arrive."""
         return f"{self._state['base'] or self.location}/{table}.parquet"
@@ -92,26 +76,16 @@ class Warehouse:
         """The paths that make up a table, oldest first; none if it does not exist yet."""
         listed = self._state["folders"].get(table)
         if listed is not None:
-            return [f"{self.location}/{path}" if path.startswith("loads/") else path for path in listed]
-        base = Folder(self.spark, self._state["base"]) if self._state["base"] else self._folder
-        return [self.landing_path(table)] if base.exists(f"{table}.parquet") else []
+            return [self.location + path[1:] if path.startswith("./") else path for path in listed]
+        return [self.landing_path(table)] if Folder(self.spark, self.landing_path(table)).exists() else []
 
     def has(self, table: str) -> bool:
         """Whether the table exists, be it empty."""
-        return bool(self.folders(table))
-
-    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """A table, or the given folders of it. A declared table that does not exist yet is empty."""
-        schema = self._schema(table)
-        folders = self.folders(table) if folders is None else folders
-        return read_parquet(self.spark, schema, *folders) if folders else no_rows(self.spark, schema)
+        return table in self._state["folders"] or bool(self.folders(table))
 
-    def _schema(self, table: str) -> StructType:
-        if table in SCHEMAS:
-            return SCHEMAS[table]
-        if table in self._state["schemas"]:
-            return StructType.fromJson(self._state["schemas"][table])
-        raise LookupError(f"There is no table {table} at {self.location}")
+    def read(self, table: str) -> DataFrame:
+        """A table. One that is declared in ``hirelake.schemas`` but does not exist yet is empty."""
+        return self._read(table, self.folders(table))
 
     def note(self, name: str) -> Any:
         """What a job recorded under ``name`` with an earlier commit, or None."""
@@ -120,11 +94,12 @@ class Warehouse:
     def changes(self, table: str, seen_by: str) -> Changes | None:
         """What has happened to a table since the derived table ``seen_by`` was made; None if nothing."""
         seen, folders = self.note(seen_by), self.folders(table)
-        loads = [_load_id(folder) for folder in folders]
+        # A load never changes, but more files may land in the plain table.
+        loads = [_load_id(folder) or f"{Folder(self.spark, folder).size()} plain bytes" for folder in folders]
         if seen == loads:
             return None
         only_added = seen is not None and loads[: len(seen)] == seen
-        return Changes(self.read(table, folders[len(seen) :] if only_added else folders), only_added, {seen_by: loads})
+        return Changes(self._read(table, folders[len(seen) :] if only_added else folders), only_added, {seen_by: loads})
 
     def commit(
         self,
@@ -137,9 +112,15 @@ class Warehouse:
         Returns what was written, read back. A declared table may be given further columns: they are
         in what this returns, but reading the table leaves them out.
         """
-        replace = replace or {}
-        retired = {table: self.folders(table) for table in replace}
-        return self._commit({**(append or {}), **replace}, retired, notes or {})
+        tables = {**(append or {}), **(replace or {})}
+        paths = self._write(tables)
+        state = self._draft()
+        for table, rows in tables.items():
+            kept = [] if replace and table in replace else self.folders(table)
+            self._list(state, table, rows, [*kept, paths[table]])
+        state["notes"].update(notes or {})
+        self._publish(state)
+        return {table: read_parquet(self.spark, rows.schema, paths[table]) for table, rows in tables.items()}
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str] = ("id",)) -> None:
         """Put ``rows``, unique by ``key``, in place of the stored rows with their keys and add the rest.
@@ -147,52 +128,95 @@ class Warehouse:
         Only the loads that hold one of the keys are rewritten. ``rows`` is read several times, so
         hand in a staged frame.
         """
-        if not self.has(table):
-            self.commit(append={table: rows})
-            return
-        keys = rows.select(*key)
-        stored = self.read(table).select(*key, F.col("_metadata.file_path").alias("path"))
-        holders = stored.join(keys, list(key), "left_semi").select(F.regexp_extract("path", _LOAD_ID, 1)).distinct()
-        load_ids = {load_id for (load_id,) in holders.collect()}
-        touched = [folder for folder in self.folders(table) if _load_id(folder) in load_ids]
-        untouched_rows = self.read(table, touched).join(keys, list(key), "left_anti")
-        self._commit({table: rows.unionByName(untouched_rows)}, {table: touched}, {})
+        kept, merged = self.folders(table), rows
+        if kept:
+            stored = self.read(table).select(*key, F.col("_metadata.file_path").alias("path"))
+            holders = among(stored, rows, key).select(F.regexp_extract("path", _LOAD_ID, 1)).distinct()
+            load_ids = {load_id for (load_id,) in holders.collect()}
+            touched = self._read(table, [folder for folder in kept if _load_id(folder) in load_ids])
+            kept = [folder for folder in kept if _load_id(folder) not in load_ids]
+            merged = rows.unionByName(touched.join(rows.select(*key), list(key), "left_anti"))
+        state = self._draft()
+        self._list(state, table, rows, [*kept, self._write({table: merged})[table]])
+        self._publish(state)
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, only: int | None = None) -> DataFrame:
+        """Write a table with one folder per value of ``column``, and return it as read back.
+
+        With ``only``, just that value's rows are written and replaced, and the other folders stay. Each task
+        writes its share of every value, so nothing is shuffled; the column should have few values.
+        """
+        kept = []
+        if only is not None:
+            rows = rows.where(F.col(column) == only)
+            kept = [folder for folder in self.folders(table) if not folder.endswith(f"/{column}={only}")]
+        path = self._write({table: rows}, partition_by=[column])[table]
+        state = self._draft()
+        self._list(state, table, rows, [*kept, *Folder(self.spark, path).find(f"{column}=*")])
+        state["partitioned_by"][table] = column
+        self._publish(state)
+        return self.read(table)
 
     def branch(self, location: str) -> Warehouse:
         """A warehouse at ``location`` that starts from these tables without copying or changing them.
 
-        If ``location`` already holds commits, that warehouse is opened instead, so that a job which
-        is started again carries on where it stopped.
+        If that branch exists already it is opened, so that a job which is started again carries on where
+        it stopped. A folder with tables of another origin is refused.
         """
         other = Warehouse(self.spark, location)
-        if other.location != self.location and not other.version:
-            folders = {table: self.folders(table) for table in self._state["folders"]}
-            other._publish({**self._state, "base": self._state["base"] or self.location, "folders": folders})
+        base = self._state["base"] or self.location
+        if other.location == self.location or other._state["base"] == base:
+            return other
+        if other.version or other._folder.find("*.parquet"):
+            raise FileExistsError(f"{location} holds tables that are no branch of {self.location}")
+        folders = {table: self.folders(table) for table in self._state["folders"]}
+        other._publish({**self._draft(), "base": base, "folders": folders})
         return other
 
-    def _commit(
-        self, tables: Mapping[str, DataFrame], retired: Mapping[str, Iterable[str]], notes: Mapping[str, Any]
-    ) -> dict[str, DataFrame]:
-        load = f"{self.location}/loads/{uuid.uuid4().hex}"
-        state = copy.deepcopy(self._state)
-        state["notes"].update(notes)
-        for table, rows in tables.items():
-            gone = set(retired.get(table, ()))
-            folders = [folder for folder in self.folders(table) if folder not in gone] + [f"{load}/{table}"]
-            state["folders"][table] = [folder.removeprefix(f"{self.location}/") for folder in folders]
-            if table in SCHEMAS:
-                _require_columns(table, rows)
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last of any number of them."""
+        version, step = 0, 1
+        while step:
+            if self._folder.exists(_commit_file(version + step)):
+                version, step = version + step, step * 2
             else:
-                state["schemas"][table] = rows.schema.jsonValue()
+                step //= 2
+        return version
+
+    def _schema(self, table: str) -> StructType:
+        if table in SCHEMAS:
+            return SCHEMAS[table]
+        if table in self._state["schemas"]:
+            return StructType.fromJson(self._state["schemas"][table])
+        raise LookupError(f"There is no table {table} at {self.location}")
+
+    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(table)
+        if not folders:
+            return no_rows(self.spark, schema)
+        if table not in self._state["partitioned_by"]:
+            return read_parquet(self.spark, schema, *folders)
+        loads = groupby(folders, key=posixpath.dirname)
+        return union_all(read_parquet(self.spark, schema, *parts, basePath=load) for load, parts in loads).to(schema)
+
+    def _write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, str]:
+        """Write the tables of one load side by side, and return their paths."""
+        for table in tables.keys() & SCHEMAS.keys():
+            _require_columns(table, tables[table])
+        load = f"{self.location}/loads/{uuid.uuid4().hex}"
+        paths = {table: f"{load}/{table}" for table in tables}
+        writers = {table: rows.write.partitionBy(*partition_by) for table, rows in tables.items()}
+        side_by_side(self.spark, *[partial(writer.parquet, paths[table]) for table, writer in writers.items()])
+        return paths
 
-        def write(table: str) -> None:
-            tables[table].write.parquet(f"{load}/{table}")
+    def _draft(self) -> dict[str, Any]:
+        return copy.deepcopy(self._state)
 
-        with ThreadPoolExecutor() as pool:
-            for done in [pool.submit(inheritable_thread_target(self.spark)(write), table) for table in tables]:
-                done.result()
-        self._publish(state)
-        return {table: read_parquet(self.spark, rows.schema, f"{load}/{table}") for table, rows in tables.items()}
+    def _list(self, state: dict[str, Any], table: str, rows: DataFrame, folders: Iterable[str]) -> None:
+        """Enter a table in a draft. Its own folders are listed relative to the warehouse, which can so be moved."""
+        state["folders"][table] = [re.sub(f"^{re.escape(self.location)}/", "./", folder) for folder in folders]
+        if table not in SCHEMAS:
+            state["schemas"][table] = rows.schema.toNullable().jsonValue()
 
     def _publish(self, state: dict[str, Any]) -> None:
         try:
@@ -202,6 +226,15 @@ class Warehouse:
         self.version, self._state = self.version + 1, state
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
+def _load_id(folder: str) -> str:
+    match = re.match(_LOAD_ID, folder)
+    return match.group(1) if match else ""
+
+
 def _require_columns(table: str, rows: DataFrame) -> None:
     given = dict(rows.dtypes)
     for field in SCHEMAS[table]:
