@@ -9,9 +9,9 @@ Files in subfolders are not read, and names that start with ``_`` or ``.`` are h
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -39,22 +39,20 @@ class CsvFiles:
         """``folders`` are paths or globs. One that names no folder is an error; an empty folder is not."""
         self._spark = spark
         self._limit = whole_file_limit
-        roots = {root for folder in folders for root in Folder(spark, folder).expand()}
-        # Spark enters subfolders that look like partitions, unless it is told to enter them all.
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        with _listing_in_few_tasks(spark):
-            files = reader.load([escape_glob(root) for root in sorted(roots)])
-
-        # Scans pass over files of zero bytes, so the list comes from the file index, spelled as scans spell it.
-        listed = {uri.replace(":///", ":/", 1) for uri in files.inputFiles()}
-        self._uris = sorted(uri for uri in listed if unquote(posixpath.dirname(uri)) in roots)
-        subfolders = {posixpath.dirname(uri) for uri in listed.difference(self._uris)}
-        self._files = files.where(~_parent(F.col("_metadata.file_path")).isin(*subfolders))
-
-    @property
-    def names(self) -> list[str]:
-        """The name of every file."""
-        return [unquote(posixpath.basename(uri)) for uri in self._uris]
+        scans, self._uris = [], []
+        for depth, globs in groupby(sorted(_qualified(spark, folders), key=_depth), key=_depth):
+            # Spark enters subfolders that look like partitions, so it is told to enter all, and depth decides.
+            with _listing_in_few_tasks(spark):
+                files = spark.read.load(list(globs), "binaryFile", recursiveFileLookup=True)
+            scans.append(files.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth + 1))
+            # Scans pass over files of zero bytes, so the list comes from the file index, spelled as scans spell it.
+            listed = {uri.replace(":///", ":/", 1) for uri in files.inputFiles()}
+            self._uris += [uri for uri in listed if _depth(uri) == depth + 1]
+        self._files = union_all(scan.select("_metadata", "content") for scan in scans)
+
+    def listing(self) -> DataFrame:
+        """``(folder, file_name)`` for every file."""
+        return _located(self._file_rows()).select("folder", "file_name")
 
     def lines(self) -> DataFrame:
         """Every file's lines, numbered from 1."""
@@ -129,6 +127,17 @@ class CsvFiles:
         return Folder(self._spark, folder).last_byte(name) in b"\r\n"
 
 
+def _qualified(spark: SparkSession, globs: Sequence[str]) -> Iterator[str]:
+    for folder in (Folder(spark, glob) for glob in globs):
+        if not folder.matches_a_folder():
+            raise FileNotFoundError(f"No such folder: {folder.path}")
+        yield folder.path
+
+
+def _depth(path: str) -> int:
+    return path.count("/")
+
+
 @contextmanager
 def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
     """Spark would start a task for every folder, which takes far longer than listing it."""

@@ -43,21 +43,12 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The paths in the folder whose names match a glob."""
-        return self._paths(self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")))
-
-    def expand(self) -> list[str]:
-        """What the path matches when taken as a glob. It is an error if no folder is among that."""
-        matches = self._fs.globStatus(self._root)
-        if not any(match.isDirectory() for match in matches or ()):
-            raise FileNotFoundError(f"No such folder: {self.path}")
-        return self._paths(matches)
-
-    def _paths(self, statuses) -> list[str]:
-        if not statuses:
-            return []
-        # Fetching the paths from the JVM one by one would take longer than listing them did.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        return getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths).split("\0")
+        matches = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
+        return [match.getPath().toString() for match in matches or ()]
+
+    def matches_a_folder(self) -> bool:
+        """Whether the path, taken as a glob, names at least one folder."""
+        return any(match.isDirectory() for match in self._fs.globStatus(self._root) or ())
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
