@@ -13,21 +13,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Every repetition is possessive, so matching takes linear time and no stack however long the text.
-_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\n]++(?!")'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
-def _without_byte_order_mark(content: Column) -> Column:
-    return F.regexp_replace(content, "\\A\ufeff", "")
+def _text_start(content: Column) -> Column:
+    return F.when(content.startswith(_BYTE_ORDER_MARK), 2).otherwise(1)
+
+
+def _with_plain_line_ends(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
 def lines(content: Column) -> Column:
     """A file's lines, blank ones included. A line end at the very end starts no further line."""
-    return F.regexp_extract_all(_without_byte_order_mark(content), F.lit(_LINE), 1)
+    start = _text_start(content)
+    last_end = F.when(content.endswith("\r\n"), 2).when(content.endswith("\n") | content.endswith("\r"), 1).otherwise(0)
+    text = F.substr(content, start, F.length(content) + 1 - start - last_end)
+    return F.when(content.isin("", _BYTE_ORDER_MARK), F.array()).otherwise(F.split(_with_plain_line_ends(text), "\n"))
 
 
 def plain_fields(line: Column) -> Column:
@@ -37,7 +46,7 @@ def plain_fields(line: Column) -> Column:
 
 def records(content: Column) -> Column:
     """The text of a file's records, with LF for each line end inside quotes. Empty lines are none."""
-    text = F.regexp_replace(_without_byte_order_mark(content), r"\r\n?", "\n")
+    text = _with_plain_line_ends(F.substr(content, _text_start(content)))
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 

@@ -63,6 +63,8 @@ def names_a_person(key: Column) -> Column:
 
 def name_form(name: Column) -> Column:
     """A name with each run of capitals made ``A``, of small letters ``a`` and of digits ``9``."""
+    form = name
     for run, mark in ((r"\p{Lu}++", "A"), (r"[\p{Ll}\p{Lo}\p{M}]++", "a"), (r"\p{N}++", "9")):
-        name = F.regexp_replace(name, run, mark)
-    return name
+        form = F.regexp_replace(form, run, mark)
+    # Most names are two capitalised words, which one cheap match shows.
+    return F.when(name.rlike(r"\A[A-Z][a-z]++ [A-Z][a-z]++\z"), "Aa Aa").otherwise(form)

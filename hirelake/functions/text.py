@@ -29,7 +29,7 @@ def loose_integer(text: Column) -> Column:
 
 def folded(name: Column) -> Column:
     """A name in lower case, with each run of ASCII white space made one space and none at the ends."""
-    return F.lower(F.trim(F.regexp_replace(name, r"\s++", " ")))
+    return F.lower(F.trim(F.regexp_replace(name, r"\s\s++|[\t-\r]", " ")))
 
 
 def digit_shape(text: Column) -> Column:

@@ -1,48 +1,64 @@
 """Settle who gets an id when loads are applied in order and stop at the first id that is taken.
 
-A *claim* is a row ``(unit, position, key)``: a file or batch asks, at some position, for a key.
-Units go in order and each works through its positions. A unit is *refused* at the first position
-with a key that has been granted before; it gets nothing from there on. Claims at one position
-stand or fall together and must have different keys.
+A *claim* is a row with a ``unit``, a ``position`` and a key: a file or batch asks, at some position, for an
+id. Units go in order and each works through its positions. A unit is *refused* at the first position whose
+key is null or has been granted before; it gets nothing from there on. Claims at one position stand or fall
+together and must have different keys.
 
-Whether a key is taken therefore depends on how far earlier units got, which depends on still
-earlier ones. Only keys with several claims matter, and they are settled in parallel passes.
+Whether a key is taken therefore depends on how far earlier units got, which depends on still earlier ones.
+Only the claims that could be refused, and their rivals, matter, and they are settled in parallel passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.keys import join_summary
-from hirelake.operators.running import OrderedRows
+from hirelake.operators.keys import join_summary, with_stored_flag
+from hirelake.operators.running import numbered
 from hirelake.scratch import staged
 
 # The most claims that one task is ever asked to walk through in order.
 SWEEP_LIMIT = 200_000
 
+_TURN = ("unit", "position")
+
 
-def first_refusals(claims: DataFrame, sweep_limit: int = SWEEP_LIMIT) -> DataFrame:
+def first_refusals(
+    claims: DataFrame, key: Sequence[str], stored: DataFrame | None = None, sweep_limit: int = SWEEP_LIMIT
+) -> DataFrame:
     """``(unit, position)`` for every unit that is refused, exactly as one walk in order would find.
 
-    Each pass refuses the claims that are certain to lose and drops what lies behind them. When a
-    long chain of overlapping units makes that slow, the earliest ``sweep_limit`` claims are also
-    walked through, as nothing later can affect them. One last walk ends it once no more are open.
+    The keys in ``stored`` are taken from the start. Each pass refuses the claims that are certain to lose and
+    drops what lies behind them. When a long chain of overlapping units makes that slow, the earliest
+    ``sweep_limit`` claims are also walked through, as nothing later can affect them. One last walk ends it
+    once no more than that are open.
     """
-    refusals = claims.select("unit", "position").limit(0)
-    contested = staged(_contested(claims))
-    open_before = None
-    while (open_now := contested.count()) > sweep_limit:
-        found = _certain_refusals(contested)
-        if open_before is not None and 2 * open_now > open_before:
-            numbered = OrderedRows.of(contested, ["unit", "position", "key"]).count_before("earlier").rows
-            found = found.unionByName(_sweep(numbered.where(F.col("earlier") < sweep_limit)))
+    refusals = claims.select(*_TURN).limit(0)
+    open_claims = staged(_at_risk(claims, key, stored))
+    sizes = []
+    while (size := open_claims.count()) > sweep_limit:
+        found = _certain_refusals(open_claims, key) if sizes else open_claims.where("lost").select(*_TURN)
+        if len(sizes) > 1 and 2 * size > sizes[-1]:
+            earliest = numbered(open_claims, [*_TURN, *key], "place").where(F.col("place") <= sweep_limit)
+            found = found.unionByName(_sweep(earliest, key))
         refusals = staged(_earliest(refusals.unionByName(found)))
-        contested = staged(_contested(_before(contested, refusals)))
-        open_before = open_now
-    if not open_now:
-        return refusals
-    return staged(_earliest(refusals.unionByName(_sweep(contested))))
+        open_claims = staged(_at_risk(_before(open_claims, refusals).drop("lost"), key))
+        sizes.append(size)
+    return staged(_earliest(refusals.unionByName(_sweep(open_claims, key)))) if size else refusals
+
+
+def _at_risk(claims: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
+    """The claims that share their key with another, and those that are ``lost`` whatever the others do."""
+    uses = claims.dropna(subset=list(key)).groupBy(*key).count()
+    uses = uses.withColumn("lost", F.lit(False)) if stored is None else with_stored_flag(uses, stored, key, "lost")
+    disputed = uses.where(F.col("lost") | (F.col("count") > 1)).drop("count")
+    keyless = claims.where(F.array_contains(F.array(*map(F.isnull, key)), True)).withColumn("lost", F.lit(True))
+    return join_summary(claims, disputed, key).unionByName(keyless)
 
 
 def _earliest(claims: DataFrame) -> DataFrame:
@@ -55,47 +71,42 @@ def _before(claims: DataFrame, ends: DataFrame) -> DataFrame:
     return bounded.where(F.col("end").isNull() | (F.col("position") < F.col("end"))).drop("end")
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    shared_keys = claims.groupBy("key").count().where(F.col("count") > 1).select("key")
-    return join_summary(claims, shared_keys, ["key"], "left_semi")
-
-
-def _certain_refusals(claims: DataFrame) -> DataFrame:
+def _certain_refusals(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     """A claim is granted for sure if it and all before it in its unit lead their keys; its rivals lose."""
-    turn = F.struct("unit", "position")
-    leaders = claims.groupBy("key").agg(F.min(turn).alias("leader"))
-    ranked = join_summary(claims, leaders, ["key"]).withColumn("leads", turn == F.col("leader"))
-    ranked = staged(ranked.drop("leader"))
+    turn = F.struct(*_TURN)
+    leaders = claims.groupBy(*key).agg(F.min(turn).alias("leader"))
+    ranked = staged(join_summary(claims, leaders, key).withColumn("leads", turn == F.col("leader")).drop("leader"))
     waiting = ranked.where(~F.col("leads"))
     granted = _before(ranked.where("leads"), _earliest(waiting))
-    return waiting.join(granted.select("key"), "key", "left_semi").select("unit", "position")
+    return waiting.join(granted.select(*key), list(key), "left_semi").select(*_TURN)
 
 
-def _sweep(claims: DataFrame) -> DataFrame:
+def _sweep(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     """Walk through a bounded number of claims in order, in one task."""
 
-    def walk(batches):
-        from itertools import groupby
-
-        import pyarrow as pa
-
-        batches = list(batches)
-        if not batches:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
             return
-        table = pa.Table.from_batches(batches)
-        units, positions, keys = (table[column].to_pylist() for column in ("unit_text", "position", "key_text"))
-        granted, refused_unit, refused_rows = set(), None, []
-        for (unit, _), rows in groupby(range(len(units)), key=lambda row: (units[row], positions[row])):
-            if unit == refused_unit:
+        rows = pa.Table.from_batches(batches)
+        lost = -1
+        units, keys = (
+            rows[text].combine_chunks().dictionary_encode().indices.fill_null(lost).to_numpy().tolist()
+            for text in ("unit_text", "key_text")
+        )
+        turn_ends = (np.flatnonzero(np.diff(units).astype(bool) | np.diff(rows["position"]).astype(bool)) + 1).tolist()
+
+        taken, refused_unit, refused_rows = {lost}, None, []
+        for start, end in zip([0, *turn_ends], [*turn_ends, len(units)]):
+            if units[start] == refused_unit:
                 continue
-            rows = list(rows)
-            if any(keys[row] in granted for row in rows):
-                refused_unit = unit
-                refused_rows.append(rows[0])
+            if taken.isdisjoint(keys[start:end]):
+                taken.update(keys[start:end])
             else:
-                granted.update(keys[row] for row in rows)
-        yield from table.select(["unit", "position"]).take(pa.array(refused_rows, pa.int64())).to_batches()
-
-    as_text = [F.to_json(F.struct(column)).alias(f"{column}_text") for column in ("unit", "key")]
-    in_order = claims.select("unit", "position", *as_text).repartition(1).sortWithinPartitions("unit", "position")
-    return in_order.mapInArrow(walk, claims.select("unit", "position").schema)
+                refused_unit = units[start]
+                refused_rows.append(start)
+        yield from rows.select(_TURN).take(pa.array(refused_rows, pa.int64())).to_batches()
+
+    unit_text = F.to_json(F.struct("unit")).alias("unit_text")
+    key_text = F.when(~F.col("lost"), F.to_json(F.struct(*key))).alias("key_text")
+    in_order = claims.select(*_TURN, unit_text, key_text).repartition(1).sortWithinPartitions(*_TURN)
+    return in_order.mapInArrow(walk, claims.select(*_TURN).schema)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import integer, loose_integer
 from hirelake.operators.claims import first_refusals
-from hirelake.operators.keys import among, join_summary
+from hirelake.operators.keys import join_summary, with_stored_flag
 from hirelake.schemas import HIRE_COLUMNS, HIRES, RECORD_KEY
 from hirelake.scratch import staged
 from hirelake.sources.routing import field, layout_width
@@ -45,51 +45,41 @@ def usable(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("id").isNotNull())
 
 
-def _with_stored_flag(typed: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    taken = among(stored_keys, typed, RECORD_KEY).withColumn("stored", F.lit(True))
-    return typed.join(taken, list(RECORD_KEY), "left")
-
-
-def outcomes(typed: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """One row per file: its ``status``, the ``rule`` and ``record_no`` it stops at, and ``rows_written``.
+def stops(typed: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """``(file, stopped_at)`` with the number of the first bad record, for the files that have one.
 
     Files count as applied one after the other, so an id is a duplicate if it is stored or an earlier
     record got as far as writing it. ``typed`` is read several times, so hand in a staged frame.
     """
-    own_rule = F.coalesce("fault", F.when(F.col("stored"), "duplicate_id"))
-    bad_record = F.when(own_rule.isNotNull(), F.col("record_no"))
-    on_their_own = staged(
-        _with_stored_flag(typed, stored_keys)
-        .groupBy("file", "target")
-        .agg(
-            F.min_by(own_rule, bad_record).alias("rule"),
-            F.coalesce(F.min(bad_record) - 1, F.count("record_no")).alias("rows_written"),
-        )
-    )
-    claims = written_records(typed, on_their_own).select(
-        F.col("file").alias("unit"), F.col("record_no").alias("position"), F.struct(*RECORD_KEY).alias("key")
-    )
-    settled = on_their_own.join(first_refusals(claims).withColumnRenamed("unit", "file"), "file", "left")
+    claims = typed.select(F.col("file").alias("unit"), F.col("record_no").alias("position"), *RECORD_KEY)
+    return first_refusals(claims.dropna(subset="position"), RECORD_KEY, stored_keys).toDF("file", "stopped_at")
+
 
-    rule = F.when(F.col("position").isNotNull(), "duplicate_id").otherwise(F.col("rule"))
-    rows_written = F.coalesce(F.col("position") - 1, "rows_written")
-    status = F.when(F.col("target").isNull(), "skipped").when(rule.isNull(), "loaded").otherwise("stopped")
-    return settled.select(
+def written_records(typed: DataFrame, stopped: DataFrame) -> DataFrame:
+    """The records before each file's stop. While few files stop, the records are not shuffled."""
+    bounded = usable(typed).join(stopped, "file", "left")
+    return bounded.where(F.col("stopped_at").isNull() | (F.col("record_no") < F.col("stopped_at"))).drop("stopped_at")
+
+
+def outcomes(typed: DataFrame, stopped: DataFrame) -> DataFrame:
+    """One row per file: its ``status``, the ``rule`` and ``record_no`` it stops at, and ``rows_written``."""
+    own_rules, stopped_at = ("field_count", "not_integer"), F.col("stopped_at")
+    files = typed.groupBy("file", "target").agg(
+        F.count("record_no").alias("records"),
+        *[F.min(F.when(F.col("fault") == rule, F.col("record_no"))).alias(rule) for rule in own_rules],
+    )
+    own_rule = [F.when(F.col(rule) == stopped_at, rule) for rule in own_rules]
+    status = F.when(F.col("target").isNull(), "skipped").when(stopped_at.isNull(), "loaded").otherwise("stopped")
+    return files.join(stopped, "file", "left").select(
         "file",
         "target",
         status.alias("status"),
-        rule.alias("rule"),
-        F.when(rule.isNotNull(), rows_written + 1).alias("record_no"),
-        rows_written.alias("rows_written"),
+        F.coalesce(*own_rule, F.when(stopped_at.isNotNull(), "duplicate_id")).alias("rule"),
+        stopped_at.alias("record_no"),
+        F.coalesce(stopped_at - 1, "records").alias("rows_written"),
     )
 
 
-def written_records(typed: DataFrame, files: DataFrame) -> DataFrame:
-    """Each file's first ``rows_written`` records."""
-    bounded = typed.join(files.select("file", "rows_written"), "file")
-    return bounded.where(F.col("record_no") <= F.col("rows_written")).drop("rows_written")
-
-
 def violations(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """``(file, record_no, rule, detail)`` for everything wrong with each file taken on its own.
 
@@ -114,7 +104,8 @@ def violations(records: DataFrame, stored_keys: DataFrame) -> DataFrame:
         )
     )
     uses = usable(facts).groupBy("file", "id").agg(F.min("record_no").alias("first_use"), F.count("*").alias("uses"))
-    flagged = join_summary(_with_stored_flag(facts, stored_keys), uses.where(F.col("uses") > 1), ["file", "id"], "left")
+    flagged = with_stored_flag(facts, stored_keys, RECORD_KEY)
+    flagged = join_summary(flagged, uses.where(F.col("uses") > 1), ["file", "id"], "left")
     details = flagged.withColumns(
         {
             "stored_id": F.when(F.col("stored"), F.col("id_text")),

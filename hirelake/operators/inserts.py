@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.claims import first_refusals
-from hirelake.operators.keys import among, first_per_key, largest_id, not_stored
-from hirelake.operators.running import OrderedRows
+from hirelake.operators.keys import first_per_key, largest_id, not_stored, with_stored_flag
+from hirelake.operators.running import OrderedRows, numbered
 from hirelake.scratch import staged
 
 BATCH_ORDER = ("batch_id", "row_no")
@@ -23,8 +23,7 @@ def first_new_rows(rows: DataFrame, stored: DataFrame, order: Sequence[str], key
 
 def with_consecutive_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Set ``id`` to ``after + 1``, ``after + 2`` and so on by ``order``, which must be unique."""
-    numbered = OrderedRows.of(rows, order).count_before("earlier_rows").rows
-    return numbered.withColumn("id", F.col("earlier_rows") + 1 + after).drop("earlier_rows")
+    return numbered(rows, order, "_place").withColumn("id", F.col("_place") + after).drop("_place")
 
 
 def first_ids(uploads: DataFrame, after: int) -> DataFrame:
@@ -39,8 +38,8 @@ def first_ids(uploads: DataFrame, after: int) -> DataFrame:
 
 def with_line_ids(lines: DataFrame, starts: DataFrame) -> DataFrame:
     """The lines of the uploads in ``starts``, with ``id`` counting up from each upload's ``first_id``."""
-    placed = lines.join(starts, "upload_id").withColumn("id", F.col("line_no") - 1 + F.col("first_id"))
-    return placed.select(*lines.columns)
+    placed = lines.join(starts.select("upload_id", "first_id"), "upload_id")
+    return placed.withColumn("id", F.col("line_no") - 1 + F.col("first_id")).drop("first_id")
 
 
 def with_missing_ids_generated(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,17 +68,14 @@ def strict_batch_verdicts(batch_rows: DataFrame, stored: DataFrame) -> DataFrame
     are its ids taken for later batches. Any other is ``refused``.
     """
     ids = batch_rows.groupBy("batch_id", "id").agg(F.count("*").alias("rows"))
-    stored_ids = among(stored.select("id"), batch_rows).withColumn("stored", F.lit(True))
-    ids = staged(ids.join(stored_ids, "id", "left").fillna({"stored": False}))
+    ids = staged(with_stored_flag(ids, stored, ["id"]))
 
     is_missing = F.col("id").isNull()
     is_repeated = ~is_missing & (F.col("rows") > 1)
-    flawed = staged(ids.where(is_missing | is_repeated | F.col("stored")).select("batch_id").distinct())
-    claims = ids.join(flawed, "batch_id", "left_anti").select(
-        F.col("batch_id").alias("unit"), F.lit(1).alias("position"), F.col("id").alias("key")
-    )
-    granted = claims.join(first_refusals(claims), "unit", "left_anti")
-    owners = granted.select(F.col("key").alias("id"), F.col("unit").alias("owner"))
+    free_id = F.when(~is_repeated & ~F.col("stored"), F.col("id"))
+    claims = ids.select(F.col("batch_id").alias("unit"), F.lit(1).alias("position"), free_id.alias("id"))
+    granted = claims.join(first_refusals(claims, ["id"]), "unit", "left_anti")
+    owners = granted.select("id", F.col("unit").alias("owner"))
 
     batches = (
         ids.join(owners, "id", "left")

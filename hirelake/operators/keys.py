@@ -44,9 +44,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: s
 def among(stored: DataFrame, wanted: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """The rows of ``stored`` whose key occurs in ``wanted``.
 
-    While ``wanted`` is small enough, Spark broadcasts it and only scans the stored table.
+    While ``wanted`` is small enough, Spark broadcasts it and only scans the stored table. Beyond that it
+    could not split a hot key on this side of the join, so each task passes every key on only once.
     """
-    return stored.join(wanted.select(*key), list(key), "left_semi")
+    return stored.join(wanted.select(*key).distinct(), list(key), "left_semi")
+
+
+def with_stored_flag(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str = "stored") -> DataFrame:
+    """Add as ``name`` whether ``stored``, in which keys are unique, holds each row's key. ``rows`` is read twice."""
+    found = among(stored.select(*key), rows, key).withColumn(name, F.lit(True))
+    return rows.join(found, list(key), "left").fillna({name: False})
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:

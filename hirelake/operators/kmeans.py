@@ -37,8 +37,8 @@ def kmeans(points: DataFrame, clusters: int) -> DataFrame:
     seed_cluster = F.coalesce(*[F.when(F.col("point") == seed, number) for number, seed in enumerate(seeds)])
     assigned = points.select("point", "copies", seed_cluster.alias("cluster"), F.lit(True).alias("moved"))
     while True:
-        summary = assigned.dropna(subset="cluster").groupBy("cluster")
-        summary = summary.agg(F.sum("copies").alias("size"), F.count("*").alias("points"), F.bool_or("moved").alias("moved"))
+        measures = [F.sum("copies").alias("size"), F.count("*").alias("points"), F.bool_or("moved").alias("moved")]
+        summary = assigned.dropna(subset="cluster").groupBy("cluster").agg(*measures)
         found = {row.cluster: row for row in summary.collect()}
         if empty := [number for number in range(len(seeds)) if number not in found]:
             assigned = _refill(assigned, empty[0], [number for number, row in found.items() if row.points > 1])
@@ -66,13 +66,13 @@ def _reassign(entries: DataFrame, assigned: DataFrame, sizes: list[int]) -> Data
     products = entries.join(centres, "dim", "left").groupBy("point")
     products = products.agg(per_cluster(F.col("value") * F.col("mean")).alias("products"))
 
-    squared = F.zip_with("products", "lengths", lambda product, length: F.greatest(1 - 2 * product + length, F.lit(0.0)))
+    squared = F.zip_with("products", "lengths", lambda dot, length: F.greatest(1 - 2 * dot + length, F.lit(0.0)))
     measured = assigned.join(products, "point").withColumn("lengths", squared_lengths).withColumn("squared", squared)
     moved = F.col("cluster").isNull() | (F.array_min("squared") < F.get("squared", "cluster") - _LEAST_GAIN)
     nearest = (F.array_position("squared", F.array_min("squared")) - 1).cast("int")
     cluster = F.when(moved, nearest).otherwise(F.col("cluster"))
-    distance = F.sqrt(F.get("squared", cluster))
-    return measured.select("point", "copies", cluster.alias("cluster"), moved.alias("moved"), distance.alias("distance"))
+    distance = F.sqrt(F.get("squared", cluster)).alias("distance")
+    return measured.select("point", "copies", cluster.alias("cluster"), moved.alias("moved"), distance)
 
 
 def _refill(assigned: DataFrame, empty: int, donors: list[int]) -> DataFrame:

@@ -52,9 +52,8 @@ def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def fill_missing(rows: DataFrame, defaults: Mapping[str, str | int] = HIRE_DEFAULTS) -> DataFrame:
     """Replace null and empty text by each column's default. Other columns stay as they are."""
-    return rows.withColumns(
-        {column: F.when(lacks_any(rows, [column]), value).otherwise(F.col(column)) for column, value in defaults.items()}
-    )
+    filled = {name: F.when(lacks_any(rows, [name]), value).otherwise(F.col(name)) for name, value in defaults.items()}
+    return rows.withColumns(filled)
 
 
 def missing_value_profile(rows: DataFrame) -> DataFrame:

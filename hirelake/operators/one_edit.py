@@ -1,72 +1,79 @@
 """Find all pairs of texts that are exactly one edit apart, without comparing all pairs.
 
-Two texts are one edit apart exactly if they agree on everything before and after one position. So
-each text is signed once per position with that position left out, and equal signatures are joined.
-Apart from hash collisions, which a last check removes, every match is a result: the join is no larger
-than its answer, even if a third of all texts share a group.
-
-Signing every position of every text would multiply the input by its length. Texts are therefore first
-signed per segment, and only the segments whose surroundings recur are looked at position by position.
+Two texts are one edit apart exactly if they agree on everything before and after one position. So a text
+could be hashed once per position with that position left out, and equal hashes joined. Apart from hash
+collisions, which a last check removes, every match is a result: the join is no larger than its answer, even
+if a third of all texts share a group.
+
+That would multiply the input by its length, so the position is closed in on. A *piece* is a stretch of a
+text, and its *context* is the hash of everything around it. Texts are cut into halves, and only pieces
+whose context recurs are cut further. The middle step keeps even very long texts affordable.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.keys import join_summary
 from hirelake.scratch import staged
 
-_SHORTEST_SEGMENT = 8
-
 
-def one_edit_pairs(texts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def one_edit_pairs(texts: DataFrame, group: Sequence[str] = (), wanted: Column | None = None) -> DataFrame:
     """``(a, b)`` with ``a < b`` for the ids whose texts differ by one inserted, deleted or replaced code point.
 
-    ``texts`` has a unique ``id``, a ``text`` and the ``group`` columns, with no text twice in a group.
-    Only texts of one group are paired. It is read several times, so hand in a staged frame.
-    """
-    segments = _segments(texts, group)
-    uses = segments.groupBy("context").agg(F.count("*").alias("texts"), F.bool_or("is_longer").alias("has_longer"))
-    recurring = staged(uses.where((F.col("texts") > 1) & F.col("has_longer")).select("context"))
-    signed = _signatures(staged(segments.join(recurring, "context", "left_semi")))
-
-    longer = signed.where("is_longer").select("signature", F.col("id").alias("other"))
-    matches = signed.join(longer, "signature").where(F.col("id") != F.col("other"))
-    pairs = matches.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(end), F.struct("text", *group).alias(f"{end}_row")), end)
-    for column in group:
-        pairs = pairs.where(F.col("a_row")[column].eqNullSafe(F.col("b_row")[column]))
-    return pairs.where(F.levenshtein("a_row.text", "b_row.text", 1) == 1).select("a", "b")
-
-
-def _segments(texts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Cut each text twice: as the longer or equally long one of a pair, and as the one that is shorter.
-
-    Segments grow with the square root of the length, which keeps very long texts affordable.
+    ``texts`` has a unique ``id``, a ``text`` and the ``group`` columns, with no text twice in a group. Only
+    texts of one group are paired, and with ``wanted`` only if it holds for at least one of the two.
+    ``texts`` is read several times, so hand in a staged frame.
     """
-    length, size, start, width = F.col("length"), F.col("size"), F.col("start"), F.col("width")
-    cut = (
-        texts.withColumn("length", F.length("text"))
-        .withColumn("size", F.explode(F.array(length, length + 1)))
-        .where(size > 0)
-        .withColumn("width", F.greatest(F.lit(_SHORTEST_SEGMENT), F.sqrt(size).cast("int")))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, width)))
-    )
+    # Each text takes part twice: as the longer or equally long one of a pair, and as the shorter one.
+    # A piece's size is that of the longer text's piece.
+    pieces = texts.withColumn("is_longer", F.explode(F.lit([True, False])))
+    size = F.length("text") + F.when(F.col("is_longer"), 0).otherwise(1)
+    pieces = pieces.select(
+        "id",
+        "is_longer",
+        (F.lit(True) if wanted is None else wanted).alias("wanted"),
+        F.xxhash64(*group, size).alias("context"),
+        size.alias("size"),
+        F.col("text").alias("piece"),
+    ).where(F.col("size") > 0)
+    for width in (F.col("size") / 2, F.sqrt("size")):
+        pieces = staged(_with_recurring_context(_cut(pieces, F.ceil(width).cast("int"))))
+    positions = _cut(pieces, F.lit(1))
+
+    longer = positions.where("is_longer").select("context", F.struct("id", "wanted").alias("other"))
+    is_pair = (F.col("id") != F.col("other.id")) & (F.col("wanted") | F.col("other.wanted"))
+    matches = positions.join(longer, "context").where(is_pair)
+    pairs = matches.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+    return _confirmed(pairs, texts, group)
+
+
+def _cut(pieces: DataFrame, width: Column) -> DataFrame:
+    """Cut pieces into smaller ones of ``width``; what lies around each joins its context."""
+    size, start = F.col("size"), F.col("start")
     tail = F.greatest(size - start - width, F.lit(0))
-    return cut.select(
+    return pieces.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, width))).select(
         "id",
-        (length == size).alias("is_longer"),
-        F.xxhash64(*group, size, start, F.left("text", start), F.right("text", tail)).alias("context"),
-        F.substr("text", start + 1, length - start - tail).alias("segment"),
+        "is_longer",
+        "wanted",
+        F.xxhash64("context", start, F.left("piece", start), F.right("piece", tail)).alias("context"),
+        (size - start - tail).alias("size"),
+        F.substr("piece", start + 1, F.length("piece") - start - tail).alias("piece"),
     )
 
 
-def _signatures(segments: DataFrame) -> DataFrame:
-    """The longer text leaves out each character in turn; the shorter one offers each gap."""
-    places = F.length("segment") + F.when(F.col("is_longer"), 0).otherwise(1)
-    placed = segments.withColumn("place", F.explode(F.sequence(F.lit(1), places)))
-    rest = F.when(F.col("is_longer"), F.overlay("segment", F.lit(""), "place", 1)).otherwise(F.col("segment"))
-    return placed.select("id", "is_longer", F.xxhash64("context", "place", rest).alias("signature"))
+def _with_recurring_context(pieces: DataFrame) -> DataFrame:
+    can_pair = (F.count("*") > 1) & F.bool_or("is_longer") & F.bool_or("wanted")
+    contexts = pieces.groupBy("context").agg(can_pair.alias("can_pair")).where("can_pair")
+    return join_summary(pieces, contexts.select("context"), ["context"], "left_semi")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, group: Sequence[str]) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.struct("text", *group).alias(f"{end}_row")), end)
+    for column in group:
+        pairs = pairs.where(F.col("a_row")[column].eqNullSafe(F.col("b_row")[column]))
+    return pairs.where(F.levenshtein("a_row.text", "b_row.text", 1) == 1).select("a", "b")

@@ -1,8 +1,10 @@
-"""Running sums, maxima and minima over rows in one long order.
+"""Row numbers, running sums, maxima and minima over rows in one long order.
 
 A window over a whole table, or over a group that holds a third of it, runs in a single task. Here
 the order is cut into ranges of similar size instead. Every range runs its own window, and what the
 ranges before it contribute is worked out from one total per range.
+
+The cuts come from a sample, so the ranges are staged, and every later step sees the same ones.
 """
 
 from __future__ import annotations
@@ -16,6 +18,19 @@ from pyspark.sql import functions as F
 from hirelake.scratch import staged
 
 _RANGE = "_range"
+_PASSED = (Window.unboundedPreceding, -1)
+
+
+def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Add as ``name`` each row's place by ``order``, counted from 1. The rows are shuffled only once."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Within one task the serial number rises in steps of one, so a shift per range makes it the place.
+    ranged = staged(in_order.withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    ranges = ranged.groupBy(_RANGE).agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    shifts = ranges.select(_RANGE, (F.sum("size").over(Window.orderBy(_RANGE)) - F.col("last")).alias("_shift"))
+    # There is at most one shift per shuffle partition.
+    shifted = ranged.join(F.broadcast(shifts), _RANGE)
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -29,15 +44,13 @@ class OrderedRows:
     _ranged: DataFrame
     _order: tuple[str, ...]
     _group: tuple[str, ...]
+    _is_one_range: bool
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> OrderedRows:
-        """Cut rows into ranges. ``order`` must be unique within a group, and ``group`` never null.
-
-        The ranges come from a sample and are staged, so every later step sees the same cuts.
-        """
-        ranged = rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(staged(ranged), tuple(order), tuple(group))
+        """Cut rows into ranges. ``order`` must be unique within a group, and ``group`` never null."""
+        ranged = staged(rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id()))
+        return cls(ranged, tuple(order), tuple(group), len(ranged.inputFiles()) == 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -72,15 +85,24 @@ class OrderedRows:
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column],
     ) -> OrderedRows:
-        passed = (Window.unboundedPreceding, -1)
         part = [*self._group, _RANGE]
-        across_ranges = Window.partitionBy(*self._group).orderBy(direction(_RANGE)).rowsBetween(*passed)
-        within_range = Window.partitionBy(*part).orderBy(*map(direction, self._order)).rowsBetween(*passed)
-
-        totals = self._ranged.groupBy(*part).agg(fold(value).alias("_total"))
-        carried = totals.select(*part, fold(F.col("_total")).over(across_ranges).alias("_carried"))
-        # Only one group can run on into a range, so this holds at most one row per shuffle partition.
-        carried = F.broadcast(carried.where(F.col("_carried").isNotNull()))
-
+        if self._is_one_range:
+            rows = self._ranged.withColumn("_carried", F.lit(None))
+        else:
+            across_ranges = Window.partitionBy(*self._group).orderBy(direction(_RANGE)).rowsBetween(*_PASSED)
+            totals = self._groups_at_the_cuts().groupBy(*part).agg(fold(value).alias("_total"))
+            carried = totals.select(*part, fold(F.col("_total")).over(across_ranges).alias("_carried"))
+            rows = self._ranged.join(F.broadcast(carried), part, "left")
+
+        within_range = Window.partitionBy(*part).orderBy(*map(direction, self._order)).rowsBetween(*_PASSED)
         running = combine(F.col("_carried"), fold(value).over(within_range)).alias(name)
-        return replace(self, _ranged=self._ranged.join(carried, part, "left").select(*self._ranged.columns, running))
+        return replace(self, _ranged=rows.select(*self._ranged.columns, running))
+
+    def _groups_at_the_cuts(self) -> DataFrame:
+        """Only a range's first and last group can run on into another: at most two per shuffle partition."""
+        if not self._group:
+            return self._ranged
+        group = F.struct(*self._group)
+        ends = self._ranged.groupBy(_RANGE).agg(F.array(F.min(group), F.max(group)).alias("ends"))
+        ends = ends.select(_RANGE, F.inline("ends"))
+        return self._ranged.join(F.broadcast(ends), ends.columns, "left_semi")

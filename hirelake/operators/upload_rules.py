@@ -20,6 +20,7 @@ from hirelake.sources.uploads import archived_lines
 # The longest upload that is accepted, unless a job is given another limit or None for no limit.
 MAX_LINES = 1_000
 
+RULES = ("empty_file", "line_limit", "header", "field_count", "not_integer")
 TYPED_COLUMNS = ("upload_id", "target", "line_no", "field_count", *HIRE_COLUMNS)
 
 

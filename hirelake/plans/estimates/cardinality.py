@@ -28,7 +28,9 @@ def column_cardinalities(rows: DataFrame) -> DataFrame:
         # Sketches pass over empty text, which is a value here, so they are given hashes.
         distinct = F.hll_sketch_estimate(_sketch(F.when(F.col(column).isNotNull(), F.xxhash64(column))))
         return F.struct(
-            F.lit(column).alias("column_name"), F.count(column).alias("filled_count"), distinct.alias("distinct_estimate")
+            F.lit(column).alias("column_name"),
+            F.count(column).alias("filled_count"),
+            distinct.alias("distinct_estimate"),
         )
 
     return rows.agg(F.array(*map(summary, rows.columns)).alias("columns")).select(F.inline("columns"))
@@ -53,6 +55,8 @@ def approx_people_per_department(spark: SparkSession, location: str, output: str
     )
     years = warehouse.commit(replace={PEOPLE_SKETCHES: sketches.where(F.col("hires") > 0)})[PEOPLE_SKETCHES]
 
-    all_years = years.groupBy("department_id").agg(F.sum("hires").alias("hires"), F.hll_union_agg("people").alias("people"))
+    all_years = years.groupBy("department_id").agg(
+        F.sum("hires").alias("hires"), F.hll_union_agg("people").alias("people")
+    )
     both = years.unionByName(all_years, allowMissingColumns=True)
     return both.select("department_id", "hire_year", "hires", F.hll_sketch_estimate("people").alias("people_estimate"))

@@ -10,11 +10,10 @@ from hirelake.operators.upload_rules import MAX_LINES
 from hirelake.plans.ingest.batches import insert_batches
 from hirelake.plans.ingest.folders import load_folder_files, parse_once
 from hirelake.plans.ingest.requests import apply_create_requests
-from hirelake.plans.ingest.uploads import load_uploads
+from hirelake.plans.ingest.uploads import load_uploads, upload_lines
 from hirelake.schemas import CREATE_REQUESTS, FOLDER_FILES, HIRE_BATCHES, HIRES, UPLOADS
 from hirelake.sources.drop_folders import archived_records
 from hirelake.sources.requests import requested_table
-from hirelake.sources.uploads import archived_lines
 from hirelake.sources.warehouse import open_for_writing
 
 
@@ -33,7 +32,7 @@ def load_all_feeds(
     folders = load_folder_files(warehouse, parse_once(archived_records(warehouse.read(FOLDER_FILES)))).status
     calls = apply_create_requests(warehouse, warehouse.read(CREATE_REQUESTS))
     batch_rows = insert_batches(warehouse, warehouse.read(HIRE_BATCHES))
-    uploads = load_uploads(warehouse, archived_lines(warehouse.read(UPLOADS)), max_lines).status
+    uploads = load_uploads(warehouse, upload_lines(warehouse), max_lines).status
 
     target, status, outcome = F.col("target"), F.col("status"), F.col("outcome")
     items = union_all(

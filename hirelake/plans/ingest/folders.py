@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators.folder_rules import TYPED_COLUMNS, outcomes, typed_records, usable, written_records
+from hirelake.operators.folder_rules import TYPED_COLUMNS, outcomes, stops, typed_records, usable, written_records
 from hirelake.operators.inserts import first_new_rows
 from hirelake.schemas import FOLDER_FILES, HIRE_COLUMNS, HIRES, KEYED_TABLES, RECORD_KEY
 from hirelake.scratch import staged
@@ -33,9 +33,9 @@ def load_folder_files(warehouse: Warehouse, typed: DataFrame, tables: Sequence[s
     out. A caller whose records are meant for only some of the tables can say so in ``tables``.
     """
     pending = not_in_ledger(typed, warehouse, FOLDER_STATUS, "file")
-    files = staged(outcomes(pending, stored_keys(warehouse, tables)))
-    records = written_records(typed, files)
-    warehouse.commit(append={**by_table(records, tables), FOLDER_STATUS: files})
+    stopped = stops(pending, stored_keys(warehouse, tables))
+    records = written_records(pending, stopped)
+    warehouse.commit(append={**by_table(records, tables), FOLDER_STATUS: outcomes(pending, stopped)})
     return Load(warehouse.read(FOLDER_STATUS), records)
 
 

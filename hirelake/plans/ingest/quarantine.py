@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import LINE_ORDER, first_ids, with_line_ids
-from hirelake.operators.keys import largest_id
 from hirelake.operators.upload_rules import has_bad_key, is_header, is_short, typed_lines
 from hirelake.plans.ingest.uploads import QUARANTINE_STATUS, UPLOAD_STATUS
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES
@@ -41,7 +40,7 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             *[F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in _KINDS],
         )
     )
-    starts = first_ids(uploads, largest_id(warehouse.read(HIRES)) or 0)
+    starts = first_ids(uploads, warehouse.largest_id(HIRES) or 0)
     hires = with_line_ids(sorted_lines.where(F.col("kind") == "loaded"), starts)
     set_aside = sorted_lines.where(F.col("kind").isin(*_SET_ASIDE))
     warehouse.commit(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import first_new_rows, with_consecutive_ids
-from hirelake.operators.keys import among, largest_id
+from hirelake.operators.keys import among
 from hirelake.schemas import SCHEMAS
 from hirelake.scratch import staged
 from hirelake.sources.warehouse import Warehouse
@@ -48,4 +48,4 @@ def insert_new(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequenc
 
 def insert_numbered(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append and return all rows under the next free ids, counting up by ``order``."""
-    return _append(warehouse, table, with_consecutive_ids(rows, order, largest_id(warehouse.read(table)) or 0))
+    return _append(warehouse, table, with_consecutive_ids(rows, order, warehouse.largest_id(table) or 0))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import LINE_ORDER, first_ids, first_new_rows, with_line_ids
-from hirelake.operators.keys import largest_id, union_all
+from hirelake.operators.keys import union_all
 from hirelake.operators.upload_rules import MAX_LINES, TYPED_COLUMNS, typed_lines, verdicts
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES, KEYED_TABLES, RECORD_KEY, UPLOADS
 from hirelake.scratch import staged
@@ -26,6 +26,23 @@ UPLOAD_STATUS = "upload_status"
 QUARANTINE_STATUS = "quarantine_status"
 
 
+def upload_lines(warehouse: Warehouse, inbox: str | None = None) -> DataFrame:
+    """The lines of the files in ``inbox``, or else in the ``uploads`` table, from the first without a status on.
+
+    That bound reaches the scan, so a daily load does not read the files of all earlier days again.
+    """
+    if inbox:
+        lines = inbox_lines(warehouse.spark, inbox)
+        uploads = lines.where(F.col("line_no").isNull())
+    else:
+        uploads = warehouse.read(UPLOADS)
+        lines = archived_lines(uploads)
+    if not warehouse.has(UPLOAD_STATUS):
+        return lines
+    pending = not_in_ledger(uploads.select("upload_id"), warehouse, UPLOAD_STATUS, "upload_id")
+    return lines.where(F.col("upload_id") >= F.lit(pending.agg(F.min("upload_id")).first()[0]))
+
+
 def load_uploads(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -73,7 +90,7 @@ def _under_own_ids(
 def _under_new_ids(warehouse: Warehouse, rows: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted hire lines with the next free ids, and each upload's count and first id."""
     is_hire = F.col("target") == HIRES
-    starts = first_ids(accepted.where(is_hire), largest_id(warehouse.read(HIRES)) or 0)
+    starts = first_ids(accepted.where(is_hire), warehouse.largest_id(HIRES) or 0)
     return with_line_ids(rows.where(is_hire), starts), starts.withColumnRenamed("line_count", "rows_written")
 
 
@@ -94,8 +111,8 @@ def ingest_inbox(
 
     The files are named ``<upload id>_<file name>``, such as ``17_jobs.csv``.
     """
-    lines = inbox_lines(spark, inbox)
-    return load_uploads(open_for_writing(spark, location, output), lines, max_lines, keep_ids).status
+    warehouse = open_for_writing(spark, location, output)
+    return load_uploads(warehouse, upload_lines(warehouse, inbox), max_lines, keep_ids).status
 
 
 def ingest_upload_archive(
@@ -106,7 +123,7 @@ def ingest_upload_archive(
     For many small files this is much cheaper than an inbox, as there is nothing to list or open.
     """
     warehouse = open_for_writing(spark, location, output)
-    return load_uploads(warehouse, archived_lines(warehouse.read(UPLOADS)), max_lines).status
+    return load_uploads(warehouse, upload_lines(warehouse), max_lines).status
 
 
 def append_generated_ids(
@@ -123,5 +140,5 @@ def append_skip_existing(
 ) -> DataFrame:
     """Merge uploads under their own ids, so that a file sent twice does no harm, and return what was new."""
     warehouse = open_for_writing(spark, location, output)
-    load = load_uploads(warehouse, archived_lines(warehouse.read(UPLOADS)), max_lines, keep_ids=True)
+    load = load_uploads(warehouse, upload_lines(warehouse), max_lines, keep_ids=True)
     return load.records.select("target", *HIRE_COLUMNS, *LINE_ORDER)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.hire_counts import NAMES, QUARTER_COLUMNS, year_total
 from hirelake.operators.upload_rules import MAX_LINES
-from hirelake.plans.ingest.uploads import load_uploads
+from hirelake.plans.ingest.uploads import load_uploads, upload_lines
 from hirelake.plans.layers.gold import refresh_gold
 from hirelake.plans.layers.silver import SILVER_HIRES, refresh_silver
-from hirelake.schemas import REPORT_YEAR, UPLOADS
-from hirelake.sources.uploads import archived_lines, inbox_lines
+from hirelake.schemas import REPORT_YEAR
 from hirelake.sources.warehouse import open_for_writing
 
 
@@ -31,11 +30,12 @@ def bronze_silver_gold(
     Returns what the two gold tables hold, told apart by ``report``: ``by_quarter`` or ``above_mean``.
     """
     warehouse = open_for_writing(spark, location, output)
-    load_uploads(warehouse, inbox_lines(spark, inbox) if inbox else archived_lines(warehouse.read(UPLOADS)), max_lines)
+    load_uploads(warehouse, upload_lines(warehouse, inbox), max_lines)
     refresh_silver(warehouse)
     gold = refresh_gold(warehouse, year, source=SILVER_HIRES)
 
-    by_quarter = warehouse.read(gold.by_quarter).withColumns({"report": F.lit("by_quarter"), "total_hired": year_total()})
-    above_mean = warehouse.read(gold.above_mean).withColumns({"report": F.lit("above_mean"), "department_id": F.col("id")})
+    by_quarter, above_mean = warehouse.read(gold.by_quarter), warehouse.read(gold.above_mean)
+    by_quarter = by_quarter.withColumns({"report": F.lit("by_quarter"), "total_hired": year_total()})
+    above_mean = above_mean.withColumns({"report": F.lit("above_mean"), "department_id": F.col("id")})
     both = by_quarter.unionByName(above_mean, allowMissingColumns=True)
     return both.select("report", "department_id", *NAMES, *QUARTER_COLUMNS, "total_hired")

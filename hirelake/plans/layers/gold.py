@@ -56,7 +56,8 @@ def refresh_gold(warehouse: Warehouse, year: int, source: str = HIRES) -> GoldTa
     counts, departments, jobs = map(warehouse.read, (gold.counts, DEPARTMENTS, JOBS))
     totals = counts.groupBy("department_id").agg(F.sum(year_total()).alias("total_hired"))
     above_mean = hire_counts.above_mean(hire_counts.name_department_totals(totals, departments))
-    warehouse.commit(replace={gold.by_quarter: quarterly_report(counts, departments, jobs), gold.above_mean: above_mean})
+    by_quarter = quarterly_report(counts, departments, jobs)
+    warehouse.commit(replace={gold.by_quarter: by_quarter, gold.above_mean: above_mean})
     return gold
 
 

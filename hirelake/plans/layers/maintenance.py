@@ -14,9 +14,11 @@ def compact_tables(spark: SparkSession, location: str, output: str | None = None
     """Rewrite each keyed table as one load in order of id, and return its size and range of ids.
 
     Every load adds files whose ids overlap with the others. Afterwards each file holds a range of its own,
-    so a lookup reads one row group, and as ids follow time a year's report skips most of the rest.
+    so a lookup reads one row group, and as ids follow time a year's report skips most of the rest. Ledgers
+    and other tables that have grown load by load are merged too.
     """
     warehouse = open_for_writing(spark, location, output)
-    warehouse.commit(replace={table: warehouse.read(table).orderBy("id") for table in KEYED_TABLES})
+    merged = {table: warehouse.read(table) for table in warehouse.appended_tables()}
+    warehouse.commit(replace=merged | {table: warehouse.read(table).orderBy("id") for table in KEYED_TABLES})
     extent = [F.count("*").alias("row_count"), F.min("id").alias("first_id"), F.max("id").alias("last_id")]
     return summarise_tables(warehouse, lambda rows: rows.agg(*extent))

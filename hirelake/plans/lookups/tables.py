@@ -17,9 +17,16 @@ def table_scan(spark: SparkSession, location: str) -> DataFrame:
 
 
 def table_head(spark: SparkSession, location: str, rows: int = 5) -> DataFrame:
-    """Preview each table by the rows with the smallest ids."""
-    warehouse = Warehouse(spark, location)
-    return stored_records(warehouse, label="table_name", step=lambda table: table.orderBy("id").limit(rows))
+    """Preview each table by the rows with the smallest ids.
+
+    The ids are found first, from that column alone. The scan for the rest then skips nearly every row group.
+    """
+
+    def head(table: DataFrame) -> DataFrame:
+        last_id = table.select("id").orderBy("id").limit(rows).agg(F.max("id")).scalar()
+        return table.where(F.col("id") <= last_id).orderBy("id").limit(rows)
+
+    return stored_records(Warehouse(spark, location), label="table_name", step=head)
 
 
 def tables_as_text(spark: SparkSession, location: str) -> DataFrame:
@@ -31,3 +38,8 @@ def tables_as_text(spark: SparkSession, location: str) -> DataFrame:
 def get_by_id(spark: SparkSession, location: str, table: str, ids: Sequence[int]) -> DataFrame:
     """Fetch a few records of one table. The ids reach the scan, which skips row groups without them."""
     return read_table(spark, location, table).where(F.col("id").isin(list(ids)))
+
+
+def show_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Read any table by name, such as a loader's ledger, the quarantine or a stored report."""
+    return read_table(spark, location, table)

@@ -76,8 +76,8 @@ def _modelled(series: DataFrame, year: int) -> DataFrame:
     """``(department_id, hire_quarter, last_year, actual, modelled)``, modelled from the years before ``year``."""
     years = range(year - _HISTORY_YEARS, year)
     known = {"last_year": year - 1, "actual": year}
-    kept = series.withColumns({name: F.array(*[_cell(of, quarter) for quarter in QUARTERS]) for name, of in known.items()})
-    history = _without_spikes(kept, years)
+    untrimmed = {name: F.array(*[_cell(of, quarter) for quarter in QUARTERS]) for name, of in known.items()}
+    history = _without_spikes(series.withColumns(untrimmed), years)
     sums = history.agg(*[F.sum(_cell(past, quarter)) for past in years for quarter in QUARTERS]).first()
     company = np.array([count or 0 for count in sums], dtype=float).reshape(len(years), len(QUARTERS))
 

@@ -47,7 +47,9 @@ def suggest_missing_job(
     return suggested.select("id", "split", F.col("choices").alias("suggested_job_ids"))
 
 
-def allocate_incomplete_hires(spark: SparkSession, location: str, year: int = REPORT_YEAR, steps: int = 10) -> DataFrame:
+def allocate_incomplete_hires(
+    spark: SparkSession, location: str, year: int = REPORT_YEAR, steps: int = 10
+) -> DataFrame:
     """Estimate a year's hires per department and job, sharing out those that lack one of the two.
 
     In each step, such a hire is split over the pairs that it could belong to, in proportion to their

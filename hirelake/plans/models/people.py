@@ -42,8 +42,8 @@ def link_people_across_feeds(spark: SparkSession, location: str, min_probability
     stored, incoming = hires.where(_is_stored()), hires.where(~_is_stored())
 
     same = among(incoming, stored, ["key"]).withColumn("name_level", F.lit(0))
-    misspelt = incoming.join(_misspellings(hires), "key").withColumns({"key": F.col("stored_key"), "name_level": F.lit(1)})
-    searches = staged(same.unionByName(misspelt.drop("stored_key")))
+    misspelt = incoming.join(_misspellings(hires), "key").drop("key").withColumnRenamed("stored_key", "key")
+    searches = staged(same.unionByName(misspelt.withColumn("name_level", F.lit(1))))
     pairs = with_match_probability(staged(_compared(_nearest_in_time(searches, among(stored, searches, ["key"])))))
 
     likely = pairs.where(F.col("probability") >= min_probability)
@@ -93,7 +93,7 @@ def _misspellings(hires: DataFrame) -> DataFrame:
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     incoming = spellings.where("incoming").select(F.col("id").alias("a"), F.col("text").alias("key"))
     stored = spellings.where("stored").select(F.col("id").alias("b"), F.col("text").alias("stored_key"))
-    pairs = one_edit_pairs(spellings, group).select(F.inline(both_ways))
+    pairs = one_edit_pairs(spellings, group, wanted=F.col("incoming")).select(F.inline(both_ways))
     return pairs.join(incoming, "a").join(stored, "b").select("key", "stored_key").distinct()
 
 

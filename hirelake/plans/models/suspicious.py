@@ -1,13 +1,18 @@
 """Rank hires by how unusual they are, so that a manual check starts with the most doubtful.
 
 The score is histogram-based, after Goldstein and Dengel (2012). Each aspect of a hire is a value within a
-context, such as its department given its job. The aspect's surprise is the number of bits by which that
-value is rarer than the commonest one in the context, and the score is the sum of the surprises.
+context, such as its department given its job. The aspect's *rarity* is ``n`` if one in ``n`` of the context's
+hires has a value that is as rare or rarer, so an aspect that naturally has many values is not held against a hire.
+
+The score is ``log2`` of the mean rarity, which is the harmonic mean p-value of Wilson (2019) in bits. One
+clear fault thus outranks any number of aspects that are merely a little uncommon.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
@@ -15,23 +20,50 @@ from hirelake.functions.names import name_form
 from hirelake.functions.text import digit_shape
 from hirelake.operators.hire_counts import with_known_flag
 from hirelake.operators.keys import join_summary
-from hirelake.operators.running import OrderedRows
+from hirelake.operators.running import numbered
 from hirelake.schemas import DEPARTMENTS, HIRE_COLUMNS, HIRES, JOBS
 from hirelake.scratch import staged
+from hirelake.session import side_by_side
 from hirelake.sources.warehouse import read_tables
 
 # Hires whose ids differ only in this many low bits were entered at about the same time.
 _ENTRY_BLOCK_BITS = 9
 
 
+def score_suspicious_hires(spark: SparkSession, location: str) -> DataFrame:
+    """Give every hire a ``score``, the aspect that is the main ``reason`` for it, and a ``review_rank`` from 1."""
+    aspects = _aspects()
+    bins = {}
+    for aspect, (context, value) in aspects.items():
+        bins |= {f"{aspect}_context": _fingerprint(context), f"{aspect}_bin": _fingerprint(context + value)}
+    hires = _described(*read_tables(spark, location, HIRES, DEPARTMENTS, JOBS))
+    hires = staged(hires.withColumns(bins).select(*HIRE_COLUMNS, *bins))
+
+    # Each histogram is a table of its own, so that one which grows with the hires forces no shuffle on the rest.
+    for histogram in side_by_side(spark, *[partial(staged, _rarities(hires, aspect)) for aspect in aspects]):
+        hires = hires.join(histogram, histogram.columns[0])
+    rarities = {aspect: F.col(f"{aspect}_rarity") for aspect in aspects}
+    score = F.log2(sum(rarities.values()) / len(aspects))
+    greatest = F.nullif(F.greatest(*rarities.values()), F.lit(1.0))
+    reason = F.coalesce(*[F.when(rarity == greatest, aspect) for aspect, rarity in rarities.items()])
+    scored = hires.select(*HIRE_COLUMNS, score.alias("score"), reason.alias("reason"))
+    return numbered(scored, [F.desc("score"), "id"], "review_rank")
+
+
+def _described(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    hires = with_known_flag(hires, departments, "department_id", "department_known")
+    hires = with_known_flag(hires, jobs, "job_id", "job_known")
+    return hires.withColumns({"day": dates.written_day(F.col("datetime")), "shape": digit_shape(F.col("datetime"))})
+
+
 def _aspects() -> dict[str, tuple[list[Column], list[Column]]]:
     """For each aspect, the columns that make its context and those that make its value."""
-    name, text, day = F.col("name"), F.col("datetime"), F.col("day")
+    name, day, shape = F.col("name"), F.col("day"), F.col("shape")
     department, job = F.col("department_id"), F.col("job_id")
     return {
         "name": ([], [name_form(name), F.floor(F.log(8.0, F.length(name) + 8))]),
-        "date_form": ([], [digit_shape(text), day.isNull()]),
-        "time_of_week": ([digit_shape(text), day.isNull()], [F.weekday(day) >= 5, F.substring(text, 12, 2)]),
+        "date_form": ([], [shape, day.isNull()]),
+        "time_of_week": ([shape, day.isNull()], [F.weekday(day) >= 5, F.substring("datetime", 12, 2)]),
         "year": ([day.isNull()], [F.year(day)]),
         "entry_delay": ([F.shiftright("id", _ENTRY_BLOCK_BITS), day.isNull()], [F.trunc(day, "quarter")]),
         "department": ([], [F.col("department_known"), department.isNull()]),
@@ -40,38 +72,17 @@ def _aspects() -> dict[str, tuple[list[Column], list[Column]]]:
     }
 
 
-def _fingerprint(aspect: str, parts: list[Column]) -> Column:
-    return F.xxhash64(F.lit(aspect), *[F.xxhash64(part) for part in parts])
-
+def _fingerprint(parts: list[Column]) -> Column:
+    """A hash passes over nulls, so each part is hashed alone first to keep its place."""
+    return F.xxhash64(F.lit(len(parts)), *[F.xxhash64(part) for part in parts])
 
-def score_suspicious_hires(spark: SparkSession, location: str) -> DataFrame:
-    """Give every hire a ``score``, the aspect that is the main ``reason`` for it, and a ``review_rank`` from 1."""
-    hires, departments, jobs = read_tables(spark, location, HIRES, DEPARTMENTS, JOBS)
-    hires = with_known_flag(hires, departments, "department_id", "department_known")
-    hires = with_known_flag(hires, jobs, "job_id", "job_known").withColumn("day", dates.written_day(F.col("datetime")))
 
-    aspects = _aspects()
-    bins = [
-        F.struct(_fingerprint(aspect, context).alias("context"), _fingerprint(aspect, context + value).alias("bin"))
-        for aspect, (context, value) in aspects.items()
-    ]
-    binned = staged(hires.select(*HIRE_COLUMNS, F.array(*bins).alias("bins")))
-    surprises = staged(_surprises(binned.select(F.inline("bins"))))
-
-    for index, aspect in enumerate(aspects):
-        binned = binned.withColumn("bin", F.col("bins")[index]["bin"]).join(surprises, "bin")
-        binned = binned.withColumnRenamed("surprise", f"{aspect}_surprise")
-    parts = {aspect: F.col(f"{aspect}_surprise") for aspect in aspects}
-    score = sum(parts.values())
-    greatest = F.greatest(*[F.struct(part.alias("bits"), F.lit(aspect).alias("aspect")) for aspect, part in parts.items()])
-    scored = binned.select(*HIRE_COLUMNS, score.alias("score"), F.when(score > 0, greatest["aspect"]).alias("reason"))
-
-    ranked = OrderedRows.of(scored.withColumn("usualness", -F.col("score")), ["usualness", "id"]).count_before("ahead")
-    return ranked.rows.select(*scored.columns, (F.col("ahead") + 1).alias("review_rank"))
-
-
-def _surprises(bins: DataFrame) -> DataFrame:
-    counts = bins.groupBy("context", "bin").count()
-    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
-    compared = join_summary(counts, commonest, ["context"])
-    return compared.select("bin", F.log2(F.col("commonest") / F.col("count")).alias("surprise"))
+def _rarities(hires: DataFrame, aspect: str) -> DataFrame:
+    """The rarity of every bin. The window runs over distinct bin sizes, of which n hires allow sqrt(2n)."""
+    context = f"{aspect}_context"
+    bins = hires.groupBy(context, f"{aspect}_bin").agg(F.count("*").alias("size"))
+    sizes = bins.groupBy(context, "size").agg(F.sum("size").alias("hires"))
+    everyone = Window.partitionBy(context)
+    rarity = F.sum("hires").over(everyone) / F.sum("hires").over(everyone.orderBy("size"))
+    rated = join_summary(bins, sizes.withColumn(f"{aspect}_rarity", rarity), [context, "size"])
+    return rated.select(f"{aspect}_bin", f"{aspect}_rarity")

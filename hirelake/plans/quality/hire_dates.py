@@ -14,7 +14,8 @@ from hirelake.sources.warehouse import read_table
 
 def _dated_hires(spark: SparkSession, location: str) -> DataFrame:
     dated = with_report_period(read_table(spark, location, HIRES))
-    return dated.withColumn("hire_month", F.when(F.col("hire_year").isNotNull(), dates.written_month(F.col("datetime"))))
+    month = dates.written_month(F.col("datetime"))
+    return dated.withColumn("hire_month", F.when(F.col("hire_year").isNotNull(), month))
 
 
 def hire_date_parts(spark: SparkSession, location: str) -> DataFrame:

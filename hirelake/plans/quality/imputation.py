@@ -29,8 +29,10 @@ def impute_department_from_job(spark: SparkSession, location: str) -> DataFrame:
     ``candidates`` is the number of departments that hired the job. Unless it is 1, the default applies.
     """
     hires = read_table(spark, location, HIRES)
-    jobs = pair_counts(hires).groupBy("job_id").agg(F.count("*").alias("candidates"), F.min("department_id").alias("only"))
-    gaps = join_summary(hires.where(F.col("department_id").isNull()), jobs, ["job_id"], "left").fillna({"candidates": 0})
+    pairs = pair_counts(hires)
+    jobs = pairs.groupBy("job_id").agg(F.count("*").alias("candidates"), F.min("department_id").alias("only"))
+    gaps = hires.where(F.col("department_id").isNull())
+    gaps = join_summary(gaps, jobs, ["job_id"], "left").fillna({"candidates": 0})
     department = F.when(F.col("candidates") == 1, F.col("only")).otherwise(HIRE_DEFAULTS["department_id"])
     return gaps.select("id", "job_id", "candidates", department.alias("department_id"))
 

@@ -1,4 +1,4 @@
-"""How well hires and the two dimensions fit together. Nothing enforces that they do."""
+"""Whether ids are unique, and how well hires and the two dimensions fit together. Parquet enforces neither."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from hirelake.functions.text import folded
 from hirelake.operators.hire_counts import PAIR, add_up, count_hires, hires_where, with_known_flag
 from hirelake.operators.keys import join_summary
 from hirelake.schemas import DEPARTMENTS, DIMENSIONS, FOREIGN_KEY, HIRES, JOBS, REPORT_YEAR
-from hirelake.sources.keyed import stored_records
+from hirelake.sources.keyed import stored_records, summarise_tables
 from hirelake.sources.warehouse import Warehouse, read_tables
 
 _MEMBER = ["table_name", "id"]
@@ -26,6 +26,24 @@ def _per_dimension_id(pairs: DataFrame, measures: list[str]) -> DataFrame:
     return add_up(uses, ["column_name", *_MEMBER], measures)
 
 
+def primary_key_check(spark: SparkSession, location: str) -> DataFrame:
+    """Count each table's rows without an id, and the ids that it holds more than once.
+
+    The loaders let in neither, but files that other tools put into the plain tables pass no loader.
+    """
+
+    def check(table: DataFrame) -> DataFrame:
+        rows, has_id = F.col("count"), F.col("id").isNotNull()
+        ids = table.groupBy("id").count()
+        return ids.agg(
+            F.zeroifnull(F.sum(rows)).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(~has_id, rows))).alias("missing_ids"),
+            F.count_if(has_id & (rows > 1)).alias("repeated_ids"),
+        )
+
+    return summarise_tables(Warehouse(spark, location), check)
+
+
 def orphan_keys(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
     """Find the ids that hires use but the dimensions lack, with the hires affected overall and in ``year``."""
     warehouse = Warehouse(spark, location)

@@ -114,7 +114,7 @@ def department_job_components(spark: SparkSession, location: str) -> DataFrame:
     hires, departments, jobs = read_tables(spark, location, HIRES, DEPARTMENTS, JOBS)
     pairs = staged(stored_pair_counts(hires, departments, jobs))
     anchors = pairs.groupBy("job_id").agg(F.min("department_id").alias("anchor"))
-    ties = join_summary(pairs, anchors, ["job_id"]).select(F.col("department_id").alias("a"), F.col("anchor").alias("b"))
+    ties = join_summary(pairs, anchors, ["job_id"]).select("department_id", "anchor").toDF("a", "b")
 
     anchored_jobs = anchors.groupBy(F.col("anchor").alias("node")).agg(F.count("*").alias("jobs"))
     members = (

@@ -103,7 +103,8 @@ def department_hiring_trend(spark: SparkSession, location: str, year: int = REPO
 def late_reported_hires(spark: SparkSession, location: str) -> DataFrame:
     """Show how much each quarter's figures grew after it had ended, because create calls came in late."""
     requests, hires = read_tables(spark, location, CREATE_REQUESTS, HIRES)
-    created = first_new_rows(complete_hire_requests(requests).select("id", "datetime", *REQUEST_ORDER), hires, REQUEST_ORDER)
+    requested = complete_hire_requests(requests).select("id", "datetime", *REQUEST_ORDER)
+    created = first_new_rows(requested, hires, REQUEST_ORDER)
     dated = created.withColumn("day", dates.utc_day(F.col("datetime"))).where(F.col("day").isNotNull())
     next_quarter = F.add_months(F.trunc("day", "quarter"), 3)
     days_late = F.datediff(dates.timestamp_utc_day(F.col("received_at")), next_quarter) + 1

@@ -1,5 +1,6 @@
 WITH RECURSIVE above AS MATERIALIZED (
-    SELECT hire_year, d.id, department, count(*) AS total_hired, avg(count(*)) OVER (PARTITION BY hire_year) AS mean_hired
+    SELECT hire_year, d.id, department, count(*) AS total_hired,
+           avg(count(*)) OVER (PARTITION BY hire_year) AS mean_hired
     FROM @dated(hired_employees) JOIN departments d ON d.id = department_id
     WHERE hire_year IS NOT NULL
     GROUP BY hire_year, d.id, department

@@ -18,22 +18,22 @@ _short_lived: ContextVar[list[ScratchFolder] | None] = ContextVar("short_lived",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names, or else the context's checkpoint folder.
 
-    Only a local session may leave the setting out, and it then gets a temporary folder.
+    Only a local session may go without both, and it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hirelake-"))
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path on shared storage that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A place on shared storage that nothing has used yet."""
+    return ScratchFolder(spark, shared_folder(spark), label)
 
 
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     table is read back in ``spark``, by default the rows' own session, and goes when Spark exits.
     """
     spark = spark or rows.sparkSession
-    folder = ScratchFolder(spark, shared_folder(spark))
+    folder = new_folder(spark, "stage")
     rows.write.parquet(folder.path)
     if (short_lived := _short_lived.get()) is None:
         folder.remove_on_exit()

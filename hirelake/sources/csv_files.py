@@ -5,6 +5,7 @@ Files above ``whole_file_limit`` are read in splits like any large text, and the
 carried across the splits. The result is the same either way.
 
 Files in subfolders are not read, and names that start with ``_`` or ``.`` are hidden, as always in Spark.
+Bytes that are not UTF-8 become the replacement character.
 """
 
 from __future__ import annotations
@@ -68,7 +69,8 @@ class CsvFiles:
     ) -> DataFrame:
         path = F.col("_metadata.file_path").alias("path")
         is_large = F.col("_metadata.file_size") > self._limit
-        small = _located(files.where(~is_large).select(path, F.col("content").cast("string")))
+        content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+        small = _located(files.where(~is_large).select(path, content))
         pieces = small.select("folder", "file_name", F.posexplode(cut(F.col("content"))).alias("index", "text"))
         parts = [_located(self._file_rows()), pieces.withColumn("number", F.col("index").cast("long") + 1)]
         if large := [file.path for file in files.where(is_large).select(path).collect()]:
@@ -85,7 +87,7 @@ class CsvFiles:
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("arrival"),
-            F.col("value").alias("text"),
+            F.make_valid_utf8("value").alias("text"),
         )
         ordered = OrderedRows.of(scanned, ["split_start", "arrival"], group=["path"]).count_before("earlier")
         return ordered.apply(lambda lines: lines.withColumn("number", F.col("earlier") + 1))

@@ -84,8 +84,8 @@ class Folder:
 class ScratchFolder(Folder):
     """A folder under a new random name, made here. It is the only kind that can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/stage-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
     def remove_on_exit(self) -> None:
         """Drop the folder, which must exist by now, when Spark exits."""

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.keys import among, union_all
+from hirelake.operators.keys import among, largest_id, union_all
 from hirelake.schemas import SCHEMAS, no_rows
 from hirelake.scratch import new_folder
 from hirelake.session import side_by_side
@@ -79,6 +79,11 @@ class Warehouse:
             return [self.location + path[1:] if path.startswith("./") else path for path in listed]
         return [self.landing_path(table)] if Folder(self.spark, self.landing_path(table)).exists() else []
 
+    def appended_tables(self) -> list[str]:
+        """The tables that have grown load by load, as opposed to being replaced whole or by partition."""
+        tables = self._state["folders"].items()
+        return [table for table, loads in tables if len(loads) > 1 and table not in self._state["partitioned_by"]]
+
     def has(self, table: str) -> bool:
         """Whether the table exists, be it empty."""
         return table in self._state["folders"] or bool(self.folders(table))
@@ -87,6 +92,18 @@ class Warehouse:
         """A table. One that is declared in ``hirelake.schemas`` but does not exist yet is empty."""
         return self._read(table, self.folders(table))
 
+    def largest_id(self, table: str) -> int | None:
+        """A table's largest ``id``, or None without rows.
+
+        Ids mostly grow from load to load. With the newest load's largest id as a floor, the scan skips nearly
+        every row group of the others, so a small load does not have to read all stored ids.
+        """
+        folders = self.folders(table)
+        floor = largest_id(self._read(table, folders[-1:]))
+        if len(folders) <= 1:
+            return floor
+        return largest_id(self.read(table) if floor is None else self.read(table).where(F.col("id") >= floor))
+
     def note(self, name: str) -> Any:
         """What a job recorded under ``name`` with an earlier commit, or None."""
         return self._state["notes"].get(name)
@@ -188,7 +205,8 @@ class Warehouse:
             return SCHEMAS[table]
         if table in self._state["schemas"]:
             return StructType.fromJson(self._state["schemas"][table])
-        raise LookupError(f"There is no table {table} at {self.location}")
+        known = ", ".join([*SCHEMAS, *self._state["schemas"]])
+        raise LookupError(f"There is no table {table} at {self.location}; there are {known}")
 
     def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
         schema = self._schema(table)
@@ -257,6 +275,11 @@ def open_for_writing(spark: SparkSession, location: str, output: str | None) ->
     """The warehouse in which a job that starts from the tables at ``location`` makes its changes.
 
     ``output`` equal to ``location`` changes those tables themselves. Any other path gets a branch,
-    and None makes a trial run in a new branch on shared scratch storage.
+    and None makes a trial run in a new branch on shared scratch storage, which goes when Spark exits.
     """
-    return Warehouse(spark, location).branch(output or new_folder(spark, "trial"))
+    if output:
+        return Warehouse(spark, location).branch(output)
+    folder = new_folder(spark, "trial")
+    trial = Warehouse(spark, location).branch(folder.path)
+    folder.remove_on_exit()
+    return trial

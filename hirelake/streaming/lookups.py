@@ -58,20 +58,20 @@ def stream_lookups_after_create(
     Here both logs are kept as tables, and each batch is matched with the part of them near it in time.
     """
     warehouse = open_for_writing(spark, location, output)
-    logs = {
-        True: complete_hire_requests(follow(warehouse, CREATE_REQUESTS, pace)).withColumnRenamed("id", "employee_id"),
-        False: follow(warehouse, LOOKUP_REQUESTS, pace).dropna(subset="employee_id"),
-    }
-    events = union_all(
-        log.select(F.lit(is_create).alias("is_create"), "request_id", "employee_id", F.unix_micros("received_at").alias("time"))
-        for is_create, log in logs.items()
-    )
+    calls = complete_hire_requests(follow(warehouse, CREATE_REQUESTS, pace)).withColumnRenamed("id", "employee_id")
+    lookups = follow(warehouse, LOOKUP_REQUESTS, pace).dropna(subset="employee_id")
+    events = _as_events(calls, is_create=True).unionByName(_as_events(lookups, is_create=False))
     run_exactly_once(warehouse, READ_BACKS, events, lambda batch: _match_batch(warehouse, batch), pace)
 
     creates = warehouse.read(SEEN_CREATES).withColumnRenamed("request_id", "create_request_id")
-    return creates.join(warehouse.read(READ_BACKS), "create_request_id", "left").select(
-        "create_request_id", "lookup_request_id", "employee_id", F.timestamp_micros("time").alias("created_at"), "looked_up_at"
-    )
+    matched = creates.join(warehouse.read(READ_BACKS), "create_request_id", "left")
+    created_at = F.timestamp_micros("time").alias("created_at")
+    return matched.select("create_request_id", "lookup_request_id", "employee_id", created_at, "looked_up_at")
+
+
+def _as_events(log: DataFrame, is_create: bool) -> DataFrame:
+    time = F.unix_micros("received_at").alias("time")
+    return log.select(F.lit(is_create).alias("is_create"), "request_id", "employee_id", time)
 
 
 def _match_batch(warehouse: Warehouse, events: DataFrame) -> Update:

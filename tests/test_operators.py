@@ -58,7 +58,7 @@ CLAIMS = {
 @pytest.mark.parametrize("shape", CLAIMS)
 def test_claims_are_settled_as_if_in_turn(spark, shape, sweep_limit):
     claims = frame(spark, CLAIMS[shape], "unit long, position long, key long")
-    assert_same_rows(tuples(first_refusals(claims, sweep_limit)), refusals_in_turn(CLAIMS[shape]))
+    assert_same_rows(tuples(first_refusals(claims, ["key"], None, sweep_limit)), refusals_in_turn(CLAIMS[shape]))
 
 
 @pytest.mark.parametrize("finish_limit", [0, 40, FINISH_LIMIT])
