@@ -2,7 +2,7 @@
 
 Labels are ranked by how often they went with the feature's value, and then by how common they are
 overall, which also covers values that are rare, unseen or null. Older years can count for less; by how
-much is chosen on the last training year. Training reads the examples once, into counts.
+much is chosen on the last training year. Training needs only the counts of the examples.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ class ChoiceModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, feature: str, label: str, last_year: int, top: int) -> ChoiceModel:
-        """Train on rows with the feature, the label and a ``hire_year`` no later than ``last_year``."""
-        age = (last_year - F.col("hire_year")).alias("age")
-        counts = staged(examples.groupBy(feature, F.col(label).alias("label"), age).count())
+        """Train on counts of ``hires`` per feature, label and ``hire_year``, none later than ``last_year``."""
+        age = last_year - F.col("hire_year")
+        counts = staged(examples.select(feature, label, age, "hires").toDF(feature, "label", "age", "count"))
         decay = _validated_decay(counts, feature, top)
         weights = _weights(counts, feature, [decay])
         overall = [row.label for row in _popularity(weights).orderBy(F.desc("popularity"), "label").take(top)]

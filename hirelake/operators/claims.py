@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.keys import join_summary, with_stored_flag
+from hirelake.operators.keys import join_summary, taken_ids
 from hirelake.operators.running import numbered
 from hirelake.scratch import staged
 
@@ -33,7 +33,7 @@ def first_refusals(
 ) -> DataFrame:
     """``(unit, position)`` for every unit that is refused, exactly as one walk in order would find.
 
-    The keys in ``stored`` are taken from the start. Each pass refuses the claims that are certain to lose and
+    The ids in ``stored`` are taken from the start. Each pass refuses the claims that are certain to lose and
     drops what lies behind them. When a long chain of overlapping units makes that slow, the earliest
     ``sweep_limit`` claims are also walked through, as nothing later can affect them. One last walk ends it
     once no more than that are open.
@@ -54,9 +54,11 @@ def first_refusals(
 
 def _at_risk(claims: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
     """The claims that share their key with another, and those that are ``lost`` whatever the others do."""
-    uses = claims.dropna(subset=list(key)).groupBy(*key).count()
-    uses = uses.withColumn("lost", F.lit(False)) if stored is None else with_stored_flag(uses, stored, key, "lost")
-    disputed = uses.where(F.col("lost") | (F.col("count") > 1)).drop("count")
+    uses = claims.dropna(subset=list(key)).select(*key, F.lit(False).alias("lost"))
+    if stored is not None:
+        uses = uses.unionByName(taken_ids(stored, claims, key).withColumn("lost", F.lit(True)))
+    keys = uses.groupBy(*key).agg(F.count("*").alias("uses"), F.bool_or("lost").alias("lost"))
+    disputed = keys.where(F.col("uses") > 1).drop("uses")
     keyless = claims.where(F.array_contains(F.array(*map(F.isnull, key)), True)).withColumn("lost", F.lit(True))
     return join_summary(claims, disputed, key).unionByName(keyless)
 

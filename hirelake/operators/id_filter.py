@@ -17,18 +17,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.bitmaps import INDEX_BITS, WORD_BITS, bit_of, word_of
 from hirelake.operators.keys import among
 
-_WORD_BITS = 64
-_INDEX_BITS = 6
 _BLOOM_BITS_PER_ID = 20
 _BLOOM_PROBES = 7
 
 
-def _bit(index: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), index.bitwiseAND(_WORD_BITS - 1).cast("int"))
-
-
 @dataclass(frozen=True)
 class IdFilter:
     """How ids map to bits: through a Bloom filter of ``bloom_words`` words, or directly if that is None."""
@@ -39,19 +34,19 @@ class IdFilter:
     def fitted_to(cls, ids: DataFrame) -> IdFilter:
         """The smaller of the two layouts for these distinct ids."""
         count, bitmap_words = ids.agg(F.count("id"), F.approx_count_distinct(cls(None)._word())).first()
-        bloom_words = math.ceil(count * _BLOOM_BITS_PER_ID / _WORD_BITS)
+        bloom_words = math.ceil(count * _BLOOM_BITS_PER_ID / WORD_BITS)
         return cls(bloom_words if bloom_words < bitmap_words else None)
 
     def _word(self) -> Column:
         if self.bloom_words is None:
-            return F.shiftright("id", _INDEX_BITS)
+            return word_of(F.col("id"))
         return F.pmod(F.xxhash64("id"), F.lit(self.bloom_words))
 
     def _mask(self) -> Column:
         if self.bloom_words is None:
-            return _bit(F.col("id"))
+            return bit_of(F.col("id"))
         hashed = F.xxhash64("id", F.lit("bits"))
-        probes = [_bit(F.shiftright(hashed, probe * _INDEX_BITS)) for probe in range(_BLOOM_PROBES)]
+        probes = [bit_of(F.shiftright(hashed, probe * INDEX_BITS)) for probe in range(_BLOOM_PROBES)]
         return reduce(lambda left, right: left.bitwiseOR(right), probes)
 
     def summarise(self, ids: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.claims import first_refusals
-from hirelake.operators.keys import first_per_key, largest_id, not_stored, with_stored_flag
+from hirelake.operators.keys import first_per_key, taken_ids, with_stored_flag
 from hirelake.operators.running import OrderedRows, numbered
 from hirelake.scratch import staged
 
@@ -18,7 +18,8 @@ LINE_ORDER = ("upload_id", "line_no")
 
 def first_new_rows(rows: DataFrame, stored: DataFrame, order: Sequence[str], key: Sequence[str] = ("id",)) -> DataFrame:
     """The rows that get in when taken keys are skipped: a stored row wins, then the first by ``order``."""
-    return not_stored(first_per_key(rows, key, order), stored, key)
+    new = first_per_key(rows, key, order).join(taken_ids(stored, rows, key), list(key), "left_anti")
+    return new.select(*rows.columns)
 
 
 def with_consecutive_ids(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
@@ -42,13 +43,12 @@ def with_line_ids(lines: DataFrame, starts: DataFrame) -> DataFrame:
     return placed.withColumn("id", F.col("line_no") - 1 + F.col("first_id")).drop("first_id")
 
 
-def with_missing_ids_generated(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
+def with_missing_ids_generated(batch_rows: DataFrame, start: int | None) -> DataFrame:
     """Give each row without an id the table's largest id at that moment plus 1, and mark it ``generated``.
 
-    Every generated id raises the largest id by one, and a given id may lift it further. With the
-    number of ids generated so far taken off, it is therefore a plain running maximum.
+    ``start`` is the largest stored id, None for an empty table. Every generated id raises it by one, and a given
+    id may lift it further. With the number of ids generated so far taken off, it is a plain running maximum.
     """
-    start = largest_id(stored)
     if start is None:
         start = batch_rows.agg(F.min_by("id", F.struct(*BATCH_ORDER))).first()[0] or 0
     rows = (
@@ -68,7 +68,7 @@ def strict_batch_verdicts(batch_rows: DataFrame, stored: DataFrame) -> DataFrame
     are its ids taken for later batches. Any other is ``refused``.
     """
     ids = batch_rows.groupBy("batch_id", "id").agg(F.count("*").alias("rows"))
-    ids = staged(with_stored_flag(ids, stored, ["id"]))
+    ids = staged(with_stored_flag(ids, stored))
 
     is_missing = F.col("id").isNull()
     is_repeated = ~is_missing & (F.col("rows") > 1)

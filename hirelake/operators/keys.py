@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.functions.bitmaps import bit_of, numbers_in, word_of
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -50,19 +52,37 @@ def among(stored: DataFrame, wanted: DataFrame, key: Sequence[str] = ("id",)) ->
     return stored.join(wanted.select(*key).distinct(), list(key), "left_semi")
 
 
-def with_stored_flag(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str = "stored") -> DataFrame:
-    """Add as ``name`` whether ``stored``, in which keys are unique, holds each row's key. ``rows`` is read twice."""
-    found = among(stored.select(*key), rows, key).withColumn(name, F.lit(True))
-    return rows.join(found, list(key), "left").fillna({name: False})
+def taken_ids(stored: DataFrame, wanted: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The distinct keys that both frames hold. The key is ``id`` and any columns that it is unique within.
 
+    Every load asks this of the whole stored table. So each task first packs its ids into words of 64 bits,
+    and words are joined instead of ids. Stored ids lie close together, which makes the shuffle dozens of
+    times smaller. If ``wanted`` can be broadcast, the other stored ids are dropped right at the scan.
+    """
+    place = [*(column for column in key if column != "id"), "word"]
 
-def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """The ``rows`` whose key ``stored`` lacks. ``rows`` is read twice.
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        placed = rows.withColumn("word", word_of(F.col("id")))
+        return placed.groupBy(*place).agg(F.bit_or(bit_of(F.col("id"))).alias(name))
 
-    An anti join can only broadcast its right side, so a direct one would shuffle every stored key
-    even for a handful of new rows. Narrowing the stored keys first avoids that.
-    """
-    return rows.join(among(stored.select(*key), rows, key), list(key), "left_anti").select(*rows.columns)
+    asked = packed(wanted, "asked")
+    in_both = F.col("held").bitwiseAND(F.col("asked"))
+    words = among(packed(stored, "held"), asked, place).join(asked, place).where(in_both != 0)
+    ids = words.withColumn("id", F.explode(numbers_in(F.col("word"))))
+    return ids.where(in_both.bitwiseAND(bit_of(F.col("id"))) != 0).select(*key)
+
+
+def with_stored_flag(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",), name: str = "stored"
+) -> DataFrame:
+    """Add as ``name`` whether ``stored`` holds each row's id. ``rows`` is read several times."""
+    taken = taken_ids(stored, rows, key).withColumn(name, F.lit(True))
+    return rows.join(taken, list(key), "left").fillna({name: False})
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The ``rows`` whose id ``stored`` lacks. ``rows`` is read several times."""
+    return rows.join(taken_ids(stored, rows, key), list(key), "left_anti").select(*rows.columns)
 
 
 def largest_id(rows: DataFrame) -> int | None:

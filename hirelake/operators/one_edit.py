@@ -48,7 +48,7 @@ def one_edit_pairs(texts: DataFrame, group: Sequence[str] = (), wanted: Column |
     is_pair = (F.col("id") != F.col("other.id")) & (F.col("wanted") | F.col("other.wanted"))
     matches = positions.join(longer, "context").where(is_pair)
     pairs = matches.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
-    return _confirmed(pairs, texts, group)
+    return _confirmed(staged(pairs), texts, group)
 
 
 def _cut(pieces: DataFrame, width: Column) -> DataFrame:

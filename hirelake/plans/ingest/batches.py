@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import BATCH_ORDER, first_new_rows, strict_batch_verdicts, with_missing_ids_generated
-from hirelake.operators.keys import among, last_per_key
+from hirelake.operators.keys import among, last_per_key, taken_ids
 from hirelake.schemas import HIRE_BATCHES, HIRE_COLUMNS, HIRE_VALUES, HIRES
 from hirelake.scratch import staged
 from hirelake.sources.keyed import not_in_ledger
@@ -22,9 +22,9 @@ def insert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     A row without an id is ``generated`` one, a row whose id is taken by then is ``skipped``, and any
     other is ``inserted``.
     """
-    stored = warehouse.read(HIRES)
-    rows = staged(with_missing_ids_generated(not_in_ledger(batches, warehouse, APPLIED_BATCHES, "batch_id"), stored))
-    new = staged(first_new_rows(rows, stored, BATCH_ORDER))
+    pending = not_in_ledger(batches, warehouse, APPLIED_BATCHES, "batch_id")
+    rows = staged(with_missing_ids_generated(pending, warehouse.largest_id(HIRES)))
+    new = staged(first_new_rows(rows, warehouse.read(HIRES), BATCH_ORDER))
     got_in = new.select(*BATCH_ORDER, F.when(F.col("generated"), "generated").otherwise("inserted").alias("outcome"))
     outcomes = rows.select(*BATCH_ORDER, "id").join(got_in, list(BATCH_ORDER), "left").fillna({"outcome": "skipped"})
     warehouse.commit(
@@ -63,8 +63,8 @@ def hires_upsert(spark: SparkSession, location: str, output: str | None = None)
     """
     warehouse = open_for_writing(spark, location, output)
     corrections = warehouse.read(HIRE_BATCHES).where(F.col("id").isNotNull())
-    values = F.struct(*HIRE_VALUES)
-    before = among(warehouse.read(HIRES), corrections).select("id", values.alias("before"))
+    stored, values = warehouse.read(HIRES), F.struct(*HIRE_VALUES)
+    before = among(stored, staged(taken_ids(stored, corrections))).select("id", values.alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted").when(F.col("before") == values, "unchanged").otherwise("updated")
     )

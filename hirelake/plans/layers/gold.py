@@ -84,7 +84,7 @@ def _append_new_hires(warehouse: Warehouse) -> DataFrame:
     stored = warehouse.read(HIRES)
     rows = staged(not_in_ledger(warehouse.read(HIRE_BATCHES), warehouse, APPLIED_BATCHES, "batch_id"))
     has_id = F.col("id").isNotNull()
-    last_id = largest_id(stored.select("id").unionByName(rows.select("id"))) or 0
+    last_id = max(warehouse.largest_id(HIRES) or 0, largest_id(rows) or 0)
     numbered = with_consecutive_ids(rows.where(~has_id), BATCH_ORDER, last_id)
     hires = first_new_rows(rows.where(has_id), stored, BATCH_ORDER).unionByName(numbered).select(*HIRE_COLUMNS)
     return warehouse.commit(append={HIRES: hires, APPLIED_BATCHES: rows.select("batch_id").distinct()})[HIRES]

@@ -17,10 +17,12 @@ def _likeliest_ids(spark: SparkSession, location: str, dimension: str, test_from
     label = FOREIGN_KEY[dimension]
     (feature,) = set(PAIR) - {label}
     hires, stored = read_tables(spark, location, HIRES, dimension)
-    hires = with_report_period(with_known_flag(hires, stored, label, "labelled"))
-
-    training = hires.where(F.col("labelled") & (F.col("hire_year") < test_from))
+    hires = with_report_period(hires)
+    counts = count_hires(hires.where(F.col("hire_year") < test_from), *PAIR, "hire_year")
+    training = with_known_flag(counts, stored, label, "labelled").where("labelled")
     model = ChoiceModel.fit(training, feature, label, last_year=test_from - 1, top=top)
+
+    hires = with_known_flag(hires, stored, label, "labelled")
     split = F.when(F.col(label).isNull(), "missing").when(F.col("labelled") & (F.col("hire_year") >= test_from), "test")
     return model.predict(hires.select("id", split.alias("split"), feature).dropna(subset="split"), "choices")
 

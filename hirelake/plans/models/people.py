@@ -94,7 +94,7 @@ def _misspellings(hires: DataFrame) -> DataFrame:
     incoming = spellings.where("incoming").select(F.col("id").alias("a"), F.col("text").alias("key"))
     stored = spellings.where("stored").select(F.col("id").alias("b"), F.col("text").alias("stored_key"))
     pairs = one_edit_pairs(spellings, group, wanted=F.col("incoming")).select(F.inline(both_ways))
-    return pairs.join(incoming, "a").join(stored, "b").select("key", "stored_key").distinct()
+    return staged(pairs.join(incoming, "a").join(stored, "b").select("key", "stored_key").distinct())
 
 
 def _nearest_in_time(searches: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from hirelake.functions import dates
 from hirelake.functions.text import folded
 from hirelake.operators.components import connected_components
 from hirelake.operators.hire_counts import PAIR
-from hirelake.operators.keys import join_summary
+from hirelake.operators.keys import among, join_summary
 from hirelake.operators.missing import HIRE_DEFAULTS, lacks_any
 from hirelake.operators.one_edit import one_edit_pairs
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES
@@ -42,8 +42,9 @@ def near_duplicate_hires(spark: SparkSession, location: str) -> DataFrame:
     hires = hires.where(F.col("day").isNotNull() & (F.col("text") != ""))
     spellings = staged(hires.groupBy(*spelling).agg(F.min("id").alias("id")))
 
-    carriers = hires.select(*spelling, F.struct("id", "name").alias("hire")).join(spellings, spelling)
-    pairs = one_edit_pairs(spellings, group)
+    pairs = staged(one_edit_pairs(spellings, group))
+    paired = staged(among(spellings, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    carriers = hires.select(*spelling, F.struct("id", "name").alias("hire")).join(paired, spelling)
     for end in ("a", "b"):
         pairs = pairs.join(carriers.select(F.col("id").alias(end), F.col("hire").alias(f"{end}_hire")), end)
     first, second = F.least("a_hire", "b_hire"), F.greatest("a_hire", "b_hire")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.operators.keys import among, union_all
+from hirelake.operators.keys import among, taken_ids, union_all
 from hirelake.plans.validation.folders import usable_folder_hires
 from hirelake.schemas import CREATE_REQUESTS, FOLDER_FILES, HIRE_BATCHES, HIRE_COLUMNS, HIRES
 from hirelake.scratch import staged
@@ -29,7 +29,8 @@ def feed_id_conflicts(spark: SparkSession, location: str) -> DataFrame:
         FOLDER_FILES: usable_folder_hires(warehouse.read(FOLDER_FILES)),
     }
     incoming = staged(union_all(_claims(source, hires) for source, hires in feeds.items()))
-    claims = incoming.unionByName(_claims(HIRES, among(warehouse.read(HIRES), incoming)))
+    stored = warehouse.read(HIRES)
+    claims = incoming.unionByName(_claims(HIRES, among(stored, staged(taken_ids(stored, incoming)))))
 
     sources = sorted([*feeds, HIRES])
     versions = claims.groupBy(*HIRE_COLUMNS).agg(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text, dates
 from hirelake.operators import upload_rules
-from hirelake.operators.inserts import LINE_ORDER, first_new_rows
-from hirelake.operators.keys import join_summary
+from hirelake.operators.inserts import LINE_ORDER
+from hirelake.operators.keys import first_per_key, join_summary
 from hirelake.operators.missing import lacks_any
 from hirelake.operators.upload_rules import MAX_LINES, RULES, TYPED_COLUMNS, typed_lines, verdicts
 from hirelake.schemas import HIRE_VALUES, HIRES, KEYED_TABLES, UPLOADS
@@ -50,7 +50,8 @@ def lost_upload_hires(spark: SparkSession, location: str, max_lines: int | None
     is_good = ~upload_rules.is_header() & ~upload_rules.is_short() & ~upload_rules.has_bad_key()
     refused = lines.where(is_good).join(rejected, "upload_id", "left_semi").select(*LINE_ORDER, *HIRE_VALUES)
     arrived = lines.join(rejected, "upload_id", "left_anti").unionByName(stored, allowMissingColumns=True)
-    return first_new_rows(refused, arrived, LINE_ORDER, HIRE_VALUES)
+    firsts = first_per_key(refused, HIRE_VALUES, LINE_ORDER)
+    return firsts.join(arrived.select(*HIRE_VALUES).distinct(), list(HIRE_VALUES), "left_anti").select(*refused.columns)
 
 
 def overlapping_uploads(spark: SparkSession, location: str, max_lines: int | None = MAX_LINES) -> DataFrame:

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.sources.storage import ScratchFolder, read_parquet
+from hirelake.sources.storage import ScratchFolder, read_parquet, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,7 +45,7 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder.path)
+    write_parquet(rows, folder.path)
     if (short_lived := _short_lived.get()) is None:
         folder.remove_on_exit()
     else:

@@ -15,7 +15,6 @@ from contextlib import contextmanager
 from itertools import groupby
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from hirelake.functions import csv_text
 from hirelake.operators.keys import union_all
 from hirelake.operators.running import OrderedRows
 from hirelake.scratch import staged
-from hirelake.sources.storage import Folder, escape_glob
+from hirelake.sources.storage import Folder, escape_glob, input_files
 
 WHOLE_FILE_LIMIT = 32 * 1024 * 1024
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -40,20 +39,20 @@ class CsvFiles:
         """``folders`` are paths or globs. One that names no folder is an error; an empty folder is not."""
         self._spark = spark
         self._limit = whole_file_limit
-        scans, self._uris = [], []
-        for depth, globs in groupby(sorted(_qualified(spark, folders), key=_depth), key=_depth):
+        scans, listings = [], []
+        for depth, globs in groupby(sorted(set(_qualified(spark, folders)), key=_depth), key=_depth):
             # Spark enters subfolders that look like partitions, so it is told to enter all, and depth decides.
             with _listing_in_few_tasks(spark):
                 files = spark.read.load(list(globs), "binaryFile", recursiveFileLookup=True)
-            scans.append(files.where(F.regexp_count("_metadata.file_path", F.lit("/")) == depth + 1))
+            scans.append(files.where(_lies_at(F.col("_metadata.file_path"), depth)).select("_metadata", "content"))
             # Scans pass over files of zero bytes, so the list comes from the file index, spelled as scans spell it.
-            listed = {uri.replace(":///", ":/", 1) for uri in files.inputFiles()}
-            self._uris += [uri for uri in listed if _depth(uri) == depth + 1]
-        self._files = union_all(scan.select("_metadata", "content") for scan in scans)
+            listed = input_files(files).select(F.replace("path", F.lit(":///"), F.lit(":/")).alias("path"))
+            listings.append(listed.where(_lies_at(F.col("path"), depth)))
+        self._files, self._paths = union_all(scans), union_all(listings)
 
     def listing(self) -> DataFrame:
         """``(folder, file_name)`` for every file."""
-        return _located(self._file_rows()).select("folder", "file_name")
+        return _located(self._paths).drop("path")
 
     def lines(self) -> DataFrame:
         """Every file's lines, numbered from 1."""
@@ -72,15 +71,12 @@ class CsvFiles:
         content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
         small = _located(files.where(~is_large).select(path, content))
         pieces = small.select("folder", "file_name", F.posexplode(cut(F.col("content"))).alias("index", "text"))
-        parts = [_located(self._file_rows()), pieces.withColumn("number", F.col("index").cast("long") + 1)]
+        file_rows = self.listing().withColumns({"number": F.lit(None), "text": F.lit(None)})
+        parts = [file_rows, pieces.withColumn("number", F.col("index").cast("long") + 1)]
         if large := [file.path for file in files.where(is_large).select(path).collect()]:
             parts.append(_located(read_in_splits(large)))
         return union_all(part.select("folder", "file_name", "number", "text") for part in parts)
 
-    def _file_rows(self) -> DataFrame:
-        paths = self._spark.createDataFrame(pa.table({"path": pa.array(self._uris, pa.string())}))
-        return paths.withColumns({"number": F.lit(None).cast("long"), "text": F.lit(None).cast("string")})
-
     def _split_lines(self, paths: Sequence[str]) -> OrderedRows:
         """A split is read in order by one task, so its start and a rising id give the order of lines."""
         scanned = self._spark.read.text([escape_glob(unquote(path)) for path in paths]).select(
@@ -115,13 +111,16 @@ class CsvFiles:
             .rows
         )
         left_open = F.when(F.col("inside") == 1, F.col("from_inside")).otherwise(F.col("from_outside"))
-        records = lines.groupBy("path", (F.col("earlier_records") + 1 - F.col("inside")).alias("record_no")).agg(
-            F.sort_array(F.collect_list(F.struct("number", "text"))).alias("lines"),
-            F.max_by(left_open, "number").alias("left_open"),
+        records = staged(
+            lines.groupBy("path", (F.col("earlier_records") + 1 - F.col("inside")).alias("record_no")).agg(
+                F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n").alias("text"),
+                F.max_by(left_open, "number").alias("left_open"),
+            )
         )
         # The text reader swallows a file's final line end, which is text if a quote is never closed.
-        keeps_line_end = (F.col("left_open") == 1) & F.col("path").isin(*filter(self._ends_in_line_end, paths))
-        whole = F.concat(F.array_join("lines.text", "\n"), F.when(keeps_line_end, "\n").otherwise(""))
+        unclosed = [file.path for file in records.where(F.col("left_open") == 1).select("path").collect()]
+        keeps_line_end = (F.col("left_open") == 1) & F.col("path").isin(*filter(self._ends_in_line_end, unclosed))
+        whole = F.concat(text, F.when(keeps_line_end, "\n").otherwise(""))
         return records.select("path", F.col("record_no").alias("number"), whole.alias("text"))
 
     def _ends_in_line_end(self, path: str) -> bool:
@@ -140,6 +139,10 @@ def _depth(path: str) -> int:
     return path.count("/")
 
 
+def _lies_at(path: Column, folder_depth: int) -> Column:
+    return F.array_size(F.split(path, "/")) == folder_depth + 2
+
+
 @contextmanager
 def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
     """Spark would start a task for every folder, which takes far longer than listing it."""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,19 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str, **options
     return spark.read.load([escape_glob(path) for path in paths], "parquet", schema, **options)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. Nobody learns its name before it is complete, so it needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a column ``path``, fetched from the JVM in one call instead of two per file."""
+    spark = scan.sparkSession
+    uris = getattr(spark.sparkContext._jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
+    return spark.createDataFrame(pa.table({"path": pa.array(uris.split("\n") if uris else [], pa.string())}))
+
+
 class Folder:
     """A folder on any file system that Spark can reach. It need not exist."""
 

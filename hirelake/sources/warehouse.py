@@ -33,9 +33,9 @@ from pyspark.sql.types import StructType
 
 from hirelake.operators.keys import among, largest_id, union_all
 from hirelake.schemas import SCHEMAS, no_rows
-from hirelake.scratch import new_folder
+from hirelake.scratch import new_folder, staged
 from hirelake.session import side_by_side
-from hirelake.sources.storage import Folder, read_parquet
+from hirelake.sources.storage import Folder, read_parquet, write_parquet
 
 _LOAD_ID = r".*/loads/([0-9a-f]{32})/"
 
@@ -142,17 +142,18 @@ class Warehouse:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str] = ("id",)) -> None:
         """Put ``rows``, unique by ``key``, in place of the stored rows with their keys and add the rest.
 
-        Only the loads that hold one of the keys are rewritten. ``rows`` is read several times, so
-        hand in a staged frame.
+        Only the loads that hold one of the keys are rewritten, and without a shuffle while few rows are
+        replaced. ``rows`` is read several times, so hand in a staged frame.
         """
         kept, merged = self.folders(table), rows
         if kept:
             stored = self.read(table).select(*key, F.col("_metadata.file_path").alias("path"))
-            holders = among(stored, rows, key).select(F.regexp_extract("path", _LOAD_ID, 1)).distinct()
-            load_ids = {load_id for (load_id,) in holders.collect()}
+            load = F.regexp_extract("path", _LOAD_ID, 1).alias("load")
+            replaced = staged(among(stored, rows, key).select(*key, load))
+            load_ids = {row.load for row in replaced.select("load").distinct().collect()}
             touched = self._read(table, [folder for folder in kept if _load_id(folder) in load_ids])
             kept = [folder for folder in kept if _load_id(folder) not in load_ids]
-            merged = rows.unionByName(touched.join(rows.select(*key), list(key), "left_anti"))
+            merged = rows.unionByName(touched.join(replaced, list(key), "left_anti"))
         state = self._draft()
         self._list(state, table, rows, [*kept, self._write({table: merged})[table]])
         self._publish(state)
@@ -223,8 +224,8 @@ class Warehouse:
             _require_columns(table, tables[table])
         load = f"{self.location}/loads/{uuid.uuid4().hex}"
         paths = {table: f"{load}/{table}" for table in tables}
-        writers = {table: rows.write.partitionBy(*partition_by) for table, rows in tables.items()}
-        side_by_side(self.spark, *[partial(writer.parquet, paths[table]) for table, writer in writers.items()])
+        writes = [partial(write_parquet, rows, paths[table], partition_by) for table, rows in tables.items()]
+        side_by_side(self.spark, *writes)
         return paths
 
     def _draft(self) -> dict[str, Any]:

@@ -4,5 +4,6 @@ Each follows the Parquet files that land in ``<location>/<table>.parquet``. By d
 there and returns the table as it then stands; run again with the same ``output``, it takes up only what is
 new. See :class:`hirelake.streaming.runner.Pace` for running without end.
 
-No job sets a watermark. Feeds arrive weeks out of order, and a watermark would drop such rows.
+No job sets a watermark. Feeds arrive weeks out of order, and a watermark would drop such rows. State
+therefore only grows, so :func:`hirelake.session.build_session` keeps it in RocksDB instead of on the heap.
 """

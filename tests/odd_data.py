@@ -42,7 +42,8 @@ def odd_tables(seed):
             if damage < 0.08:
                 fields[pick.choice([0, -1, -2])] = pick.choice(KEY_TEXTS)
             elif damage < 0.11:
-                fields = pick.choice([[], fields[:-1], [*fields, "extra"], ["id", "name"], ["  "], [str(first_id), *fields[1:]]])
+                repeated = [str(first_id), *fields[1:]]
+                fields = pick.choice([[], fields[:-1], [*fields, "extra"], ["id", "name"], ["  "], repeated])
             elif damage < 0.16:
                 fields[1] = pick.choice(['"Lima, Ana"', '"Ana\r\nLima"', '"say ""hi"""', '"open', 'mid"dle', '"a"b'])
             lines.append(",".join(fields))
@@ -54,7 +55,8 @@ def odd_tables(seed):
     places = sorted({(f"drop {pick.choice('aBé')}{pick.randrange(40)}", pick.choice(FILE_NAMES)) for _ in range(130)})
     entities = ["hired_employee"] * 8 + ["department", "job", "Job", ""]
     creates = [
-        (number, moment(), pick.choice(entities), pick.choice([None, *range(370, 440)]), *hire()) for number in range(250)
+        (number, moment(), pick.choice(entities), pick.choice([None, *range(370, 440)]), *hire())
+        for number in range(250)
     ]
     stored = [(id, *hire()) for id in [-(2**63), *pick.sample(range(-20, 400), 300)]]
 
@@ -66,13 +68,15 @@ def odd_tables(seed):
             batches.append((batch_id, 2 * row_no, *pick.choice([(id, *hire())] * 20 + [pick.choice(stored)])))
 
     tables = {
-        "departments": [(0, "Pool"), (1, "Ops"), (2, "Ops"), (3, " ops"), (4, None), (5, ""), (6, "Zürich"), (8, "Idle")],
+        "departments": [*enumerate(["Pool", "Ops", "Ops", " ops", None, "", "Zürich"]), (8, "Idle")],
         "jobs": [(1, "Clerk"), (2, "clerk"), (3, None), (4, "Clerk"), (5, " "), (6, "VP, Sales"), (8, "\t")],
         "hired_employees": stored,
         "uploads": [(3 * number - 9, moment(), *upload) for number, upload in enumerate(uploads)],
         "folder_files": [(-number, folder, name, csv_file(name)) for number, (folder, name) in enumerate(places)],
         "create_requests": creates + pick.sample(creates, 40),
         "hire_batches": batches,
-        "lookup_requests": [(number, moment(), pick.choice([None, *range(380, 450)]), key(), key()) for number in range(300)],
+        "lookup_requests": [
+            (number, moment(), pick.choice([None, *range(380, 450)]), key(), key()) for number in range(300)
+        ],
     }
     return {table: pick.sample(rows, len(rows)) for table, rows in tables.items()}

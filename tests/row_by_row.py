@@ -76,7 +76,8 @@ def _write_until_fault(table, is_hires, records):
             return "field_count"
         if id is None or id in table:
             return "not_integer" if id is None else "duplicate_id"
-        table[id] = (id, *fields[1:3], *(number(key, loose=True) for key in fields[3:])) if is_hires else (id, fields[1])
+        keys = [number(key, loose=True) for key in fields[3:]]
+        table[id] = (id, *fields[1:3], *keys) if is_hires else (id, fields[1])
     return None
 
 
@@ -97,15 +98,18 @@ def apply_batches(tables, batch_rows):
     hires, report = tables[HIRES], []
     for batch_id, row_no, given, *values in sorted(batch_rows, key=lambda row: row[:2]):
         id = max(hires, default=0) + 1 if given is None else given
-        report.append((batch_id, row_no, id, "generated" if given is None else "skipped" if id in hires else "inserted"))
+        outcome = "generated" if given is None else "skipped" if id in hires else "inserted"
+        report.append((batch_id, row_no, id, outcome))
         hires.setdefault(id, (id, *values))
     return report
 
 
 def apply_create_requests(tables, requests):
     report = []
-    for request_id, _, entity, hire_id, name, date, department, job in sorted(set(requests), key=lambda row: row[1::-1]):
-        shapes = {"hired_employee": (hire_id, name, date, department, job), "department": (department, name), "job": (job, name)}
+    in_turn = sorted(set(requests), key=lambda row: (row[1], row[0]))
+    for request_id, _, entity, hire_id, name, date, department, job in in_turn:
+        hire = (hire_id, name, date, department, job)
+        shapes = {"hired_employee": hire, "department": (department, name), "job": (job, name)}
         row = shapes.get(entity, (None,))
         if entity not in shapes:
             status = "unknown_entity"

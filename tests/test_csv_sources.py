@@ -87,3 +87,14 @@ def test_inbox_keeps_odd_file_names(spark, tmp_path):
 def test_inbox_files_need_an_id_of_their_own(spark, tmp_path, names):
     with pytest.raises(ValueError, match="must be named"):
         scan_inbox(spark, write_files(tmp_path, dict.fromkeys(names, "1,Clerk")))
+
+
+def test_a_folder_and_one_of_its_subfolders_can_both_be_named(spark, tmp_path):
+    root = write_files(tmp_path, {"jobs.csv": "1", "named/jobs.csv": "2", "other/jobs.csv": "3"})
+    assert sorted(tuples(scan_drop_folders(spark, [root, f"{root}/named"]).select("fields"))) == [(("1",),), (("2",),)]
+
+
+def test_broken_bytes_do_not_swallow_separators(spark, tmp_path):
+    (tmp_path / "1_jobs.csv").write_bytes(b"1,Caf\xe9,x\n2,Caf\xe9\n")
+    lines = scan_inbox(spark, str(tmp_path)).select("line_no", "fields")
+    assert sorted(tuples(lines)) == [(1, ("1", "Caf\ufffd", "x")), (2, ("2", "Caf\ufffd"))]

@@ -56,7 +56,8 @@ def test_reporting_lag(spark, location):
 
 def test_id_precheck_answers_from_the_summary_alone(spark, location):
     statement = """
-        SELECT id, count(*), id IN (SELECT id FROM hired_employees) FROM hire_batches WHERE id IS NOT NULL GROUP BY id"""
+        SELECT id, count(*), id IN (SELECT id FROM hired_employees)
+        FROM hire_batches WHERE id IS NOT NULL GROUP BY id"""
     stored = {row[:2]: row[2] for row in sql_rows(location, statement)}
     result = approx_id_precheck(spark, location)
     answers = {row[:2]: row[2] for row in tuples(result)}
@@ -78,7 +79,8 @@ def test_audit_sample_is_full_and_even(spark, location):
         drawn[hire[3]].add(place)
         if size > 20:
             places.append((place + 0.5) / size)
-    assert {key: len(hires) for key, hires in drawn.items()} == {key: min(len(hires), 20) for key, hires in groups.items()}
+    sizes = {key: min(len(hires), 20) for key, hires in groups.items()}
+    assert {key: len(hires) for key, hires in drawn.items()} == sizes
     assert not places or abs(sum(places) / len(places) - 0.5) <= 1.5 / math.sqrt(len(places))
 
 

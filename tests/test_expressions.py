@@ -70,8 +70,9 @@ def test_timestamps_fall_on_their_utc_day(spark):
 
 def test_integers(spark):
     values = [
-        "7", " 7 ", "+7", "-7", "007", "\t7\x0b\x0c", "7.0", " 7.0 ", "7.00", "7.", ".0", "7 .0", "1e3", "1_000", "", " ",
-        "+", "- 7", "7L", "\x007", "\xa07", "٧", "0" * 30 + "7", str(2**63 - 1), str(2**63), str(-(2**63)), f"{2**63}.0",
+        "7", " 7 ", "+7", "-7", "007", "\t7\x0b\x0c", "7.0", " 7.0 ", "7.00", "7.", ".0", "7 .0", "1e3",
+        "1_000", "", " ", "+", "- 7", "7L", "\x007", "\xa07", "٧", "0" * 30 + "7",
+        str(2**63 - 1), str(2**63), str(-(2**63)), f"{2**63}.0",
     ]
     expected = [(row_by_row.number(value), row_by_row.number(value, loose=True)) for value in values]
     assert evaluate(spark, values, text.integer, text.loose_integer) == expected

@@ -10,7 +10,7 @@ from hirelake.plans.ingest.dimensions import dimension_upsert_latest
 from hirelake.plans.layers import gold, silver
 from hirelake.plans.layers.flow import bronze_silver_gold
 from hirelake.plans.layers.maintenance import compact_tables
-from hirelake.plans.lookups.tables import table_scan
+from hirelake.plans.lookups.tables import show_table, table_scan
 from hirelake.plans.reports.quarterly import hires_by_quarter
 from hirelake.schemas import HIRES
 from hirelake.sources.warehouse import Warehouse, read_table
@@ -101,6 +101,14 @@ def test_compaction_keeps_every_row(spark, odd, output):
     assert_same_rows(tuples(table_scan(spark, output)), tuples(table_scan(spark, odd)))
 
 
+def test_compaction_merges_the_loads_of_a_ledger(spark, output):
+    for start in (0, 2):
+        Warehouse(spark, output).commit(append={"ledger": spark.range(start, start + 2)})
+    compact_tables(spark, output, output)
+    assert len(Warehouse(spark, output).folders("ledger")) == 1
+    assert sorted(tuples(show_table(spark, output, "ledger"))) == [(0,), (1,), (2,), (3,)]
+
+
 def test_the_check_after_filling_names_the_gaps(spark):
     with pytest.raises(ValueError, match="name, job_id"):
         require_nothing_missing(frame(spark, [(1, "", None)], "id long, name string, job_id long"))

@@ -55,7 +55,8 @@ def test_an_inbox_is_loaded_file_by_file(spark, tmp_path, location):
     status = uploads.ingest_inbox(spark, location, inbox, output=location)
     assert tuples(status.orderBy("upload_id").drop("upload_id", "target")) == [case[2] for case in CASES]
     assert stored(spark, location, "jobs") == [(1, "Old"), (51, "A"), (61, '"VP'), (71, "A"), (72, "C"), (82, "B")]
-    assert stored(spark, location, HIRES) == [(1, "A", "2021-01-01", 1, 1), (2, "A", "2021-01-01", 1, 1), (3, "", "", 1, 1)]
+    sent_twice = ("A", "2021-01-01", 1, 1)
+    assert stored(spark, location, HIRES) == [(1, *sent_twice), (2, *sent_twice), (3, "", "", 1, 1)]
 
 
 def test_drop_folders_are_loaded_as_far_as_they_are_good(spark, tmp_path, location):
@@ -69,12 +70,21 @@ def test_drop_folders_are_loaded_as_far_as_they_are_good(spark, tmp_path, locati
 
 @pytest.mark.parametrize(("max_lines", "written"), [(1000, [1000, 0]), (None, [1000, 1001])])
 def test_the_line_limit_can_be_lifted(spark, tmp_path, location, max_lines, written):
-    inbox = write_files(tmp_path / "inbox", {f"{size}_hired_employees.csv": "1,A,,1,1\n" * size for size in (1000, 1001)})
+    files = {f"{size}_hired_employees.csv": "1,A,,1,1\n" * size for size in (1000, 1001)}
+    inbox = write_files(tmp_path / "inbox", files)
     status = uploads.ingest_inbox(spark, location, inbox, max_lines=max_lines)
     assert [row.rows_written for row in status.orderBy("upload_id").collect()] == written
     assert stored(spark, location, HIRES) == []
 
 
+def test_an_inbox_that_grows_is_loaded_from_where_it_was_left(spark, tmp_path, location):
+    for arrivals in ({5: "Ana", 7: "Bo"}, {6: "Cy", 8: "Di"}, {}):
+        files = {f"{id}_hired_employees.csv": f"1,{name},,1,1" for id, name in arrivals.items()}
+        status = uploads.ingest_inbox(spark, location, write_files(tmp_path / "inbox", files), output=location)
+    assert status.count() == 4
+    assert [row[:2] for row in stored(spark, location, HIRES)] == [(1, "Ana"), (2, "Bo"), (3, "Cy"), (4, "Di")]
+
+
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path, location):
     with pytest.raises(FileNotFoundError):
         folders.ingest_drop_folders(spark, location, [str(tmp_path / "missing")])
@@ -173,7 +183,8 @@ def test_quarantine_saves_the_good_lines_of_rejected_files(spark, tmp_path, loca
     inbox = write_files(tmp_path / "inbox", files)
     uploads.ingest_inbox(spark, location, inbox, output=location)
     for _ in range(2):
-        assert sorted(tuples(quarantine_inbox(spark, location, inbox, location))) == [(2, 1, 1, 2, 1, 2), (3, 0, 0, 0, 0, 0)]
+        counts = quarantine_inbox(spark, location, inbox, location)
+        assert sorted(tuples(counts)) == [(2, 1, 1, 2, 1, 2), (3, 0, 0, 0, 0, 0)]
     assert [row[:2] for row in stored(spark, location, HIRES)] == [(1, "Ana"), (3, "Bo"), (7, "Ed")]
     set_aside = [(2, 4, "9,Cy", "short"), (2, 5, "9,Di,,1,x", "bad_key"), (2, 7, " ", "short")]
     assert stored(spark, location, QUARANTINED_LINES) == set_aside

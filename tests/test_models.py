@@ -32,7 +32,8 @@ def sample_rows(sample):
 )
 def test_predictions_hold_up_on_later_hires(spark, data_dir, scale, job, feature, label, dimension, top):
     location = str(data_dir / scale)
-    labelled = f"SELECT id, {feature}, {label} FROM @dated(hired_employees) WHERE {label} IN (SELECT id FROM {dimension})"
+    labelled = f"""
+        SELECT id, {feature}, {label} FROM @dated(hired_employees) WHERE {label} IN (SELECT id FROM {dimension})"""
     training, test = (sql_rows(location, f"{labelled} AND hire_year {side} 2022") for side in ("<", ">="))
     gaps = sql_rows(location, f"SELECT id, 'missing' FROM hired_employees WHERE {label} IS NULL")
     overall, per_value = Counter(row[2] for row in training), defaultdict(Counter)
@@ -111,7 +112,8 @@ def test_every_department_is_nearest_to_its_own_peer_group(spark, request, data)
     assert list(hires) == list(counts.sum(axis=1))
     assert len(set(clusters)) == min(12, len(ids))
     assert all(cluster == ids[clusters == cluster].min() for cluster in clusters)
-    to_mean = {name: np.linalg.norm(profiles - profiles[clusters == name].mean(axis=0), axis=1) for name in set(clusters)}
+    means = {name: profiles[clusters == name].mean(axis=0) for name in set(clusters)}
+    to_mean = {name: np.linalg.norm(profiles - mean, axis=1) for name, mean in means.items()}
     assert distances == pytest.approx([to_mean[cluster][at] for at, cluster in enumerate(clusters)], abs=1e-6)
     assert distances == pytest.approx(np.min(list(to_mean.values()), axis=0), abs=1e-5)
     with many_partitions(spark):
@@ -122,7 +124,8 @@ def test_departments_with_the_same_mix_are_one_profile(spark, tmp_path):
     pairs = [(1, 1), (1, 2), (1, 2)] + [(2, 1), (2, 2), (2, 2)] * 7 + [(3, 1)]
     hires = [(id, "", "", *pair) for id, pair in enumerate(pairs)]
     names = [(id, "") for id in (1, 2, 3)]
-    found = cluster_departments_by_job_mix(spark, write_tables(tmp_path, hired_employees=hires, departments=names, jobs=names))
+    location = write_tables(tmp_path, hired_employees=hires, departments=names, jobs=names)
+    found = cluster_departments_by_job_mix(spark, location)
     assert sorted(tuples(found.select("department_id", "cluster_id"))) == [(1, 1), (2, 1), (3, 3)]
 
 
@@ -141,11 +144,13 @@ def test_planted_people_are_linked_and_namesakes_are_not(spark, sample, sample_r
         lambda name: ", ".join(reversed(name.upper().split())),
         lambda name: name.lower().translate(cyrillic),
     ]
-    again = [
-        (1, id, None, pick.choice(disguises)(name), str(day + timedelta(pick.randrange(20))), department, pick.choice([job, job, 0]))
-        for id, name, day, department, job in people[:400]
+    again = []
+    for id, name, day, department, job in people[:400]:
+        disguised, later = pick.choice(disguises)(name), day + timedelta(pick.randrange(20))
+        again.append((1, id, None, disguised, str(later), department, pick.choice([job, job, 0])))
+    namesakes = [
+        (2, id, None, name, str(other[2]), *other[3:]) for (id, name, *_), other in zip(people[400:], people[800:])
     ]
-    namesakes = [(2, id, None, name, str(other[2]), *other[3:]) for (id, name, *_), other in zip(people[400:], people[800:])]
 
     location = write_tables(tmp_path, **sample_rows, hire_batches=again + namesakes)
     links = tuples(link_people_across_feeds(spark, location).select("item_id", "position", "stored_id"))

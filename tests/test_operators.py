@@ -11,31 +11,53 @@ from hirelake.operators import kmeans
 from hirelake.operators.claims import SWEEP_LIMIT, first_refusals
 from hirelake.operators.components import FINISH_LIMIT, connected_components
 from hirelake.operators.id_filter import IdFilter
+from hirelake.operators.keys import taken_ids
 from hirelake.operators.one_edit import one_edit_pairs
-from hirelake.operators.running import OrderedRows
+from hirelake.operators.running import OrderedRows, numbered
 from tests.support import assert_same_rows, frame, many_partitions, tuples
 
 
 @pytest.mark.parametrize("group", [[], ["team"]])
 def test_running_values_carry_across_ranges(spark, group):
     pick = random.Random(2)
-    rows = [(pick.choice("aaaaaabcd"), place, pick.choice([None] * 9 + [pick.randrange(-99, 99)])) for place in range(400)]
+    rows = [
+        (pick.choice("aaaaaabcd"), place, pick.choice([None] * 9 + [pick.randrange(-99, 99)])) for place in range(400)
+    ]
     with many_partitions(spark):
         ordered = OrderedRows.of(frame(spark, rows, "team string, place long, value long"), ["place"], group)
         value = F.col("value")
-        found = tuples(ordered.count_before("n").sum_before("s", value).max_before("hi", value).min_after("lo", value).rows)
+        running = ordered.count_before("n").sum_before("s", value).max_before("hi", value).min_after("lo", value)
+        found = tuples(running.rows)
 
     expected = []
     for team, place, value in rows:
         peers = [row for row in rows if not group or row[0] == team]
         before, after = [row[2] for row in peers if row[1] < place], [row[2] for row in peers if row[1] > place]
         earlier, later = ([value for value in side if value is not None] for side in (before, after))
-        expected.append((team, place, value, len(before), sum(earlier), max(earlier, default=None), min(later, default=None)))
+        extremes = max(earlier, default=None), min(later, default=None)
+        expected.append((team, place, value, len(before), sum(earlier), *extremes))
     assert_same_rows(found, expected)
 
 
-def refusals_in_turn(claims):
-    taken, refused = set(), {}
+def test_places_run_on_across_ranges(spark):
+    rows = spark.range(1000, numPartitions=7).withColumn("score", F.col("id") % 3)
+    with many_partitions(spark):
+        found = tuples(numbered(rows, [F.desc("score"), "id"], "place").select("place", "id"))
+    assert_same_rows(found, enumerate(sorted(range(1000), key=lambda id: (-(id % 3), id)), 1))
+
+
+def test_taken_ids_are_exact_at_the_edges_of_words_and_of_64_bits(spark):
+    pick = random.Random(8)
+    ids = [None, -(2**63), 1 - 2**63, 2**63 - 2, 2**63 - 1, *range(-130, 130)]
+    stored, wanted = ([(pick.choice("ab"), pick.choice(ids)) for _ in range(500)] for _ in range(2))
+    in_both = [("a", -(2**63)), ("b", 2**63 - 1), ("a", None)]
+    frames = [frame(spark, rows + in_both, "target string, id long") for rows in (stored, wanted)]
+    expected = {key for key in set(stored) & set(wanted) | set(in_both) if key[1] is not None}
+    assert_same_rows(tuples(taken_ids(*frames, ["target", "id"])), expected)
+
+
+def refusals_in_turn(claims, stored=()):
+    taken, refused = {None, *stored}, {}
     for (unit, position), together in itertools.groupby(sorted(claims), key=lambda claim: claim[:2]):
         keys = {key for _, _, key in together}
         if unit not in refused and keys & taken:
@@ -61,6 +83,14 @@ def test_claims_are_settled_as_if_in_turn(spark, shape, sweep_limit):
     assert_same_rows(tuples(first_refusals(claims, ["key"], None, sweep_limit)), refusals_in_turn(CLAIMS[shape]))
 
 
+@pytest.mark.parametrize("sweep_limit", [40, SWEEP_LIMIT])
+def test_stored_and_missing_ids_stop_a_unit_and_free_what_lies_behind(spark, sweep_limit):
+    claims = [(unit, position, key if key % 17 else None) for unit, position, key in CLAIMS["files"]]
+    rows = frame(spark, claims, "unit long, position long, id long")
+    found = first_refusals(rows, ["id"], spark.range(0, 150, 11), sweep_limit)
+    assert_same_rows(tuples(found), refusals_in_turn(claims, range(0, 150, 11)))
+
+
 @pytest.mark.parametrize("finish_limit", [0, 40, FINISH_LIMIT])
 def test_components_of_chains_stars_and_rings(spark, finish_limit):
     nodes = random.Random(4).sample(range(-(10**12), 10**12), 330)
@@ -74,7 +104,8 @@ def one_edit_apart(left, right):
     shorter, longer = sorted((left, right), key=len)
     if len(shorter) == len(longer):
         return sum(a != b for a, b in zip(shorter, longer)) == 1
-    return len(longer) == len(shorter) + 1 and any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+    cuts = (longer[:at] + longer[at + 1 :] for at in range(len(longer)))
+    return len(longer) == len(shorter) + 1 and shorter in cuts
 
 
 def test_one_edit_pairs_at_every_place_and_length(spark):
@@ -88,7 +119,10 @@ def test_one_edit_pairs_at_every_place_and_length(spark):
     rows = [(id, *text) for id, text in enumerate(sorted(texts, key=repr))]
     expected = [(a[0], b[0]) for a, b in itertools.combinations(rows, 2) if a[1] == b[1] and one_edit_apart(a[2], b[2])]
     assert len(expected) > 200
-    assert_same_rows(tuples(one_edit_pairs(frame(spark, rows, "id long, team long, text string"), ["team"])), expected)
+    texts = frame(spark, rows, "id long, team long, text string")
+    assert_same_rows(tuples(one_edit_pairs(texts, ["team"])), expected)
+    wanted = one_edit_pairs(texts, ["team"], wanted=F.col("id") % 5 == 0)
+    assert_same_rows(tuples(wanted), [(a, b) for a, b in expected if a % 5 == 0 or b % 5 == 0])
 
 
 @pytest.mark.parametrize(("step", "is_exact"), [(2, True), (1_000_002, False)])
@@ -114,8 +148,9 @@ def assert_is_a_fixed_point(vectors, found, clusters):
 
 def points_at(spark, degrees):
     vectors = np.array([[np.cos(angle), np.sin(angle)] for angle in np.radians(degrees)])
-    rows = [(id, [{"value": value, "dim": dim} for dim, value in enumerate(row)], 1, 0) for id, row in enumerate(vectors)]
-    return vectors, frame(spark, rows, "point long, entries array<struct<value: double, dim: long>>, copies long, priority long")
+    rows = [(id, [{"value": x, "dim": 0}, {"value": y, "dim": 1}], 1, 0) for id, (x, y) in enumerate(vectors)]
+    layout = "point long, entries array<struct<value: double, dim: long>>, copies long, priority long"
+    return vectors, frame(spark, rows, layout)
 
 
 def test_kmeans_refills_a_cluster_that_runs_empty(spark, monkeypatch):

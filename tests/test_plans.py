@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.operators.keys import join_summary
+from hirelake.operators.keys import join_summary, taken_ids
 from hirelake.plans.lookups.by_id import lookup_by_id
 from hirelake.plans.lookups.tables import get_by_id
 from hirelake.plans.quality.hire_dates import hire_date_parts
@@ -23,7 +23,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def final_plan(result):
     """The plan that actually ran, after adaptive execution."""
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}), redirect_stdout(io.StringIO()) as text:
+    whole_scans = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(result.sparkSession, whole_scans), redirect_stdout(io.StringIO()) as text:
         result.collect()
         result.explain()
     return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(?:\1   .*\n)*", "", text.getvalue())
@@ -59,6 +60,13 @@ def test_no_table_is_broadcast_unless_spark_finds_it_small(spark, sample, job):
         assert not re.search("Broadcast|Cartesian", final_plan(job(spark, sample)))
 
 
+def test_a_small_load_drops_the_other_stored_ids_before_any_shuffle(spark):
+    plan = final_plan(taken_ids(spark.range(5_000_000), spark.range(3))).splitlines()
+    scan = next(at for at, line in enumerate(plan) if "Range (0, 5000000" in line)
+    next_step = next(line for line in reversed(plan[:scan]) if "Join" in line or "Exchange" in line)
+    assert "BroadcastHashJoin" in next_step and "LeftSemi" in next_step
+
+
 def test_the_sample_is_thinned_before_the_shuffle(spark, sample):
     assert re.search("WindowGroupLimit .* Partial", final_plan(audit_sample(spark, sample)))
 

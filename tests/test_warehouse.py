@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from hirelake import scratch
 from hirelake.plans.ingest.rows import IdConflictError, insert_new, insert_numbered, insert_strict
 from hirelake.plans.lookups.tables import get_by_id, table_scan
+from hirelake.plans.quality.integrity import primary_key_check
 from hirelake.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.support import frame, many_partitions, tuples, write_tables
+from tests.support import frame, many_partitions, settings, tuples, write_tables
 
 
 @pytest.fixture
@@ -36,6 +37,18 @@ def test_every_commit_is_found_again(spark, warehouse):
         assert [row[0] for row in stored_jobs(warehouse)] == list(range(1, id + 1))
 
 
+def test_the_largest_id_is_found_in_whichever_load_it_lies(spark, warehouse):
+    assert warehouse.largest_id("departments") is None
+    for rows, largest in [([(50, "Cook")], 50), ([(7, "Host")], 50), ([], 50), ([(51, "Chef")], 51)]:
+        warehouse.commit(append={"jobs": jobs(spark, *rows)})
+        assert warehouse.largest_id("jobs") == largest
+
+
+def test_the_key_check_sees_what_other_tools_put_in(spark, tmp_path):
+    location = write_tables(tmp_path, jobs=[(1, "Clerk"), (1, "Cook"), (2, "Host"), (None, "Chef"), (None, "Guard")])
+    assert ("jobs", 5, 2, 1) in tuples(primary_key_check(spark, location))
+
+
 def test_a_failed_write_shows_in_no_table(spark, warehouse):
     broken = spark.range(1).select("id", F.raise_error("no luck").cast("string").alias("department"))
     with pytest.raises(Exception, match="no luck"):
@@ -118,6 +131,12 @@ def test_short_lived_stages_remove_only_their_own_folders(spark):
     assert not passing.exists() and lasting.count() == 1
 
 
+def test_stages_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
+            assert all(str(tmp_path) in path for path in scratch.staged(spark.range(1)).inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
