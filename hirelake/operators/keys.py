@@ -56,32 +56,37 @@ def taken_ids(stored: DataFrame, wanted: DataFrame, key: Sequence[str] = ("id",)
     """The distinct keys that both frames hold. The key is ``id`` and any columns that it is unique within.
 
     Every load asks this of the whole stored table. So each task first packs its ids into words of 64 bits,
-    and words are joined instead of ids. Stored ids lie close together, which makes the shuffle dozens of
-    times smaller. If ``wanted`` can be broadcast, the other stored ids are dropped right at the scan.
+    and words meet instead of ids. Stored ids lie close together, which makes the shuffle dozens of times
+    smaller, and an id that is asked for a billion times is one bit.
     """
-    place = [*(column for column in key if column != "id"), "word"]
+    scope = [column for column in key if column != "id"]
+    word, bit = word_of(F.col("id")).alias("word"), bit_of(F.col("id"))
+    held, asked = stored.select(*scope, word, bit.alias("held")), wanted.select(*scope, word, bit.alias("asked"))
+    words = held.unionByName(asked, allowMissingColumns=True).groupBy(*scope, "word")
+    shared = words.agg(F.bit_or("held").bitwiseAND(F.bit_or("asked")).alias("bits")).where(F.col("bits") != 0)
+    ids = shared.withColumn("id", F.explode(numbers_in(F.col("word"))))
+    return ids.where(F.col("bits").bitwiseAND(bit) != 0).select(*key)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        placed = rows.withColumn("word", word_of(F.col("id")))
-        return placed.groupBy(*place).agg(F.bit_or(bit_of(F.col("id"))).alias(name))
 
-    asked = packed(wanted, "asked")
-    in_both = F.col("held").bitwiseAND(F.col("asked"))
-    words = among(packed(stored, "held"), asked, place).join(asked, place).where(in_both != 0)
-    ids = words.withColumn("id", F.explode(numbers_in(F.col("word"))))
-    return ids.where(in_both.bitwiseAND(bit_of(F.col("id"))) != 0).select(*key)
+def within_id_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of ``stored`` from the smallest to the largest id in ``rows``.
+
+    The bounds reach the scan, so checking a few new rows reads a few row groups of even the largest table.
+    """
+    first, last = rows.agg(F.min("id"), F.max("id")).first()
+    return stored.where(F.col("id").between(F.lit(first), F.lit(last)))
 
 
 def with_stored_flag(
     rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",), name: str = "stored"
 ) -> DataFrame:
-    """Add as ``name`` whether ``stored`` holds each row's id. ``rows`` is read several times."""
+    """Add as ``name`` whether ``stored`` holds each row's id. ``rows`` is read twice."""
     taken = taken_ids(stored, rows, key).withColumn(name, F.lit(True))
     return rows.join(taken, list(key), "left").fillna({name: False})
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
-    """The ``rows`` whose id ``stored`` lacks. ``rows`` is read several times."""
+    """The ``rows`` whose id ``stored`` lacks. ``rows`` is read twice."""
     return rows.join(taken_ids(stored, rows, key), list(key), "left_anti").select(*rows.columns)
 
 

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.keys import join_summary
 from hirelake.scratch import staged
 
 
@@ -68,7 +67,7 @@ def _cut(pieces: DataFrame, width: Column) -> DataFrame:
 def _with_recurring_context(pieces: DataFrame) -> DataFrame:
     can_pair = (F.count("*") > 1) & F.bool_or("is_longer") & F.bool_or("wanted")
     contexts = pieces.groupBy("context").agg(can_pair.alias("can_pair")).where("can_pair")
-    return join_summary(pieces, contexts.select("context"), ["context"], "left_semi")
+    return pieces.join(staged(contexts.select("context")), "context", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, group: Sequence[str]) -> DataFrame:

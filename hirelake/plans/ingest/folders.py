@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.operators.folder_rules import TYPED_COLUMNS, outcomes, stops, typed_records, usable, written_records
 from hirelake.operators.inserts import first_new_rows
@@ -21,28 +22,32 @@ _OUTCOME = ("target", "status", "rule", "record_no", "rows_written")
 _HIRE_AND_ORIGIN = (*HIRE_COLUMNS, "file.file_id", "record_no")
 
 
-def parse_once(records: DataFrame) -> DataFrame:
+def _parse_once(records: DataFrame) -> DataFrame:
     """Type raw records and stage them, so that checking and writing see the very same input."""
     return staged(typed_records(records).select(*TYPED_COLUMNS))
 
 
-def load_folder_files(warehouse: Warehouse, typed: DataFrame, tables: Sequence[str] = KEYED_TABLES) -> Load:
+def load_folder_files(warehouse: Warehouse, records: DataFrame, tables: Sequence[str] = KEYED_TABLES) -> Load:
     """Commit each file's records up to its first bad one, together with a status row for each file.
 
     Files count as applied in order of folder and name, and those that already have a status are left
     out. A caller whose records are meant for only some of the tables can say so in ``tables``.
     """
-    pending = not_in_ledger(typed, warehouse, FOLDER_STATUS, "file")
-    stopped = stops(pending, stored_keys(warehouse, tables))
-    records = written_records(pending, stopped)
-    warehouse.commit(append={**by_table(records, tables), FOLDER_STATUS: outcomes(pending, stopped)})
-    return Load(warehouse.read(FOLDER_STATUS), records)
+    typed = _parse_once(not_in_ledger(records, warehouse, FOLDER_STATUS, "file"))
+    stopped = stops(typed, stored_keys(warehouse, tables))
+    written = written_records(typed, stopped)
+    warehouse.commit(append={**by_table(written, tables), FOLDER_STATUS: outcomes(typed, stopped)})
+    return Load(warehouse.read(FOLDER_STATUS), written)
 
 
-def recover_dropped_records(warehouse: Warehouse, typed: DataFrame, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
-    """After a load, append the first usable record of every id that is still missing, and return these."""
-    missing = first_new_rows(usable(typed), stored_keys(warehouse, tables), ("file", "record_no"), RECORD_KEY)
-    recovered = staged(missing)
+def resume_folder_files(warehouse: Warehouse, records: DataFrame, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
+    """From the files that stopped, append the first usable record of every id that is still missing.
+
+    Files that have not had their normal load yet get it first. Returns the recovered records.
+    """
+    stopped = load_folder_files(warehouse, records, tables).status.where(F.col("status") == "stopped")
+    left_over = usable(_parse_once(records.join(stopped.select("file"), "file", "left_semi")))
+    recovered = staged(first_new_rows(left_over, stored_keys(warehouse, tables), ("file", "record_no"), RECORD_KEY))
     warehouse.commit(append=by_table(recovered, tables))
     return recovered
 
@@ -52,22 +57,32 @@ def ingest_drop_folders(
 ) -> DataFrame:
     """Load the CSV files of drop folders as far as each is good, and report where each stopped.
 
-    ``folders`` are paths or globs. A missing folder is an error, and one without CSV files is not.
+    ``folders`` are paths or globs. A missing folder is an error, and one without CSV files is not. A path is
+    loaded only once, so give every new drop a folder of its own.
     """
-    typed = parse_once(folder_records(spark, folders))
-    load = load_folder_files(open_for_writing(spark, location, output), typed)
+    records = folder_records(spark, folders)
+    load = load_folder_files(open_for_writing(spark, location, output), records)
     return load.status.select("file.folder", "file.file_name", *_OUTCOME)
 
 
+def resume_drop_folders(
+    spark: SparkSession, location: str, folders: Sequence[str], output: str | None = None
+) -> DataFrame:
+    """Recover the good records of drop folders that lie behind a bad one and never arrived in another file."""
+    records = folder_records(spark, folders)
+    recovered = resume_folder_files(open_for_writing(spark, location, output), records)
+    return recovered.select("target", *HIRE_COLUMNS, "file.folder", "record_no")
+
+
 def ingest_folder_archive(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load the files kept in the ``folder_files`` table and report where each stopped."""
     warehouse = open_for_writing(spark, location, output)
-    load = load_folder_files(warehouse, parse_once(archived_records(warehouse.read(FOLDER_FILES))))
+    load = load_folder_files(warehouse, archived_records(warehouse.read(FOLDER_FILES)))
     return load.status.select("file.file_id", *_OUTCOME)
 
 
 def _archived_hires(warehouse: Warehouse) -> DataFrame:
-    return parse_once(archived_records(warehouse.read(FOLDER_FILES).where(is_meant_for(HIRES))))
+    return archived_records(warehouse.read(FOLDER_FILES).where(is_meant_for(HIRES)))
 
 
 def keep_until_first_error(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -77,11 +92,6 @@ def keep_until_first_error(spark: SparkSession, location: str, output: str | Non
 
 
 def folder_resume(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Recover the good hires that lie behind a file's bad record and never arrived in another file.
-
-    Hire files that have not had their normal load yet get it first.
-    """
+    """Recover the good hires in ``folder_files`` that lie behind a bad record and never arrived in another file."""
     warehouse = open_for_writing(spark, location, output)
-    hires = _archived_hires(warehouse)
-    load_folder_files(warehouse, hires, [HIRES])
-    return recover_dropped_records(warehouse, hires, [HIRES]).select(*_HIRE_AND_ORIGIN)
+    return resume_folder_files(warehouse, _archived_hires(warehouse), [HIRES]).select(*_HIRE_AND_ORIGIN)

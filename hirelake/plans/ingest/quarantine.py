@@ -12,7 +12,7 @@ from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES
 from hirelake.scratch import staged
 from hirelake.sources.keyed import not_in_ledger
 from hirelake.sources.routing import is_meant_for
-from hirelake.sources.uploads import inbox_lines
+from hirelake.sources.uploads import Inbox
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
 QUARANTINED_LINES = "quarantined_lines"
@@ -67,5 +67,5 @@ def _sorted_by_kind(lines: DataFrame) -> DataFrame:
 
 def quarantine_inbox(spark: SparkSession, location: str, inbox: str, output: str | None = None) -> DataFrame:
     """Load an inbox's hire files of any length line by line, setting bad lines aside."""
-    lines = inbox_lines(spark, inbox)
+    lines = Inbox(spark, inbox).lines()
     return load_with_quarantine(open_for_writing(spark, location, output), lines)

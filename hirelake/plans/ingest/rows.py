@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import first_new_rows, with_consecutive_ids
-from hirelake.operators.keys import taken_ids
+from hirelake.operators.keys import taken_ids, within_id_range
 from hirelake.schemas import SCHEMAS
 from hirelake.scratch import staged
 from hirelake.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def insert_strict(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFram
     """Append all rows and return them, or raise if any id is missing, repeated or already stored."""
     rows = _with_required_ids(rows)
     ids = rows.select("id")
-    uses = ids.unionByName(taken_ids(warehouse.read(table), ids)).groupBy("id").count()
+    uses = ids.unionByName(taken_ids(within_id_range(warehouse.read(table), ids), ids)).groupBy("id").count()
     if clashes := uses.where(F.col("count") > 1).orderBy("id").take(_EXAMPLES_SHOWN):
         raise IdConflictError(f"Ids are repeated or already in {table}, such as {[clash.id for clash in clashes]}")
     return _append(warehouse, table, rows)
@@ -43,7 +43,8 @@ def insert_strict(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFram
 
 def insert_new(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append and return the rows whose id is free; among rows with one id, the first by ``order`` wins."""
-    return _append(warehouse, table, first_new_rows(_with_required_ids(rows), warehouse.read(table), order))
+    rows = _with_required_ids(rows)
+    return _append(warehouse, table, first_new_rows(rows, within_id_range(warehouse.read(table), rows), order))
 
 
 def insert_numbered(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import LINE_ORDER, first_ids, first_new_rows, with_line_ids
@@ -16,7 +16,7 @@ from hirelake.scratch import staged
 from hirelake.session import side_by_side
 from hirelake.sources.keyed import Load, by_table, not_in_ledger, stored_keys
 from hirelake.sources.routing import is_meant_for
-from hirelake.sources.uploads import archived_lines, inbox_lines
+from hirelake.sources.uploads import Inbox, archived_lines
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
 # One row per upload. Where its hires got new ids, ``first_id`` traces them back to their lines.
@@ -32,15 +32,19 @@ def upload_lines(warehouse: Warehouse, inbox: str | None = None) -> DataFrame:
     That bound reaches the scan, so a daily load does not read the files of all earlier days again.
     """
     if inbox:
-        lines = inbox_lines(warehouse.spark, inbox)
-        uploads = lines.where(F.col("line_no").isNull())
-    else:
-        uploads = warehouse.read(UPLOADS)
-        lines = archived_lines(uploads)
+        files = Inbox(warehouse.spark, inbox)
+        return files.lines(_may_be_pending(warehouse, files.uploads))
+    uploads = warehouse.read(UPLOADS)
+    wanted = _may_be_pending(warehouse, uploads)
+    return archived_lines(uploads.where(wanted(F.col("upload_id"))))
+
+
+def _may_be_pending(warehouse: Warehouse, uploads: DataFrame) -> Callable[[Column], Column]:
     if not warehouse.has(UPLOAD_STATUS):
-        return lines
+        return F.isnotnull
     pending = not_in_ledger(uploads.select("upload_id"), warehouse, UPLOAD_STATUS, "upload_id")
-    return lines.where(F.col("upload_id") >= F.lit(pending.agg(F.min("upload_id")).first()[0]))
+    first = pending.agg(F.min("upload_id")).first()[0]
+    return lambda upload_id: upload_id >= F.lit(first)
 
 
 def load_uploads(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import dates
 from hirelake.operators.hire_counts import with_department_name, with_job_name, with_report_period
-from hirelake.operators.missing import fill_missing, lacks_any, require_nothing_missing
+from hirelake.operators.missing import fill_missing, lacks_any
 from hirelake.schemas import DEPARTMENTS, HIRE_VALUES, HIRES, JOBS
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
@@ -16,7 +16,7 @@ SILVER_HIRES_BY_YEAR = "silver_hires_by_year"
 
 
 def refresh_silver(warehouse: Warehouse) -> DataFrame:
-    """Bring ``silver_hires`` up to date with the raw hires, confirm that no gap is left, and return it.
+    """Bring ``silver_hires`` up to date with the raw hires, and return it.
 
     Filling looks at one hire at a time, so while the raw table has only grown, only its new loads are read.
     """
@@ -24,10 +24,9 @@ def refresh_silver(warehouse: Warehouse) -> DataFrame:
     if changes is not None:
         filled = {SILVER_HIRES: fill_missing(changes.rows)}
         if changes.only_added:
-            written = warehouse.commit(append=filled, notes=changes.seen)
+            warehouse.commit(append=filled, notes=changes.seen)
         else:
-            written = warehouse.commit(replace=filled, notes=changes.seen)
-        require_nothing_missing(written[SILVER_HIRES])
+            warehouse.commit(replace=filled, notes=changes.seen)
     return warehouse.read(SILVER_HIRES)
 
 

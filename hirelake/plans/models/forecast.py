@@ -29,6 +29,9 @@ _SEASON_PRIOR = 50
 _SPIKE_FACTOR = 3
 _SPIKE_MARGIN = 10
 
+# The whole company's quarter is a one-off beyond this multiple of what its year and season suggest.
+_COMPANY_SPIKE_FACTOR = 1.5
+
 _TRUST_LEVELS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
@@ -72,16 +75,31 @@ def _without_spikes(series: DataFrame, years: range) -> DataFrame:
     return series.withColumns(trimmed)
 
 
+def _shares_kept(company: np.ndarray) -> np.ndarray:
+    """By year and quarter, the share of hires left without company-wide one-offs, such as a default date."""
+    kept = np.ones_like(company)
+    complete = company.all(axis=1)
+    if complete.any():
+        counts = company[complete]
+        seasons = np.median(counts / counts.sum(axis=1, keepdims=True), axis=0)
+        usual = np.median(counts / seasons, axis=1, keepdims=True) * seasons
+        kept[complete] = np.where(counts > _COMPANY_SPIKE_FACTOR * usual, usual / counts, 1)
+    return kept
+
+
 def _modelled(series: DataFrame, year: int) -> DataFrame:
     """``(department_id, hire_quarter, last_year, actual, modelled)``, modelled from the years before ``year``."""
     years = range(year - _HISTORY_YEARS, year)
     known = {"last_year": year - 1, "actual": year}
     untrimmed = {name: F.array(*[_cell(of, quarter) for quarter in QUARTERS]) for name, of in known.items()}
     history = _without_spikes(series.withColumns(untrimmed), years)
-    sums = history.agg(*[F.sum(_cell(past, quarter)) for past in years for quarter in QUARTERS]).first()
+    cells = [_cell(past, quarter) for past in years for quarter in QUARTERS]
+    sums = history.agg(*map(F.sum, cells)).first()
     company = np.array([count or 0 for count in sums], dtype=float).reshape(len(years), len(QUARTERS))
+    kept = _shares_kept(company)
+    history = history.withColumns({cell: F.col(cell) * float(share) for cell, share in zip(cells, kept.flat)})
 
-    expected = _expected_hires(years, company) if company.any() else [F.lit(0.0)] * len(QUARTERS)
+    expected = _expected_hires(years, company * kept) if company.any() else [F.lit(0.0)] * len(QUARTERS)
     # Absolute error is least at the median, which for counts lies about here.
     medians = F.array(*[F.floor(mean + 1 / 3) for mean in expected]).alias("modelled")
     quarters = F.arrays_zip(F.lit(list(QUARTERS)).alias("hire_quarter"), *known, medians)

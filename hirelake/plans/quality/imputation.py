@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import dates
 from hirelake.operators.keys import join_summary
-from hirelake.operators.missing import HIRE_DEFAULTS
+from hirelake.operators.missing import HIRE_DEFAULTS, require_nothing_missing
 from hirelake.operators.running import OrderedRows
 from hirelake.plans.layers.silver import refresh_silver
 from hirelake.plans.reports.job_mix import pair_counts
@@ -19,8 +19,10 @@ _BLOCK_BITS = 16
 
 
 def impute_defaults(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Write the cleaned hires beside the raw ones, with a fixed default for every missing value."""
-    return refresh_silver(open_for_writing(spark, location, output))
+    """Write the hires with a default for every missing value beside the raw ones, and confirm that no gap is left."""
+    cleaned = refresh_silver(open_for_writing(spark, location, output))
+    require_nothing_missing(cleaned)
+    return cleaned
 
 
 def impute_department_from_job(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Read folders of UTF-8 text files into numbered lines or numbered CSV records.
 
 Small files, the usual case, are each read by one task and numbered in place, without a shuffle.
-Files above ``whole_file_limit`` are read in splits like any large text, and the numbering is then
-carried across the splits. The result is the same either way.
+Files above ``whole_file_limit`` are read in splits by :mod:`hirelake.sources.large_files`. The result
+is the same either way.
 
 Files in subfolders are not read, and names that start with ``_`` or ``.`` are hidden, as always in Spark.
 Bytes that are not UTF-8 become the replacement character.
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text
 from hirelake.operators.keys import union_all
-from hirelake.operators.running import OrderedRows
-from hirelake.scratch import staged
-from hirelake.sources.storage import Folder, escape_glob, input_files
+from hirelake.sources.large_files import lines_in_splits, records_in_splits
+from hirelake.sources.storage import Folder, input_files
 
 WHOLE_FILE_LIMIT = 32 * 1024 * 1024
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -54,18 +53,21 @@ class CsvFiles:
         """``(folder, file_name)`` for every file."""
         return _located(self._paths).drop("path")
 
-    def lines(self) -> DataFrame:
-        """Every file's lines, numbered from 1."""
-        return self._numbered(self._files, csv_text.lines, lambda paths: self._split_lines(paths).rows)
+    def lines(self, wanted: Callable[[Column], Column]) -> DataFrame:
+        """The lines, numbered from 1, of the files whose name is ``wanted``. Other files are not opened."""
+        return self._numbered(wanted, csv_text.lines, lines_in_splits)
 
-    def records(self, file_names: Sequence[str]) -> DataFrame:
-        """The quoted-CSV records of the files with one of these names. Other files are not opened."""
-        wanted = self._files.where(F.col("_metadata.file_name").isin(*file_names))
-        return self._numbered(wanted, csv_text.records, self._split_records)
+    def records(self, wanted: Callable[[Column], Column]) -> DataFrame:
+        """As :meth:`lines`, for quoted-CSV records."""
+        return self._numbered(wanted, csv_text.records, records_in_splits)
 
     def _numbered(
-        self, files: DataFrame, cut: Callable[[Column], Column], read_in_splits: Callable[[Sequence[str]], DataFrame]
+        self,
+        wanted: Callable[[Column], Column],
+        cut: Callable[[Column], Column],
+        read_in_splits: Callable[[SparkSession, Sequence[str]], DataFrame],
     ) -> DataFrame:
+        files = self._files.where(wanted(F.col("_metadata.file_name")))
         path = F.col("_metadata.file_path").alias("path")
         is_large = F.col("_metadata.file_size") > self._limit
         content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
@@ -74,59 +76,9 @@ class CsvFiles:
         file_rows = self.listing().withColumns({"number": F.lit(None), "text": F.lit(None)})
         parts = [file_rows, pieces.withColumn("number", F.col("index").cast("long") + 1)]
         if large := [file.path for file in files.where(is_large).select(path).collect()]:
-            parts.append(_located(read_in_splits(large)))
+            parts.append(_located(read_in_splits(self._spark, large)))
         return union_all(part.select("folder", "file_name", "number", "text") for part in parts)
 
-    def _split_lines(self, paths: Sequence[str]) -> OrderedRows:
-        """A split is read in order by one task, so its start and a rising id give the order of lines."""
-        scanned = self._spark.read.text([escape_glob(unquote(path)) for path in paths]).select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("arrival"),
-            F.make_valid_utf8("value").alias("text"),
-        )
-        ordered = OrderedRows.of(scanned, ["split_start", "arrival"], group=["path"]).count_before("earlier")
-        return ordered.apply(lambda lines: lines.withColumn("number", F.col("earlier") + 1))
-
-    def _split_records(self, paths: Sequence[str]) -> DataFrame:
-        """Find the lines that start a record, then put each record's lines back together.
-
-        Whatever state a line is entered in, it keeps it, flips it, or forces it to inside or outside
-        quotes. A line's state is thus the last forced one, turned over by each flip since.
-        """
-        text = F.col("text")
-        from_outside = csv_text.ends_inside_quotes(text, starts_inside=False).cast("int")
-        from_inside = csv_text.ends_inside_quotes(text, starts_inside=True).cast("int")
-        forced = F.struct("number", (F.col("from_outside") + F.col("flips")).alias("state"))
-        inside = (F.coalesce("forced.state", F.lit(0)) + F.col("flips")) % 2
-        lines = (
-            self._split_lines(paths)
-            .apply(lambda rows: rows.withColumns({"from_outside": from_outside, "from_inside": from_inside}))
-            .sum_before("flips", (F.col("from_outside") > F.col("from_inside")).cast("int"))
-            .apply(staged)
-            .max_before("forced", F.when(F.col("from_outside") == F.col("from_inside"), forced))
-            .apply(lambda rows: rows.withColumn("inside", inside).where((F.col("inside") == 1) | (text != "")))
-            .apply(staged)
-            .sum_before("earlier_records", 1 - F.col("inside"))
-            .rows
-        )
-        left_open = F.when(F.col("inside") == 1, F.col("from_inside")).otherwise(F.col("from_outside"))
-        records = staged(
-            lines.groupBy("path", (F.col("earlier_records") + 1 - F.col("inside")).alias("record_no")).agg(
-                F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "\n").alias("text"),
-                F.max_by(left_open, "number").alias("left_open"),
-            )
-        )
-        # The text reader swallows a file's final line end, which is text if a quote is never closed.
-        unclosed = [file.path for file in records.where(F.col("left_open") == 1).select("path").collect()]
-        keeps_line_end = (F.col("left_open") == 1) & F.col("path").isin(*filter(self._ends_in_line_end, unclosed))
-        whole = F.concat(text, F.when(keeps_line_end, "\n").otherwise(""))
-        return records.select("path", F.col("record_no").alias("number"), whole.alias("text"))
-
-    def _ends_in_line_end(self, path: str) -> bool:
-        folder, _, name = unquote(path).rpartition("/")
-        return Folder(self._spark, folder).last_byte(name) in b"\r\n"
-
 
 def _qualified(spark: SparkSession, globs: Sequence[str]) -> Iterator[str]:
     for folder in (Folder(spark, glob) for glob in globs):

@@ -49,7 +49,7 @@ def archived_records(folder_files: DataFrame, spread_above: int = SPREAD_ABOVE)
 
 def folder_records(spark: SparkSession, folders: Sequence[str], whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """The records of the files that lie directly in ``folders``, which are paths or globs."""
-    pieces = CsvFiles(spark, folders, whole_file_limit).records(file_names())
+    pieces = CsvFiles(spark, folders, whole_file_limit).records(lambda name: name.isin(*file_names()))
     return _as_records(pieces.withColumn("file_id", F.lit(None).cast("long")))
 
 

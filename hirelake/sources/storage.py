@@ -8,8 +8,11 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_PATHS_PER_BUNDLE = 10_000
+
 
 def escape_glob(path: str) -> str:
     """Spark's readers take every path as a pattern; this one matches only ``path`` itself."""
@@ -28,10 +31,16 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def input_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a column ``path``, fetched from the JVM in one call instead of two per file."""
+    """``scan.inputFiles()`` as a column ``path``, fetched from the JVM in one call instead of two per file.
+
+    The paths travel in bundles, as Spark would evaluate expressions over plain local rows while it plans.
+    """
     spark = scan.sparkSession
-    uris = getattr(spark.sparkContext._jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"path": pa.array(uris.split("\n") if uris else [], pa.string())}))
+    joined = getattr(spark.sparkContext._jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
+    paths = joined.split("\n") if joined else []
+    bundles = [paths[start : start + _PATHS_PER_BUNDLE] for start in range(0, len(paths), _PATHS_PER_BUNDLE)]
+    listed = spark.createDataFrame(pa.table({"paths": pa.array(bundles, pa.list_(pa.string()))}))
+    return listed.select(F.explode("paths").alias("path"))
 
 
 class Folder:

@@ -6,7 +6,9 @@ rows with a null ``line_no`` only stand for the file, so that an empty one can b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text
@@ -28,22 +30,32 @@ def archived_lines(uploads: DataFrame) -> DataFrame:
     return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1))
 
 
-def inbox_lines(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
-    """The lines of the files in ``inbox``, which are named ``<upload id>_<file name>``.
+def _upload_id(stored_name: Column) -> Column:
+    return F.regexp_extract(stored_name, _INBOX_NAME, 1).try_cast("long")
+
+
+class Inbox:
+    """A folder of files that are named ``<upload id>_<file name>``, as in ``17_jobs.csv``.
 
-    The id gives the load order and tells a restart what is already in, as in ``17_jobs.csv``. A file
-    without an id of its own fails the job, rather than being passed over or mixed up with another.
+    The id gives the load order and tells a restart what is already in. A file without an id of its own is an
+    error, rather than being passed over or mixed up with another.
     """
-    files = CsvFiles(spark, [inbox], whole_file_limit)
-    stored_name = F.col("file_name")
-    upload_id = F.regexp_extract(stored_name, _INBOX_NAME, 1).try_cast("long")
-    ids = files.listing().groupBy(upload_id.alias("id")).agg(F.count("*").alias("files"), F.min(stored_name))
-    if misnamed := ids.where(F.col("id").isNull() | (F.col("files") > 1)).first():
-        raise ValueError(f"Inbox files must be named <unique upload id>_<file name>, unlike {misnamed[-1]}")
-    given_name = F.regexp_extract(stored_name, _INBOX_NAME, 2)
-    return _as_lines(files.lines().withColumns({"upload_id": upload_id, "file_name": given_name}))
+
+    def __init__(self, spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT):
+        self._files = CsvFiles(spark, [path], whole_file_limit)
+        self.uploads = self._files.listing().withColumn("upload_id", _upload_id(F.col("file_name")))
+        ids = self.uploads.groupBy("upload_id").agg(F.count("*").alias("files"), F.min("file_name").alias("example"))
+        if misnamed := ids.where(F.col("upload_id").isNull() | (F.col("files") > 1)).first():
+            raise ValueError(f"Inbox files must be named <unique upload id>_<file name>, unlike {misnamed.example}")
+
+    def lines(self, wanted: Callable[[Column], Column] = F.isnotnull) -> DataFrame:
+        """The lines of the uploads whose id is ``wanted``. Other files are not opened."""
+        stored_name = F.col("file_name")
+        named = {"upload_id": _upload_id(stored_name), "file_name": F.regexp_extract(stored_name, _INBOX_NAME, 2)}
+        pieces = self._files.lines(lambda name: wanted(_upload_id(name))).withColumns(named)
+        return _as_lines(pieces.where(wanted(F.col("upload_id"))))
 
 
 def scan_inbox(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """Read an inbox into raw numbered lines and fields, whatever the files' names and lengths."""
-    return inbox_lines(spark, inbox, whole_file_limit).where(F.col("line_no").isNotNull())
+    return Inbox(spark, inbox, whole_file_limit).lines().where(F.col("line_no").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import dates
 from hirelake.functions.text import is_missing
 from hirelake.operators.hire_counts import PAIR
-from hirelake.operators.keys import first_per_key, not_stored
+from hirelake.operators.keys import first_per_key, not_stored, within_id_range
 from hirelake.operators.missing import lacks_any
 from hirelake.schemas import CREATE_REQUESTS, HIRE_COLUMNS, HIRES
 from hirelake.scratch import staged
@@ -31,7 +31,7 @@ def stream_create_hires(
     warehouse = open_for_writing(spark, location, output)
 
     def store(earliest: DataFrame) -> None:
-        new = not_stored(earliest, warehouse.read(HIRES))
+        new = not_stored(earliest, within_id_range(warehouse.read(HIRES), earliest))
         warehouse.upsert(CREATED_HIRES, staged(new.select(*HIRE_COLUMNS, "request_id")))
 
     requests = complete_hire_requests(follow(warehouse, CREATE_REQUESTS, pace))

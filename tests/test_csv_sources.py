@@ -17,7 +17,11 @@ CONTENTS = [
     *["", "\ufeff", "\ufeff\ufeffa", "\n", "\n\n", '""', '"', '"\n', 'a,"b\r\n\r\n', "a,\n,", " \n", "a\n\ufeffb"],
     *["".join(_pick.choices(_PIECES, k=_pick.choice([3, 10, 40, 250]))) for _ in range(60)],
 ]
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "128", "spark.sql.files.openCostInBytes": "1"}
+TINY_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "128",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def numbered(split, contents=CONTENTS):

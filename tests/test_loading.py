@@ -68,6 +68,13 @@ def test_drop_folders_are_loaded_as_far_as_they_are_good(spark, tmp_path, locati
     assert stored(spark, location, HIRES) == [(70, "A", "2021-01-01", 1, 1), (71, "B", "2021-01-01", None, 2)]
 
 
+def test_stopped_drop_folders_can_be_resumed(spark, tmp_path, location):
+    drops = write_files(tmp_path / "drops", {"a/jobs.csv": "2,A\n1,Clash\n3,B\n4,C", "b/jobs.csv": "4,D"})
+    recovered = folders.resume_drop_folders(spark, location, [f"{drops}/*"], output=location)
+    assert tuples(recovered.select("target", "id", "record_no")) == [("jobs", 3, 3)]
+    assert stored(spark, location, "jobs") == [(1, "Old"), (2, "A"), (3, "B"), (4, "D")]
+
+
 @pytest.mark.parametrize(("max_lines", "written"), [(1000, [1000, 0]), (None, [1000, 1001])])
 def test_the_line_limit_can_be_lifted(spark, tmp_path, location, max_lines, written):
     files = {f"{size}_hired_employees.csv": "1,A,,1,1\n" * size for size in (1000, 1001)}

@@ -12,7 +12,7 @@ from hirelake.plans.models.missing_keys import predict_missing_department, sugge
 from hirelake.plans.models.peer_groups import cluster_departments_by_job_mix
 from hirelake.plans.models.people import link_people_across_feeds
 from hirelake.plans.models.suspicious import score_suspicious_hires
-from hirelake.schemas import KEYED_TABLES
+from hirelake.schemas import HIRES, KEYED_TABLES
 from tests.odd_data import START
 from tests.support import assert_same_rows, many_partitions, sql_rows, tuples, write_tables
 
@@ -94,6 +94,12 @@ def test_one_huge_intake_is_not_forecast_to_recur(spark, sample_rows, tmp_path):
     assert error_against_last_year(tuples(forecast_quarterly_hires(spark, location))) < 0.5
 
 
+def test_a_default_date_on_a_third_of_all_hires_does_not_bend_the_seasons(spark, sample_rows, tmp_path):
+    hires = [(id, name, date if id % 3 else "2020-12-31", *keys) for id, name, date, *keys in sample_rows[HIRES]]
+    location = write_tables(tmp_path, **{**sample_rows, HIRES: hires})
+    assert error_against_last_year(tuples(forecast_quarterly_hires(spark, location))) < 0.95
+
+
 @pytest.mark.parametrize("data", ["sample", "odd"])
 def test_every_department_is_nearest_to_its_own_peer_group(spark, request, data):
     location = request.getfixturevalue(data)

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.operators.keys import join_summary, taken_ids
+from hirelake.operators.keys import join_summary, taken_ids, within_id_range
 from hirelake.plans.lookups.by_id import lookup_by_id
 from hirelake.plans.lookups.tables import get_by_id
 from hirelake.plans.quality.hire_dates import hire_date_parts
@@ -16,6 +16,7 @@ from hirelake.plans.quality.sampling import audit_sample
 from hirelake.plans.reports.above_mean import departments_above_mean, departments_above_mean_by_year
 from hirelake.plans.reports.quarterly import hire_roster, hires_by_quarter
 from hirelake.plans.validation.uploads import typed_upload_lines
+from hirelake.sources.warehouse import read_table
 from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -60,11 +61,11 @@ def test_no_table_is_broadcast_unless_spark_finds_it_small(spark, sample, job):
         assert not re.search("Broadcast|Cartesian", final_plan(job(spark, sample)))
 
 
-def test_a_small_load_drops_the_other_stored_ids_before_any_shuffle(spark):
-    plan = final_plan(taken_ids(spark.range(5_000_000), spark.range(3))).splitlines()
-    scan = next(at for at, line in enumerate(plan) if "Range (0, 5000000" in line)
-    next_step = next(line for line in reversed(plan[:scan]) if "Join" in line or "Exchange" in line)
-    assert "BroadcastHashJoin" in next_step and "LeftSemi" in next_step
+def test_a_small_load_reads_only_the_stored_ids_near_its_own(spark, sample):
+    new = spark.range(700, 710)
+    stored = within_id_range(read_table(spark, sample, "hired_employees"), new)
+    (scan,) = scans_of_hires(final_plan(taken_ids(stored, new)))
+    assert "GreaterThanOrEqual(id,700)" in scan and "LessThanOrEqual(id,709)" in scan and "struct<id:bigint>" in scan
 
 
 def test_the_sample_is_thinned_before_the_shuffle(spark, sample):
