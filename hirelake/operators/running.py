@@ -4,7 +4,8 @@ A window over a whole table, or over a group that holds a third of it, runs in a
 the order is cut into ranges of similar size instead. Every range runs its own window, and what the
 ranges before it contribute is worked out from one total per range.
 
-The cuts come from a sample, so the ranges are staged, and every later step sees the same ones.
+The cuts come from a sample, so the ranges are staged, and every later step sees the same ones. Drawing
+the sample computes the input a second time, so stage one that is costly.
 """
 
 from __future__ import annotations

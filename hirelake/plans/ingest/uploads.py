@@ -16,7 +16,7 @@ from hirelake.scratch import staged
 from hirelake.session import side_by_side
 from hirelake.sources.keyed import Load, by_table, not_in_ledger, stored_keys
 from hirelake.sources.routing import is_meant_for
-from hirelake.sources.uploads import Inbox, archived_lines
+from hirelake.sources.uploads import Inbox, archived_lines, file_lines
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
 # One row per upload. Where its hires got new ids, ``first_id`` traces them back to their lines.
@@ -103,6 +103,24 @@ def load_hire_uploads(warehouse: Warehouse, uploads: DataFrame, max_lines: int |
     return load_uploads(warehouse, archived_lines(uploads.where(is_meant_for(HIRES))), max_lines, tables=[HIRES])
 
 
+def ingest_file(
+    spark: SparkSession,
+    location: str,
+    file: str,
+    upload_id: int,
+    output: str | None = None,
+    max_lines: int | None = MAX_LINES,
+    keep_ids: bool = False,
+) -> DataFrame:
+    """Load one CSV file, such as ``jobs.csv``, whole or not at all, and report its outcome.
+
+    An ``upload_id`` is loaded only once, so a call can be repeated safely. Give each new file a new one.
+    """
+    lines = file_lines(spark, file, upload_id)
+    load = load_uploads(open_for_writing(spark, location, output), lines, max_lines, keep_ids)
+    return load.status.where(F.col("upload_id") == upload_id)
+
+
 def ingest_inbox(
     spark: SparkSession,
     location: str,

@@ -44,7 +44,8 @@ def link_people_across_feeds(spark: SparkSession, location: str, min_probability
     same = among(incoming, stored, ["key"]).withColumn("name_level", F.lit(0))
     misspelt = incoming.join(_misspellings(hires), "key").drop("key").withColumnRenamed("stored_key", "key")
     searches = staged(same.unionByName(misspelt.withColumn("name_level", F.lit(1))))
-    pairs = with_match_probability(staged(_compared(_nearest_in_time(searches, among(stored, searches, ["key"])))))
+    namesakes = staged(among(stored, searches, ["key"]))
+    pairs = with_match_probability(staged(_compared(_nearest_in_time(searches, namesakes))))
 
     likely = pairs.where(F.col("probability") >= min_probability)
     likely = likely.withColumns({"doubt": -F.col("probability"), "gap": F.coalesce("days_apart", F.lit(_NO_DAY))})

@@ -12,10 +12,11 @@ from hirelake.operators.running import OrderedRows
 from hirelake.plans.layers.silver import refresh_silver
 from hirelake.plans.reports.job_mix import pair_counts
 from hirelake.schemas import HIRES
+from hirelake.scratch import staged
 from hirelake.sources.warehouse import open_for_writing, read_table
 
-# Ids are unique, so a block of ids that differ only in this many low bits holds at most 65,536 hires.
-_BLOCK_BITS = 16
+# Ids are unique, so a block of ids that differ only in this many low bits holds at most 4,096 hires.
+_BLOCK_BITS = 12
 
 
 def impute_defaults(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -46,7 +47,8 @@ def impute_date_from_neighbours(spark: SparkSession, location: str) -> DataFrame
     """
     hires = read_table(spark, location, HIRES).select("id", dates.utc_day(F.col("datetime")).alias("day"))
     donor = F.when(F.col("day").isNotNull(), F.struct("id", "day"))
-    placed = OrderedRows.of(_gaps_and_their_edges(hires), ["id"]).max_before("below", donor).min_after("above", donor)
+    needed = staged(_gaps_and_their_edges(hires))
+    placed = OrderedRows.of(needed, ["id"]).max_before("below", donor).min_after("above", donor)
 
     # The distance between two 64-bit ids need not fit in 64 bits.
     own_id = F.col("id").cast("decimal(20, 0)")

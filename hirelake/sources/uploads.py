@@ -1,12 +1,14 @@
-"""Uploaded CSV files as numbered lines, from an inbox folder or from the archive table.
+"""Uploaded CSV files as numbered lines, from one file, an inbox folder or the archive table.
 
-Both readers return ``(upload_id, file_name, line_no, fields)``. Every upload has at least one row:
+All readers return ``(upload_id, file_name, line_no, fields)``. Every upload has at least one row:
 rows with a null ``line_no`` only stand for the file, so that an empty one can be reported.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from hirelake.functions import csv_text
 from hirelake.functions.evaluation import once
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
+from hirelake.sources.large_files import lines_in_splits
 
 _INBOX_NAME = r"(?s)\A(-?[0-9]+)_(.*)"
 
@@ -30,6 +33,14 @@ def archived_lines(uploads: DataFrame) -> DataFrame:
     return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1))
 
 
+def file_lines(spark: SparkSession, path: str, upload_id: int) -> DataFrame:
+    """The lines of one file of any size, taken as the upload ``upload_id``."""
+    file_row = spark.range(1).select()
+    pieces = lines_in_splits(spark, [quote(path)]).unionByName(file_row, allowMissingColumns=True)
+    upload = {"upload_id": F.lit(upload_id).cast("long"), "file_name": F.lit(posixpath.basename(path))}
+    return _as_lines(pieces.withColumns(upload))
+
+
 def _upload_id(stored_name: Column) -> Column:
     return F.regexp_extract(stored_name, _INBOX_NAME, 1).try_cast("long")
 

@@ -33,6 +33,16 @@ def test_load_a_folder_then_save_a_report(tmp_path, output, capsys):
     assert json.loads(saved) == {"department": None, "job": "Clerk", "q1": 0, "q2": 0, "q3": 1, "q4": 0}
 
 
+def test_upload_single_files_and_read_a_record_back(tmp_path, output, capsys):
+    folder = write_files(tmp_path / "sent 100%", {"jobs.csv": "1,Clerk\n2,Cook\n", "departments.csv": ""})
+    for upload_id, (name, outcome) in enumerate({"jobs.csv": "loaded", "departments.csv": "empty_file"}.items()):
+        cli.main(["ingest_file", output, "--file", f"{folder}/{name}", f"--upload-id={upload_id}", "--output", output])
+        assert outcome in capsys.readouterr().out
+
+    cli.main(["get_by_id", output, "--table", "jobs", "--ids", "2", "3"])
+    assert "Cook" in capsys.readouterr().out
+
+
 def test_a_trial_run_says_so(odd, capsys):
     cli.main(["stream_lookup_misses", odd, "--files-per-batch", "1"])
     assert "trial run" in capsys.readouterr().out
