@@ -56,6 +56,11 @@ def _latin_words(name: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(plain, r"[\p{M}']", ""), F.lit(r"[\p{L}\p{N}]++"), 0)
 
 
+def word_orders(key: Column) -> Column:
+    """A name key, and its words in reverse. A slip in a first letter can sort two words the other way."""
+    return F.array_distinct(F.array(key, F.array_join(F.reverse(F.split(key, " ")), " ")))
+
+
 def names_a_person(key: Column) -> Column:
     """Whether a name key is more than nothing or a placeholder."""
     return ~key.isin("", *_PLACEHOLDER_KEYS)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
-from hirelake.functions.names import name_key, names_a_person
+from hirelake.functions.names import name_key, names_a_person, word_orders
 from hirelake.operators.hire_counts import PAIR
 from hirelake.operators.keys import among, first_per_key, union_all
 from hirelake.operators.match_odds import with_match_probability
@@ -42,8 +42,10 @@ def link_people_across_feeds(spark: SparkSession, location: str, min_probability
     stored, incoming = hires.where(_is_stored()), hires.where(~_is_stored())
 
     same = among(incoming, stored, ["key"]).withColumn("name_level", F.lit(0))
-    misspelt = incoming.join(_misspellings(hires), "key").drop("key").withColumnRenamed("stored_key", "key")
-    searches = staged(same.unionByName(misspelt.withColumn("name_level", F.lit(1))))
+    spelled = incoming.withColumn("key", F.explode(word_orders(F.col("key"))))
+    misspelt = spelled.join(_misspellings(stored.unionByName(spelled)), "key")
+    misspelt = misspelt.withColumns({"key": F.col("stored_key"), "name_level": F.lit(1)}).drop("stored_key")
+    searches = staged(same.unionByName(misspelt))
     namesakes = staged(among(stored, searches, ["key"]))
     pairs = with_match_probability(staged(_compared(_nearest_in_time(searches, namesakes))))
 

@@ -23,7 +23,9 @@ from hirelake.operators.keys import union_all
 from hirelake.sources.large_files import lines_in_splits, records_in_splits
 from hirelake.sources.storage import Folder, input_files
 
-WHOLE_FILE_LIMIT = 32 * 1024 * 1024
+# By default Spark cuts no smaller splits than this, so up to here one task would get the whole file anyway.
+WHOLE_FILE_LIMIT = 4 * 1024 * 1024
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 

@@ -17,6 +17,7 @@ from hirelake.functions import csv_text
 from hirelake.functions.evaluation import once
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
 from hirelake.sources.large_files import lines_in_splits
+from hirelake.sources.storage import Folder, escape_glob
 
 _INBOX_NAME = r"(?s)\A(-?[0-9]+)_(.*)"
 
@@ -35,6 +36,8 @@ def archived_lines(uploads: DataFrame) -> DataFrame:
 
 def file_lines(spark: SparkSession, path: str, upload_id: int) -> DataFrame:
     """The lines of one file of any size, taken as the upload ``upload_id``."""
+    if Folder(spark, escape_glob(path)).matches_a_folder():
+        raise IsADirectoryError(f"An upload is one file, unlike {path}")
     file_row = spark.range(1).select()
     pieces = lines_in_splits(spark, [quote(path)]).unionByName(file_row, allowMissingColumns=True)
     upload = {"upload_id": F.lit(upload_id).cast("long"), "file_name": F.lit(posixpath.basename(path))}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT
 from hirelake.sources.drop_folders import archived_records, scan_drop_folders
-from hirelake.sources.uploads import archived_lines, scan_inbox
+from hirelake.sources.uploads import Inbox, archived_lines, file_lines, scan_inbox
 from tests.row_by_row import lines_of, records_of
 from tests.support import assert_same_rows, frame, many_partitions, settings, tuples, write_files
 
@@ -102,3 +102,15 @@ def test_broken_bytes_do_not_swallow_separators(spark, tmp_path):
     (tmp_path / "1_jobs.csv").write_bytes(b"1,Caf\xe9,x\n2,Caf\xe9\n")
     lines = scan_inbox(spark, str(tmp_path)).select("line_no", "fields")
     assert sorted(tuples(lines)) == [(1, ("1", "Caf\ufffd", "x")), (2, ("2", "Caf\ufffd"))]
+
+
+@pytest.mark.parametrize("whole_file_limit", [0, WHOLE_FILE_LIMIT])
+def test_unwanted_uploads_are_not_opened(spark, tmp_path, whole_file_limit):
+    inbox = Inbox(spark, write_files(tmp_path, {"1_jobs.csv": "1,Clerk", "2_jobs.csv": "2,Cook"}), whole_file_limit)
+    (tmp_path / "1_jobs.csv").unlink()
+    assert tuples(inbox.lines(lambda upload_id: upload_id > 1).dropna()) == [(2, "jobs.csv", 1, ("2", "Cook"))]
+
+
+def test_a_folder_of_parts_is_not_taken_for_one_upload(spark, tmp_path):
+    with pytest.raises(IsADirectoryError):
+        file_lines(spark, write_files(tmp_path / "jobs.csv", {"part-0": "1,Clerk", "part-1": "2,Cook"}), upload_id=1)

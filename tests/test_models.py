@@ -147,6 +147,7 @@ def test_planted_people_are_linked_and_namesakes_are_not(spark, sample, sample_r
     disguises = [
         lambda name: name[:-2] + name[-1],
         lambda name: name[:2] + "c" + name[3:],
+        lambda name: "A" + name[1:],
         lambda name: ", ".join(reversed(name.upper().split())),
         lambda name: name.lower().translate(cyrillic),
     ]
