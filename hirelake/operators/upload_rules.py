@@ -97,10 +97,9 @@ def well_formed_lines(uploads: DataFrame, *tables: str, max_lines: int | None =
     return join_summary(typed, accepted, ["upload_id"], "left_semi")
 
 
-def size_violations(lines: DataFrame, max_lines: int | None = MAX_LINES) -> DataFrame:
-    """The uploads that are empty or too long, with their line count as ``detail``."""
-    counted = lines.groupBy("upload_id").agg(F.count("line_no").alias("line_count"))
-    return counted.select(
+def size_violations(sizes: DataFrame, max_lines: int | None = MAX_LINES) -> DataFrame:
+    """The uploads that are empty or too long, with their ``line_count`` as ``detail``."""
+    return sizes.select(
         "upload_id",
         F.lit(0).cast("long").alias("line_no"),
         F.lit(0).alias("field_no"),

@@ -13,7 +13,7 @@ from hirelake.operators.upload_rules import MAX_LINES, typed_lines
 from hirelake.schemas import HIRE_COLUMNS, HIRES, KEYED_TABLES, UPLOADS
 from hirelake.scratch import staged
 from hirelake.sources.routing import field, is_meant_for, layout_width
-from hirelake.sources.uploads import archived_lines
+from hirelake.sources.uploads import archived_lines, archived_sizes
 from hirelake.sources.warehouse import read_table
 
 
@@ -23,8 +23,9 @@ def _lines(spark: SparkSession, location: str) -> DataFrame:
 
 def upload_violations(spark: SparkSession, location: str, max_lines: int | None = MAX_LINES) -> DataFrame:
     """List every fault in every upload, not only the first, so that a sender can mend a file in one go."""
-    lines = _lines(spark, location)
-    return upload_rules.size_violations(lines, max_lines).unionByName(upload_rules.line_violations(lines))
+    uploads = read_table(spark, location, UPLOADS)
+    of_files = upload_rules.size_violations(archived_sizes(uploads), max_lines)
+    return of_files.unionByName(upload_rules.line_violations(archived_lines(uploads)))
 
 
 def uploads_with_headers(spark: SparkSession, location: str) -> DataFrame:
@@ -35,8 +36,7 @@ def uploads_with_headers(spark: SparkSession, location: str) -> DataFrame:
 
 def uploads_over_line_limit(spark: SparkSession, location: str, max_lines: int = MAX_LINES) -> DataFrame:
     """List the uploads with more than ``max_lines`` lines. Blank lines count."""
-    sizes = _lines(spark, location).groupBy("upload_id", "file_name").agg(F.count("line_no").alias("line_count"))
-    return sizes.where(F.col("line_count") > max_lines)
+    return archived_sizes(read_table(spark, location, UPLOADS)).where(F.col("line_count") > max_lines)
 
 
 def short_upload_lines(spark: SparkSession, location: str) -> DataFrame:

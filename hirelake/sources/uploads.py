@@ -1,6 +1,6 @@
 """Uploaded CSV files as numbered lines, from one file, an inbox folder or the archive table.
 
-All readers return ``(upload_id, file_name, line_no, fields)``. Every upload has at least one row:
+Lines come as ``(upload_id, file_name, line_no, fields)``. Every upload has at least one row:
 rows with a null ``line_no`` only stand for the file, so that an empty one can be reported.
 """
 
@@ -34,6 +34,12 @@ def archived_lines(uploads: DataFrame) -> DataFrame:
     return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1))
 
 
+def archived_sizes(uploads: DataFrame) -> DataFrame:
+    """``(upload_id, file_name, line_count)`` for archived uploads, without taking their lines apart."""
+    line_count = F.array_size(csv_text.lines(F.col("content"))).cast("long")
+    return uploads.select("upload_id", "file_name", line_count.alias("line_count"))
+
+
 def file_lines(spark: SparkSession, path: str, upload_id: int) -> DataFrame:
     """The lines of one file of any size, taken as the upload ``upload_id``."""
     if Folder(spark, escape_glob(path)).matches_a_folder():

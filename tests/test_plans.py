@@ -15,7 +15,7 @@ from hirelake.plans.quality.missing_values import empty_to_null, select_complete
 from hirelake.plans.quality.sampling import audit_sample
 from hirelake.plans.reports.above_mean import departments_above_mean, departments_above_mean_by_year
 from hirelake.plans.reports.quarterly import hire_roster, hires_by_quarter
-from hirelake.plans.validation.uploads import typed_upload_lines
+from hirelake.plans.validation.uploads import typed_upload_lines, upload_violations
 from hirelake.sources.warehouse import read_table
 from tests.support import settings
 
@@ -50,7 +50,9 @@ def test_the_mean_reuses_the_counts(spark, sample, report):
     assert len(scans_of_hires(final_plan(report(spark, sample)))) == 1
 
 
-@pytest.mark.parametrize("job", [hire_date_parts, empty_to_null, select_complete, typed_upload_lines])
+@pytest.mark.parametrize(
+    "job", [hire_date_parts, empty_to_null, select_complete, typed_upload_lines, upload_violations]
+)
 def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, sample, job):
     assert not re.search("Exchange|Python|Arrow", final_plan(job(spark, sample)))
 
