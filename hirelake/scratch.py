@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.session import settings
 from hirelake.sources.storage import ScratchFolder, read_parquet, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,6 +53,20 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return read_parquet(spark, rows.schema, folder.path)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` and free the shuffle files behind them at once, instead of at some later garbage collection."""
+    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return staged(rows)
+
+
+def trial_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new, empty folder on shared storage that goes when Spark exits."""
+    folder = new_folder(spark, label)
+    folder.create()
+    folder.remove_on_exit()
+    return folder.path
+
+
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove what is staged inside the block at its end. A stream that runs for months needs that."""

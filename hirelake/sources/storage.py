@@ -61,6 +61,10 @@ class Folder:
         """Whether the folder holds ``name``, or without a name whether it exists itself."""
         return self._fs.exists(self._child(name))
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._fs.mkdirs(self._root)
+
     def size(self) -> int:
         """The bytes of all files in and below the folder."""
         return self._fs.getContentSummary(self._root).getLength()

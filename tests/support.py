@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import KEYED_TABLES, SCHEMAS
+from hirelake.session import settings
 from hirelake.sources.warehouse import Warehouse
 from hirelake.sql_specs import with_includes
 
@@ -98,22 +99,6 @@ def assert_tables_hold(spark, location, expected):
         assert_same_rows(tuples(warehouse.read(table)), expected[table].values())
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def many_partitions(spark):
     """Keep tiny inputs spread over all shuffle partitions, as large ones would be."""
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.session import settings
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT
 from hirelake.sources.drop_folders import archived_records, scan_drop_folders
 from hirelake.sources.uploads import Inbox, archived_lines, file_lines, scan_inbox
 from tests.row_by_row import lines_of, records_of
-from tests.support import assert_same_rows, frame, many_partitions, settings, tuples, write_files
+from tests.support import assert_same_rows, frame, many_partitions, tuples, write_files
 
 _PIECES = ['"', '"', '""', ",", ",", "\n", "\n", "\r", "\r\n", " ", "a", "7", "é🙂", "\\", "\x0c", "\u2028", "\x85"]
 _pick = random.Random(1)

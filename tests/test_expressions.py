@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates, names, text
+from hirelake.session import settings
 from tests import row_by_row
-from tests.support import frame, settings, tuples
+from tests.support import frame, tuples
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DAYS = ["0001-01-02", "1582-10-10", "1969-12-31", "2000-02-29", "2020-12-31", "2021-01-01", "2021-12-31", "2022-01-01"]

@@ -16,8 +16,8 @@ from hirelake.plans.quality.sampling import audit_sample
 from hirelake.plans.reports.above_mean import departments_above_mean, departments_above_mean_by_year
 from hirelake.plans.reports.quarterly import hire_roster, hires_by_quarter
 from hirelake.plans.validation.uploads import typed_upload_lines, upload_violations
+from hirelake.session import settings
 from hirelake.sources.warehouse import read_table
-from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -10,8 +10,9 @@ from hirelake import scratch
 from hirelake.plans.ingest.rows import IdConflictError, insert_new, insert_numbered, insert_strict
 from hirelake.plans.lookups.tables import get_by_id, table_scan
 from hirelake.plans.quality.integrity import primary_key_check
+from hirelake.session import settings
 from hirelake.sources.warehouse import ConcurrentWriteError, Warehouse
-from tests.support import frame, many_partitions, settings, tuples, write_tables
+from tests.support import frame, many_partitions, tuples, write_tables
 
 
 @pytest.fixture
