@@ -1,0 +1,55 @@
+"""Binary files that tasks write and read themselves, because Spark has no writer for their formats.
+
+The folder must be one that every executor reaches through PyArrow: a shared mount, HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelake.sources.storage import Folder, escape_glob
+
+
+def _locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and name for a path as Hadoop prints it, which is a URI without escapes."""
+    scheme, authority, name = re.fullmatch(r"(\w+):(//[^/]*)?(.*)", path, re.DOTALL).groups()
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}{quote(name)}")
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    system, name = _locate(path)
+    return system.open_input_file(name)
+
+
+@contextmanager
+def published(path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole or not at all. A task that runs again replaces its earlier file."""
+    system, name = _locate(path)
+    draft = posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, name)
+
+
+def empty_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for tasks to write to and return its full path. One that holds anything is refused."""
+    folder = Folder(spark, path)
+    if folder.find("*"):
+        raise FileExistsError(f"{folder.path} is not empty")
+    folder.create()
+    return folder.path
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``(path, length)`` of the matching files that are not empty, dealt to tasks by size. None is opened."""
+    return spark.read.load(escape_glob(str(folder)), "binaryFile", pathGlobFilter=pattern).select("path", "length")
