@@ -39,6 +39,11 @@ def lines(content: Column) -> Column:
     return F.when(content.isin("", _BYTE_ORDER_MARK), F.array()).otherwise(F.split(_with_plain_line_ends(text), "\n"))
 
 
+def later_lines(block: Column) -> Column:
+    """As :func:`lines`, for a block from the middle of a file, where a byte order mark is text."""
+    return lines(F.concat(F.lit(_BYTE_ORDER_MARK), block))
+
+
 def plain_fields(line: Column) -> Column:
     """A line split at every comma. Nothing is trimmed, and a blank line has one empty field."""
     return F.split(line, ",", -1)
@@ -62,6 +67,16 @@ def quoted_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(plain_fields(record))
 
 
+def record_text(*fields: Column) -> Column:
+    """Values as one record that :func:`quoted_fields` takes apart again. Null becomes an empty field."""
+
+    def quoted(text: Column) -> Column:
+        doubled = F.replace(text, F.lit('"'), F.lit('""'))
+        return F.when(text.rlike(r'[",\r\n]'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(text)
+
+    return F.concat_ws(",", *(quoted(F.coalesce(field.cast("string"), F.lit(""))) for field in fields))
+
+
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of a line, given whether one was at its start."""
     text = F.concat(F.lit('"'), line) if starts_inside else line

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from hirelake.operators.keys import union_all
 from hirelake.operators.upload_rules import MAX_LINES
 from hirelake.plans.ingest.batches import insert_batches
-from hirelake.plans.ingest.folders import load_folder_files
+from hirelake.plans.ingest.folders import archive_reader, load_folder_files
 from hirelake.plans.ingest.requests import apply_create_requests
 from hirelake.plans.ingest.uploads import load_uploads, upload_lines
 from hirelake.schemas import CREATE_REQUESTS, FOLDER_FILES, HIRE_BATCHES, HIRES, UPLOADS
-from hirelake.sources.drop_folders import archived_records
 from hirelake.sources.requests import requested_table
 from hirelake.sources.warehouse import open_for_writing
 
@@ -29,7 +28,7 @@ def load_all_feeds(
     rows) and of ``rows_written``. The latter add up to what the tables have gained.
     """
     warehouse = open_for_writing(spark, location, output)
-    folders = load_folder_files(warehouse, archived_records(warehouse.read(FOLDER_FILES))).status
+    folders = load_folder_files(warehouse, archive_reader(warehouse))
     calls = apply_create_requests(warehouse, warehouse.read(CREATE_REQUESTS))
     batch_rows = insert_batches(warehouse, warehouse.read(HIRE_BATCHES))
     uploads = load_uploads(warehouse, upload_lines(warehouse), max_lines).status

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.folder_rules import TYPED_COLUMNS, outcomes, stops, typed_records, usable, written_records
 from hirelake.operators.inserts import first_new_rows
+from hirelake.operators.keys import last_per_key
 from hirelake.schemas import FOLDER_FILES, HIRE_COLUMNS, HIRES, KEYED_TABLES, RECORD_KEY
 from hirelake.scratch import staged
-from hirelake.sources.drop_folders import archived_records, folder_records
-from hirelake.sources.keyed import Load, by_table, not_in_ledger, stored_keys
+from hirelake.sources.csv_files import CsvFiles
+from hirelake.sources.drop_folders import Pick, archived_records, every_file, folder_records
+from hirelake.sources.keyed import by_table, not_in_ledger, stored_keys
+from hirelake.sources.listing import list_folders
 from hirelake.sources.routing import is_meant_for
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
+# One row for every version of a file that was loaded; ``load_no`` tells which came last.
 FOLDER_STATUS = "folder_status"
 
+# Gives the records of the files that a pick keeps, and reads no others.
+Reader = Callable[[Pick], DataFrame]
+
 _OUTCOME = ("target", "status", "rule", "record_no", "rows_written")
 _HIRE_AND_ORIGIN = (*HIRE_COLUMNS, "file.file_id", "record_no")
 
@@ -27,26 +34,40 @@ def _parse_once(records: DataFrame) -> DataFrame:
     return staged(typed_records(records).select(*TYPED_COLUMNS))
 
 
-def load_folder_files(warehouse: Warehouse, records: DataFrame, tables: Sequence[str] = KEYED_TABLES) -> Load:
-    """Commit each file's records up to its first bad one, together with a status row for each file.
+def archive_reader(warehouse: Warehouse, tables: Sequence[str] | None = None) -> Reader:
+    """A reader of the ``folder_files`` table, or of only its files for some tables."""
+    files = warehouse.read(FOLDER_FILES)
+    return lambda pick: archived_records(files.where(is_meant_for(*tables)) if tables else files, pick=pick)
+
+
+def folder_reader(spark: SparkSession, folders: Sequence[str]) -> Reader:
+    """A reader of the files that lie directly in ``folders``, which are paths or globs and are listed now."""
+    files = CsvFiles(list_folders(spark, folders))
+    return lambda pick: folder_records(files, pick)
+
+
+def load_folder_files(warehouse: Warehouse, read: Reader, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
+    """Commit each file's records up to its first bad one with a status row, and return every file's latest status.
 
-    Files count as applied in order of folder and name, and those that already have a status are left
-    out. A caller whose records are meant for only some of the tables can say so in ``tables``.
+    Files count as applied in order of folder and name. One that has a status is read again only if it has changed
+    since. A caller whose files are meant for only some of the tables can say so in ``tables``.
     """
-    typed = _parse_once(not_in_ledger(records, warehouse, FOLDER_STATUS, "file"))
+    is_first_load = not warehouse.has(FOLDER_STATUS)
+    typed = _parse_once(read(lambda files: not_in_ledger(files, warehouse, FOLDER_STATUS, "file")))
     stopped = stops(typed, stored_keys(warehouse, tables))
-    written = written_records(typed, stopped)
-    warehouse.commit(append={**by_table(written, tables), FOLDER_STATUS: outcomes(typed, stopped)})
-    return Load(warehouse.read(FOLDER_STATUS), written)
+    status = outcomes(typed, stopped).withColumn("load_no", F.lit(warehouse.version + 1))
+    warehouse.commit(append={**by_table(written_records(typed, stopped), tables), FOLDER_STATUS: status})
+    ledger = warehouse.read(FOLDER_STATUS).withColumn("path", F.col("file").dropFields("stamp"))
+    return (ledger if is_first_load else last_per_key(ledger, ["path"], ["load_no"])).drop("path")
 
 
-def resume_folder_files(warehouse: Warehouse, records: DataFrame, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
+def resume_folder_files(warehouse: Warehouse, read: Reader, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
     """From the files that stopped, append the first usable record of every id that is still missing.
 
     Files that have not had their normal load yet get it first. Returns the recovered records.
     """
-    stopped = load_folder_files(warehouse, records, tables).status.where(F.col("status") == "stopped")
-    left_over = usable(_parse_once(records.join(stopped.select("file"), "file", "left_semi")))
+    stopped = load_folder_files(warehouse, read, tables).where(F.col("status") == "stopped").select("file")
+    left_over = usable(_parse_once(read(lambda files: files.join(stopped, "file", "left_semi"))))
     recovered = staged(first_new_rows(left_over, stored_keys(warehouse, tables), ("file", "record_no"), RECORD_KEY))
     warehouse.commit(append=by_table(recovered, tables))
     return recovered
@@ -57,41 +78,43 @@ def ingest_drop_folders(
 ) -> DataFrame:
     """Load the CSV files of drop folders as far as each is good, and report where each stopped.
 
-    ``folders`` are paths or globs. A missing folder is an error, and one without CSV files is not. A path is
-    loaded only once, so give every new drop a folder of its own.
+    ``folders`` are paths or globs. A missing folder is an error, and one without CSV files is not. A later run opens
+    only new files and those whose size or time of change differs, so a stopped file can be mended in place. Take the
+    records that got in out of it, as their ids are now stored. ``load_no`` rises from run to run.
     """
-    records = folder_records(spark, folders)
-    load = load_folder_files(open_for_writing(spark, location, output), records)
-    return load.status.select("file.folder", "file.file_name", *_OUTCOME)
+    read = folder_reader(spark, folders)
+    status = load_folder_files(open_for_writing(spark, location, output), read)
+    return status.select("file.folder", "file.file_name", *_OUTCOME, "load_no")
 
 
 def resume_drop_folders(
     spark: SparkSession, location: str, folders: Sequence[str], output: str | None = None
 ) -> DataFrame:
     """Recover the good records of drop folders that lie behind a bad one and never arrived in another file."""
-    records = folder_records(spark, folders)
-    recovered = resume_folder_files(open_for_writing(spark, location, output), records)
+    read = folder_reader(spark, folders)
+    recovered = resume_folder_files(open_for_writing(spark, location, output), read)
     return recovered.select("target", *HIRE_COLUMNS, "file.folder", "record_no")
 
 
 def ingest_folder_archive(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Load the files kept in the ``folder_files`` table and report where each stopped."""
     warehouse = open_for_writing(spark, location, output)
-    load = load_folder_files(warehouse, archived_records(warehouse.read(FOLDER_FILES)))
-    return load.status.select("file.file_id", *_OUTCOME)
-
-
-def _archived_hires(warehouse: Warehouse) -> DataFrame:
-    return archived_records(warehouse.read(FOLDER_FILES).where(is_meant_for(HIRES)))
+    return load_folder_files(warehouse, archive_reader(warehouse)).select("file.file_id", *_OUTCOME)
 
 
 def keep_until_first_error(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Load the hire files in ``folder_files`` and return the hires that got in, incomplete ones included."""
+    """Load the hire files in ``folder_files`` and return the hires that got in, incomplete ones included.
+
+    The ledger tells which those are, so a run that is started again returns the same.
+    """
     warehouse = open_for_writing(spark, location, output)
-    return load_folder_files(warehouse, _archived_hires(warehouse), [HIRES]).records.select(*_HIRE_AND_ORIGIN)
+    read = archive_reader(warehouse, [HIRES])
+    status = load_folder_files(warehouse, read, [HIRES])
+    stopped = status.where(F.col("status") == "stopped").select("file", F.col("record_no").alias("stopped_at"))
+    return written_records(typed_records(read(every_file)), stopped).select(*_HIRE_AND_ORIGIN)
 
 
 def folder_resume(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Recover the good hires in ``folder_files`` that lie behind a bad record and never arrived in another file."""
     warehouse = open_for_writing(spark, location, output)
-    return resume_folder_files(warehouse, _archived_hires(warehouse), [HIRES]).select(*_HIRE_AND_ORIGIN)
+    return resume_folder_files(warehouse, archive_reader(warehouse, [HIRES]), [HIRES]).select(*_HIRE_AND_ORIGIN)

@@ -28,12 +28,7 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with their text. New ids follow the line numbers, so a line that is not loaded leaves a gap. Uploads
     that the whole-file loader has loaded are left out, which makes this a second chance for the rest.
     """
-    pending = not_in_ledger(lines.where(is_meant_for(HIRES)), warehouse, QUARANTINE_STATUS, "upload_id")
-    if warehouse.has(UPLOAD_STATUS):
-        loaded_whole = warehouse.read(UPLOAD_STATUS).where(F.col("status") == "loaded")
-        pending = pending.join(loaded_whole, "upload_id", "left_anti")
-
-    sorted_lines = staged(_sorted_by_kind(pending))
+    sorted_lines = staged(_sorted_by_kind(_pending(warehouse, lines)))
     uploads = staged(
         sorted_lines.groupBy("upload_id").agg(
             F.count("line_no").alias("line_count"),
@@ -53,6 +48,13 @@ def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.read(QUARANTINE_STATUS)
 
 
+def _pending(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    pending = not_in_ledger(rows.where(is_meant_for(HIRES)), warehouse, QUARANTINE_STATUS, "upload_id")
+    if not warehouse.has(UPLOAD_STATUS):
+        return pending
+    return pending.join(warehouse.read(UPLOAD_STATUS).where(F.col("status") == "loaded"), "upload_id", "left_anti")
+
+
 def _sorted_by_kind(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("fields") == F.array(F.lit("")), "blank")
@@ -67,5 +69,5 @@ def _sorted_by_kind(lines: DataFrame) -> DataFrame:
 
 def quarantine_inbox(spark: SparkSession, location: str, inbox: str, output: str | None = None) -> DataFrame:
     """Load an inbox's hire files of any length line by line, setting bad lines aside."""
-    lines = Inbox(spark, inbox).lines()
-    return load_with_quarantine(open_for_writing(spark, location, output), lines)
+    files, warehouse = Inbox(spark, inbox), open_for_writing(spark, location, output)
+    return load_with_quarantine(warehouse, files.lines(lambda uploads: _pending(warehouse, uploads)))

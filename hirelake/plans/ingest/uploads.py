@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import LINE_ORDER, first_ids, first_new_rows, with_line_ids
@@ -27,24 +27,24 @@ QUARANTINE_STATUS = "quarantine_status"
 
 
 def upload_lines(warehouse: Warehouse, inbox: str | None = None) -> DataFrame:
-    """The lines of the files in ``inbox``, or else in the ``uploads`` table, from the first without a status on.
+    """The lines of the uploads that may still have to be loaded, from ``inbox`` or else from the ``uploads`` table.
 
-    That bound reaches the scan, so a daily load does not read the files of all earlier days again.
+    A daily load does not read the files of all earlier days again: an inbox file with a status is not opened, and
+    the scan of the table starts at the first upload without one.
     """
     if inbox:
-        files = Inbox(warehouse.spark, inbox)
-        return files.lines(_may_be_pending(warehouse, files.uploads))
+        return Inbox(warehouse.spark, inbox).lines(partial(_without_status, warehouse))
     uploads = warehouse.read(UPLOADS)
-    wanted = _may_be_pending(warehouse, uploads)
-    return archived_lines(uploads.where(wanted(F.col("upload_id"))))
+    if warehouse.has(UPLOAD_STATUS):
+        first = _without_status(warehouse, uploads.select("upload_id")).agg(F.min("upload_id")).first()[0]
+        uploads = uploads.where(F.col("upload_id") >= F.lit(first))
+    return archived_lines(uploads)
 
 
-def _may_be_pending(warehouse: Warehouse, uploads: DataFrame) -> Callable[[Column], Column]:
-    if not warehouse.has(UPLOAD_STATUS):
-        return F.isnotnull
-    pending = not_in_ledger(uploads.select("upload_id"), warehouse, UPLOAD_STATUS, "upload_id")
-    first = pending.agg(F.min("upload_id")).first()[0]
-    return lambda upload_id: upload_id >= F.lit(first)
+def _without_status(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    for ledger in (UPLOAD_STATUS, QUARANTINE_STATUS):
+        rows = not_in_ledger(rows, warehouse, ledger, "upload_id")
+    return rows
 
 
 def load_uploads(
@@ -62,9 +62,7 @@ def load_uploads(
 
     A caller whose ``lines`` are meant for only some of the tables can say so in ``tables``.
     """
-    for ledger in (UPLOAD_STATUS, QUARANTINE_STATUS):
-        lines = not_in_ledger(lines, warehouse, ledger, "upload_id")
-    typed = staged(typed_lines(lines).select(*TYPED_COLUMNS))
+    typed = staged(typed_lines(_without_status(warehouse, lines)).select(*TYPED_COLUMNS))
     files = staged(verdicts(typed, max_lines, keep_ids))
     accepted = files.where(F.col("status") == "loaded")
     rows = typed.where(F.col("line_no").isNotNull()).drop("field_count")
@@ -103,6 +101,17 @@ def load_hire_uploads(warehouse: Warehouse, uploads: DataFrame, max_lines: int |
     return load_uploads(warehouse, archived_lines(uploads.where(is_meant_for(HIRES))), max_lines, tables=[HIRES])
 
 
+def uploaded_hires(warehouse: Warehouse) -> DataFrame:
+    """The stored hires that got their ids from an upload, each with the line that it came from."""
+    numbered = warehouse.read(UPLOAD_STATUS).dropna(subset="first_id")
+    # Two steps, so that no row holds the line numbers of a whole large file.
+    stretches = numbered.withColumn("first", F.explode(F.sequence(F.lit(1), "rows_written", F.lit(MAX_LINES))))
+    line_no = F.explode(F.sequence("first", F.least(F.col("first") + MAX_LINES - 1, "rows_written")))
+    lines = stretches.hint("rebalance").withColumn("line_no", line_no)
+    ids = lines.select(*LINE_ORDER, (F.col("first_id") + F.col("line_no") - 1).alias("id"))
+    return warehouse.read(HIRES).join(ids, "id")
+
+
 def ingest_file(
     spark: SparkSession,
     location: str,
@@ -151,10 +160,13 @@ def ingest_upload_archive(
 def append_generated_ids(
     spark: SparkSession, location: str, output: str | None = None, max_lines: int | None = MAX_LINES
 ) -> DataFrame:
-    """Append uploaded hires under new consecutive ids, and return them with the line each came from."""
+    """Append uploaded hires under new consecutive ids, and return them with the line each came from.
+
+    The result is read back by way of the ledger, so a run that is started again returns the same.
+    """
     warehouse = open_for_writing(spark, location, output)
-    hires = load_hire_uploads(warehouse, warehouse.read(UPLOADS), max_lines).records
-    return hires.select("id", *LINE_ORDER, *HIRE_VALUES)
+    load_hire_uploads(warehouse, warehouse.read(UPLOADS), max_lines)
+    return uploaded_hires(warehouse).select("id", *LINE_ORDER, *HIRE_VALUES)
 
 
 def append_skip_existing(

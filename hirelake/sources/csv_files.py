@@ -1,117 +1,115 @@
-"""Read folders of UTF-8 text files into numbered lines or numbered CSV records.
+"""Read UTF-8 text files into numbered lines or numbered CSV records.
 
-Small files, the usual case, are each read by one task and numbered in place, without a shuffle.
-Files above ``whole_file_limit`` are read in splits by :mod:`hirelake.sources.large_files`. The result
-is the same either way.
-
-Files in subfolders are not read, and names that start with ``_`` or ``.`` are hidden, as always in Spark.
-Bytes that are not UTF-8 become the replacement character.
+Every file is read the same way, as plain bytes in blocks of whole lines, whatever its name or size. Most files are a
+single block and are numbered in place. Those above ``whole_file_limit`` are spread over many tasks and numbered by
+:mod:`hirelake.sources.large_files`. Bytes that are not UTF-8 become the replacement character.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import groupby
+import re
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text
-from hirelake.operators.keys import union_all
-from hirelake.sources.large_files import lines_in_splits, records_in_splits
-from hirelake.sources.storage import Folder, input_files
+from hirelake.sources.large_files import FILE, lines_in_splits, records_in_splits
+from hirelake.sources.listing import Listing
+from hirelake.sources.task_files import TaskFiles
 
-# By default Spark cuts no smaller splits than this, so up to here one task would get the whole file anyway.
 WHOLE_FILE_LIMIT = 4 * 1024 * 1024
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A task reads about this much, and opening a file costs it as much as reading that.
+_TASK_BYTES, _OPENING_BYTES = 128 << 20, 64 << 10
+
+_BATCH_BYTES = 8 << 20
+_LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 
 
+@dataclass(frozen=True)
 class CsvFiles:
-    """The files that lie directly in some folders, listed once.
+    """Listed files, of which only those are opened that are still in the listing when it is read.
 
-    Both readers return ``(folder, file_name, number, text)``. Every file also gets one row with null
-    ``number`` and ``text``, so that empty and unread files can be reported too.
+    Both readers return ``(folder, file_name, stamp, number, text)``, where ``stamp`` changes whenever the file does.
+    Every file has at least one row: one with null ``number`` only stands for the file, so that empty and unread
+    files can be reported too.
     """
 
-    def __init__(self, spark: SparkSession, folders: Sequence[str], whole_file_limit: int = WHOLE_FILE_LIMIT):
-        """``folders`` are paths or globs. One that names no folder is an error; an empty folder is not."""
-        self._spark = spark
-        self._limit = whole_file_limit
-        scans, listings = [], []
-        for depth, globs in groupby(sorted(set(_qualified(spark, folders)), key=_depth), key=_depth):
-            # Spark enters subfolders that look like partitions, so it is told to enter all, and depth decides.
-            with _listing_in_few_tasks(spark):
-                files = spark.read.load(list(globs), "binaryFile", recursiveFileLookup=True)
-            scans.append(files.where(_lies_at(F.col("_metadata.file_path"), depth)).select("_metadata", "content"))
-            # Scans pass over files of zero bytes, so the list comes from the file index, spelled as scans spell it.
-            listed = input_files(files).select(F.replace("path", F.lit(":///"), F.lit(":/")).alias("path"))
-            listings.append(listed.where(_lies_at(F.col("path"), depth)))
-        self._files, self._paths = union_all(scans), union_all(listings)
-
-    def listing(self) -> DataFrame:
-        """``(folder, file_name)`` for every file."""
-        return _located(self._paths).drop("path")
-
-    def lines(self, wanted: Callable[[Column], Column]) -> DataFrame:
-        """The lines, numbered from 1, of the files whose name is ``wanted``. Other files are not opened."""
+    listing: Listing
+    whole_file_limit: int = WHOLE_FILE_LIMIT
+
+    def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> CsvFiles:
+        """Only the files that ``step`` keeps of the listing, which it gets with ``stamp``."""
+        files = self.listing.files
+        kept = step(files.withColumn("stamp", _stamp())).select(*files.columns)
+        return replace(self, listing=self.listing._replace(files=kept))
+
+    def lines(self, wanted: Column | None = None) -> DataFrame:
+        """The lines, numbered from 1, of the files that are ``wanted``. The others are not opened."""
         return self._numbered(wanted, csv_text.lines, lines_in_splits)
 
-    def records(self, wanted: Callable[[Column], Column]) -> DataFrame:
+    def records(self, wanted: Column | None = None) -> DataFrame:
         """As :meth:`lines`, for quoted-CSV records."""
         return self._numbered(wanted, csv_text.records, records_in_splits)
 
     def _numbered(
-        self,
-        wanted: Callable[[Column], Column],
-        cut: Callable[[Column], Column],
-        read_in_splits: Callable[[SparkSession, Sequence[str]], DataFrame],
+        self, wanted: Column | None, cut: Callable[[Column], Column], number_splits: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        files = self._files.where(wanted(F.col("_metadata.file_name")))
-        path = F.col("_metadata.file_path").alias("path")
-        is_large = F.col("_metadata.file_size") > self._limit
-        content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-        small = _located(files.where(~is_large).select(path, content))
-        pieces = small.select("folder", "file_name", F.posexplode(cut(F.col("content"))).alias("index", "text"))
-        file_rows = self.listing().withColumns({"number": F.lit(None), "text": F.lit(None)})
-        parts = [file_rows, pieces.withColumn("number", F.col("index").cast("long") + 1)]
-        if large := [file.path for file in files.where(is_large).select(path).collect()]:
-            parts.append(_located(read_in_splits(self._spark, large)))
-        return union_all(part.select("folder", "file_name", "number", "text") for part in parts)
-
-
-def _qualified(spark: SparkSession, globs: Sequence[str]) -> Iterator[str]:
-    for folder in (Folder(spark, glob) for glob in globs):
-        if not folder.matches_a_folder():
-            raise FileNotFoundError(f"No such folder: {folder.path}")
-        yield folder.path
-
-
-def _depth(path: str) -> int:
-    return path.count("/")
-
-
-def _lies_at(path: Column, folder_depth: int) -> Column:
-    return F.array_size(F.split(path, "/")) == folder_depth + 2
-
-
-@contextmanager
-def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
-    """Spark would start a task for every folder, which takes far longer than listing it."""
-    before = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(before), 2 * spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
-
-
-def _parent(path: Column) -> Column:
-    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
-
-
-def _located(rows: DataFrame) -> DataFrame:
-    """Turn ``path``, a URI, into folder and file name. URL decoding would read a plus as a space."""
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return rows.select(_parent(path).alias("folder"), F.substring_index(path, "/", -1).alias("file_name"), "*")
+        to_read = F.col("size") if wanted is None else F.when(wanted, F.col("size")).otherwise(0)
+        files = self.listing.files.select("folder", "file_name", _stamp().alias("stamp"), to_read.alias("size"))
+        is_large = F.col("size") > self.whole_file_limit
+
+        small = files.withColumns({"size": F.when(is_large, 0).otherwise(F.col("size")), "split_start": F.lit(0)})
+        pieces = self._blocks(small).select(*FILE, F.posexplode_outer(cut(F.col("content"))).alias("index", "text"))
+        numbered = pieces.select(*FILE, (F.col("index").cast("long") + 1).alias("number"), "text")
+        if self.listing.largest <= self.whole_file_limit:
+            return numbered
+        starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(max(self.whole_file_limit, 1))))
+        return numbered.unionByName(number_splits(self._blocks(files.where(is_large).withColumn("split_start", starts))))
+
+    def _blocks(self, splits: DataFrame) -> DataFrame:
+        """Add as ``content`` the lines that start in each split, and whether they are the file's last."""
+        block_bytes = max(self.whole_file_limit, 1)
+
+        def line_start(file: pa.NativeFile, earliest: int, limit: int) -> int:
+            """The first position from ``earliest`` on at which a line starts, or ``limit`` if that comes sooner."""
+            position, step = earliest - 1, 256
+            while 0 <= position < limit - 1:
+                if found := _LINE_END.search(file.read_at(step + 1, position)):
+                    return min(position + found.end(), limit)
+                position, step = position + step, min(2 * step, _BATCH_BYTES)
+            return limit if earliest else 0
+
+        def read_block(store: TaskFiles, split: dict) -> tuple[bytes, bool]:
+            if not (size := split["size"]):
+                return b"", True
+            with store.open(f"{split['folder']}/{split['file_name']}") as file:
+                next_split = min(split["split_start"] + block_bytes, size)
+                start = line_start(file, split["split_start"], next_split)
+                end = start if start == next_split else line_start(file, next_split, size)
+                return file.read_at(end - start, start), end == size
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store = TaskFiles()
+            for batch in batches:
+                blocks, held = [], 0
+                for done, split in enumerate(batch.to_pylist(), start=1):
+                    blocks.append(read_block(store, split))
+                    if (held := held + len(blocks[-1][0])) >= _BATCH_BYTES or done == len(batch):
+                        contents, are_last = map(pa.array, zip(*blocks))
+                        rows = batch[done - len(blocks) : done]
+                        yield rows.append_column("bytes", contents).append_column("is_last", are_last)
+                        blocks, held = [], 0
+
+        work = self.listing.total_bytes + _OPENING_BYTES * self.listing.count
+        tasks = max(work // _TASK_BYTES, min(work // _OPENING_BYTES, splits.sparkSession.sparkContext.defaultParallelism))
+        dealt = splits.repartition(max(tasks, 1), "folder", "file_name", "split_start")
+        blocks = dealt.mapInArrow(read, f"{splits.schema.toNullable().toDDL()}, bytes binary, is_last boolean")
+        return blocks.withColumn("content", F.make_valid_utf8(F.col("bytes").cast("string")))
+
+
+def _stamp() -> Column:
+    return F.xxhash64("size", "changed")

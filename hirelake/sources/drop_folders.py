@@ -1,14 +1,16 @@
 """The files of drop folders as numbered CSV records, from the folders or from the archive table.
 
-Both readers return ``(file, target, record_no, fields)``. ``file`` is a struct of ``folder``,
-``file_name`` and ``file_id``; it identifies the file and sorts in load order. Only archived files
-have a ``file_id``. Every file has at least one row: rows with a null ``record_no`` only stand for
-the file, so that one which is empty or meant for no table can be reported.
+Both readers return ``(file, target, record_no, fields)``. ``file`` is a struct of ``folder``, ``file_name``,
+``file_id`` and ``stamp``; it identifies one version of a file and sorts in load order. Only archived files have a
+``file_id``. The stamp follows an archived file's content, and a real file's size and time of change.
+
+Every file has at least one row: rows with a null ``record_no`` only stand for the file, so that one which is empty
+or meant for no table can be reported. ``pick`` gets rows with a ``file`` and keeps those that are to be read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,46 +18,60 @@ from pyspark.sql import functions as F
 from hirelake.functions import csv_text
 from hirelake.functions.evaluation import once
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
+from hirelake.sources.listing import list_folders
 from hirelake.sources.routing import file_names, target_of
 
-FILE_FIELDS = ("folder", "file_name", "file_id")
+FILE_FIELDS = ("folder", "file_name", "file_id", "stamp")
+
+Pick = Callable[[DataFrame], DataFrame]
 
 # An archived file of more bytes than this is parsed by many tasks.
 SPREAD_ABOVE = 2 * 1024 * 1024
 
 
+def every_file(files: DataFrame) -> DataFrame:
+    """The ``pick`` that leaves nothing out."""
+    return files
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    rows = rows if "file_id" in rows.columns else rows.withColumn("file_id", F.lit(None).cast("long"))
+    return rows.withColumn("file", F.struct(*FILE_FIELDS))
+
+
 def _as_records(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumn("fields", once(csv_text.quoted_fields(F.col("text")))).select(
-        F.struct(*FILE_FIELDS).alias("file"),
+    return _with_file(pieces).withColumn("fields", once(csv_text.quoted_fields(F.col("text")))).select(
+        "file",
         target_of(F.col("file_name")).alias("target"),
         F.col("number").alias("record_no"),
         "fields",
     )
 
 
-def archived_records(folder_files: DataFrame, spread_above: int = SPREAD_ABOVE) -> DataFrame:
+def archived_records(folder_files: DataFrame, spread_above: int = SPREAD_ABOVE, pick: Pick = every_file) -> DataFrame:
     """The records of files that are kept as rows, each with its whole ``content``.
 
     The task that reads a file cuts it into records. Taking those apart costs far more, so the records of
     a large file are spread out first. Small files need no shuffle.
     """
+    files = pick(_with_file(folder_files.withColumn("stamp", F.xxhash64("content"))))
     texts = F.when(target_of(F.col("file_name")).isNotNull(), csv_text.records(F.col("content")))
     records = F.posexplode_outer(texts).alias("index", "text")
     is_large = F.octet_length("content") > spread_above
-    small, large = (folder_files.where(size).select(*FILE_FIELDS, records) for size in (~is_large, is_large))
+    small, large = (files.where(size).select(*FILE_FIELDS, records) for size in (~is_large, is_large))
     pieces = small.unionByName(large.hint("rebalance"))
     return _as_records(pieces.withColumn("number", F.col("index").cast("long") + 1))
 
 
-def folder_records(spark: SparkSession, folders: Sequence[str], whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
-    """The records of the files that lie directly in ``folders``, which are paths or globs."""
-    pieces = CsvFiles(spark, folders, whole_file_limit).records(lambda name: name.isin(*file_names()))
-    return _as_records(pieces.withColumn("file_id", F.lit(None).cast("long")))
+def folder_records(files: CsvFiles, pick: Pick = every_file) -> DataFrame:
+    """The records of listed files. Those that are meant for no table are not opened."""
+    picked = files.narrowed(lambda listed: pick(_with_file(listed)))
+    return _as_records(picked.records(F.col("file_name").isin(*file_names())))
 
 
 def scan_drop_folders(
     spark: SparkSession, folders: Sequence[str], whole_file_limit: int = WHOLE_FILE_LIMIT
 ) -> DataFrame:
     """Read drop folders into raw numbered records, honouring quotes, each with the table it is for."""
-    records = folder_records(spark, folders, whole_file_limit).where(F.col("record_no").isNotNull())
-    return records.select("file.folder", "target", "record_no", "fields")
+    records = folder_records(CsvFiles(list_folders(spark, folders), whole_file_limit))
+    return records.where(F.col("record_no").isNotNull()).select("file.folder", "target", "record_no", "fields")

@@ -4,61 +4,59 @@ A task sees one split of a file and cannot know what lies before it. So it count
 and one summary row per split then tells what to add. For quoted CSV it does not even know whether the split
 starts inside quotes. It follows both possibilities, and the summaries tell which was true.
 
-Both readers take URIs and return ``(path, number, text)``.
+Both readers take splits with the ``FILE`` columns, ``split_start``, their whole lines as ``content``, and ``is_last``.
+They return the ``FILE`` columns, ``number`` and ``text``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.csv_text import ends_inside_quotes
+from hirelake.functions import csv_text
 from hirelake.scratch import staged
-from hirelake.sources.storage import Folder, escape_glob
 
-_SPLIT = ["path", "split_start"]
+FILE = ("folder", "file_name", "stamp")
+
+_SPLIT = [*FILE, "split_start"]
 
 # One way to read a line: whether a quote is open at its start and at its end, and the split's records so far.
 _READING = "struct<starts_open: boolean, ends_open: boolean, records: long>"
 
 
-def lines_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def lines_in_splits(splits: DataFrame) -> DataFrame:
     """Every file's lines, numbered from 1."""
-    lines = staged(_scan(spark, paths))
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-    shifts = staged(splits.select(*_SPLIT, (_sum_before(F.col("lines")) + 1 - F.col("first")).alias("shift")))
-    return lines.join(shifts, _SPLIT).select("path", (F.col("serial") + F.col("shift")).alias("number"), "text")
+    lines = staged(_lines(splits))
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"))
+    shifts = staged(sizes.select(*_SPLIT, (_sum_before(F.col("lines")) + 1).alias("shift")))
+    return lines.join(shifts, _SPLIT).select(*FILE, (F.col("serial") + F.col("shift")).alias("number"), "text")
 
 
-def records_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def records_in_splits(splits: DataFrame) -> DataFrame:
     """Every file's quoted-CSV records, numbered from 1. Only records of several lines are shuffled."""
-    lines = staged(_read_both_ways(_scan(spark, paths)))
+    lines = staged(_read_both_ways(_lines(splits)))
     lines = lines.join(staged(_split_entries(lines)), _SPLIT).withColumn("read", _true_reading())
     lines = lines.withColumn("number", F.col("earlier_records") + F.col("read.records"))
 
     is_part = F.col("read.starts_open") | F.col("read.ends_open")
-    one_line = lines.where(~is_part & (F.col("text") != "")).select("path", "number", "text")
+    one_line = lines.where(~is_part & (F.col("text") != "")).select(*FILE, "number", "text")
     return one_line.unionByName(_put_together(lines.where(is_part)))
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One task reads a split in order, so ``serial`` rises in steps of one along it."""
-    return spark.read.text([escape_glob(unquote(path)) for path in paths]).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.make_valid_utf8("value").alias("text"),
-    )
+def _lines(splits: DataFrame) -> DataFrame:
+    """Each split's lines, with ``serial`` counting from 0, and whether the split holds the file's final line end."""
+    content = F.col("content")
+    lines = F.when(F.col("split_start") == 0, csv_text.lines(content)).otherwise(csv_text.later_lines(content))
+    marked = splits.withColumn("final_line_end", F.col("is_last") & (content.endswith("\n") | content.endswith("\r")))
+    return marked.select(*_SPLIT, "final_line_end", F.posexplode(lines).alias("serial", "text"))
 
 
 def _over_earlier_splits(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1))
+    return aggregate.over(Window.partitionBy(*FILE).orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _sum_before(value: Column) -> Column:
@@ -86,20 +84,19 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([starts_open, ends_open, so_far], ["starts_open", "ends_open", "records"])
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = {}
         for batch in batches:
-            next_split = pc.or_(*[pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _SPLIT])
-            cuts = (np.flatnonzero(next_split) + 1).tolist()
+            cuts = (np.flatnonzero(np.asarray(batch["serial"])[1:] == 0) + 1).tolist()
             for rows in (batch[start:end] for start, end in zip([0, *cuts], [*cuts, len(batch)])):
-                split = tuple(rows[key][0].as_py() for key in _SPLIT)
-                readings = [read(rows, *state) for state in states.get(split, [(False, 0), (True, 0)])]
-                states[split] = [(way[-1]["ends_open"].as_py(), way[-1]["records"].as_py()) for way in readings]
+                if rows["serial"][0].as_py() == 0:
+                    states = [(False, 0), (True, 0)]
+                readings = [read(rows, *state) for state in states]
+                states = [(way[-1]["ends_open"].as_py(), way[-1]["records"].as_py()) for way in readings]
                 yield pa.record_batch([*rows.select(kept).columns, *readings], [*kept, "if_closed", "if_open"])
 
     kept, text = lines.columns, F.col("text")
     flags = {
-        "opens": ends_inside_quotes(text, starts_inside=False),
-        "stays_open": ends_inside_quotes(text, starts_inside=True),
+        "opens": csv_text.ends_inside_quotes(text, starts_inside=False),
+        "stays_open": csv_text.ends_inside_quotes(text, starts_inside=True),
         "filled": text != "",
     }
     schema = f"{lines.schema.toDDL()}, if_closed {_READING}, if_open {_READING}"
@@ -127,15 +124,5 @@ def _at_the_end_of_a_split(reading: str) -> Column:
 def _put_together(parts: DataFrame) -> DataFrame:
     """Join the lines of each record. A file's final line end, which no line shows, is text in an unclosed quote."""
     text = F.array_join(F.sort_array(F.collect_list(F.struct("split_start", "serial", "text")))["text"], "\n")
-    unclosed = F.bool_and("read.ends_open").alias("unclosed")
-    records = staged(parts.groupBy("path", "number").agg(text.alias("text"), unclosed))
-
-    cut_off = [file.path for file in records.where("unclosed").select("path").collect()]
-    with_line_end = [path for path in cut_off if _last_byte(parts.sparkSession, path) in b"\r\n"]
-    ending = F.when(F.col("unclosed") & F.col("path").isin(with_line_end), "\n").otherwise("")
-    return records.select("path", "number", F.concat("text", ending).alias("text"))
-
-
-def _last_byte(spark: SparkSession, path: str) -> bytes:
-    folder, _, name = unquote(path).rpartition("/")
-    return Folder(spark, folder).last_byte(name)
+    ending = F.when(F.bool_and("read.ends_open") & F.bool_or("final_line_end"), "\n").otherwise("")
+    return parts.groupBy(*FILE, "number").agg(F.concat(text, ending).alias("text"))

@@ -6,13 +6,9 @@ import re
 import uuid
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_PATHS_PER_BUNDLE = 10_000
-
 
 def escape_glob(path: str) -> str:
     """Spark's readers take every path as a pattern; this one matches only ``path`` itself."""
@@ -30,17 +26,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a column ``path``, fetched from the JVM in one call instead of two per file.
-
-    The paths travel in bundles, as Spark would evaluate expressions over plain local rows while it plans.
-    """
-    spark = scan.sparkSession
-    joined = getattr(spark.sparkContext._jvm, "org.apache.hadoop.util.StringUtils").join("\n", scan._jdf.inputFiles())
-    paths = joined.split("\n") if joined else []
-    bundles = [paths[start : start + _PATHS_PER_BUNDLE] for start in range(0, len(paths), _PATHS_PER_BUNDLE)]
-    listed = spark.createDataFrame(pa.table({"paths": pa.array(bundles, pa.list_(pa.string()))}))
-    return listed.select(F.explode("paths").alias("path"))
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``(path, length)`` of the matching files that are not empty, dealt to tasks by size. None is opened."""
+    return spark.read.load(escape_glob(str(folder)), "binaryFile", pathGlobFilter=pattern).select("path", "length")
 
 
 class Folder:
@@ -74,9 +62,13 @@ class Folder:
         matches = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
         return [match.getPath().toString() for match in matches or ()]
 
-    def matches_a_folder(self) -> bool:
-        """Whether the path, taken as a glob, names at least one folder."""
-        return any(match.isDirectory() for match in self._fs.globStatus(self._root) or ())
+    def count(self, pattern: str) -> int:
+        """How many names in the folder match a glob."""
+        return len(self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or ())
+
+    def is_file(self) -> bool:
+        """Whether the path names a file instead."""
+        return self._fs.isFile(self._root)
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -86,16 +78,6 @@ class Folder:
         finally:
             stream.close()
 
-    def last_byte(self, name: str) -> bytes:
-        """The final byte of a file that is not empty."""
-        path = self._child(name)
-        stream = self._fs.open(path)
-        try:
-            stream.seek(self._fs.getFileStatus(path).getLen() - 1)
-            return bytes([stream.read()])
-        finally:
-            stream.close()
-
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file so that readers see all of it or none; an existing one is an error."""
         final = self._child(name)
@@ -109,6 +91,15 @@ class Folder:
             raise FileExistsError(final.toString())
 
 
+def empty_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for tasks to write to and return its full path. One that holds anything is refused."""
+    folder = Folder(spark, path)
+    if folder.count("*"):
+        raise FileExistsError(f"{folder.path} is not empty")
+    folder.create()
+    return folder.path
+
+
 class ScratchFolder(Folder):
     """A folder under a new random name, made here. It is the only kind that can be removed."""
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +15,26 @@ from pyspark.sql import functions as F
 from hirelake.functions import csv_text
 from hirelake.functions.evaluation import once
 from hirelake.sources.csv_files import WHOLE_FILE_LIMIT, CsvFiles
-from hirelake.sources.large_files import lines_in_splits
-from hirelake.sources.storage import Folder, escape_glob
+from hirelake.sources.listing import Listing, list_folders
+from hirelake.sources.storage import Folder
 
 _INBOX_NAME = r"(?s)\A(-?[0-9]+)_(.*)"
 
 
-def _as_lines(pieces: DataFrame) -> DataFrame:
+def _as_lines(pieces: DataFrame, *more: str) -> DataFrame:
     split = pieces.withColumn("fields", once(csv_text.plain_fields(F.col("text"))))
-    return split.select("upload_id", "file_name", F.col("number").alias("line_no"), "fields")
+    return split.select("upload_id", "file_name", F.col("number").alias("line_no"), "fields", *more)
 
 
 def archived_lines(uploads: DataFrame) -> DataFrame:
-    """The lines of uploads that are kept as rows, each with its whole ``content``. No shuffle."""
-    lines = F.posexplode_outer(csv_text.lines(F.col("content"))).alias("index", "text")
-    pieces = uploads.select("upload_id", "file_name", lines)
-    return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1))
+    """The lines of uploads that are kept as rows, each with its whole ``content``. No shuffle.
+
+    These lines also have their upload's ``line_count``.
+    """
+    files = uploads.select("upload_id", "file_name", once(csv_text.lines(F.col("content"))).alias("lines"))
+    line_count = F.array_size("lines").cast("long").alias("line_count")
+    pieces = files.select("*", line_count).select("*", F.posexplode_outer("lines").alias("index", "text"))
+    return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1), "line_count")
 
 
 def archived_sizes(uploads: DataFrame) -> DataFrame:
@@ -40,18 +43,22 @@ def archived_sizes(uploads: DataFrame) -> DataFrame:
     return uploads.select("upload_id", "file_name", line_count.alias("line_count"))
 
 
-def file_lines(spark: SparkSession, path: str, upload_id: int) -> DataFrame:
+def file_lines(spark: SparkSession, path: str, upload_id: int, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """The lines of one file of any size, taken as the upload ``upload_id``."""
-    if Folder(spark, escape_glob(path)).matches_a_folder():
-        raise IsADirectoryError(f"An upload is one file, unlike {path}")
-    file_row = spark.range(1).select()
-    pieces = lines_in_splits(spark, [quote(path)]).unionByName(file_row, allowMissingColumns=True)
-    upload = {"upload_id": F.lit(upload_id).cast("long"), "file_name": F.lit(posixpath.basename(path))}
-    return _as_lines(pieces.withColumns(upload))
+    file = Folder(spark, path)
+    if not file.is_file():
+        raise IsADirectoryError(f"An upload is one file, unlike {path}") if file.exists() else FileNotFoundError(path)
+    size, (folder, name) = file.size(), posixpath.split(file.path)
+    columns = {"folder": F.lit(folder), "file_name": F.lit(name), "size": F.lit(size).cast("long"), "changed": F.lit(0)}
+    listing = Listing(spark.range(1, numPartitions=1).withColumns(columns), 1, size, size)
+    pieces = CsvFiles(listing, whole_file_limit).lines()
+    return _as_lines(pieces.withColumn("upload_id", F.lit(upload_id).cast("long")))
 
 
-def _upload_id(stored_name: Column) -> Column:
-    return F.regexp_extract(stored_name, _INBOX_NAME, 1).try_cast("long")
+def _upload_of_file() -> dict[str, Column]:
+    """The id and the name that an upload was sent under, from the name of its file in the inbox."""
+    upload_id, name = (F.regexp_extract("file_name", _INBOX_NAME, group) for group in (1, 2))
+    return {"upload_id": upload_id.try_cast("long"), "file_name": name}
 
 
 class Inbox:
@@ -62,18 +69,23 @@ class Inbox:
     """
 
     def __init__(self, spark: SparkSession, path: str, whole_file_limit: int = WHOLE_FILE_LIMIT):
-        self._files = CsvFiles(spark, [path], whole_file_limit)
-        self.uploads = self._files.listing().withColumn("upload_id", _upload_id(F.col("file_name")))
-        ids = self.uploads.groupBy("upload_id").agg(F.count("*").alias("files"), F.min("file_name").alias("example"))
+        self._files = CsvFiles(list_folders(spark, [path]), whole_file_limit)
+        ids = self._files.listing.files.groupBy(_upload_of_file()["upload_id"].alias("upload_id"))
+        ids = ids.agg(F.count("*").alias("files"), F.min("file_name").alias("example"))
         if misnamed := ids.where(F.col("upload_id").isNull() | (F.col("files") > 1)).first():
             raise ValueError(f"Inbox files must be named <unique upload id>_<file name>, unlike {misnamed.example}")
 
-    def lines(self, wanted: Callable[[Column], Column] = F.isnotnull) -> DataFrame:
-        """The lines of the uploads whose id is ``wanted``. Other files are not opened."""
-        stored_name = F.col("file_name")
-        named = {"upload_id": _upload_id(stored_name), "file_name": F.regexp_extract(stored_name, _INBOX_NAME, 2)}
-        pieces = self._files.lines(lambda name: wanted(_upload_id(name))).withColumns(named)
-        return _as_lines(pieces.where(wanted(F.col("upload_id"))))
+    def lines(self, pick: Callable[[DataFrame], DataFrame] = lambda uploads: uploads) -> DataFrame:
+        """The lines of the uploads that ``pick`` keeps, given their ``upload_id`` and ``file_name``.
+
+        Other files are not opened.
+        """
+
+        def picked(files: DataFrame) -> DataFrame:
+            uploads = files.withColumns({"stored_name": F.col("file_name"), **_upload_of_file()})
+            return pick(uploads).withColumn("file_name", F.col("stored_name"))
+
+        return _as_lines(self._files.narrowed(picked).lines().withColumns(_upload_of_file()))
 
 
 def scan_inbox(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import LINE_ORDER
 from hirelake.operators.upload_rules import MAX_LINES
-from hirelake.plans.ingest.uploads import UPLOAD_STATUS, load_hire_uploads
+from hirelake.plans.ingest.uploads import UPLOAD_STATUS, load_hire_uploads, uploaded_hires
 from hirelake.plans.layers.gold import GoldTables, refresh_gold
 from hirelake.schemas import HIRE_COLUMNS, HIRES, REPORT_YEAR, UPLOADS
 from hirelake.sources.routing import is_meant_for
@@ -30,11 +29,7 @@ def stream_upload_ingest(
     warehouse = open_for_writing(spark, location, output)
     uploads = follow(warehouse, UPLOADS, pace).where(is_meant_for(HIRES))
     run(warehouse, UPLOAD_STATUS, uploads, lambda batch: load_hire_uploads(warehouse, batch, max_lines), pace)
-
-    numbered = warehouse.read(UPLOAD_STATUS).dropna(subset="first_id")
-    lines = numbered.withColumn("line_no", F.explode(F.sequence(F.lit(1), "rows_written")))
-    ids = lines.select(*LINE_ORDER, (F.col("first_id") + F.col("line_no") - 1).alias("id"))
-    return warehouse.read(HIRES).join(ids, "id").select(*LINE_ORDER, *HIRE_COLUMNS)
+    return uploaded_hires(warehouse).select(*LINE_ORDER, *HIRE_COLUMNS)
 
 
 def stream_hires_by_quarter(

@@ -36,7 +36,7 @@ def archive(spark, contents):
 
 def test_archived_lines(spark):
     lines = archived_lines(archive(spark, CONTENTS).withColumnRenamed("file_id", "upload_id"))
-    assert_same_rows(tuples(lines.drop("file_name").dropna()), numbered(lines_of))
+    assert_same_rows(tuples(lines.drop("file_name", "line_count").dropna()), numbered(lines_of))
 
 
 @pytest.mark.parametrize("spread_above", [20, 10**6])
@@ -83,6 +83,15 @@ def test_a_folder_named_twice_is_read_once(spark, tmp_path):
     assert scan_drop_folders(spark, [f"{root}/a", f"{root}/*"]).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("glob", "found"), [("*/in", "134"), ("{a,b}1/*", "123"), ("[!a]?/i*", "3"), ("c\\[1\\]/in", "4"), ("a1/out", "2")]
+)
+def test_globs_are_expanded_level_by_level(spark, tmp_path, glob, found):
+    folders = {"a1/in": "1", "a1/out": "2", "b1/in": "3", "c[1]/in": "4", "d": "5"}
+    root = write_files(tmp_path, {f"{folder}/jobs.csv": text for folder, text in folders.items()})
+    assert sorted(row.fields[0] for row in scan_drop_folders(spark, [f"{root}/{glob}"]).collect()) == list(found)
+
+
 def test_inbox_keeps_odd_file_names(spark, tmp_path):
     inbox = write_files(tmp_path, {"-4__a b+c%20.csv ": "1"})
     assert tuples(scan_inbox(spark, inbox)) == [(-4, "_a b+c%20.csv ", 1, ("1",))]
@@ -109,7 +118,8 @@ def test_broken_bytes_do_not_swallow_separators(spark, tmp_path):
 def test_unwanted_uploads_are_not_opened(spark, tmp_path, whole_file_limit):
     inbox = Inbox(spark, write_files(tmp_path, {"1_jobs.csv": "1,Clerk", "2_jobs.csv": "2,Cook"}), whole_file_limit)
     (tmp_path / "1_jobs.csv").unlink()
-    assert tuples(inbox.lines(lambda upload_id: upload_id > 1).dropna()) == [(2, "jobs.csv", 1, ("2", "Cook"))]
+    lines = inbox.lines(lambda uploads: uploads.where("upload_id > 1"))
+    assert tuples(lines.dropna()) == [(2, "jobs.csv", 1, ("2", "Cook"))]
 
 
 def test_a_folder_of_parts_is_not_taken_for_one_upload(spark, tmp_path):
