@@ -68,13 +68,13 @@ def taken_ids(stored: DataFrame, wanted: DataFrame, key: Sequence[str] = ("id",)
     return ids.where(F.col("bits").bitwiseAND(bit) != 0).select(*key)
 
 
-def within_id_range(stored: DataFrame, rows: DataFrame) -> DataFrame:
+def within_id_range(stored: DataFrame, rows: DataFrame, column: str = "id") -> DataFrame:
     """The part of ``stored`` from the smallest to the largest id in ``rows``.
 
     The bounds reach the scan, so checking a few new rows reads a few row groups of even the largest table.
     """
-    first, last = rows.agg(F.min("id"), F.max("id")).first()
-    return stored.where(F.col("id").between(F.lit(first), F.lit(last)))
+    first, last = (bound[0].as_py() for bound in rows.agg(F.min(column), F.max(column)).toArrow().columns)
+    return stored.where(F.col(column).between(F.lit(first), F.lit(last)))
 
 
 def with_stored_flag(

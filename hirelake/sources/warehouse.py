@@ -21,21 +21,25 @@ import json
 import posixpath
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.keys import among, largest_id, union_all
+from hirelake.operators.keys import among, largest_id, union_all, within_id_range
 from hirelake.schemas import SCHEMAS, no_rows
 from hirelake.scratch import new_folder, staged
 from hirelake.session import side_by_side
-from hirelake.sources.storage import Folder, read_parquet, write_parquet
+from hirelake.sources.storage import Folder, escape_glob, read_parquet, write_parquet
+
+# The most single files that a commit names as rewritten. Beyond that, an upsert rewrites their loads whole.
+MAX_RETIRED_FILES = 20_000
 
 _LOAD_ID = r".*/loads/([0-9a-f]{32})/"
 
@@ -52,7 +56,7 @@ class Changes:
     only_added: bool
     """Whether ``rows`` are just the new ones. If not, they are the whole source, to start afresh from."""
 
-    seen: Mapping[str, list[str]]
+    seen: Mapping[str, Any]
     """The notes to commit with the derived table, so that these changes are not offered again."""
 
 
@@ -63,10 +67,15 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.path
+        self.reopen()
+
+    def reopen(self) -> None:
+        """Move on to the latest commit, whoever made it."""
         self.version = self._latest_version()
-        self._state: dict[str, Any] = {"base": None, "folders": {}, "schemas": {}, "partitioned_by": {}, "notes": {}}
+        parts = ("folders", "retired", "schemas", "partitioned_by", "notes")
+        self._state: dict[str, Any] = {"base": None, **{part: {} for part in parts}}
         if self.version:
-            self._state = json.loads(self._folder.read_text(_commit_file(self.version)))
+            self._state |= json.loads(self._folder.read_text(_commit_file(self.version)))
 
     def landing_path(self, table: str) -> str:
         """Where the plain Parquet of ``table`` lies, and where further files of a feed arrive."""
@@ -112,11 +121,18 @@ class Warehouse:
         """What has happened to a table since the derived table ``seen_by`` was made; None if nothing."""
         seen, folders = self.note(seen_by), self.folders(table)
         # A load never changes, but more files may land in the plain table.
-        loads = [_load_id(folder) or f"{Folder(self.spark, folder).size()} plain bytes" for folder in folders]
-        if seen == loads:
+        plain = [folder for folder in folders if not _load_id(folder)]
+        landed, kept_its_files = self._landed(plain[0], seen and seen["landed"]) if plain else (None, True)
+        now = {"loads": list(map(_load_id, folders)), "retired": len(self._retired(table)), "landed": landed}
+        if seen == now:
             return None
-        only_added = seen is not None and loads[: len(seen)] == seen
-        return Changes(self._read(table, folders[len(seen) :] if only_added else folders), only_added, {seen_by: loads})
+        only_added = bool(seen) and kept_its_files and seen["retired"] == now["retired"]
+        only_added = only_added and now["loads"][: len(seen["loads"])] == seen["loads"]
+        rows = self._read(table, folders[len(seen["loads"] if only_added else plain) :])
+        if plain and not (only_added and landed == seen["landed"]):
+            is_new = _time_of_file().between(seen["landed"]["latest"] + 1 if only_added else 0, landed["latest"])
+            rows = rows.unionByName(self._read(table, plain).where(is_new))
+        return Changes(rows, only_added, {seen_by: now})
 
     def commit(
         self,
@@ -134,7 +150,7 @@ class Warehouse:
         state = self._draft()
         for table, rows in tables.items():
             kept = [] if replace and table in replace else self.folders(table)
-            self._list(state, table, rows, [*kept, paths[table]])
+            self._list(state, table, rows, [*kept, paths[table]], self._retired(table))
         state["notes"].update(notes or {})
         self._publish(state)
         return {table: read_parquet(self.spark, rows.schema, paths[table]) for table, rows in tables.items()}
@@ -142,20 +158,25 @@ class Warehouse:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str] = ("id",)) -> None:
         """Put ``rows``, unique by ``key``, in place of the stored rows with their keys and add the rest.
 
-        Only the loads that hold one of the keys are rewritten, and without a shuffle while few rows are
-        replaced. ``rows`` is read several times, so hand in a staged frame.
+        Only the files that hold one of the keys are rewritten, in order of the key; the commit names them as retired,
+        and readers skip them. ``rows`` is read several times, so hand in a staged frame.
         """
-        kept, merged = self.folders(table), rows
+        kept, retired, merged = self.folders(table), self._retired(table), rows
         if kept:
-            stored = self.read(table).select(*key, F.col("_metadata.file_path").alias("path"))
-            load = F.regexp_extract("path", _LOAD_ID, 1).alias("load")
-            replaced = staged(among(stored, rows, key).select(*key, load))
-            load_ids = {row.load for row in replaced.select("load").distinct().collect()}
-            touched = self._read(table, [folder for folder in kept if _load_id(folder) in load_ids])
-            kept = [folder for folder in kept if _load_id(folder) not in load_ids]
+            stored = within_id_range(self.read(table), rows, key[0]).select(*key, _name_of_file().alias("file"))
+            replaced = staged(among(stored, rows, key))
+            files = [file for (file,) in replaced.select("file").distinct().take(MAX_RETIRED_FILES + 1)]
+            if len(retired) + len(files) <= MAX_RETIRED_FILES:
+                touched, retired = self.read(table).where(_name_of_file().isin(files)), [*retired, *files]
+                gone = self._emptied(kept, retired, files)
+            else:
+                loads = {load for (load,) in replaced.select(F.substring_index("file", "/", 1)).distinct().collect()}
+                gone = [folder for folder in kept if _load_id(folder) in loads]
+                touched = self._read(table, gone)
+            kept = [folder for folder in kept if folder not in gone]
             merged = rows.unionByName(touched.join(replaced, list(key), "left_anti"))
         state = self._draft()
-        self._list(state, table, rows, [*kept, self._write({table: merged})[table]])
+        self._list(state, table, rows, [*kept, self._write({table: merged.orderBy(*key)})[table]], retired)
         self._publish(state)
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, only: int | None = None) -> DataFrame:
@@ -214,10 +235,31 @@ class Warehouse:
         if not folders:
             return no_rows(self.spark, schema)
         if table not in self._state["partitioned_by"]:
-            return read_parquet(self.spark, schema, *folders)
+            rows, retired = read_parquet(self.spark, schema, *folders), self._retired(table)
+            return rows.where(~_name_of_file().isin(retired)) if retired else rows
         loads = groupby(folders, key=posixpath.dirname)
         return union_all(read_parquet(self.spark, schema, *parts, basePath=load) for load, parts in loads).to(schema)
 
+    def _retired(self, table: str) -> list[str]:
+        return self._state["retired"].get(table, [])
+
+    def _emptied(self, folders: Sequence[str], retired: Sequence[str], newly: Sequence[str]) -> list[str]:
+        """The loads that have just lost their last file."""
+        lost, touched = Counter(map(posixpath.dirname, retired)), set(map(posixpath.dirname, newly))
+        loads = [folder for folder in folders if _load_id(folder) in touched]
+        return [folder for folder in loads if Folder(self.spark, folder).count("*.parquet") == lost[_load_id(folder)]]
+
+    def _landed(self, path: str, before: dict[str, int] | None) -> tuple[dict[str, int], bool]:
+        """The ``bytes`` of a plain table and the time of its ``latest`` file; and whether it has only gained files."""
+        size = Folder(self.spark, path).size()
+        if before and before["bytes"] == size:
+            return before, True
+        files = self.spark.read.load(escape_glob(path), "binaryFile")
+        was_there = _time_of_file() <= (before["latest"] if before else -1)
+        sums = files.agg(F.max(_time_of_file()), F.sum("length"), F.sum(F.when(was_there, F.col("length")))).first()
+        latest, data, old_data = (value or 0 for value in sums)
+        return {"bytes": size, "latest": latest, "data": data}, bool(before) and old_data == before["data"]
+
     def _write(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, str]:
         """Write the tables of one load side by side, and return their paths."""
         for table in tables.keys() & SCHEMAS.keys():
@@ -231,9 +273,13 @@ class Warehouse:
     def _draft(self) -> dict[str, Any]:
         return copy.deepcopy(self._state)
 
-    def _list(self, state: dict[str, Any], table: str, rows: DataFrame, folders: Iterable[str]) -> None:
+    def _list(
+        self, state: dict[str, Any], table: str, rows: DataFrame, folders: Sequence[str], retired: Iterable[str] = ()
+    ) -> None:
         """Enter a table in a draft. Its own folders are listed relative to the warehouse, which can so be moved."""
         state["folders"][table] = [re.sub(f"^{re.escape(self.location)}/", "./", folder) for folder in folders]
+        loads = set(map(_load_id, folders))
+        state["retired"][table] = [file for file in retired if file.partition("/")[0] in loads]
         if table not in SCHEMAS:
             state["schemas"][table] = rows.schema.toNullable().jsonValue()
 
@@ -254,6 +300,15 @@ def _load_id(folder: str) -> str:
     return match.group(1) if match else ""
 
 
+def _name_of_file() -> Column:
+    """``<load id>/<file name>`` for the file that a row is in. Spark tests this once per file, before it opens any."""
+    return F.concat_ws("/", F.regexp_extract("_metadata.file_path", _LOAD_ID, 1), "_metadata.file_name")
+
+
+def _time_of_file() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
+
+
 def _require_columns(table: str, rows: DataFrame) -> None:
     given = dict(rows.dtypes)
     for field in SCHEMAS[table]:

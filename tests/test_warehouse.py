@@ -90,10 +90,27 @@ def test_a_branch_never_hides_the_tables_of_another_warehouse(warehouse, output)
         warehouse.branch(write_tables(output, jobs=[(9, "Other")]))
 
 
-def test_upsert_rewrites_only_the_loads_it_touches(spark, warehouse):
-    warehouse.commit(append={"jobs": jobs(spark, (2, "Cook"), (3, "Host"))})
+def files_in_use(warehouse):
+    return {path for (path,) in tuples(warehouse.read("jobs").select("_metadata.file_path").distinct())}
+
+
+def test_each_of_two_one_row_upserts_rewrites_one_file(spark, warehouse):
+    warehouse.commit(append={"jobs": spark.range(100, 500, numPartitions=8).withColumn("job", F.lit("Old"))})
+    for id in (120, 480, 121, 1):
+        before = files_in_use(warehouse)
+        warehouse.upsert("jobs", jobs(spark, (id, "New")))
+        after = files_in_use(warehouse)
+        assert len(before - after) == len(after - before) == 1
+    expected = [(id, "New" if id in (120, 480, 121, 1) else "Old") for id in (1, *range(100, 500))]
+    assert stored_jobs(warehouse) == expected
+    assert len(warehouse.folders("jobs")) == 5
+
+
+def test_an_upsert_of_very_many_files_rewrites_only_their_loads(spark, warehouse, monkeypatch):
+    warehouse.commit(append={"jobs": jobs(spark, (2, "Cook"), (3, "Host")).repartition(2)})
     warehouse.commit(append={"jobs": jobs(spark, (4, "Guard"))})
     first, second, third = warehouse.folders("jobs")
+    monkeypatch.setattr("hirelake.sources.warehouse.MAX_RETIRED_FILES", 0)
     warehouse.upsert("jobs", jobs(spark, (2, "Chef"), (5, "Pilot")))
     assert stored_jobs(warehouse) == [(1, "Clerk"), (2, "Chef"), (3, "Host"), (4, "Guard"), (5, "Pilot")]
     assert {first, second, third} & set(warehouse.folders("jobs")) == {first, third}
