@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from hirelake.llm.arrays import offsets_of, ranges, row_numbers, to_lists
 from hirelake.llm.best_fit import best_fit_decreasing
 from hirelake.llm.blocks import deal
-from hirelake.llm.files import empty_folder, list_files, open_file, published
 from hirelake.llm.tokenizer import Tokenizer
 from hirelake.scratch import settled
+from hirelake.sources.storage import empty_folder, list_files
+from hirelake.sources.task_files import TaskFiles
 
 SEQUENCE_LENGTH = 2048
 SHARD_BYTES = 7 << 20
@@ -60,9 +61,9 @@ def write_packed(
         sizes, ids = tokenizer.encode_documents(rows["text"])
         order = np.random.default_rng([abs(seed), shard])
         matrix, layout = _pack(rows["doc_id"].to_numpy(), sizes, ids, length, tokenizer.end_of_document, order)
-        with published(f"{folder}/{shard:08d}.npz") as file:
+        with TaskFiles().publish(f"{folder}/{shard:08d}.npz") as file:
             np.savez_compressed(file, **layout)
-        with published(f"{folder}/{shard:08d}.npy") as file:
+        with TaskFiles().publish(f"{folder}/{shard:08d}.npy") as file:
             np.save(file, matrix)
         return pa.table({"shard": [shard], "documents": [len(rows)], "sequences": [len(matrix)], "tokens": [len(ids)]})
 
@@ -114,9 +115,9 @@ def _pack(
 
 
 def _sequences(stem: str) -> Iterator[pa.RecordBatch]:
-    with open_file(f"{stem}.npy") as file:
+    with TaskFiles().open(f"{stem}.npy") as file:
         matrix = np.load(file)
-    with open_file(f"{stem}.npz") as file, np.load(file) as layout:
+    with TaskFiles().open(f"{stem}.npz") as file, np.load(file) as layout:
         offsets, ends = layout["row_offsets"], layout["segment_ends"]
         doc_ids, doc_offsets = layout["doc_ids"], layout["doc_offsets"]
     count, length = matrix.shape

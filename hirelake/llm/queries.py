@@ -45,7 +45,7 @@ def deduplicated_archives(spark: SparkSession, location: str, output: str | None
     pages = read_table(spark, location, "pages")
     warc.write_archives(pages.select("page_id", "url", F.col("html").alias("payload")), folder)
     records = warc.resolve_revisits(settled(warc.read_records(spark, folder, payloads=False)))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def pseudo_likelihoods(spark: SparkSession, location: str) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import to_lists
-from hirelake.llm.files import list_files, open_file
 from hirelake.operators.running import OrderedRows
 from hirelake.scratch import settled
+from hirelake.sources.storage import list_files
+from hirelake.sources.task_files import TaskFiles
 
 BLOCK_TOKENS = 4 << 20
 
@@ -47,7 +48,7 @@ def count_tokens(
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             path, length, offset = (column[0].as_py() for column in block.columns)
-            with open_file(path) as file:
+            with TaskFiles().open(path) as file:
                 data = file.read_at(min(block_bytes, length - offset), offset)
             ids = np.frombuffer(data, dtype, len(data) // dtype.itemsize)
             ends = offset // dtype.itemsize + np.flatnonzero(ids == end_of_document)

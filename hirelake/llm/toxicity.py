@@ -25,9 +25,9 @@ THRESHOLD = 0.7
 # The most labelled documents to learn from. Their ids are broadcast, and five numbers for each are collected.
 MAX_EXAMPLES = 200_000
 
-# The weights before any label, and how firmly they are held: a constant, the strongest meant find, the amount and
-# the density of meant finds, and the amount of quoted ones.
-_PRIOR_WEIGHTS = np.array([-4.0, 5.0, 1.0, 1.0, -1.0])
+# The weights before any label, and how firmly they are held: a constant, the strongest meant find, the number of
+# sure ones, the density of all meant finds, and the amount of quoted ones.
+_PRIOR_WEIGHTS = np.array([-4.0, 4.5, 1.0, 3.0, -1.0])
 _PRIOR_FIRMNESS = 0.5
 
 _BYTES_AT_ONCE = 4 << 20
@@ -93,9 +93,10 @@ def _findings(texts: pa.Array, lexicon: Lexicon, labels: np.ndarray | None = Non
     owners, meant = passage.owners(words), strengths * passage.context_scores(words)
     strongest = np.zeros(len(texts))
     np.maximum.at(strongest, owners, meant)
-    amount, quoted = (np.bincount(owners, share, len(texts)) for share in (meant, strengths - meant))
+    # Cubing keeps the doubtful finds that any long text has from adding up to a sure one.
+    sure, amount, quoted = (np.bincount(owners, share, len(texts)) for share in (meant**3, meant, strengths - meant))
     per_hundred_words = 100 * amount / np.maximum(np.diff(passage.offsets), 100)
-    return np.column_stack([np.ones(len(texts)), strongest, *np.log1p([amount, per_hundred_words, quoted])])
+    return np.column_stack([np.ones(len(texts)), strongest, *np.log1p([sure, per_hundred_words, quoted])])
 
 
 def _chances(findings: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelake.llm import warc_format
-from hirelake.llm.files import empty_folder, list_files, open_file, published
 from hirelake.operators.keys import join_summary
 from hirelake.scratch import settled
+from hirelake.sources.storage import empty_folder, list_files
+from hirelake.sources.task_files import TaskFiles
 
 RECORD = pa.schema(
     {
@@ -66,7 +67,7 @@ def write_archives(
         if (first := next(rows, None)) is None:
             return
         name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
-        with published(f"{folder}/{name}") as archive:
+        with TaskFiles().publish(f"{folder}/{name}") as archive:
             archive.write(_file_record(name, date))
             for count, page in enumerate(itertools.chain([first], rows), start=1):
                 archive.write(_page_record(page, content_type, date))
@@ -84,7 +85,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     def read(listings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for listing in listings for path in listing["path"].to_pylist()):
-            with open_file(path) as archive:
+            with TaskFiles().open(path) as archive:
                 rows, size = [], 0
                 for headers, block in warc_format.decode_records(archive):
                     if headers.get("warc-type") in ("response", "revisit"):

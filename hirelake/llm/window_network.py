@@ -19,6 +19,9 @@ _BATCH = 1024
 _MAX_LOGIT = 30.0
 _TINY = np.float32(1e-30)
 
+# Embeddings take plain gradient steps, this many times the rate at which Adam moves the dense layers.
+_EMBEDDING_PACE = 50
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -77,7 +80,7 @@ class WindowNetwork:
         self._moments = np.zeros((2, self.parameters.size - self._embeddings.size), np.float32)
         # A word's gradients add up within a batch, so frequent words take smaller steps.
         per_batch = _BATCH * np.append(counts / counts.sum(), 0.05)
-        self._word_rates = (1 / np.sqrt(1 + per_batch)).astype(np.float32)
+        self._word_rates = (_EMBEDDING_PACE / np.sqrt(1 + per_batch)).astype(np.float32)
 
     def log_probabilities(self, lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The log-probability of each word given its neighbours, for documents laid end to end."""
@@ -100,7 +103,7 @@ class WindowNetwork:
             by_input, by_dense = self.gradients(context, padded[some])
             self._adam_step(by_dense / len(some), rate)
             by_input = by_input.reshape(-1, self.shape.embedding)
-            by_input *= (-10 * rate * self._word_rates.take(context.ravel()))[:, None]
+            by_input *= (-rate * self._word_rates.take(context.ravel()))[:, None]
             cells = (context.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)).ravel()
             np.add.at(self.parameters, cells, by_input.ravel())
 
