@@ -6,27 +6,33 @@ key is null or has been granted before; it gets nothing from there on. Claims at
 together and must have different keys.
 
 Whether a key is taken therefore depends on how far earlier units got, which depends on still earlier ones.
-Only the claims that could be refused, and their rivals, matter, and they are settled in parallel passes.
+Only the claims that could be refused, and their rivals, matter. Parallel passes settle those whose fate is plain.
+What remains are chains, which have to be walked in order: unrelated ones side by side, and a long one slab by slab.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.operators.components import connected_components
 from hirelake.operators.keys import join_summary, taken_ids
-from hirelake.operators.running import numbered
-from hirelake.scratch import staged
+from hirelake.operators.running import OrderedRows
+from hirelake.scratch import Shelves, staged
 
-# The most claims that one task is ever asked to walk through in order.
+# The most claims of one chain that a task is asked to remember. One position's claims are never parted.
 SWEEP_LIMIT = 200_000
 
 _TURN = ("unit", "position")
 
+# Where refusals are shelved, beside the slabs, which count from 0.
+_REFUSALS = -1
+
 
 def first_refusals(
     claims: DataFrame, key: Sequence[str], stored: DataFrame | None = None, sweep_limit: int = SWEEP_LIMIT
@@ -34,22 +40,25 @@ def first_refusals(
     """``(unit, position)`` for every unit that is refused, exactly as one walk in order would find.
 
     The ids in ``stored`` are taken from the start. Each pass refuses the claims that are certain to lose and
-    drops what lies behind them. When a long chain of overlapping units makes that slow, the earliest
-    ``sweep_limit`` claims are also walked through, as nothing later can affect them. One last walk ends it
-    once no more than that are open.
+    drops what lies behind them. Passes go on only while they halve the open claims, and the walk reads each of
+    the rest once, so the work grows in proportion to the claims.
     """
     refusals = claims.select(*_TURN).limit(0)
     open_claims = staged(_at_risk(claims, key, stored))
     sizes = []
-    while (size := open_claims.count()) > sweep_limit:
+    while (size := open_claims.count()) > sweep_limit and (len(sizes) < 2 or 2 * size <= sizes[-1]):
         found = _certain_refusals(open_claims, key) if sizes else open_claims.where("lost").select(*_TURN)
-        if len(sizes) > 1 and 2 * size > sizes[-1]:
-            earliest = numbered(open_claims, [*_TURN, *key], "place").where(F.col("place") <= sweep_limit)
-            found = found.unionByName(_sweep(earliest, key))
         refusals = staged(_earliest(refusals.unionByName(found)))
         open_claims = staged(_at_risk(_before(open_claims, refusals).drop("lost"), key))
         sizes.append(size)
-    return staged(_earliest(refusals.unionByName(_sweep(open_claims, key)))) if size else refusals
+    if not size:
+        return refusals
+
+    key_text = F.when(~F.col("lost"), F.to_json(F.struct(*key)))
+    named = open_claims.select(*_TURN, F.to_json(F.struct("unit")).alias("unit_text"), key_text.alias("key_text"))
+    walked = _walk_in_slabs(named, sweep_limit) if size > sweep_limit else _walk(named.withColumn("chain", F.lit(0)))
+    unit = F.from_json("name", claims.select("unit").schema)["unit"].alias("unit")
+    return staged(_earliest(refusals.unionByName(walked.select(unit, "position"))))
 
 
 def _at_risk(claims: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
@@ -83,32 +92,69 @@ def _certain_refusals(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     return waiting.join(granted.select(*key), list(key), "left_semi").select(*_TURN)
 
 
-def _sweep(claims: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Walk through a bounded number of claims in order, in one task."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        rows = pa.Table.from_batches(batches)
-        lost = -1
-        units, keys = (
-            rows[text].combine_chunks().dictionary_encode().indices.fill_null(lost).to_numpy().tolist()
-            for text in ("unit_text", "key_text")
-        )
-        turn_ends = (np.flatnonzero(np.diff(units).astype(bool) | np.diff(rows["position"]).astype(bool)) + 1).tolist()
-
-        taken, refused_unit, refused_rows = {lost}, None, []
-        for start, end in zip([0, *turn_ends], [*turn_ends, len(units)]):
-            if units[start] == refused_unit:
-                continue
-            if taken.isdisjoint(keys[start:end]):
-                taken.update(keys[start:end])
-            else:
-                refused_unit = units[start]
-                refused_rows.append(start)
-        yield from rows.select(_TURN).take(pa.array(refused_rows, pa.int64())).to_batches()
-
-    unit_text = F.to_json(F.struct("unit")).alias("unit_text")
-    key_text = F.when(~F.col("lost"), F.to_json(F.struct(*key))).alias("key_text")
-    in_order = claims.select(*_TURN, unit_text, key_text).repartition(1).sortWithinPartitions(*_TURN)
-    return in_order.mapInArrow(walk, claims.select(*_TURN).schema)
+def _one_key_per_rivalry(claims: DataFrame) -> DataFrame:
+    """Keys that the very same turns claim decide the same thing, so two batches that overlap need only one."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "unit_text", "position")) for seed in (1, 2)]
+    keys = claims.groupBy("key_text").agg(F.struct(*hashes).alias("rivals"))
+    return join_summary(claims, keys.groupBy("rivals").agg(F.min("key_text").alias("key_text")), ["key_text"], "semi")
+
+
+def _with_chains(claims: DataFrame) -> DataFrame:
+    """Add ``chain``, which units share if they are rivals, directly or through others."""
+    claims = claims.withColumn("node", F.xxhash64("unit_text"))
+    hubs = claims.groupBy("key_text").agg(F.min("node").alias("b"))
+    edges = join_summary(claims, hubs, ["key_text"]).select(F.col("node").alias("a"), "b")
+    labelled = claims.join(connected_components(edges), "node", "left")
+    return labelled.withColumn("chain", F.coalesce("component", "node")).drop("component", "node")
+
+
+def _walk_in_slabs(claims: DataFrame, limit: int) -> DataFrame:
+    """Walk the first ``limit`` claims of every chain in parallel, then the next, and so on.
+
+    Each slab is written once. A walk hands a taken key or a refused unit straight to the next slab that has it.
+    """
+    claims = staged(_with_chains(staged(_one_key_per_rivalry(claims))))
+    turns = OrderedRows.of(claims.groupBy("chain", *_TURN).count(), _TURN, ["chain"]).sum_before("n", F.col("count"))
+    claims = staged(claims.join(turns.rows.select(*_TURN, F.expr(f"n div {limit}").alias("slab")), list(_TURN)))
+    for name in ("unit_text", "key_text"):
+        following = F.lead("slab").over(Window.partitionBy(name).orderBy("slab")).alias(f"{name}_again")
+        claims = join_summary(claims, claims.select(name, "slab").distinct().select("*", following), [name, "slab"])
+
+    slabs, results = Shelves(claims.sparkSession, "slab"), Shelves(claims.sparkSession, "slab")
+    slabs.add(claims.hint("rebalance", "slab"))
+    for number in slabs.labels():
+        rows = slabs.read(number)
+        if number:
+            settled = results.read(number).select("chain", F.col("name").alias("key_text"))
+            rows = rows.unionByName(settled, allowMissingColumns=True)
+        results.add(_walk(rows))
+    return results.read(_REFUSALS)
+
+
+def _walk(claims: DataFrame) -> DataFrame:
+    """Go through each chain in order. Rows without a unit name what earlier slabs have settled.
+
+    Returns ``(chain, name, position, slab)``: the refused units, and what has to be handed on to a later slab.
+    """
+    read = ["chain", "unit_text", "position", "key_text", "unit_text_again", "key_text_again"]
+    result = pa.schema({"chain": pa.int64(), "name": pa.string(), "position": pa.int64(), "slab": pa.int64()})
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for chain, members in groupby(rows, key=itemgetter(0)):
+            settled, wanted_again, found = {None}, {}, []
+            for (unit, position), turn in groupby(members, key=itemgetter(1, 2)):
+                *_, keys, unit_again, keys_again = zip(*turn)
+                wanted_again.update([(unit, unit_again[0]), *zip(keys, keys_again)])
+                if unit is None or unit not in settled and settled.isdisjoint(keys):
+                    settled.update(keys)
+                elif unit not in settled:
+                    settled.add(unit)
+                    found.append((chain, unit, position, _REFUSALS))
+            found += [(chain, name, None, slab) for name, slab in wanted_again.items() if slab and name in settled]
+            if found:
+                yield pa.record_batch(list(map(list, zip(*found))), result)
+
+    claims = claims.withColumns({column: F.lit(None).cast("long") for column in read if column not in claims.columns})
+    in_order = claims.repartition("chain").sortWithinPartitions("chain", *_TURN).select(*read)
+    return in_order.mapInArrow(walk, "chain long, name string, position long, slab long")

@@ -50,6 +50,25 @@ def one_edit_pairs(texts: DataFrame, group: Sequence[str] = (), wanted: Column |
     return _confirmed(staged(pairs), texts, group)
 
 
+def swap_pairs(texts: DataFrame, group: Sequence[str] = (), wanted: Column | None = None) -> DataFrame:
+    """As :func:`one_edit_pairs`, for texts that differ by two neighbouring code points having changed places.
+
+    A swap leaves the letters as they were, so only texts that have an anagram in their group are tried at every place.
+    """
+    letters = F.xxhash64(*group, F.sort_array(F.split("text", ""))).alias("letters")
+    wanted = F.lit(True) if wanted is None else wanted
+    texts = staged(texts.select("id", "text", *group, letters, wanted.alias("wanted")))
+    classes = texts.groupBy("letters").agg(((F.count("*") > 1) & F.bool_or("wanted")).alias("can_pair"))
+    anagrams = texts.join(staged(classes.where("can_pair")), "letters", "left_semi")
+
+    at = F.col("at")
+    swapped = F.overlay("text", F.reverse(F.substr("text", at, F.lit(2))), at)
+    tried = anagrams.where("wanted").withColumn("at", F.explode(F.sequence(F.lit(1), F.length("text") - 1)))
+    tried = tried.select(F.col("id").alias("other"), swapped.alias("text"), *group)
+    matches = anagrams.join(tried, ["text", *group]).where(F.col("id") != F.col("other"))
+    return matches.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def _cut(pieces: DataFrame, width: Column) -> DataFrame:
     """Cut pieces into smaller ones of ``width``; what lies around each joins its context."""
     size, start = F.col("size"), F.col("start")

@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hirelake.schemas import no_rows
 from hirelake.session import settings
-from hirelake.sources.storage import ScratchFolder, read_parquet, write_parquet
+from hirelake.sources.storage import Folder, ScratchFolder, read_parquet, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,6 +69,30 @@ def trial_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+class Shelves:
+    """Staged rows with a folder for each whole number in ``column``, so that a step reads only its own share."""
+
+    def __init__(self, spark: SparkSession, column: str):
+        self._spark, self._column = spark, column
+        self._folder = Folder(spark, trial_folder(spark, "shelves"))
+        self._schema: StructType | None = None
+
+    def add(self, rows: DataFrame) -> None:
+        """Put more rows on the shelves."""
+        rows.write.partitionBy(self._column).mode("append").parquet(self._folder.path)
+        self._schema = rows.drop(self._column).schema
+
+    def labels(self) -> list[int]:
+        """The numbers that have rows, ascending."""
+        return sorted(int(path.rpartition("=")[2]) for path in self._folder.find(f"{self._column}=*"))
+
+    def read(self, label: int) -> DataFrame:
+        """The rows added so far under one number."""
+        if not self._folder.exists(shelf := f"{self._column}={label}"):
+            return no_rows(self._spark, self._schema)
+        return read_parquet(self._spark, self._schema, f"{self._folder.path}/{shelf}")
+
+
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
     """Remove what is staged inside the block at its end. A stream that runs for months needs that."""

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators import claims as claims_module
 from hirelake.operators import kmeans
 from hirelake.operators.claims import SWEEP_LIMIT, first_refusals
 from hirelake.operators.components import FINISH_LIMIT, connected_components
 from hirelake.operators.id_filter import IdFilter
 from hirelake.operators.keys import taken_ids
-from hirelake.operators.one_edit import one_edit_pairs
+from hirelake.operators.one_edit import one_edit_pairs, swap_pairs
 from hirelake.operators.running import OrderedRows, numbered
 from tests.support import assert_same_rows, frame, many_partitions, tuples
 
@@ -91,6 +92,29 @@ def test_stored_and_missing_ids_stop_a_unit_and_free_what_lies_behind(spark, swe
     assert_same_rows(tuples(found), refusals_in_turn(claims, range(0, 150, 11)))
 
 
+def overlapping_files(chains, length):
+    """Each file starts with the id that the one before it ends with, so every second one stops."""
+    turns = itertools.product(range(chains), range(length), (0, 1))
+    return [(at * chains + chain, position, (at + position) * chains + chain) for chain, at, position in turns]
+
+
+def test_chains_are_walked_side_by_side_and_each_claim_only_once(spark, monkeypatch):
+    walk, walked = claims_module._walk, []
+    monkeypatch.setattr(claims_module, "_walk", lambda rows: walked.append(rows.count()) or walk(rows))
+    claims = overlapping_files(chains=20, length=60)
+    with many_partitions(spark):
+        found = first_refusals(frame(spark, claims, "unit long, position long, key long"), ["key"], None, 31)
+    assert_same_rows(tuples(found), refusals_in_turn(claims))
+    assert len(walked) == 4 and sum(walked) <= len(claims)
+
+
+def test_swaps_of_neighbours_are_found_at_every_place(spark):
+    texts = ["abcd", "bacd", "acbd", "abdc", "dbca", "é🙂", "🙂é", "aa", "a", ""]
+    rows = [(id, text, 1) for id, text in enumerate(texts)] + [(99, "bacd", 2)]
+    found = swap_pairs(frame(spark, rows, "id long, text string, team int"), ["team"])
+    assert_same_rows(tuples(found), [(0, 1), (0, 2), (0, 3), (5, 6)])
+
+
 @pytest.mark.parametrize("finish_limit", [0, 40, FINISH_LIMIT])
 def test_components_of_chains_stars_and_rings(spark, finish_limit):
     nodes = random.Random(4).sample(range(-(10**12), 10**12), 330)
