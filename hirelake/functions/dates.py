@@ -98,7 +98,7 @@ def instant(text: Column) -> Column:
 
 
 def written_month(text: Column) -> Column:
-    """The month as written. The text is not checked: use it on valid text only."""
+    """The number in characters 6 and 7, null if there is none. It is a month only if the text is valid."""
     return _two_digits(text, 6)
 
 

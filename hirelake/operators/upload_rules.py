@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.text import integer
 from hirelake.operators.keys import join_summary
 from hirelake.schemas import HIRE_COLUMNS, HIRES
+from hirelake.scratch import staged
 from hirelake.sources.routing import field, is_meant_for, layout_width, target_of
 from hirelake.sources.uploads import archived_lines
 
@@ -92,33 +93,30 @@ def verdicts(typed: DataFrame, max_lines: int | None = MAX_LINES, keep_ids: bool
 
 def well_formed_lines(uploads: DataFrame, *tables: str, max_lines: int | None = MAX_LINES) -> DataFrame:
     """The typed lines of the archived uploads that are meant for one of ``tables`` and break no rule."""
-    typed = typed_lines(archived_lines(uploads.where(is_meant_for(*tables)))).select(*TYPED_COLUMNS)
+    typed = staged(typed_lines(archived_lines(uploads.where(is_meant_for(*tables)))).select(*TYPED_COLUMNS))
     accepted = verdicts(typed, max_lines).where(F.col("status") == "loaded").select("upload_id")
     return join_summary(typed, accepted, ["upload_id"], "left_semi")
 
 
-def size_violations(sizes: DataFrame, max_lines: int | None = MAX_LINES) -> DataFrame:
-    """The uploads that are empty or too long, with their ``line_count`` as ``detail``."""
-    return sizes.select(
-        "upload_id",
-        F.lit(0).cast("long").alias("line_no"),
-        F.lit(0).alias("field_no"),
-        _size_rule(F.col("line_count"), max_lines).alias("rule"),
-        F.col("line_count").cast("string").alias("detail"),
-    ).where(F.col("rule").isNotNull())
+def violations(lines: DataFrame, max_lines: int | None = MAX_LINES) -> DataFrame:
+    """Every fault of archived lines, with the field or the count that is wrong as ``detail``. No shuffle.
 
+    That an upload is empty or too long is told once, as line 0.
+    """
 
-def line_violations(lines: DataFrame) -> DataFrame:
-    """Every header, short line and bad key, with the field or the field count as ``detail``. No shuffle."""
-
-    def check(broken: Column, field_no: int, rule: str, detail: Column) -> Column:
+    def check(broken: Column, field_no: int, rule: str | Column, detail: Column) -> Column:
         return F.struct(
             broken.alias("broken"), F.lit(field_no).alias("field_no"), F.lit(rule).alias("rule"), detail.alias("detail")
         )
 
+    size_rule = _size_rule(F.col("line_count"), max_lines)
+    is_first_row = F.coalesce("line_no", F.lit(1)) == 1
     checks = [
+        check(is_first_row & size_rule.isNotNull(), 0, size_rule, F.col("line_count").cast("string")),
         check(is_header(), 1, "header", field(1)),
         check(is_short(), 0, "field_count", F.col("field_count").cast("string")),
         *[check(test, number, "not_integer", field(number)) for number, test in _bad_keys(keep_ids=False).items()],
     ]
-    return typed_lines(lines).select("upload_id", "line_no", F.inline(F.array(*checks))).where("broken").drop("broken")
+    found = typed_lines(lines).select("upload_id", "line_no", F.posexplode(F.array(*checks)).alias("check", "found"))
+    line_no = F.when(F.col("check") == 0, 0).otherwise(F.col("line_no")).alias("line_no")
+    return found.where("found.broken").select("upload_id", line_no, "found.*").drop("broken")

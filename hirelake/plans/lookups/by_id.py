@@ -1,6 +1,6 @@
 """Answer the whole log of by-id lookups with joins.
 
-The stored side is first narrowed to the ids that are asked for. A very popular id makes one side of
+The stored hires are first narrowed to the ids that are asked for. A very popular id makes one side of
 the join lopsided, and adaptive execution splits that partition.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.keys import among, first_per_key, join_summary
-from hirelake.schemas import CREATE_REQUESTS, HIRE_VALUES, HIRES, LOOKUP_REQUESTS
+from hirelake.schemas import CREATE_REQUESTS, DIMENSIONS, HIRE_VALUES, HIRES, LOOKUP_REQUESTS, as_records
 from hirelake.sources.keyed import stored_records
 from hirelake.sources.requests import REQUEST_ORDER, complete_hire_requests, single_lookups
 from hirelake.sources.warehouse import Warehouse, read_tables
@@ -20,7 +20,9 @@ LOOKUP_KEY = ("target", "record_id")
 
 def answer_lookups(lookups: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add ``found`` and the record's values to rows that have a ``target`` and a ``record_id``."""
-    records = among(stored_records(warehouse).withColumnRenamed("id", "record_id"), lookups, LOOKUP_KEY)
+    asked = lookups.where(F.col("target") == HIRES).select(F.col("record_id").alias("id"))
+    hires = as_records(among(warehouse.read(HIRES), asked), HIRES)
+    records = stored_records(warehouse, DIMENSIONS).unionByName(hires).withColumnRenamed("id", "record_id")
     return lookups.join(records.withColumn("found", F.lit(True)), list(LOOKUP_KEY), "left").fillna({"found": False})
 
 

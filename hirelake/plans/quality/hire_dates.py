@@ -31,8 +31,9 @@ def hire_years(spark: SparkSession, location: str) -> DataFrame:
 
 
 def hire_months(spark: SparkSession, location: str) -> DataFrame:
-    """Show each hire's date beside the month written in it."""
-    return _dated_hires(spark, location).select("id", "datetime", "hire_month")
+    """Show each hire's date beside the number in its characters 6 and 7, be the date valid or not."""
+    month = dates.written_month(F.col("datetime")).alias("hire_month")
+    return read_table(spark, location, HIRES).select("id", "datetime", month)
 
 
 def hire_quarters(spark: SparkSession, location: str) -> DataFrame:

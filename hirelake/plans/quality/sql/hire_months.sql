@@ -1 +1 @@
-SELECT id, datetime, hire_month FROM hired_employees JOIN @hire_date_parts USING (id)
+SELECT id, datetime, CAST(@integer(datetime[6:7]) AS INTEGER) AS hire_month FROM hired_employees

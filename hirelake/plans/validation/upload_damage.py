@@ -83,8 +83,9 @@ def misread_upload_names(spark: SparkSession, location: str, max_lines: int | No
     ``intended_name`` is what a reader that honours quotes finds in the same line.
     """
     lines = typed_lines(archived_lines(read_table(spark, location, UPLOADS).where(is_meant_for(*KEYED_TABLES))))
-    accepted = verdicts(lines, max_lines).where(F.col("status") == "loaded").select("upload_id")
-    quoted = join_summary(lines.where(F.col("name").startswith('"')), accepted, ["upload_id"], "left_semi")
     from_the_name_on = F.array_join(F.slice("fields", 2, F.col("field_count")), ",")
-    intended = csv_text.quoted_fields(from_the_name_on)[0]
-    return quoted.select(*LINE_ORDER, "target", F.col("name").alias("loaded_name"), intended.alias("intended_name"))
+    intended = F.when(F.col("name").startswith('"'), csv_text.quoted_fields(from_the_name_on)[0])
+    lines = staged(lines.select(*TYPED_COLUMNS, intended.alias("intended_name")).drop("datetime"))
+    accepted = verdicts(lines, max_lines).where(F.col("status") == "loaded").select("upload_id")
+    quoted = join_summary(lines.dropna(subset="intended_name"), accepted, ["upload_id"], "left_semi")
+    return quoted.select(*LINE_ORDER, "target", F.col("name").alias("loaded_name"), "intended_name")

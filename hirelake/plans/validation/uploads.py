@@ -23,9 +23,7 @@ def _lines(spark: SparkSession, location: str) -> DataFrame:
 
 def upload_violations(spark: SparkSession, location: str, max_lines: int | None = MAX_LINES) -> DataFrame:
     """List every fault in every upload, not only the first, so that a sender can mend a file in one go."""
-    uploads = read_table(spark, location, UPLOADS)
-    of_files = upload_rules.size_violations(archived_sizes(uploads), max_lines)
-    return of_files.unionByName(upload_rules.line_violations(archived_lines(uploads)))
+    return upload_rules.violations(_lines(spark, location), max_lines)
 
 
 def uploads_with_headers(spark: SparkSession, location: str) -> DataFrame:
