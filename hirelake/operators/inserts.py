@@ -43,16 +43,16 @@ def with_line_ids(lines: DataFrame, starts: DataFrame) -> DataFrame:
     return placed.withColumn("id", F.col("line_no") - 1 + F.col("first_id")).drop("first_id")
 
 
-def with_missing_ids_generated(batch_rows: DataFrame, start: int | None) -> DataFrame:
+def with_missing_ids_generated(rows: DataFrame, start: int | None, order: Sequence[str] = BATCH_ORDER) -> DataFrame:
     """Give each row without an id the table's largest id at that moment plus 1, and mark it ``generated``.
 
     ``start`` is the largest stored id, None for an empty table. Every generated id raises it by one, and a given
     id may lift it further. With the number of ids generated so far taken off, it is a plain running maximum.
     """
     if start is None:
-        start = batch_rows.agg(F.min_by("id", F.struct(*BATCH_ORDER))).first()[0] or 0
+        start = rows.agg(F.min_by("id", F.struct(*order))).first()[0] or 0
     rows = (
-        OrderedRows.of(batch_rows.withColumn("generated", F.col("id").isNull()), BATCH_ORDER)
+        OrderedRows.of(rows.withColumn("generated", F.col("id").isNull()), order)
         .sum_before("generated_before", F.col("generated").cast("int"))
         .max_before("lifted_to", F.try_subtract("id", "generated_before"))
         .rows

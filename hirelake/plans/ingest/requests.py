@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import first_new_rows
-from hirelake.schemas import CREATE_REQUESTS, RECORD_KEY
+from hirelake.operators.keys import union_all
+from hirelake.plans.ingest.rows import insert_in_turn
+from hirelake.schemas import CREATE_REQUESTS, DIMENSIONS, NAME_COLUMN, RECORD_KEY, as_records
 from hirelake.scratch import staged
 from hirelake.sources.keyed import by_table, not_in_ledger, stored_keys
-from hirelake.sources.requests import REQUEST_ORDER, requested_records
+from hirelake.sources.requests import ID_COLUMN, REQUEST_ORDER, asks_to_create, requested_records
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
 REQUEST_STATUS = "request_status"
@@ -40,3 +42,19 @@ def create_records(spark: SparkSession, location: str, output: str | None = None
     """Apply ``create_requests`` to the three tables, refusing incomplete calls and taken ids."""
     warehouse = open_for_writing(spark, location, output)
     return apply_create_requests(warehouse, warehouse.read(CREATE_REQUESTS))
+
+
+def bulk_insert_dimensions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Insert the departments and jobs in ``create_requests`` unchecked, skipping taken ids and generating missing ones.
+
+    Returns both tables as read back, with the ``request_id`` that brought each row and the requests ``skipped`` for it.
+    """
+    warehouse, tables = open_for_writing(spark, location, output), []
+    for table in DIMENSIONS:
+        asked = warehouse.read(CREATE_REQUESTS).where(asks_to_create(table))
+        rows = asked.select(ID_COLUMN[table], "name", *REQUEST_ORDER).toDF("id", NAME_COLUMN[table], *REQUEST_ORDER)
+        per_id = insert_in_turn(warehouse, table, rows.distinct(), REQUEST_ORDER).groupBy("id")
+        origin = F.max(F.when(F.col("inserted"), F.col("request_id"))).alias("request_id")
+        history = per_id.agg(origin, F.count_if(~F.col("inserted")).alias("skipped"))
+        tables.append(as_records(warehouse.read(table).join(history, "id", "left"), table))
+    return union_all(tables).fillna({"skipped": 0}).select(*RECORD_KEY, "name", "request_id", "skipped")

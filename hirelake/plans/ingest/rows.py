@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.inserts import first_new_rows, with_consecutive_ids
+from hirelake.operators.inserts import first_new_rows, with_consecutive_ids, with_missing_ids_generated
 from hirelake.operators.keys import taken_ids, within_id_range
 from hirelake.schemas import SCHEMAS
 from hirelake.scratch import staged
@@ -47,6 +47,24 @@ def insert_new(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequenc
     return _append(warehouse, table, first_new_rows(rows, within_id_range(warehouse.read(table), rows), order))
 
 
+def insert_in_turn(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Insert rows as if one by one in ``order``, whose columns must identify them.
+
+    A row without an id gets the largest one so far plus 1, and a row whose id is taken by then is skipped. A row that
+    was offered before is left out, so a call can be repeated safely. Returns the ``order`` columns, the ``id`` and
+    whether it was ``inserted`` for every row offered so far.
+    """
+    ledger = "_".join([table, "inserts_by", *order])
+    if warehouse.has(ledger):
+        rows = rows.join(warehouse.read(ledger), list(order), "left_anti")
+    rows = staged(with_missing_ids_generated(rows, warehouse.largest_id(table), order))
+    new = staged(first_new_rows(rows, warehouse.read(table), order))
+    got_in = new.select(*order, F.lit(True).alias("inserted"))
+    outcomes = rows.select(*order, "id").join(got_in, list(order), "left").fillna({"inserted": False})
+    warehouse.commit(append={table: new.select(*SCHEMAS[table].names).sortWithinPartitions("id"), ledger: outcomes})
+    return warehouse.read(ledger)
+
+
 def insert_numbered(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append and return all rows under the next free ids, counting up by ``order``."""
     return _append(warehouse, table, with_consecutive_ids(rows, order, warehouse.largest_id(table) or 0))

@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.operators.keys import union_all
+from hirelake.schemas import HIRE_VALUES, KEYED_TABLES, as_records
 from hirelake.sources.keyed import stored_records
 from hirelake.sources.warehouse import Warehouse, read_table
 
+# Ids of every magnitude, and the two that often stand in for a missing one.
+SPOT_CHECK_IDS = (-1, 0, 1, 7, 98, 700, 3000)
+
 
 def table_scan(spark: SparkSession, location: str) -> DataFrame:
     """Read every row of the three tables in their shared layout. A table that does not exist is empty."""
@@ -40,6 +45,18 @@ def get_by_id(spark: SparkSession, location: str, table: str, ids: Sequence[int]
     return read_table(spark, location, table).where(F.col("id").isin(list(ids)))
 
 
+def spot_check(
+    spark: SparkSession, location: str, tables: Sequence[str] = KEYED_TABLES, ids: Sequence[int] = SPOT_CHECK_IDS
+) -> DataFrame:
+    """Fetch the same few ids from each table, and tell for every one whether it was ``found`` and with what."""
+    tables, ids = sorted(set(tables)), sorted(set(ids))
+    fetched = union_all(as_records(get_by_id(spark, location, table, ids), table, "table_name") for table in tables)
+    asked = spark.range(1, numPartitions=1).select(F.explode(F.lit(tables)).alias("table_name"))
+    asked = asked.withColumn("id", F.explode(F.lit(ids).cast("array<long>")))
+    answers = asked.join(fetched.withColumn("found", F.lit(True)), asked.columns, "left").fillna({"found": False})
+    return answers.select(*asked.columns, "found", *HIRE_VALUES)
+
+
 def show_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read any table by name, such as a loader's ledger, the quarantine or a stored report."""
     return read_table(spark, location, table)
