@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 _CYRILLIC = "абвгдеёзийклмнопрстуфхцыэ"
 _CYRILLIC_IN_LATIN = "abvgdeezijklmnoprstufhcye"
 
+# Greek letters in alphabetical order, and the same for them.
+_GREEK = "αβγδεζηικλμνοπρςστυφω"
+_GREEK_IN_LATIN = "avgdeziiklmnoprsstyfo"
+
 # Letters that become several Latin ones, or none.
 _SPELLED_OUT = {
     "æ": "ae", "œ": "oe", "ß": "ss",
     "ж": "zh", "ч": "ch", "ш": "sh", "щ": "shch", "ъ": "", "ь": "", "ю": "yu", "я": "ya",
+    "θ": "th", "ξ": "x", "ου": "ou", "ού": "ou", "χ": "ch", "ψ": "ps",
 }
 
 # Latin letters with a stroke, and those that Cyrillic cannot tell from another, with what they become.
@@ -29,16 +34,17 @@ _PLAIN_NAME = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
 
 
 def _accented_letters() -> dict[str, str]:
-    """The lower-case Latin letters that Unicode splits into a plain letter and accents."""
-    letters = (chr(code) for code in range(0xE0, 0x250))
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters if letter.islower()}
-    return {letter: base for letter, base in bases.items() if base.isascii()}
+    """The lower-case Latin and Greek letters that Unicode splits into a letter and accents, in plain Latin."""
+    letters = (chr(code) for code in [*range(0xE0, 0x250), *range(0x390, 0x3CF)])
+    to_latin = str.maketrans(_GREEK, _GREEK_IN_LATIN)
+    bases = {letter: unicodedata.normalize("NFD", letter)[0].translate(to_latin) for letter in letters}
+    return {letter: base for letter, base in bases.items() if letter.islower() and base.isascii()}
 
 
 def name_key(name: Column) -> Column:
     """A name's words in plain lower-case Latin letters, sorted and joined by spaces.
 
-    Accents, punctuation, remarks in brackets and nicknames in quotes go, and Cyrillic is transliterated.
+    Accents, punctuation, remarks in brackets and nicknames in quotes go, and Cyrillic and Greek are transliterated.
     Other scripts stay as they are.
     """
     plain_words = F.split(F.translate(F.lower(name), _ALIKE, _ALIKE_IN_LATIN), " ")

@@ -7,16 +7,11 @@ for the same points. The centres are a table like the points, so neither has to
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.scratch import staged
 
-# Seeds are picked among this many points per cluster, by this many of each point's largest entries.
-_SEED_POOL_PER_CLUSTER = 20
-_SEED_ENTRIES = 64
-
 # A point moves only if its squared distance falls by more than this, so rounding cannot cause a cycle.
 _LEAST_GAIN = 1e-12
 
@@ -83,21 +78,15 @@ def _refill(assigned: DataFrame, empty: int, donors: list[int]) -> DataFrame:
 
 
 def _seeds(points: DataFrame, clusters: int) -> list[int]:
-    """Greedily pick, from a pool of fixed size, the points that together resemble most of the pool."""
-    largest_entries = F.slice(F.sort_array("entries", asc=False), 1, _SEED_ENTRIES).alias("entries")
-    by_priority = points.orderBy(F.desc("priority"), "point").select("point", largest_entries)
-    pool = by_priority.take(clusters * _SEED_POOL_PER_CLUSTER)
-
-    dims = {dim: index for index, dim in enumerate(sorted({entry.dim for row in pool for entry in row.entries}))}
-    vectors = np.zeros((len(pool), len(dims)))
-    for vector, row in zip(vectors, pool):
-        vector[[dims[entry.dim] for entry in row.entries]] = [entry.value for entry in row.entries]
-    similarity = vectors @ vectors.T
-
-    picked, covered = [], np.zeros(len(pool))
-    for _ in range(min(clusters, len(pool))):
-        coverage = np.maximum(similarity, covered).sum(axis=1).round(9)
-        coverage[picked] = -1
-        picked.append(int(coverage.argmax()))
-        covered = np.maximum(covered, similarity[picked[-1]])
-    return [pool[index].point for index in picked]
+    """Farthest-first among all points: the next seed has the most ``priority`` times squared distance to the others."""
+    seeds, left = [], points.select("point", "priority", F.lit(2.0).alias("squared"))
+    entries = points.select("point", F.inline("entries"))
+    while farthest := left.orderBy(F.desc(F.col("priority") * F.col("squared")), "point").first():
+        seeds.append(farthest.point)
+        if len(seeds) == clusters:
+            break
+        seed = entries.where(F.col("point") == farthest.point).select("dim", F.col("value").alias("seed_value"))
+        dots = entries.join(seed, "dim").groupBy("point").agg(_exact_sum(F.expr("value * seed_value")).alias("dot"))
+        others = left.where(F.col("point") != farthest.point).join(dots, "point", "left")
+        left = staged(others.withColumn("squared", F.least("squared", 2 - 2 * F.col("dot"))).drop("dot"))
+    return seeds

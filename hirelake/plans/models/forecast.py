@@ -3,22 +3,21 @@
 A forecast is the company's expected total, times the department's share of it, times the quarter's share
 of the department's year. A department's own drift and seasons count in so far as it has the hires to show
 them; a small one follows the company. The same model is first tried on the last known year, and that
-decides how far it is trusted over simply repeating the year before.
+decides how far it is trusted over simply repeating the year before. All earlier years count, the older the less.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import QUARTERS
-from hirelake.operators.hire_counts import hired_in, with_report_period
+from hirelake.operators.hire_counts import QUARTER_COLUMNS, quarter_counts_by_year, year_total
 from hirelake.schemas import DEPARTMENTS, HIRES, REPORT_YEAR
 from hirelake.scratch import staged
 from hirelake.sources.warehouse import read_tables
 
-_HISTORY_YEARS = 4
 _YEARLY_DECAY = 0.6
 
 # How many hires it takes for a department's own drift, and its own seasons, to count half.
@@ -38,96 +37,100 @@ _TRUST_LEVELS = (0.0, 0.25, 0.5, 0.75, 1.0)
 def forecast_quarterly_hires(spark: SparkSession, location: str, year: int = REPORT_YEAR + 1) -> DataFrame:
     """Forecast every stored department's four quarters of ``year`` from earlier years, beside what happened."""
     hires, departments = read_tables(spark, location, HIRES, DEPARTMENTS)
-    series = staged(_series(hires, departments, range(year - _HISTORY_YEARS - 1, year + 1)))
+    departments = departments.select(F.col("id").alias("department_id"))
+    series = staged(quarter_counts_by_year(hires, ["department_id"]).join(departments, "department_id", "left_semi"))
 
     def forecast(trust: float) -> Column:
         return trust * F.col("modelled") + (1 - trust) * F.col("last_year")
 
     errors = [F.sum(F.abs(forecast(trust) - F.col("actual"))) for trust in _TRUST_LEVELS]
-    back_test = dict(zip(_TRUST_LEVELS, _modelled(series, year - 1).agg(*errors).first()))
+    back_test = dict(zip(_TRUST_LEVELS, _modelled(series, departments, year - 1).agg(*errors).first()))
     best = min(_TRUST_LEVELS, key=lambda trust: back_test[trust] or 0)
-    return _modelled(series, year).withColumn("forecast", forecast(best)).drop("modelled")
+    return _modelled(series, departments, year).withColumn("forecast", forecast(best)).drop("modelled")
 
 
-def _cell(year: int, quarter: int) -> str:
-    return f"hires_{year}_{quarter}"
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Trim group intakes and double loads, which say nothing about the year to come."""
+    peak, years = F.max(F.greatest(*QUARTER_COLUMNS)), Window.partitionBy("department_id")
+    sides = (years.orderBy(way("hire_year")).rowsBetween(Window.unboundedPreceding, -1) for way in (F.asc, F.desc))
+    usual = history.withColumn("ceiling", _SPIKE_FACTOR * F.greatest(*map(peak.over, sides)) + _SPIKE_MARGIN)
+    return usual.withColumns({quarter: F.least(quarter, "ceiling") for quarter in QUARTER_COLUMNS})
 
 
-def _series(hires: DataFrame, departments: DataFrame, years: range) -> DataFrame:
-    """One row per stored department, with a column for every quarter of the years."""
-    counts = [
-        F.count_if((F.col("hire_year") == year) & (F.col("hire_quarter") == quarter)).alias(_cell(year, quarter))
-        for year in years
-        for quarter in QUARTERS
-    ]
-    counted = with_report_period(hired_in(hires, years[0], years[-1])).groupBy("department_id").agg(*counts)
-    return departments.select(F.col("id").alias("department_id")).join(counted, "department_id", "left").fillna(0)
+def _typical(values: np.ndarray, ages: np.ndarray, totals: np.ndarray) -> float:
+    """The median over the years, in which old years and those with few hires, such as mistyped ones, count little."""
+    order = np.argsort(values)
+    weights = np.cumsum((_YEARLY_DECAY ** (ages / 2) * totals / (totals + _SEASON_PRIOR))[order])
+    return float(values[order][np.searchsorted(weights, weights[-1] / 2)])
 
 
-def _without_spikes(series: DataFrame, years: range) -> DataFrame:
-    """Trim group intakes and double loads, which say nothing about the year to come."""
-    peaks = {year: F.greatest(*[_cell(year, quarter) for quarter in QUARTERS]) for year in years}
-    trimmed = {}
-    for year in years:
-        usual = F.greatest(*[peak for other, peak in peaks.items() if other != year])
-        ceiling = F.when(usual > 0, _SPIKE_FACTOR * usual + _SPIKE_MARGIN)
-        trimmed.update({_cell(year, quarter): F.least(_cell(year, quarter), ceiling) for quarter in QUARTERS})
-    return series.withColumns(trimmed)
+def _seasons(company: np.ndarray, ages: np.ndarray) -> np.ndarray:
+    totals = company.sum(axis=1)
+    shares = np.array([_typical(quarter / totals, ages, totals) for quarter in company.T])
+    return shares / (shares.sum() or 1)
 
 
-def _shares_kept(company: np.ndarray) -> np.ndarray:
+def _shares_kept(company: np.ndarray, ages: np.ndarray) -> np.ndarray:
     """By year and quarter, the share of hires left without company-wide one-offs, such as a default date."""
     kept = np.ones_like(company)
     complete = company.all(axis=1)
     if complete.any():
         counts = company[complete]
-        seasons = np.median(counts / counts.sum(axis=1, keepdims=True), axis=0)
+        seasons = _seasons(counts, ages[complete])
         usual = np.median(counts / seasons, axis=1, keepdims=True) * seasons
         kept[complete] = np.where(counts > _COMPANY_SPIKE_FACTOR * usual, usual / counts, 1)
     return kept
 
 
-def _modelled(series: DataFrame, year: int) -> DataFrame:
-    """``(department_id, hire_quarter, last_year, actual, modelled)``, modelled from the years before ``year``."""
-    years = range(year - _HISTORY_YEARS, year)
-    known = {"last_year": year - 1, "actual": year}
-    untrimmed = {name: F.array(*[_cell(of, quarter) for quarter in QUARTERS]) for name, of in known.items()}
-    history = _without_spikes(series.withColumns(untrimmed), years)
-    cells = [_cell(past, quarter) for past in years for quarter in QUARTERS]
-    sums = history.agg(*map(F.sum, cells)).first()
-    company = np.array([count or 0 for count in sums], dtype=float).reshape(len(years), len(QUARTERS))
-    kept = _shares_kept(company)
-    history = history.withColumns({cell: F.col(cell) * float(share) for cell, share in zip(cells, kept.flat)})
-
-    expected = _expected_hires(years, company * kept) if company.any() else [F.lit(0.0)] * len(QUARTERS)
-    # Absolute error is least at the median, which for counts lies about here.
-    medians = F.array(*[F.floor(mean + 1 / 3) for mean in expected]).alias("modelled")
-    quarters = F.arrays_zip(F.lit(list(QUARTERS)).alias("hire_quarter"), *known, medians)
-    return history.select("department_id", F.inline(quarters))
+def _of_year(years: np.ndarray, values: np.ndarray) -> Column:
+    """The value that belongs to a row's ``hire_year``. A date has one of 9,999 years at most."""
+    return F.map_from_arrays(F.lit(years.astype(np.int32)), F.lit(values.astype(np.float64)))[F.col("hire_year")]
 
 
-def _expected_hires(years: range, company: np.ndarray) -> list[Column]:
-    """A department's expected hires in each quarter of the year after ``years``."""
-    totals = company.sum(axis=1)
-    ratios = [later / earlier for earlier, later in zip(totals, totals[1:]) if earlier and later]
-    next_total = totals[-1] * (np.quantile(ratios, 0.5, method="lower") if ratios else 1)
-    seasons = np.median(company[totals > 0] / totals[totals > 0, None], axis=0)
+def _modelled(series: DataFrame, departments: DataFrame, year: int) -> DataFrame:
+    """``(department_id, hire_quarter, last_year, actual, modelled)``, modelled from the years before ``year``."""
+    counted = series.withColumn("counts", F.array(*QUARTER_COLUMNS))
+    parts = {
+        "last_year": counted.where(F.col("hire_year") == year - 1),
+        "actual": counted.where(F.col("hire_year") == year),
+        "modelled": _expected_hires(_without_spikes(series.where(F.col("hire_year") < year)), year),
+    }
+    for name, part in parts.items():
+        departments = departments.join(part.select("department_id", "counts"), "department_id", "left")
+        departments = departments.withColumn(name, F.coalesce("counts", F.lit([0] * len(QUARTERS)))).drop("counts")
+    quarters = F.arrays_zip(F.lit(list(QUARTERS)).alias("hire_quarter"), *parts)
+    return departments.select("department_id", F.inline(quarters))
+
+
+def _expected_hires(history: DataFrame, year: int) -> DataFrame:
+    """``(department_id, counts)`` with the hires to expect in each quarter of ``year``."""
+    sums = history.groupBy("hire_year").agg(*map(F.sum, QUARTER_COLUMNS)).collect()
+    years, company = np.hsplit(np.array(sorted(sums), dtype=float).reshape(-1, len(QUARTERS) + 1), [1])
+    years, ages = years.ravel(), year - years.ravel()
+    if year - 1 not in years:
+        return history.select("department_id", F.lit(None).cast("array<long>").alias("counts")).limit(0)
+    kept = _shares_kept(company, ages)
+    shares = zip(QUARTER_COLUMNS, kept.T)
+    history = history.withColumns({quarter: F.col(quarter) * _of_year(years, share) for quarter, share in shares})
+
+    totals = (company * kept).sum(axis=1)
+    later = np.flatnonzero(np.diff(years) == 1) + 1
+    growth = _typical(totals[later] / totals[later - 1], ages[later], totals[later - 1]) if len(later) else 1
 
     # Time runs from the weighted middle of the history, so that share and drift can be fitted apart.
-    ages = np.arange(len(years), 0, -1)
     weights = _YEARLY_DECAY ** (ages - 1)
     ahead = float(np.average(ages, weights=weights * totals))
     times = ahead - ages
     spread = float(np.average(times**2, weights=weights * totals))
-
-    yearly = [sum(F.col(_cell(year, quarter)) for quarter in QUARTERS) for year in years]
-    weighted = sum(hires * float(weight) for hires, weight in zip(yearly, weights))
-    tilt = sum(hires * float(moment) for hires, moment in zip(yearly, weights * times))
-    drift = tilt / (weighted * spread + _DRIFT_PRIOR)
-    share = weighted / float(weights @ totals) * F.exp(drift * ahead - drift * drift * spread / 2)
-
-    own_seasons = [sum(F.col(_cell(year, quarter)) for year in years) for quarter in QUARTERS]
-    return [
-        float(next_total) * share * (own + float(_SEASON_PRIOR * season)) / (sum(yearly) + _SEASON_PRIOR)
-        for own, season in zip(own_seasons, seasons)
-    ]
+    own = history.groupBy("department_id").agg(
+        F.sum(year_total() * _of_year(years, weights)).alias("weighted"),
+        F.sum(year_total() * _of_year(years, weights * times)).alias("tilt"),
+        *[F.sum(F.col(quarter) * _of_year(years, np.sqrt(weights))).alias(quarter) for quarter in QUARTER_COLUMNS],
+    )
+    drift = F.col("tilt") / (F.col("weighted") * spread + _DRIFT_PRIOR)
+    share = F.col("weighted") / float(weights @ totals) * F.exp(drift * ahead - drift * drift * spread / 2)
+    per_hire = float(totals[-1] * growth) * share / (year_total() + _SEASON_PRIOR)
+    seasons = zip(QUARTER_COLUMNS, _seasons(company * kept, ages).tolist())
+    means = [per_hire * (F.col(quarter) + _SEASON_PRIOR * season) for quarter, season in seasons]
+    # Absolute error is least at the median, which for counts lies about here.
+    return own.select("department_id", F.array(*[F.floor(mean + 1 / 3) for mean in means]).alias("counts"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,16 @@ from hirelake.functions.names import name_key, names_a_person, word_orders
 from hirelake.operators.hire_counts import PAIR
 from hirelake.operators.keys import among, first_per_key, union_all
 from hirelake.operators.match_odds import with_match_probability
-from hirelake.operators.one_edit import one_edit_pairs
+from hirelake.operators.one_edit import one_edit_pairs, swap_pairs
 from hirelake.operators.running import OrderedRows
-from hirelake.operators.upload_rules import well_formed_lines
+from hirelake.operators.upload_rules import is_header, is_short, typed_lines
 from hirelake.plans.validation.folders import usable_folder_hires
 from hirelake.schemas import CREATE_REQUESTS, FOLDER_FILES, HIRE_BATCHES, HIRE_VALUES, HIRES, UPLOADS
 from hirelake.scratch import staged
-from hirelake.sources.requests import complete_hire_requests
+from hirelake.session import side_by_side
+from hirelake.sources.requests import asks_to_create
+from hirelake.sources.routing import is_meant_for
+from hirelake.sources.uploads import archived_lines
 from hirelake.sources.warehouse import Warehouse
 
 _ORIGIN = ("source", "item_id", "position")
@@ -31,27 +36,32 @@ _NO_DAY = 2**31 - 1
 def link_people_across_feeds(spark: SparkSession, location: str, min_probability: float = 0.5) -> DataFrame:
     """Find, for each hire in the four feeds, the stored hire that is most likely the same person.
 
-    Names match if they agree up to case, accents, word order and Cyrillic spelling; within a department or
-    a job, one more slip of a letter is allowed. Department, job and date then tell a true match from a
-    namesake, with weights learned from the data. Links below ``min_probability`` are left out.
+    Names match if they agree up to case, accents, word order and Cyrillic or Greek spelling; within a department or
+    a job, one more slip of a letter, or a swap of two, is allowed. Department, job and date then tell a true match
+    from a namesake, with weights learned from the data. Links below ``min_probability`` are left out.
 
-    An incoming hire is identified by its ``source`` table, the ``item_id`` of its upload, file, batch or
-    request, and its ``position`` there.
+    Every incoming hire counts, whether or not a loader would take it: each upload line and folder record with a
+    hire's fields, each batch row and each hire request. It is identified by its ``source`` table, the ``item_id`` of
+    its upload, file, batch or request, and its ``position`` there.
     """
     hires = staged(_all_hires(Warehouse(spark, location))).where(names_a_person(F.col("key")))
-    stored, incoming = hires.where(_is_stored()), hires.where(~_is_stored())
+    # Names and origins stay behind until the links are known. A row number stands for them.
+    bare = hires.select("row", "is_stored", "key", "day", *PAIR)
+    stored, incoming = bare.where("is_stored"), bare.where(~F.col("is_stored"))
 
-    same = among(incoming, stored, ["key"]).withColumn("name_level", F.lit(0))
     spelled = incoming.withColumn("key", F.explode(word_orders(F.col("key"))))
     misspelt = spelled.join(_misspellings(stored.unionByName(spelled)), "key")
     misspelt = misspelt.withColumns({"key": F.col("stored_key"), "name_level": F.lit(1)}).drop("stored_key")
-    searches = staged(same.unionByName(misspelt))
+    stored, incoming, misspelt = (rows.withColumn("key", F.xxhash64("key")) for rows in (stored, incoming, misspelt))
+    searches = staged(among(incoming, stored, ["key"]).withColumn("name_level", F.lit(0)).unionByName(misspelt))
     namesakes = staged(among(stored, searches, ["key"]))
     pairs = with_match_probability(staged(_compared(_nearest_in_time(searches, namesakes))))
 
     likely = pairs.where(F.col("probability") >= min_probability)
     likely = likely.withColumns({"doubt": -F.col("probability"), "gap": F.coalesce("days_apart", F.lit(_NO_DAY))})
-    return first_per_key(likely, _ORIGIN, ["doubt", "gap", "stored_id"]).select(
+    links = first_per_key(likely, ["row"], ["doubt", "gap", "stored_id"]).join(hires.where(~F.col("is_stored")), "row")
+    stored_names = hires.where("is_stored").select(F.col("row").alias("stored_id"), F.col("name").alias("stored_name"))
+    return links.join(stored_names, "stored_id").select(
         *_ORIGIN,
         "name",
         "stored_id",
@@ -64,39 +74,41 @@ def link_people_across_feeds(spark: SparkSession, location: str, min_probability
     )
 
 
-def _is_stored() -> Column:
-    return F.col("source") == HIRES
-
-
 def _all_hires(warehouse: Warehouse) -> DataFrame:
+    """All stored and incoming hires. ``row`` is a stored hire's id, and a serial number for the others."""
     only = F.lit(1).cast("long")
+    lines = typed_lines(archived_lines(warehouse.read(UPLOADS).where(is_meant_for(HIRES))))
     sources = {
         HIRES: (warehouse.read(HIRES), "id", only),
-        UPLOADS: (well_formed_lines(warehouse.read(UPLOADS), HIRES), "upload_id", "line_no"),
+        UPLOADS: (lines.where(~is_header() & ~is_short()), "upload_id", "line_no"),
         FOLDER_FILES: (usable_folder_hires(warehouse.read(FOLDER_FILES)), "file_id", "record_no"),
         HIRE_BATCHES: (warehouse.read(HIRE_BATCHES), "batch_id", "row_no"),
-        CREATE_REQUESTS: (complete_hire_requests(warehouse.read(CREATE_REQUESTS)).distinct(), "request_id", only),
+        CREATE_REQUESTS: (warehouse.read(CREATE_REQUESTS).where(asks_to_create(HIRES)).distinct(), "request_id", only),
     }
     hires = union_all(
         rows.select(F.lit(source), item, position, *HIRE_VALUES).toDF(*_ORIGIN, *HIRE_VALUES)
         for source, (rows, item, position) in sources.items()
     )
     day = F.coalesce(F.unix_date(dates.utc_day(F.col("datetime"))), F.lit(_NO_DAY))
-    return hires.select(*_ORIGIN, "name", name_key(F.col("name")).alias("key"), day.alias("day"), *PAIR)
+    is_stored = F.col("source") == HIRES
+    row = F.when(is_stored, F.col("item_id")).otherwise(F.monotonically_increasing_id())
+    added = {"row": row, "is_stored": is_stored, "key": name_key(F.col("name")), "day": day}
+    return hires.withColumns(added).drop("datetime")
 
 
 def _misspellings(hires: DataFrame) -> DataFrame:
-    """``(key, stored_key)`` for incoming and stored names one edit apart that meet in a department or a job."""
+    """``(key, stored_key)`` for incoming and stored names one slip apart that meet in a department or a job."""
     group = ["shared_column", "shared_id"]
-    sides = hires.select(F.col("key").alias("text"), "source", *PAIR).unpivot(["text", "source"], list(PAIR), *group)
+    sides = hires.withColumnRenamed("key", "text").unpivot(["text", "is_stored"], list(PAIR), *group)
     spellings = sides.dropna().groupBy(*group, "text")
-    spellings = spellings.agg(F.bool_or(_is_stored()).alias("stored"), F.bool_or(~_is_stored()).alias("incoming"))
+    spellings = spellings.agg(F.bool_or("is_stored").alias("stored"), (~F.bool_and("is_stored")).alias("incoming"))
     spellings = staged(spellings.withColumn("id", F.monotonically_increasing_id()))
 
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     incoming = spellings.where("incoming").select(F.col("id").alias("a"), F.col("text").alias("key"))
     stored = spellings.where("stored").select(F.col("id").alias("b"), F.col("text").alias("stored_key"))
-    pairs = one_edit_pairs(spellings, group, wanted=F.col("incoming")).select(F.inline(both_ways))
+    searches = [partial(slips, spellings, group, F.col("incoming")) for slips in (one_edit_pairs, swap_pairs)]
+    pairs = union_all(side_by_side(hires.sparkSession, *searches)).select(F.inline(both_ways))
     return staged(pairs.join(incoming, "a").join(stored, "b").select("key", "stored_key").distinct())
 
 
@@ -108,16 +120,17 @@ def _nearest_in_time(searches: DataFrame, stored: DataFrame) -> DataFrame:
     match is found without pairing everybody who bears a common name.
     """
     department, job = map(F.col, PAIR)
-    scopes = F.array(
-        F.when(~F.col("name_level").eqNullSafe(1), "/"),
-        F.concat(department, F.lit("/")),
-        F.concat(F.lit("/"), job),
-        F.concat(department, F.lit("/"), job),
-    )
-    rows = searches.unionByName(stored, allowMissingColumns=True).withColumn("scope", F.explode(scopes))
-    candidate = F.when(_is_stored(), F.struct("day", "item_id", "name", *PAIR))
-    ordered = OrderedRows.of(rows.dropna(subset="scope"), ["day", *_ORIGIN], group=["key", "scope"])
-    flanked = ordered.max_before("before", candidate).min_after("after", candidate).rows.where(~_is_stored())
+    kinds = [
+        (~F.col("name_level").eqNullSafe(1), []),
+        (department.isNotNull(), [department]),
+        (job.isNotNull(), [job]),
+        (department.isNotNull() & job.isNotNull(), [department, job]),
+    ]
+    scopes = [F.when(applies, F.xxhash64(F.lit(kind), *shared)) for kind, (applies, shared) in enumerate(kinds)]
+    rows = searches.unionByName(stored, allowMissingColumns=True).withColumn("scope", F.explode(F.array(*scopes)))
+    candidate = F.when(F.col("is_stored"), F.struct("day", "row", *PAIR))
+    ordered = OrderedRows.of(rows.dropna(subset="scope"), ["day", "is_stored", "row"], group=["key", "scope"])
+    flanked = ordered.max_before("before", candidate).min_after("after", candidate).rows.where(~F.col("is_stored"))
     return flanked.withColumn("match", F.explode(F.array("before", "after"))).dropna(subset="match")
 
 
@@ -125,10 +138,8 @@ def _compared(pairs: DataFrame) -> DataFrame:
     days_apart = F.abs(F.nullif("day", F.lit(_NO_DAY)) - F.nullif("match.day", F.lit(_NO_DAY)))
     date_level = F.coalesce(sum((days_apart > limit).cast("int") for limit in _DAY_LIMITS), F.lit(len(_DAY_LIMITS)))
     return pairs.select(
-        *_ORIGIN,
-        "name",
-        F.col("match.item_id").alias("stored_id"),
-        F.col("match.name").alias("stored_name"),
+        "row",
+        F.col("match.row").alias("stored_id"),
         days_apart.alias("days_apart"),
         "name_level",
         F.when(F.col("department_id") == F.col("match.department_id"), 0).otherwise(1).alias("department_level"),

@@ -7,12 +7,15 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from hirelake.operators.hire_counts import quarter_counts_by_year
+from hirelake.plans.models import forecast
 from hirelake.plans.models.forecast import forecast_quarterly_hires
 from hirelake.plans.models.missing_keys import predict_missing_department, suggest_missing_job
 from hirelake.plans.models.peer_groups import cluster_departments_by_job_mix
 from hirelake.plans.models.people import link_people_across_feeds
 from hirelake.plans.models.suspicious import score_suspicious_hires
 from hirelake.schemas import HIRES, KEYED_TABLES
+from hirelake.sources.warehouse import read_table
 from tests.odd_data import START
 from tests.support import assert_same_rows, many_partitions, sql_rows, tuples, write_tables
 
@@ -88,6 +91,16 @@ def test_the_forecast_does_not_see_its_own_year(spark, sample, sample_rows, tmp_
     assert_same_rows(*[tuples(forecast_quarterly_hires(spark, place).drop("actual")) for place in (blind, sample)])
 
 
+def test_years_long_past_still_count_in_the_forecast(spark, tmp_path):
+    years = [(year, 1) for year in range(2010, 2022)] + [(year, 2) for year in range(2010, 2015)]
+    days = [(f"{year}-{month:02d}-01", department) for year, department in years for month in range(1, 13)] * 100
+    hires = [(id, "", day, department, 1) for id, (day, department) in enumerate(days)]
+    location = write_tables(tmp_path, hired_employees=hires)
+    series = quarter_counts_by_year(read_table(spark, location, HIRES), ["department_id"])
+    expected = dict(tuples(forecast._expected_hires(series, 2022)))
+    assert expected.keys() == {1, 2} and sum(expected[2]) < 50 and 1100 < sum(expected[1]) < 1300
+
+
 def test_one_huge_intake_is_not_forecast_to_recur(spark, sample_rows, tmp_path):
     write_tables(tmp_path, **sample_rows)
     location = write_tables(tmp_path, hired_employees=[(10**6 + id, "", "2021-06-15", 11, 701) for id in range(17_000)])
@@ -148,6 +161,7 @@ def test_planted_people_are_linked_and_namesakes_are_not(spark, sample, sample_r
         lambda name: name[:-2] + name[-1],
         lambda name: name[:2] + "c" + name[3:],
         lambda name: "A" + name[1:],
+        lambda name: name[:-3] + name[-2] + name[-3] + name[-1],
         lambda name: ", ".join(reversed(name.upper().split())),
         lambda name: name.lower().translate(cyrillic),
     ]
@@ -182,6 +196,26 @@ def test_the_bearer_of_a_very_common_name_is_found_in_every_feed(spark, tmp_path
     assert_same_rows(links, [(feed, 500) for feed in ("uploads", "folder_files", "hire_batches", "create_requests")])
 
 
+def test_hires_that_no_loader_would_take_and_other_spellings_are_linked(spark, tmp_path):
+    pick = random.Random(2)
+    names = ["Maria Gonzalez", "Nikos Papas", "Thanos Christou"]
+    names += [" ".join("".join(pick.choices("abcdefghik", k=7)) for _ in range(2)) for _ in range(3000)]
+    stored = [(id, name, str(START.date() + timedelta(id % 900)), id % 40, id % 37) for id, name in enumerate(names)]
+    lines = [",".join(map(str, hire)) for hire in stored]
+    respelled = ["Maria Gonzlaez", "Νίκος Παπάς", "ΧΡΉΣΤΟΥ, ΘΆΝΟΣ"]
+    location = write_tables(
+        tmp_path,
+        hired_employees=stored,
+        uploads=[(1, START, f"{HIRES}.csv", "\n".join(lines[3:])), (2, START, f"{HIRES}.csv", f"id\n{lines[7]}\nshort")],
+        hire_batches=[(1, id, None, name, *stored[id][2:]) for id, name in enumerate(respelled)],
+        create_requests=[(1, START, "hired_employee", None, *stored[8][1:])],
+    )
+    links = tuples(link_people_across_feeds(spark, location).select("source", "item_id", "position", "stored_id"))
+    expected = [("uploads", 1, line_no, line_no + 2) for line_no in range(1, 3001)]
+    expected += [("uploads", 2, 2, 7), ("create_requests", 1, 1, 8), *[("hire_batches", 1, id, id) for id in range(3)]]
+    assert_same_rows(links, expected)
+
+
 def test_planted_faults_rank_near_the_top_with_their_reason(spark, sample_rows, tmp_path):
     usual = ("Ana Lima", "2022-11-08T10:00:00Z", 11, 701)
     planted = {
@@ -204,6 +238,8 @@ def test_planted_faults_rank_near_the_top_with_their_reason(spark, sample_rows,
     assert list(scores) == sorted(scores, reverse=True)
     ordinary, *faulty = sorted((row for row in ranked if row[2] >= first_id), key=lambda row: row[2])
     assert [row[3] for row in faulty] == list(planted)[1:]
+    # Three faults are the only ones of their kind; unknown jobs and rare pairs are not.
+    assert max(row[0] for row in faulty[:3]) < 0.005 * len(ranks)
     assert max(row[0] for row in faulty) < 0.25 * len(ranks) and ordinary[0] > 0.5 * len(ranks)
 
 
