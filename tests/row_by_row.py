@@ -69,7 +69,7 @@ def apply_uploads(tables, uploads):
     return report
 
 
-def _write_until_fault(table, is_hires, records):
+def write_until_fault(table, is_hires, records):
     for fields in records:
         id = number(fields[0], loose=is_hires)
         if len(fields) != 5 if is_hires else len(fields) < 2:
@@ -86,7 +86,7 @@ def apply_folder_files(tables, files):
     for file_id, _, file_name, content in sorted(files, key=lambda file: (file[1], file[2], file[0])):
         if target := target_of(file_name):
             size = len(tables[target])
-            rule = _write_until_fault(tables[target], target == HIRES, records_of(content))
+            rule = write_until_fault(tables[target], target == HIRES, records_of(content))
             written = len(tables[target]) - size
             report.append((file_id, target, "stopped" if rule else "loaded", rule, rule and written + 1, written))
         else:
