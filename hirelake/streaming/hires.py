@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators.hire_counts import above_mean, count_hires, hired_in, name_department_totals
+from hirelake.operators.hire_counts import above_mean, add_up, count_hires, hired_in, name_department_totals
+from hirelake.operators.keys import union_all
 from hirelake.schemas import DEPARTMENTS, HIRES, REPORT_YEAR
+from hirelake.scratch import staged
 from hirelake.sources.warehouse import open_for_writing
-from hirelake.streaming.runner import CATCH_UP, Pace, follow, run
+from hirelake.streaming.runner import CATCH_UP, Pace, follow, follow_commits, run
 
 
 def stream_departments_above_mean(
@@ -15,14 +17,26 @@ def stream_departments_above_mean(
 ) -> DataFrame:
     """Keep the list of departments above the year's mean current as hires arrive and the mean moves.
 
-    The state is one count per department. The list is made anew from it, so one that falls back drops out.
+    Hires arrive as files in the plain table and as the commits of loaders, and either starts a micro-batch. The state
+    is one count per department, stored with a note of the files and loads that it covers. A batch counts only what is
+    new to it, or everything after stored hires were corrected. The list is made anew from the counts, so a department
+    that falls back drops out.
     """
     warehouse = open_for_writing(spark, location, output)
-    table = f"live_departments_above_mean_{year}"
-
-    def publish(totals: DataFrame) -> None:
-        warehouse.commit(replace={table: above_mean(name_department_totals(totals, warehouse.read(DEPARTMENTS)))})
-
-    totals = count_hires(hired_in(follow(warehouse, HIRES, pace), year), "department_id", name="total_hired")
-    run(warehouse, table, totals, publish, pace, output_mode="complete")
+    counts, table = f"live_department_hires_{year}", f"live_departments_above_mean_{year}"
+
+    def catch_up(_: DataFrame) -> None:
+        hires, departments = warehouse.changes(HIRES, seen_by=counts), warehouse.changes(DEPARTMENTS, seen_by=table)
+        if not (hires or departments):
+            return
+        parts = [count_hires(hired_in(hires.rows, year), "department_id", name="total_hired")] if hires else []
+        if not hires or hires.only_added:
+            parts.append(warehouse.read(counts))
+        totals = staged(add_up(union_all(parts), ["department_id"], ["total_hired"]))
+        listed = above_mean(name_department_totals(totals, warehouse.read(DEPARTMENTS)))
+        seen = {name: note for changes in (hires, departments) if changes for name, note in changes.seen.items()}
+        warehouse.commit(replace={counts: totals, table: listed}, notes=seen)
+
+    landing = hired_in(follow(warehouse, HIRES, pace), year).select("department_id")
+    run(warehouse, table, landing.unionByName(follow_commits(warehouse), allowMissingColumns=True), catch_up, pace)
     return warehouse.read(table)

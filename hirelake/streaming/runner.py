@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirelake.schemas import SCHEMAS, no_rows
 from hirelake.scratch import short_lived_stages, staged
 from hirelake.sources.storage import escape_glob
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import ConcurrentWriteError, Warehouse
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,12 @@ def follow(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
     return reader.parquet(f"{escape_glob(parent)}/{{{name}}}")
 
 
+def follow_commits(warehouse: Warehouse) -> DataFrame:
+    """A row for every commit, whoever makes it, so that a stream wakes up when a loader has changed a table."""
+    commits = warehouse.spark.readStream.text(f"{escape_glob(warehouse.location)}/commits/*.json")
+    return commits.select(F.lit(True).alias("is_commit"))
+
+
 def run(
     warehouse: Warehouse,
     table: str,
@@ -85,8 +93,14 @@ def _run(
     output_mode: str,
 ) -> None:
     def on_batch(batch: DataFrame, number: int) -> None:
+        """Each batch starts from the latest commit, and is worked out again if a loader commits meanwhile."""
         with short_lived_stages():
-            apply(staged(batch, warehouse.spark), number)
+            rows = staged(batch, warehouse.spark)
+            while True:
+                warehouse.reopen()
+                with suppress(ConcurrentWriteError):
+                    apply(rows, number)
+                    return
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)

@@ -5,7 +5,10 @@ from time import monotonic, sleep
 
 import pytest
 
-from hirelake.plans.ingest.uploads import UPLOAD_STATUS
+from hirelake.plans.ingest.batches import hires_upsert
+from hirelake.plans.ingest.folders import ingest_folder_archive
+from hirelake.plans.ingest.uploads import UPLOAD_STATUS, ingest_upload_archive
+from hirelake.plans.reports.above_mean import departments_above_mean
 from hirelake.schemas import HIRES
 from hirelake.sources.warehouse import Warehouse, read_table
 from hirelake.sql_specs import sql_spec
@@ -67,21 +70,40 @@ def test_a_department_that_falls_back_leaves_the_list(spark, output):
     assert tuples(stream_departments_above_mean(spark, output, output)) == [(2, "Sales", 4, 3.0)]
 
 
+def test_the_list_follows_what_loaders_add_and_correct(spark, output):
+    def hires(*pairs):
+        return "\n".join(f"{id},Ana,2021-01-01,{department},1" for id, department in pairs)
+
+    write_tables(
+        output,
+        folder_files=[(1, "a", "departments.csv", "1,A\n2,B"), (2, "a", f"{HIRES}.csv", hires((1, 1), (2, 1), (3, 2)))],
+        uploads=[(1, START, f"{HIRES}.csv", hires((0, 2), (0, 2)))],
+        hire_batches=[(1, id, id, "Ana", "2021-01-01", 1, 1) for id in (3, 4)],
+    )
+    steps = {ingest_folder_archive: (1, "A", 2), ingest_upload_archive: (2, "B", 3), hires_upsert: (1, "A", 4)}
+    for load, leader in steps.items():
+        load(spark, output, output)
+        streamed = tuples(stream_departments_above_mean(spark, output, output).drop("mean_hired"))
+        assert streamed == tuples(departments_above_mean(spark, output)) == [leader]
+
+
 @pytest.mark.parametrize("job", [stream_upload_ingest, stream_missing_value_monitor, stream_lookups_after_create])
 def test_a_feed_that_has_not_started_gives_an_empty_table(spark, tmp_path, job):
     assert tuples(job(spark, str(tmp_path))) == []
 
 
-def test_a_running_stream_takes_up_files_as_they_land(spark, output):
+def test_a_running_stream_takes_up_files_as_they_land_and_survives_a_load(spark, output):
     def lookups_counted():
         warehouse = Warehouse(spark, output)
         return warehouse.has(LOOKUP_MISSES) and sum(row.lookups for row in warehouse.read(LOOKUP_MISSES).collect())
 
-    write_tables(output, jobs=[(1, "Clerk")])
+    write_tables(output, jobs=[(1, "Clerk")], uploads=[(1, START, "jobs.csv", "3,Cook")])
     with ThreadPoolExecutor() as pool:
         running = pool.submit(stream_lookup_misses, spark, output, output, Pace(every="200 milliseconds"))
         try:
-            for count in (1, 2):
+            for count in (1, 2, 3):
+                if count == 3:
+                    ingest_upload_archive(spark, output, output)
                 write_tables(output, lookup_requests=[(count, START, None, None, count)])
                 deadline = monotonic() + 120
                 while lookups_counted() != count:
@@ -91,4 +113,4 @@ def test_a_running_stream_takes_up_files_as_they_land(spark, output):
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert tuples(running.result()) == [(START.date(), "jobs", 2, 1)]
+    assert tuples(running.result()) == [(START.date(), "jobs", 3, 1)]
