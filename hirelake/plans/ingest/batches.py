@@ -15,6 +15,13 @@ from hirelake.sources.warehouse import Warehouse, open_for_writing
 APPLIED_BATCHES = "applied_batches"
 BATCH_OUTCOMES = "batch_outcomes"
 
+# Noted once a report refresh has taken in batches itself, which numbers their rows by another rule.
+REFRESHED_BATCHES = "batches taken in by a refresh"
+
+
+class MixedLoadersError(RuntimeError):
+    """Batches are already in by another loader's rules, so their rows have no outcome. Nothing was written."""
+
 
 def insert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Insert the batches that are not in yet, as if row by row, and return every row's ``outcome`` so far.
@@ -22,6 +29,10 @@ def insert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     A row without an id is ``generated`` one, a row whose id is taken by then is ``skipped``, and any
     other is ``inserted``.
     """
+    if warehouse.note(REFRESHED_BATCHES):
+        raise MixedLoadersError(
+            f"gold_incremental_refresh loads the batches at {warehouse.location}; to use both jobs, insert first"
+        )
     pending = not_in_ledger(batches, warehouse, APPLIED_BATCHES, "batch_id")
     rows = staged(with_missing_ids_generated(pending, warehouse.largest_id(HIRES)))
     new = staged(first_new_rows(rows, warehouse.read(HIRES), BATCH_ORDER))

@@ -16,7 +16,7 @@ from hirelake.operators import hire_counts
 from hirelake.operators.hire_counts import NAMES, PAIR, QUARTER_COLUMNS, add_up, quarter_counts, with_names, year_total
 from hirelake.operators.inserts import BATCH_ORDER, first_new_rows, with_consecutive_ids
 from hirelake.operators.keys import largest_id
-from hirelake.plans.ingest.batches import APPLIED_BATCHES
+from hirelake.plans.ingest.batches import APPLIED_BATCHES, REFRESHED_BATCHES
 from hirelake.plans.reports.quarterly import quarterly_report
 from hirelake.schemas import DEPARTMENTS, HIRE_BATCHES, HIRE_COLUMNS, HIRES, JOBS, REPORT_YEAR
 from hirelake.scratch import staged
@@ -31,27 +31,34 @@ class GoldTables:
     """The names of one year's gold tables."""
 
     counts: str
+    added: str
     by_quarter: str
     above_mean: str
 
     @classmethod
     def of(cls, year: int) -> GoldTables:
         """The names for ``year``."""
-        return cls(f"quarter_counts_{year}", f"hires_by_quarter_{year}", f"departments_above_mean_{year}")
+        names = ("quarter_counts", "added_quarter_counts", "hires_by_quarter", "departments_above_mean")
+        return cls(*(f"{name}_{year}" for name in names))
 
 
 def refresh_gold(warehouse: Warehouse, year: int, source: str = HIRES) -> GoldTables:
     """Bring a year's gold tables up to date with the hires in ``source`` and with the dimensions.
 
-    The counts are committed with a note of the loads they cover, so no load is ever counted twice.
+    The counts are committed with a note of the loads they cover, so no load is ever counted twice, and with
+    what they have just gained, so that this can be reported even after a stop.
     """
     gold = GoldTables.of(year)
     changes = warehouse.changes(source, seen_by=gold.counts)
     if changes is not None:
         counts = quarter_counts(changes.rows, year)
+        tables = {gold.counts: counts}
         if changes.only_added:
-            counts = add_up(counts.unionByName(warehouse.read(gold.counts)), PAIR)
-        warehouse.commit(replace={gold.counts: counts}, notes=changes.seen)
+            added = staged(counts)
+            tables = {gold.counts: add_up(added.unionByName(warehouse.read(gold.counts)), PAIR), gold.added: added}
+        elif warehouse.has(gold.added):
+            tables[gold.added] = counts.limit(0)
+        warehouse.commit(replace=tables, notes=changes.seen)
 
     counts, departments, jobs = map(warehouse.read, (gold.counts, DEPARTMENTS, JOBS))
     totals = counts.groupBy("department_id").agg(F.sum(year_total()).alias("total_hired"))
@@ -66,28 +73,34 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Add the new hires in ``hire_batches`` to the stored quarterly report, and return the rows that changed.
 
-    ``added`` is the number of new hires in a row. The stored hires are counted only for the first report.
+    ``added`` is the number of hires that a row gained in the latest refresh that found any new load, be it another
+    loader's. A run that is started again thus returns the same. Stored hires are counted only for the first report.
     """
-    warehouse = open_for_writing(spark, location, output)
-    refresh_gold(warehouse, year)
-    new_hires = _append_new_hires(warehouse)
+    warehouse, gold = open_for_writing(spark, location, output), GoldTables.of(year)
+    if (changes := warehouse.changes(HIRES, seen_by=gold.counts)) and not changes.only_added:
+        refresh_gold(warehouse, year)
+    _append_new_hires(warehouse)
     report = warehouse.read(refresh_gold(warehouse, year).by_quarter)
 
-    added = quarterly_report(quarter_counts(new_hires, year), warehouse.read(DEPARTMENTS), warehouse.read(JOBS))
+    gained = warehouse.read(gold.added) if warehouse.has(gold.added) else warehouse.read(gold.counts).limit(0)
+    added = quarterly_report(gained, warehouse.read(DEPARTMENTS), warehouse.read(JOBS))
     # Names are joined as a struct, in which null equals null.
     added = added.select(F.struct(*NAMES).alias("names"), year_total().alias("added"))
     return report.join(added, F.struct(*NAMES) == F.col("names")).select(*NAMES, *QUARTER_COLUMNS, "added")
 
 
-def _append_new_hires(warehouse: Warehouse) -> DataFrame:
+def _append_new_hires(warehouse: Warehouse) -> None:
     """Store the first row of every free id and all rows without one. Those are numbered last, so none clashes."""
     stored = warehouse.read(HIRES)
     rows = staged(not_in_ledger(warehouse.read(HIRE_BATCHES), warehouse, APPLIED_BATCHES, "batch_id"))
+    if rows.isEmpty():
+        return
     has_id = F.col("id").isNotNull()
     last_id = max(warehouse.largest_id(HIRES) or 0, largest_id(rows) or 0)
     numbered = with_consecutive_ids(rows.where(~has_id), BATCH_ORDER, last_id)
     hires = first_new_rows(rows.where(has_id), stored, BATCH_ORDER).unionByName(numbered).select(*HIRE_COLUMNS)
-    return warehouse.commit(append={HIRES: hires, APPLIED_BATCHES: rows.select("batch_id").distinct()})[HIRES]
+    batches = rows.select("batch_id").distinct()
+    warehouse.commit(append={HIRES: hires, APPLIED_BATCHES: batches}, notes={REFRESHED_BATCHES: True})
 
 
 def hires_by_quarter_all_years(

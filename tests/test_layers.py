@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from hirelake.operators.missing import require_nothing_missing
-from hirelake.plans.ingest.batches import hires_upsert
+from hirelake.plans.ingest.batches import MixedLoadersError, bulk_insert_hires, hires_upsert
 from hirelake.plans.ingest.dimensions import dimension_upsert_latest
 from hirelake.plans.layers import gold, silver
 from hirelake.plans.layers.flow import bronze_silver_gold
@@ -40,13 +40,30 @@ def test_the_flow_takes_up_later_uploads(spark, odd, odd_rows, tmp_path):
     assert_same_rows(tuples(reports), sql_rows(odd, sql_spec("bronze_silver_gold")))
 
 
-def test_a_refresh_counts_no_batch_twice(spark, odd, output):
-    gold.refresh_gold(Warehouse(spark, odd).branch(output), 2021)
-    assert gold.gold_incremental_refresh(spark, odd, output).count() > 0
-    assert gold.gold_incremental_refresh(spark, odd, output).count() == 0
+@pytest.mark.parametrize("version", [2, 3, 4, 5, 6])
+def test_a_refresh_that_stopped_after_any_commit_counts_each_batch_once_and_reports_it(spark, odd, output, version):
+    with stopped_at_commit(version, published=True):
+        gold.gold_incremental_refresh(spark, odd, output)
+    changed = tuples(gold.gold_incremental_refresh(spark, odd, output))
+    assert_same_rows(changed, sql_rows(odd, sql_spec("gold_incremental_refresh")))
     assert_same_rows(tuples(read_table(spark, output, REPORT)), tuples(hires_by_quarter(spark, output)))
 
 
+def test_a_refresh_after_a_bulk_insert_reports_that_insert(spark, odd, output):
+    gold.refresh_gold(Warehouse(spark, odd).branch(output), 2021)
+    assert_same_rows(tuples(bulk_insert_hires(spark, odd, output)), sql_rows(odd, sql_spec("bulk_insert_hires")))
+    hires = read_table(spark, output, HIRES).count()
+    added = sum(row[-1] for row in tuples(gold.gold_incremental_refresh(spark, odd, output)))
+    before, after = (sum(sum(row[2:]) for row in tuples(hires_by_quarter(spark, place))) for place in (odd, output))
+    assert added == after - before > 0 and read_table(spark, output, HIRES).count() == hires
+
+
+def test_a_bulk_insert_after_a_refresh_took_the_batches_is_refused(spark, odd, output):
+    gold.gold_incremental_refresh(spark, odd, output)
+    with pytest.raises(MixedLoadersError):
+        bulk_insert_hires(spark, odd, output)
+
+
 def test_a_refresh_is_offered_only_the_new_loads(spark, odd, output):
     warehouse = Warehouse(spark, odd).branch(output)
     counts = gold.refresh_gold(warehouse, 2021).counts
@@ -61,8 +78,13 @@ def test_a_refresh_notices_files_that_land_in_the_plain_table(spark, tmp_path):
     location = write_tables(tmp_path, jobs=[(1, "Clerk")])
     for id in (1, 2):
         write_tables(location, hired_employees=[(id, "Ana", "2021-01-01", 1, 1)])
+        changes = Warehouse(spark, location).changes(HIRES, seen_by=gold.GoldTables.of(2021).counts)
+        assert (changes.only_added, tuples(changes.rows.select("id"))) == (id > 1, [(id,)])
         gold.refresh_gold(Warehouse(spark, location), 2021)
         assert tuples(read_table(spark, location, REPORT)) == [(None, "Clerk", id, 0, 0, 0)]
+    Path(location, "hired_employees.parquet", "part-0.parquet").unlink()
+    gold.refresh_gold(Warehouse(spark, location), 2021)
+    assert tuples(read_table(spark, location, REPORT)) == [(None, "Clerk", 1, 0, 0, 0)]
 
 
 @pytest.mark.parametrize("change", [hires_upsert, dimension_upsert_latest])

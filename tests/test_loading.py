@@ -1,21 +1,26 @@
 """The loaders leave the tables as row-by-row loading would, and survive being stopped. All files are made up."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from hirelake.plans.ingest import batches, dimensions, folders, uploads
 from hirelake.plans.ingest.all_feeds import load_all_feeds
 from hirelake.plans.ingest.quarantine import QUARANTINED_LINES, quarantine_inbox
-from hirelake.plans.ingest.requests import create_records
+from hirelake.plans.ingest.requests import bulk_insert_dimensions, create_records
 from hirelake.plans.lookups.tables import table_scan
 from hirelake.plans.quality.duplicates import dedupe_reloaded_hires
 from hirelake.schemas import HIRE_COLUMNS, HIRES
-from hirelake.sources.warehouse import read_table
+from hirelake.sources.uploads import Inbox
+from hirelake.sources.warehouse import Warehouse, open_for_writing, read_table
+from hirelake.sql_specs import sql_spec
 from tests import row_by_row
 from tests.support import (
     assert_same_rows,
     assert_tables_hold,
     many_partitions,
+    sql_rows,
     stopped_at_commit,
     tuples,
     write_files,
@@ -63,11 +68,39 @@ def test_drop_folders_are_loaded_as_far_as_they_are_good(spark, tmp_path, locati
     drops = write_files(tmp_path / "drops", {f"{at:02d}/{name}": text for at, (name, text, *_) in enumerate(CASES)})
     for _ in range(2):
         status = folders.ingest_drop_folders(spark, location, [f"{drops}/*"], output=location)
-        assert tuples(status.orderBy("folder").drop("folder", "file_name", "target")) == [case[3] for case in CASES]
+        outcomes = status.orderBy("folder").select("status", "rule", "record_no", "rows_written")
+        assert tuples(outcomes) == [case[3] for case in CASES]
     assert (61, "VP, Sales") in stored(spark, location, "jobs")
     assert stored(spark, location, HIRES) == [(70, "A", "2021-01-01", 1, 1), (71, "B", "2021-01-01", None, 2)]
 
 
+@pytest.mark.parametrize("whole_file_limit", [16, 10**6])
+def test_a_name_never_makes_a_file_count_as_compressed(spark, tmp_path, location, whole_file_limit):
+    names = ["1_jobs.csv", "2_jobs.csv.gz", "3_jobs.csv.bz2"]
+    inbox = Inbox(spark, write_files(tmp_path / "inbox", dict.fromkeys(names, "7,Cook\r\n" * 9)), whole_file_limit)
+    status = uploads.load_uploads(open_for_writing(spark, location, None), inbox.lines()).status
+    expected = [(1, "loaded", 1), (2, "skipped", 0), (3, "skipped", 0)]
+    assert sorted(tuples(status.select("upload_id", "status", "rows_written"))) == expected
+
+
+def test_a_mended_file_is_loaded_and_a_finished_one_is_not_opened(spark, tmp_path, location):
+    drops = write_files(tmp_path / "drops", {"a/jobs.csv": "2,A", "b/jobs.csv": "x,B\n4,C"})
+    folders.ingest_drop_folders(spark, location, [f"{drops}/*"], output=location)
+    write_files(drops, {"b/jobs.csv": "3,B\n4,C"})
+    listed = folders.folder_reader(spark, [f"{drops}/*"])
+    os.remove(f"{drops}/a/jobs.csv")
+    status = folders.load_folder_files(Warehouse(spark, location), listed)
+    assert tuples(status.orderBy("file").select("status", "rows_written")) == [("loaded", 1), ("loaded", 2)]
+    assert stored(spark, location, "jobs") == [(1, "Old"), (2, "A"), (3, "B"), (4, "C")]
+
+
+@pytest.mark.parametrize("job", [uploads.append_generated_ids, folders.keep_until_first_error, bulk_insert_dimensions])
+def test_a_run_that_stopped_after_its_commit_still_reports_everything(spark, odd, output, job):
+    with stopped_at_commit(2, published=True):
+        job(spark, odd, output)
+    assert_same_rows(tuples(job(spark, odd, output)), sql_rows(odd, sql_spec(job.__name__)))
+
+
 def test_stopped_drop_folders_can_be_resumed(spark, tmp_path, location):
     drops = write_files(tmp_path / "drops", {"a/jobs.csv": "2,A\n1,Clash\n3,B\n4,C", "b/jobs.csv": "4,D"})
     recovered = folders.resume_drop_folders(spark, location, [f"{drops}/*"], output=location)
