@@ -34,7 +34,7 @@ _SPARE_NODES = 16
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """The nodes ``(dimensions, shard, node, vec_ids, vector, neighbours)`` of so many shards. Equal vectors share one."""
+    """Nodes ``(dimensions, shard, node, vec_ids, vector, neighbours)``. Equal vectors in a shard share one."""
 
     nodes: DataFrame
     shards: int
@@ -143,8 +143,8 @@ def _nearest(shard: pa.Table, block: pa.Table, k: int, beam: int) -> tuple[np.nd
     query_ids, queries = query_ids[distinct], queries[distinct]
     wanted = k + _SPARE_NODES
     found = pruned_graph.search(graph, _unit(vectors), _unit(queries), max(beam, wanted))[:, :wanted]
-    norms, query_norms = _norms(vectors), _norms(queries)
-    scores = np.column_stack([(vectors[nodes] * queries).sum(axis=1) / (norms[nodes] * query_norms) for nodes in found.T])
+    products = np.column_stack([(vectors[nodes] * queries).sum(axis=1) for nodes in found.T])
+    scores = products / (_norms(vectors)[found] * _norms(queries)[:, None])
 
     # Of the ids that share a vector only the smallest can win, and one of them may be the query's own.
     id_counts, ids = from_lists(shard["vec_ids"])

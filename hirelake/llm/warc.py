@@ -80,7 +80,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """The response and revisit records of a folder's ``*.warc.gz`` files, with the columns of ``RECORD``.
 
     Files are streamed, one record at a time. A revisit has no payload and no size until it is resolved. Without
-    ``payloads`` that column stays null.
+    ``payloads`` that column is left out.
     """
 
     def read(listings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,23 +96,29 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, RECORD)
 
-    return list_files(spark, folder, "*.warc.gz").mapInArrow(read, from_arrow_schema(RECORD))
+    records = list_files(spark, folder, "*.warc.gz").mapInArrow(read, from_arrow_schema(RECORD))
+    return records if payloads else records.drop("payload")
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the payload, the size and, as ``refers_to``, the page id of its response.
+    """Give each revisit the size, any payload and, as ``refers_to``, the page id of its response.
 
     That is the response with the same digest and the record id that the revisit names or, if it names none, the
-    largest page id. A revisit whose response is missing keeps its nulls. ``records`` is read three times.
+    largest page id. A revisit whose response is missing keeps its nulls. ``records`` is read several times, so hand
+    in a staged frame. The result can go straight to ``write_archives``, which merges several crawls into one.
     """
     responses = records.where(F.col("record_type") == "response")
     revisits = records.where(F.col("record_type") == "revisit").drop("payload", "payload_bytes")
-    offered = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload").alias("original")
-    offers = responses.select("payload_digest", F.explode(F.array("record_id", F.lit(""))).alias("named"), offered)
-    originals = offers.groupBy("payload_digest", "named").agg(F.max("original").alias("original"))
+    offered = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", F.col("record_id").alias("source"))
+    offers = responses.withColumn("named", F.explode(F.array("record_id", F.lit(""))))
+    originals = offers.groupBy("payload_digest", "named").agg(F.max(offered).alias("original"))
     asked = revisits.withColumn("named", F.coalesce("refers_to_record", F.lit("")))
     resolved = join_summary(asked, originals, ["payload_digest", "named"], "left")
-    return responses.unionByName(resolved.select(*revisits.columns, "original.*"), allowMissingColumns=True)
+    resolved = resolved.select(*revisits.columns, "original.*")
+    if "payload" in records.columns:
+        payloads = responses.groupBy(F.col("record_id").alias("source")).agg(F.first("payload").alias("payload"))
+        resolved = join_summary(resolved, payloads, ["source"], "left")
+    return responses.unionByName(resolved.drop("source"), allowMissingColumns=True)
 
 
 def _content(payload: Column) -> Column:
@@ -124,8 +130,9 @@ def _content(payload: Column) -> Column:
 def _originals_of_revisits(headers: DataFrame, min_payload_bytes: int) -> DataFrame:
     """``(page_id, content, original)``, once for each page that becomes a revisit."""
     headers = settled(headers).where(F.col("page_id").isNotNull() & (F.col("content.size") >= min_payload_bytes))
-    groups = headers.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.min("page_id"))
-    shared = groups.where(F.col("min(page_id)") < F.col("original.page_id")).select("content", "original")
+    is_shared = (F.min("page_id") < F.max("page_id")).alias("is_shared")
+    groups = headers.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), is_shared)
+    shared = groups.where("is_shared").select("content", "original")
     pages = join_summary(headers.drop("url"), shared, ["content"])
     return pages.where(F.col("page_id") != F.col("original.page_id")).distinct()
 

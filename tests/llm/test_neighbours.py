@@ -48,7 +48,8 @@ def test_pruning_keeps_other_directions_and_relaxing_keeps_more():
     vectors = np.column_stack([np.cos(angles), np.sin(angles)]).astype(np.float32)
 
     def neighbours(alpha):
-        return set(pruned_graph.robust_prune(vectors, np.array([0]), np.array([[4, 3, 2, 1, 1, -1]]), 4, alpha)[0]) - {0}
+        candidates = np.array([[4, 3, 2, 1, 1, -1]])
+        return set(pruned_graph.robust_prune(vectors, np.array([0]), candidates, 4, alpha)[0]) - {0}
 
     assert neighbours(1.0) == {1, 3}
     assert neighbours(1.3) == {1, 3, 4}

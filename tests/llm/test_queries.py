@@ -43,7 +43,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     # The insult is made up for the test. The first of the three copies is toxic, so the second has to stay.
     toxic = {200 + n: f"{prose(rng, 30)} glorp {prose(rng, 30)}" for n in range(20)} | {300: f"{copied} you glorp"}
     texts |= toxic | {301: copied, 302: f"{copied} more", 400: f"{prose(rng, 50)} {item}", None: prose(rng, 9)}
-    rows = [(doc_id, text, rng.choice(["en", None]), rng.choice(["src1", None]), None) for doc_id, text in texts.items()]
+    rows = [(*document, rng.choice(["en", None]), rng.choice(["src1", None]), None) for document in texts.items()]
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in texts]
     folder = write_corpus(spark, tmp_path, documents=[*rows, rows[20]], labels=labels, benchmark=[(1, item)])
 

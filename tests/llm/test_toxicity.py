@@ -54,7 +54,7 @@ def test_the_trie_finds_what_measuring_every_term_finds(terms, others):
     slips = [slip for term in terms for slip in (term[1:], f"b{term}a", term[:3] + "漢" + term[4:], term[::-1])]
     searched = [*terms, *slips, *others, "a" * 200]
     for word, *found in zip(searched, *FuzzyTrie(terms).match(pa.array(searched))):
-        near = [(distance(word, term), n) for n, term in enumerate(terms) if distance(word, term) <= allowed_edits(term)]
+        near = [(edits, n) for n, term in enumerate(terms) if (edits := distance(word, term)) <= allowed_edits(term)]
         assert tuple(found) == min(near, default=(-1, -1))[::-1]
 
 

@@ -88,6 +88,14 @@ def test_a_revisit_resolves_by_digest_alone_or_stays_open(spark, tmp_path):
     assert_same_rows(tuples(revisits.select("page_id", "refers_to")), [(1, 9), (4, 9), (2, None)])
 
 
+def test_two_crawls_merge_into_one_with_fresh_headers(spark, tmp_path):
+    crawls = [round_trip(spark, tmp_path / str(n), [(n, "u", "same"), (n + 1, "v", "same")]) for n in (1, 5)]
+    write_archives(crawls[0].unionByName(crawls[1]), str(tmp_path / "merged"), date="2030-01-01T00:00:00Z")
+    merged = resolve_revisits(read_records(spark, str(tmp_path / "merged"), payloads=False))
+    expected = [(page_id, None if page_id == 6 else 6, 4, "2030-01-01T00:00:00Z") for page_id in (1, 2, 5, 6)]
+    assert_same_rows(tuples(merged.select("page_id", "refers_to", "payload_bytes", "date")), expected)
+
+
 def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
     assert tuples(round_trip(spark, tmp_path / "none", [])) == []
     with pytest.raises(FileExistsError):
