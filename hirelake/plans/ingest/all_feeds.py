@@ -12,10 +12,12 @@ from hirelake.plans.ingest.folders import archive_reader, load_folder_files
 from hirelake.plans.ingest.requests import apply_create_requests
 from hirelake.plans.ingest.uploads import load_uploads, upload_lines
 from hirelake.schemas import CREATE_REQUESTS, FOLDER_FILES, HIRE_BATCHES, HIRES, UPLOADS
+from hirelake.scratch import short_lived_stages
 from hirelake.sources.requests import requested_table
 from hirelake.sources.warehouse import open_for_writing
 
 
+@short_lived_stages()
 def load_all_feeds(
     spark: SparkSession, location: str, output: str | None = None, max_lines: int | None = MAX_LINES
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.inserts import BATCH_ORDER, first_new_rows, strict_batch_verdicts, with_missing_ids_generated
 from hirelake.operators.keys import among, last_per_key, taken_ids
 from hirelake.schemas import HIRE_BATCHES, HIRE_COLUMNS, HIRE_VALUES, HIRES
-from hirelake.scratch import staged
+from hirelake.scratch import short_lived_stages, staged
 from hirelake.sources.keyed import not_in_ledger
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
@@ -23,6 +23,7 @@ class MixedLoadersError(RuntimeError):
     """Batches are already in by another loader's rules, so their rows have no outcome. Nothing was written."""
 
 
+@short_lived_stages()
 def insert_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Insert the batches that are not in yet, as if row by row, and return every row's ``outcome`` so far.
 

@@ -11,7 +11,7 @@ from hirelake.operators.folder_rules import TYPED_COLUMNS, outcomes, stops, type
 from hirelake.operators.inserts import first_new_rows
 from hirelake.operators.keys import last_per_key
 from hirelake.schemas import FOLDER_FILES, HIRE_COLUMNS, HIRES, KEYED_TABLES, RECORD_KEY
-from hirelake.scratch import staged
+from hirelake.scratch import short_lived_stages, staged
 from hirelake.sources.csv_files import CsvFiles
 from hirelake.sources.drop_folders import Pick, archived_records, every_file, folder_records
 from hirelake.sources.keyed import by_table, not_in_ledger, stored_keys
@@ -46,6 +46,7 @@ def folder_reader(spark: SparkSession, folders: Sequence[str]) -> Reader:
     return lambda pick: folder_records(files, pick)
 
 
+@short_lived_stages()
 def load_folder_files(warehouse: Warehouse, read: Reader, tables: Sequence[str] = KEYED_TABLES) -> DataFrame:
     """Commit each file's records up to its first bad one with a status row, and return every file's latest status.
 

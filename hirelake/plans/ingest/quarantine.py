@@ -9,7 +9,7 @@ from hirelake.operators.inserts import LINE_ORDER, first_ids, with_line_ids
 from hirelake.operators.upload_rules import has_bad_key, is_header, is_short, typed_lines
 from hirelake.plans.ingest.uploads import QUARANTINE_STATUS, UPLOAD_STATUS
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES
-from hirelake.scratch import staged
+from hirelake.scratch import short_lived_stages, staged
 from hirelake.sources.keyed import not_in_ledger
 from hirelake.sources.routing import is_meant_for
 from hirelake.sources.uploads import Inbox
@@ -21,6 +21,7 @@ _KINDS = ("blank", "header", "short", "bad_key", "loaded")
 _SET_ASIDE = ("short", "bad_key")
 
 
+@short_lived_stages()
 def load_with_quarantine(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append the good lines of hire uploads, set the broken ones aside, and count each upload's lines by kind.
 

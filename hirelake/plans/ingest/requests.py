@@ -9,7 +9,7 @@ from hirelake.operators.inserts import first_new_rows
 from hirelake.operators.keys import union_all
 from hirelake.plans.ingest.rows import insert_in_turn
 from hirelake.schemas import CREATE_REQUESTS, DIMENSIONS, NAME_COLUMN, RECORD_KEY, as_records
-from hirelake.scratch import staged
+from hirelake.scratch import short_lived_stages, staged
 from hirelake.sources.keyed import by_table, not_in_ledger, stored_keys
 from hirelake.sources.requests import ID_COLUMN, REQUEST_ORDER, asks_to_create, requested_records
 from hirelake.sources.warehouse import Warehouse, open_for_writing
@@ -17,6 +17,7 @@ from hirelake.sources.warehouse import Warehouse, open_for_writing
 REQUEST_STATUS = "request_status"
 
 
+@short_lived_stages()
 def apply_create_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Create the records that new requests ask for, and return the ``status`` of every request so far.
 

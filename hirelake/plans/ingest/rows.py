@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.inserts import first_new_rows, with_consecutive_ids, with_missing_ids_generated
 from hirelake.operators.keys import taken_ids, within_id_range
 from hirelake.schemas import SCHEMAS
-from hirelake.scratch import staged
+from hirelake.scratch import short_lived_stages, staged
 from hirelake.sources.warehouse import Warehouse
 
 _EXAMPLES_SHOWN = 5
@@ -31,6 +31,7 @@ def _with_required_ids(rows: DataFrame) -> DataFrame:
     return rows
 
 
+@short_lived_stages()
 def insert_strict(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Append all rows and return them, or raise if any id is missing, repeated or already stored."""
     rows = _with_required_ids(rows)
@@ -41,12 +42,14 @@ def insert_strict(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFram
     return _append(warehouse, table, rows)
 
 
+@short_lived_stages()
 def insert_new(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append and return the rows whose id is free; among rows with one id, the first by ``order`` wins."""
     rows = _with_required_ids(rows)
     return _append(warehouse, table, first_new_rows(rows, within_id_range(warehouse.read(table), rows), order))
 
 
+@short_lived_stages()
 def insert_in_turn(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Insert rows as if one by one in ``order``, whose columns must identify them.
 
@@ -65,6 +68,7 @@ def insert_in_turn(warehouse: Warehouse, table: str, rows: DataFrame, order: Seq
     return warehouse.read(ledger)
 
 
+@short_lived_stages()
 def insert_numbered(warehouse: Warehouse, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append and return all rows under the next free ids, counting up by ``order``."""
     return _append(warehouse, table, with_consecutive_ids(rows, order, warehouse.largest_id(table) or 0))

@@ -12,7 +12,7 @@ from hirelake.operators.inserts import LINE_ORDER, first_ids, first_new_rows, wi
 from hirelake.operators.keys import union_all
 from hirelake.operators.upload_rules import MAX_LINES, TYPED_COLUMNS, typed_lines, verdicts
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES, KEYED_TABLES, RECORD_KEY, UPLOADS
-from hirelake.scratch import staged
+from hirelake.scratch import short_lived_stages, staged
 from hirelake.session import side_by_side
 from hirelake.sources.keyed import Load, by_table, not_in_ledger, stored_keys
 from hirelake.sources.routing import is_meant_for
@@ -112,6 +112,7 @@ def uploaded_hires(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(HIRES).join(ids, "id")
 
 
+@short_lived_stages()
 def ingest_file(
     spark: SparkSession,
     location: str,
@@ -130,6 +131,7 @@ def ingest_file(
     return load.status.where(F.col("upload_id") == upload_id)
 
 
+@short_lived_stages()
 def ingest_inbox(
     spark: SparkSession,
     location: str,
@@ -146,6 +148,7 @@ def ingest_inbox(
     return load_uploads(warehouse, upload_lines(warehouse, inbox), max_lines, keep_ids).status
 
 
+@short_lived_stages()
 def ingest_upload_archive(
     spark: SparkSession, location: str, output: str | None = None, max_lines: int | None = MAX_LINES
 ) -> DataFrame:
@@ -157,6 +160,7 @@ def ingest_upload_archive(
     return load_uploads(warehouse, upload_lines(warehouse), max_lines).status
 
 
+@short_lived_stages()
 def append_generated_ids(
     spark: SparkSession, location: str, output: str | None = None, max_lines: int | None = MAX_LINES
 ) -> DataFrame:

@@ -11,9 +11,11 @@ from hirelake.plans.ingest.uploads import load_uploads, upload_lines
 from hirelake.plans.layers.gold import refresh_gold
 from hirelake.plans.layers.silver import SILVER_HIRES, refresh_silver
 from hirelake.schemas import REPORT_YEAR
+from hirelake.scratch import short_lived_stages
 from hirelake.sources.warehouse import open_for_writing
 
 
+@short_lived_stages()
 def bronze_silver_gold(
     spark: SparkSession,
     location: str,

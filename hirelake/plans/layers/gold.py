@@ -19,7 +19,7 @@ from hirelake.operators.keys import largest_id
 from hirelake.plans.ingest.batches import APPLIED_BATCHES, REFRESHED_BATCHES
 from hirelake.plans.reports.quarterly import quarterly_report
 from hirelake.schemas import DEPARTMENTS, HIRE_BATCHES, HIRE_COLUMNS, HIRES, JOBS, REPORT_YEAR
-from hirelake.scratch import staged
+from hirelake.scratch import short_lived_stages, staged
 from hirelake.sources.keyed import not_in_ledger
 from hirelake.sources.warehouse import Warehouse, open_for_writing
 
@@ -42,6 +42,7 @@ class GoldTables:
         return cls(*(f"{name}_{year}" for name in names))
 
 
+@short_lived_stages()
 def refresh_gold(warehouse: Warehouse, year: int, source: str = HIRES) -> GoldTables:
     """Bring a year's gold tables up to date with the hires in ``source`` and with the dimensions.
 
@@ -89,6 +90,7 @@ def gold_incremental_refresh(
     return report.join(added, F.struct(*NAMES) == F.col("names")).select(*NAMES, *QUARTER_COLUMNS, "added")
 
 
+@short_lived_stages()
 def _append_new_hires(warehouse: Warehouse) -> None:
     """Store the first row of every free id and all rows without one. Those are numbered last, so none clashes."""
     stored = warehouse.read(HIRES)

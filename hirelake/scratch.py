@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirelake.schemas import no_rows
 from hirelake.session import settings
-from hirelake.sources.storage import Folder, ScratchFolder, read_parquet, write_parquet
+from hirelake.sources.storage import ScratchFolder, read_parquet, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,11 +48,15 @@ def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "stage")
     write_parquet(rows, folder.path)
+    _remove_later(folder)
+    return read_parquet(spark, rows.schema, folder.path)
+
+
+def _remove_later(folder: ScratchFolder) -> None:
     if (short_lived := _short_lived.get()) is None:
         folder.remove_on_exit()
     else:
         short_lived.append(folder)
-    return read_parquet(spark, rows.schema, folder.path)
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -61,6 +65,13 @@ def settled(rows: DataFrame) -> DataFrame:
         return staged(rows)
 
 
+def settled_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the rows that ``build`` returns, and then remove all that it staged on the way."""
+    outside = copy_context()
+    with short_lived_stages():
+        return outside.run(settled, build())
+
+
 def trial_folder(spark: SparkSession, label: str) -> str:
     """The path of a new, empty folder on shared storage that goes when Spark exits."""
     folder = new_folder(spark, label)
@@ -74,7 +85,9 @@ class Shelves:
 
     def __init__(self, spark: SparkSession, column: str):
         self._spark, self._column = spark, column
-        self._folder = Folder(spark, trial_folder(spark, "shelves"))
+        self._folder = new_folder(spark, "shelves")
+        self._folder.create()
+        _remove_later(self._folder)
         self._schema: StructType | None = None
 
     def add(self, rows: DataFrame) -> None:
@@ -95,7 +108,7 @@ class Shelves:
 
 @contextmanager
 def short_lived_stages() -> Iterator[None]:
-    """Remove what is staged inside the block at its end. A stream that runs for months needs that."""
+    """Remove what is staged inside a block, or a decorated function, at its end. A long session needs that."""
     folders: list[ScratchFolder] = []
     token = _short_lived.set(folders)
     try:

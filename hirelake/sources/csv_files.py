@@ -68,7 +68,8 @@ class CsvFiles:
         if self.listing.largest <= self.whole_file_limit:
             return numbered
         starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(max(self.whole_file_limit, 1))))
-        return numbered.unionByName(number_splits(self._blocks(files.where(is_large).withColumn("split_start", starts))))
+        large = files.where(is_large).withColumn("split_start", starts)
+        return numbered.unionByName(number_splits(self._blocks(large)))
 
     def _blocks(self, splits: DataFrame) -> DataFrame:
         """Add as ``content`` the lines that start in each split, and whether they are the file's last."""
@@ -105,8 +106,9 @@ class CsvFiles:
                         blocks, held = [], 0
 
         work = self.listing.total_bytes + _OPENING_BYTES * self.listing.count
-        tasks = max(work // _TASK_BYTES, min(work // _OPENING_BYTES, splits.sparkSession.sparkContext.defaultParallelism))
-        dealt = splits.repartition(max(tasks, 1), "folder", "file_name", "split_start")
+        cores = splits.sparkSession.sparkContext.defaultParallelism
+        tasks = max(work // _TASK_BYTES, min(work // _OPENING_BYTES, cores), 1)
+        dealt = splits.repartition(tasks, "folder", "file_name", "split_start")
         blocks = dealt.mapInArrow(read, f"{splits.schema.toNullable().toDDL()}, bytes binary, is_last boolean")
         return blocks.withColumn("content", F.make_valid_utf8(F.col("bytes").cast("string")))
 

@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from hirelake.operators.keys import among, largest_id, union_all, within_id_range
 from hirelake.schemas import SCHEMAS, no_rows
-from hirelake.scratch import new_folder, staged
+from hirelake.scratch import new_folder, short_lived_stages, staged
 from hirelake.session import side_by_side
 from hirelake.sources.storage import Folder, escape_glob, read_parquet, write_parquet
 
@@ -155,6 +155,7 @@ class Warehouse:
         self._publish(state)
         return {table: read_parquet(self.spark, rows.schema, paths[table]) for table, rows in tables.items()}
 
+    @short_lived_stages()
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str] = ("id",)) -> None:
         """Put ``rows``, unique by ``key``, in place of the stored rows with their keys and add the rest.
 

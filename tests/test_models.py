@@ -202,11 +202,12 @@ def test_hires_that_no_loader_would_take_and_other_spellings_are_linked(spark, t
     names += [" ".join("".join(pick.choices("abcdefghik", k=7)) for _ in range(2)) for _ in range(3000)]
     stored = [(id, name, str(START.date() + timedelta(id % 900)), id % 40, id % 37) for id, name in enumerate(names)]
     lines = [",".join(map(str, hire)) for hire in stored]
+    too_long, faulty = "\n".join(lines[3:]), f"id\n{lines[7]}\nshort"
     respelled = ["Maria Gonzlaez", "Νίκος Παπάς", "ΧΡΉΣΤΟΥ, ΘΆΝΟΣ"]
     location = write_tables(
         tmp_path,
         hired_employees=stored,
-        uploads=[(1, START, f"{HIRES}.csv", "\n".join(lines[3:])), (2, START, f"{HIRES}.csv", f"id\n{lines[7]}\nshort")],
+        uploads=[(1, START, f"{HIRES}.csv", too_long), (2, START, f"{HIRES}.csv", faulty)],
         hire_batches=[(1, id, None, name, *stored[id][2:]) for id, name in enumerate(respelled)],
         create_requests=[(1, START, "hired_employee", None, *stored[8][1:])],
     )

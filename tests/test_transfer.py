@@ -2,7 +2,13 @@
 
 import pytest
 
-from hirelake.plans.ingest.transfer import TransferError, compare_tables, export_and_restore, export_tables, restore_tables
+from hirelake.plans.ingest.transfer import (
+    TransferError,
+    compare_tables,
+    export_and_restore,
+    export_tables,
+    restore_tables,
+)
 from tests.support import tuples, write_tables
 
 

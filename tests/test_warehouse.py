@@ -149,6 +149,18 @@ def test_short_lived_stages_remove_only_their_own_folders(spark):
     assert not passing.exists() and lasting.count() == 1
 
 
+def test_only_the_result_of_a_step_outlives_it(spark):
+    on_the_way = []
+
+    def build():
+        rows = scratch.staged(spark.range(3))
+        on_the_way.extend(Path(file.removeprefix("file://")) for file in rows.inputFiles())
+        return rows.where("id > 0")
+
+    assert scratch.settled_alone(build).count() == 2
+    assert on_the_way and not any(path.exists() for path in on_the_way)
+
+
 def test_stages_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):

@@ -92,7 +92,9 @@ OTHER_TABLES = {
     "hiring_rollup": {"hired_employees": [HIRES[2], HIRES[3], HIRES[5]]},
     "hiring_spikes": {
         "hired_employees": hired(
-            (28, "2021-01-01", 1), (5, "2021-01-29", 1), (28, "2021-01-01", 2), (5, "2021-01-30", 2), (4, "2021-01-01", 3)
+            *[(28, "2021-01-01", 1), (5, "2021-01-29", 1)],
+            *[(28, "2021-01-01", 2), (5, "2021-01-30", 2)],
+            (4, "2021-01-01", 3),
         )
     },
     "table_head": {"departments": [], "jobs": [(1, "Clerk")], "hired_employees": HIRES[::-1]},
@@ -289,7 +291,8 @@ def results(request, spark, tmp_path_factory):
     """The selected jobs' rows. Jobs on small data mostly wait, so several run at a time."""
     jobs = all_jobs()
     names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    places = {name: write_tables(tmp_path_factory.mktemp(name), **TABLES | OTHER_TABLES.get(name, {})) for name in names}
+    root = tmp_path_factory.mktemp("examples")
+    places = {name: write_tables(root / name, **TABLES | OTHER_TABLES.get(name, {})) for name in names}
     pool = ThreadPoolExecutor(max_workers=6)
     yield {name: pool.submit(lambda name: tuples(jobs[name](spark, places[name])), name) for name in names}
     pool.shutdown(cancel_futures=True)
