@@ -7,6 +7,8 @@ Mixing may use a document twice, and packing then packs it twice. No documents g
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.llm.decontamination import find_hits, remove_documents
@@ -15,7 +17,7 @@ from hirelake.llm.near_duplicates import SketchedCorpus, drop_near_duplicates
 from hirelake.llm.queries import RECIPE, pack_documents, read_table, toxicity_model
 from hirelake.llm.tokenizer import Tokenizer, token_count
 from hirelake.llm.toxicity import drop_toxic
-from hirelake.scratch import settled
+from hirelake.scratch import settled_alone
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table in a folder. Each result is written as Parquet and read again."""
     rows = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        rows = settled(stage(spark, rows, sf_dir))
+        rows = settled_alone(partial(stage, spark, rows, sf_dir))
     return rows
