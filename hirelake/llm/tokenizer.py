@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import cached_property
 
 import numpy as np
@@ -23,6 +24,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # False for the bytes that a white-space character can start with.
 _STARTS_INK = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# The encoder overflows its stack on about a million white-space characters in a row, so such runs go in parts.
+_LONGEST_BLANK = 100_000
+_BLANKS = re.compile(rf"\s{{2,{_LONGEST_BLANK}}}")
+
 _BYTES_AT_ONCE = 8 << 20
 _TOKENS_AT_ONCE = 1 << 18
 
@@ -76,8 +81,10 @@ class Tokenizer:
         data, starts = texts.data.tobytes(), texts.offsets[:-1]
         apart = _is_safe_cut(texts.data, starts) & (np.diff(texts.offsets) > 1)
         edges = [0, *starts[~apart].tolist(), len(data)]
-        calls = [self.encoding.encode_ordinary(data[start:end].decode()) for start, end in zip(edges, edges[1:])]
-        ids = np.concatenate([np.array(call, self.dtype) for call in calls])
+        calls = [data[start:end].decode() for start, end in zip(edges, edges[1:])]
+        if np.diff(texts.offsets).max(initial=0) > _LONGEST_BLANK:
+            calls = [part for call in calls for part in _cut_in_long_blanks(call)]
+        ids = np.concatenate([np.array(self.encoding.encode_ordinary(call), self.dtype) for call in calls])
         return np.searchsorted(offsets_of(self._token_bytes[ids]), texts.offsets), ids
 
 
@@ -91,6 +98,11 @@ def token_count(text: Column | str, tokenizer: Tokenizer) -> Column:
     return F.arrow_udf(count, "long")(F.make_valid_utf8(text))
 
 
+def _cut_in_long_blanks(text: str) -> list[str]:
+    edges = [0, *(run.end() for run in _BLANKS.finditer(text) if run.end() - run.start() == _LONGEST_BLANK), len(text)]
+    return [text[start:end] for start, end in zip(edges, edges[1:])]
+
+
 def _is_safe_cut(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The pattern always splits before a space that precedes ink, and neither side then affects the other."""
     return (data[positions] == ord(" ")) & _STARTS_INK[data.take(positions + 1, mode="clip")]

@@ -57,3 +57,9 @@ def test_a_column_encodes_like_its_texts_one_by_one(tokenizer, texts):
     assert lengths.tolist() == list(map(len, expected))
     assert ids.tolist() == [token for tokens in expected for token in tokens]
     assert tokenizer.end_of_document not in ids
+
+
+@pytest.mark.parametrize("character", [" ", "\n", "\u3000", "x"])
+def test_millions_of_one_character_come_back_whole(tokenizer, character):
+    text = f"a {character * 1_500_000} b"
+    assert tokenizer.encoding.decode(tokenizer.encode(pa.array([text]))[1].tolist()) == text
