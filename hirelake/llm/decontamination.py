@@ -87,8 +87,13 @@ def remove_documents(docs: DataFrame, hits: DataFrame) -> DataFrame:
 def remove_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with each hit word and the separators after it cut out of ``text``."""
     spans, text = hits["spans"], docs["text"]
-    pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
-    kept = F.filter(pieces, lambda _, word: ~F.exists(spans, lambda span: (span.start <= word) & (word < span.end)))
+
+    def between_spans(words: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, end - start)))
+
+    # Passing the words through a function of one element splits the text once instead of once per span.
+    kept = F.transform(F.array(F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)), between_spans)[0]
     rest = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.array_join(kept, ""))
     cleaned = F.when(spans.isNull(), text).otherwise(rest).alias("text")
     joined = docs.join(hits, _identity(docs) == hits["document"], "left")
