@@ -30,7 +30,8 @@ MAX_TERMS = 20_000
 # ordinary word does, and a word one edit from a term means the term this often.
 _EXPECTED_TERMS, _LEAKAGE, _TRUST = 100, 0.05, 0.9
 
-_CERTAIN = 20.0
+_CERTAIN = 30.0
+_USUAL_WORDS = 300
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,11 @@ class Lexicon:
         terms[pc.is_in(passage.vocabulary, self.innocent).to_numpy(zero_copy_only=False)] = -1
         words = np.flatnonzero((terms >= 0)[passage.ids])
         terms, distances = terms[passage.ids[words]], distances[passage.ids[words]]
-        odds = self.odds[terms]
+        owners = passage.owners(words)
+        # A text ten times as long is ten times as likely to hold a word that was taken for a term by mistake.
+        odds = self.odds[terms] - np.log(np.maximum(np.diff(passage.offsets)[owners] / _USUAL_WORDS, 1))
         if labels is not None:
-            odds = odds - (distances == 0) * np.take(self.evidence, labels[passage.owners(words)])
+            odds -= (distances == 0) * np.take(self.evidence, labels[owners])
         # Twice the chance of being abusive less one, so that a term at even odds has no strength.
         return words, np.tanh(odds.clip(0) / 2) * self.trust[terms] ** distances
 
@@ -115,7 +118,7 @@ def _look_alikes(
 ) -> tuple[np.ndarray, pa.Array]:
     """The trust in each term's misspellings, and the innocent words near any term.
 
-    The more ordinary words are known around a term, the likelier an unknown word there is ordinary too.
+    An unknown word near a term is judged by the known ones there, above all by the rare ones, which it resembles most.
     """
 
     def nearest_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +130,9 @@ def _look_alikes(
     near = settled(counts.mapInArrow(nearest_terms, "word string, toxic long, clean long, term long"))
     is_innocent = F.col("clean") >= F.col("toxic")
     trust = np.full(terms, _TRUST)
-    for term, ordinary, variants in near.groupBy("term").agg(F.count_if(is_innocent), F.count("*")).collect():
+    rarity = 1 / (F.col("toxic") + F.col("clean"))
+    per_term = near.groupBy("term").agg(F.sum(rarity * is_innocent.cast("int")), F.sum(rarity))
+    for term, ordinary, variants in per_term.collect():
         trust[term] = (max(0, variants - ordinary / (1 - usual)) + 3 * _TRUST) / (variants + 3)
     innocent = near.where(is_innocent).orderBy(F.desc("clean"), "word").select("word").take(max_words)
-    return trust, pa.array([word for (word,) in innocent], pa.string())
+    return trust.round(6), pa.array([word for (word,) in innocent], pa.string())

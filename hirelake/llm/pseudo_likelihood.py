@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.arrays import from_lists, look_up, row_numbers, runs, to_lists
 from hirelake.llm.texts import Texts, small_batches
 from hirelake.llm.window_network import Shape, WindowNetwork
-from hirelake.scratch import settled
+from hirelake.scratch import settled, short_lived_stages
 
 STEPS_PER_EPOCH = 3
 LEARNING_RATE = 0.01
@@ -112,6 +112,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(pending)
 
 
+@short_lived_stages()
 def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The most frequent words, the count of every id, and the number of other words."""
     counts = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))

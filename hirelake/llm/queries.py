@@ -100,15 +100,16 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def toxicity_model(spark: SparkSession, location: str, docs: DataFrame) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, location: str) -> toxicity.ToxicityModel:
     """A model of the documents whose labels are not held out."""
-    return toxicity.fit_toxicity_model(docs, read_table(spark, location, "labels").where(~is_held_out()))
+    docs, labels = read_table(spark, location, "documents"), read_table(spark, location, "labels")
+    return toxicity.fit_toxicity_model(docs, labels.where(~is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each document's toxicity score and verdict."""
     docs = read_table(spark, location, "documents")
-    score = toxicity_model(spark, location, docs).score("text")
+    score = toxicity_model(spark, location).score("text")
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

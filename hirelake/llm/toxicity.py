@@ -18,7 +18,7 @@ from hirelake.llm.arrays import from_lists, to_lists
 from hirelake.llm.lexicon import Lexicon, learn_lexicon
 from hirelake.llm.term_context import Passage
 from hirelake.llm.texts import small_batches, text_cuts
-from hirelake.scratch import settled
+from hirelake.scratch import settled, short_lived_stages
 
 THRESHOLD = 0.7
 
@@ -50,6 +50,7 @@ class ToxicityModel:
         return F.arrow_udf(score_texts, "double")(F.make_valid_utf8(text))
 
 
+@short_lived_stages()
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, known_terms: Sequence[str] = (), max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
