@@ -22,7 +22,7 @@ from hirelake.scratch import settled_alone
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the ``labels`` table finds toxic."""
-    return drop_toxic(docs, toxicity_model(spark, sf_dir, docs))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
