@@ -72,6 +72,13 @@ def _size_rule(line_count: Column, max_lines: int | None) -> Column:
     return rule if max_lines is None else rule.when(line_count > max_lines, "line_limit")
 
 
+def lines_that_matter(lines: DataFrame, max_lines: int | None = MAX_LINES) -> DataFrame:
+    """Of a file that is too long or meant for no table, only the first and last line, which its verdict needs."""
+    line_no, line_count = F.col("line_no"), F.col("line_count")
+    can_load = target_of(F.col("file_name")).isNotNull() & _size_rule(line_count, max_lines).isNull()
+    return lines.where(can_load | F.coalesce(line_no.isin(1, line_count), F.lit(True)))
+
+
 def verdicts(typed: DataFrame, max_lines: int | None = MAX_LINES, keep_ids: bool = False) -> DataFrame:
     """One row per upload: ``target``, ``line_count``, ``status``, and the first ``rule`` broken with its ``line_no``.
 
@@ -79,7 +86,7 @@ def verdicts(typed: DataFrame, max_lines: int | None = MAX_LINES, keep_ids: bool
     """
     tests = {"header": is_header(), "field_count": is_short(), "not_integer": has_bad_key(keep_ids)}
     files = typed.groupBy("upload_id", "target").agg(
-        F.count("line_no").alias("line_count"),
+        F.coalesce(F.max("line_no"), F.lit(0)).alias("line_count"),
         *[F.min(F.when(test, F.col("line_no"))).alias(rule) for rule, test in tests.items()],
     )
     size_rule = _size_rule(F.col("line_count"), max_lines)
@@ -93,7 +100,8 @@ def verdicts(typed: DataFrame, max_lines: int | None = MAX_LINES, keep_ids: bool
 
 def well_formed_lines(uploads: DataFrame, *tables: str, max_lines: int | None = MAX_LINES) -> DataFrame:
     """The typed lines of the archived uploads that are meant for one of ``tables`` and break no rule."""
-    typed = staged(typed_lines(archived_lines(uploads.where(is_meant_for(*tables)))).select(*TYPED_COLUMNS))
+    lines = lines_that_matter(archived_lines(uploads.where(is_meant_for(*tables))), max_lines)
+    typed = staged(typed_lines(lines).select(*TYPED_COLUMNS))
     accepted = verdicts(typed, max_lines).where(F.col("status") == "loaded").select("upload_id")
     return join_summary(typed, accepted, ["upload_id"], "left_semi")
 

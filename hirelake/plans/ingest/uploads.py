@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.inserts import LINE_ORDER, first_ids, first_new_rows, with_line_ids
 from hirelake.operators.keys import union_all
-from hirelake.operators.upload_rules import MAX_LINES, TYPED_COLUMNS, typed_lines, verdicts
+from hirelake.operators.upload_rules import MAX_LINES, TYPED_COLUMNS, lines_that_matter, typed_lines, verdicts
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES, KEYED_TABLES, RECORD_KEY, UPLOADS
 from hirelake.scratch import short_lived_stages, staged
 from hirelake.session import side_by_side
@@ -62,7 +62,8 @@ def load_uploads(
 
     A caller whose ``lines`` are meant for only some of the tables can say so in ``tables``.
     """
-    typed = staged(typed_lines(_without_status(warehouse, lines)).select(*TYPED_COLUMNS))
+    pending = _without_status(warehouse, lines_that_matter(lines, max_lines))
+    typed = staged(typed_lines(pending).select(*TYPED_COLUMNS))
     files = staged(verdicts(typed, max_lines, keep_ids))
     accepted = files.where(F.col("status") == "loaded")
     rows = typed.where(F.col("line_no").isNotNull()).drop("field_count")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text
+from hirelake.functions.evaluation import once
 from hirelake.sources.large_files import FILE, lines_in_splits, records_in_splits
 from hirelake.sources.listing import Listing
 from hirelake.sources.task_files import TaskFiles
@@ -33,9 +34,9 @@ _LINE_END = re.compile(rb"\n|\r(?=[^\n])")
 class CsvFiles:
     """Listed files, of which only those are opened that are still in the listing when it is read.
 
-    Both readers return ``(folder, file_name, stamp, number, text)``, where ``stamp`` changes whenever the file does.
-    Every file has at least one row: one with null ``number`` only stands for the file, so that empty and unread
-    files can be reported too.
+    Both readers return ``(folder, file_name, stamp, number, text, total)``. ``stamp`` changes whenever the file does,
+    and ``total`` is the file's last number where one task saw it all. Every file has at least one row: one with null
+    ``number`` only stands for the file, so that empty and unread files can be reported too.
     """
 
     listing: Listing
@@ -63,13 +64,15 @@ class CsvFiles:
         is_large = F.col("size") > self.whole_file_limit
 
         small = files.withColumns({"size": F.when(is_large, 0).otherwise(F.col("size")), "split_start": F.lit(0)})
-        pieces = self._blocks(small).select(*FILE, F.posexplode_outer(cut(F.col("content"))).alias("index", "text"))
-        numbered = pieces.select(*FILE, (F.col("index").cast("long") + 1).alias("number"), "text")
+        whole = self._blocks(small).select(*FILE, once(cut(F.col("content"))).alias("texts"))
+        counted = whole.withColumn("total", F.array_size("texts").cast("long"))
+        pieces = counted.select("*", F.posexplode_outer("texts").alias("index", "text"))
+        numbered = pieces.select(*FILE, (F.col("index").cast("long") + 1).alias("number"), "text", "total")
         if self.listing.largest <= self.whole_file_limit:
             return numbered
         starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(max(self.whole_file_limit, 1))))
         large = files.where(is_large).withColumn("split_start", starts)
-        return numbered.unionByName(number_splits(self._blocks(large)))
+        return numbered.unionByName(number_splits(self._blocks(large)), allowMissingColumns=True)
 
     def _blocks(self, splits: DataFrame) -> DataFrame:
         """Add as ``content`` the lines that start in each split, and whether they are the file's last."""

@@ -1,7 +1,8 @@
 """Uploaded CSV files as numbered lines, from one file, an inbox folder or the archive table.
 
-Lines come as ``(upload_id, file_name, line_no, fields)``. Every upload has at least one row:
-rows with a null ``line_no`` only stand for the file, so that an empty one can be reported.
+Lines come as ``(upload_id, file_name, line_no, fields, line_count)``; the count is null for a file that several tasks
+read. Every upload has at least one row: rows with a null ``line_no`` only stand for the file, so that an empty one can
+be reported.
 """
 
 from __future__ import annotations
@@ -21,20 +22,17 @@ from hirelake.sources.storage import Folder
 _INBOX_NAME = r"(?s)\A(-?[0-9]+)_(.*)"
 
 
-def _as_lines(pieces: DataFrame, *more: str) -> DataFrame:
+def _as_lines(pieces: DataFrame) -> DataFrame:
     split = pieces.withColumn("fields", once(csv_text.plain_fields(F.col("text"))))
-    return split.select("upload_id", "file_name", F.col("number").alias("line_no"), "fields", *more)
+    return split.selectExpr("upload_id", "file_name", "number AS line_no", "fields", "total AS line_count")
 
 
 def archived_lines(uploads: DataFrame) -> DataFrame:
-    """The lines of uploads that are kept as rows, each with its whole ``content``. No shuffle.
-
-    These lines also have their upload's ``line_count``.
-    """
+    """The lines of uploads that are kept as rows, each with its whole ``content``. No shuffle."""
     files = uploads.select("upload_id", "file_name", once(csv_text.lines(F.col("content"))).alias("lines"))
-    line_count = F.array_size("lines").cast("long").alias("line_count")
-    pieces = files.select("*", line_count).select("*", F.posexplode_outer("lines").alias("index", "text"))
-    return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1), "line_count")
+    counted = files.withColumn("total", F.array_size("lines").cast("long"))
+    pieces = counted.select("*", F.posexplode_outer("lines").alias("index", "text"))
+    return _as_lines(pieces.withColumn("number", F.col("index").cast("long") + 1))
 
 
 def archived_sizes(uploads: DataFrame) -> DataFrame:
@@ -90,4 +88,4 @@ class Inbox:
 
 def scan_inbox(spark: SparkSession, inbox: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
     """Read an inbox into raw numbered lines and fields, whatever the files' names and lengths."""
-    return Inbox(spark, inbox, whole_file_limit).lines().where(F.col("line_no").isNotNull())
+    return Inbox(spark, inbox, whole_file_limit).lines().where(F.col("line_no").isNotNull()).drop("line_count")

@@ -118,7 +118,7 @@ def test_broken_bytes_do_not_swallow_separators(spark, tmp_path):
 def test_unwanted_uploads_are_not_opened(spark, tmp_path, whole_file_limit):
     inbox = Inbox(spark, write_files(tmp_path, {"1_jobs.csv": "1,Clerk", "2_jobs.csv": "2,Cook"}), whole_file_limit)
     (tmp_path / "1_jobs.csv").unlink()
-    lines = inbox.lines(lambda uploads: uploads.where("upload_id > 1"))
+    lines = inbox.lines(lambda uploads: uploads.where("upload_id > 1")).drop("line_count")
     assert tuples(lines.dropna()) == [(2, "jobs.csv", 1, ("2", "Cook"))]
 
 
