@@ -22,14 +22,16 @@ _short_lived: ContextVar[list[ScratchFolder] | None] = ContextVar("short_lived",
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, or else the context's checkpoint folder.
 
-    Only a local session may go without both, and it then gets a temporary folder.
+    Only a local session may go without both, and it then gets a temporary folder that goes when Spark exits.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-"))
+    own = ScratchFolder(spark, f"file:{tempfile.gettempdir()}", "hirelake")
+    context.setCheckpointDir(own.path)
+    own.remove_on_exit()
     return context.getCheckpointDir()
 
 
