@@ -239,9 +239,9 @@ def test_planted_faults_rank_near_the_top_with_their_reason(spark, sample_rows,
     assert list(scores) == sorted(scores, reverse=True)
     ordinary, *faulty = sorted((row for row in ranked if row[2] >= first_id), key=lambda row: row[2])
     assert [row[3] for row in faulty] == list(planted)[1:]
-    # Three faults are the only ones of their kind; unknown jobs and rare pairs are not.
-    assert max(row[0] for row in faulty[:3]) < 0.005 * len(ranks)
-    assert max(row[0] for row in faulty) < 0.25 * len(ranks) and ordinary[0] > 0.5 * len(ranks)
+    # The sample has other odd names and rare pairs, and hundreds of hires with an unknown job.
+    worst_ranks = {"year": 5, "date_form": 5, "name": 150, "combination": 250, "job": 0.2 * len(ranks)}
+    assert all(rank <= worst_ranks[reason] for rank, _, _, reason in faulty) and ordinary[0] > 0.5 * len(ranks)
 
 
 @pytest.mark.parametrize(
