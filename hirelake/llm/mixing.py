@@ -4,7 +4,7 @@ Every node shares its budget among its children by weight. What a child cannot s
 what they cannot supply together is left to the siblings of their parent. A leaf then reads its documents epoch after
 epoch, each in its own seeded order, and takes the shortest prefix that fills its budget.
 
-The tree is a table like any other, so it may have millions of leaves. Texts are never shuffled for the draw: a
+The tree is a table like any other, so it may have millions of leaves. Texts are never sorted for the draw: a
 leaf's plan is a number of full epochs and the last place taken in the next one, and each document can tell its own.
 """
 

@@ -23,12 +23,12 @@ from hirelake.sources.storage import escape_glob
 # Documents name no domain, so the recipe assigns one to each source.
 RECIPE = Recipe(
     levels=(
-        """CASE WHEN source IN ('src1', 'src2') THEN 'reference'
+        """CASE WHEN source IN ('src1', 'src2') THEN 'books'
                 WHEN source IN ('src3', 'src4', 'src5', 'src6', 'src7') THEN 'news' ELSE 'web' END""",
         "lang",
         "source",
     ),
-    weights={("web",): 0.6, ("news",): 0.25, ("reference",): 0.15, (ANY, "en"): 3},
+    weights={("web",): 0.6, ("news",): 0.25, ("books",): 0.15, (ANY, "en"): 3},
     share=0.8,
     max_epochs=2,
 )
