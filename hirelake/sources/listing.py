@@ -60,13 +60,14 @@ def list_folders(spark: SparkSession, globs: Sequence[str]) -> Listing:
             yield pa.RecordBatch.from_pylist(list(onward(store, **place)), _FOLDER)
 
     def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each file, and one without a file for each glob that has named a folder."""
         store, rows, matched = TaskFiles(), [], set()
         for place in (end for batch in batches for place in batch.to_pylist() for end in onward(store, **place)):
-            if store.is_folder(place["folder"]):
+            if store.is_folder(folder := place["folder"]):
                 matched.add(place["glob"])
                 rows += [
-                    {**place, "file_name": entry.base_name, "size": entry.size, "changed": entry.mtime_ns}
-                    for entry in store.entries(place["folder"])
+                    {"folder": folder, "file_name": entry.base_name, "size": entry.size, "changed": entry.mtime_ns}
+                    for entry in store.entries(folder)
                     if entry.is_file and not entry.base_name.startswith(("_", "."))
                 ]
             if len(rows) >= 10_000:
@@ -84,9 +85,10 @@ def list_folders(spark: SparkSession, globs: Sequence[str]) -> Listing:
     totals = Observation()
     measures = {"matched": F.collect_set("glob"), "count": F.count("size"), "sum": F.sum("size"), "max": F.max("size")}
     found = folders.mapInArrow(list_files, from_arrow_schema(_FILE))
+    if len(globs) > 1:
+        found = found.dropDuplicates(["glob", "folder", "file_name"])
     found = found.observe(totals, *(measure.alias(name) for name, measure in measures.items()))
-    files = found.where(F.col("file_name").isNotNull()).drop("glob")
-    files = staged(files.dropDuplicates(["folder", "file_name"]) if len(globs) > 1 else files)
+    files = staged(found.where(F.col("file_name").isNotNull()).drop("glob"))
     if missing := set(range(len(globs))).difference(totals.get["matched"]):
         raise FileNotFoundError(f"No such folder: {globs[min(missing)]}")
     return Listing(files, *(totals.get[name] or 0 for name in ("count", "sum", "max")))

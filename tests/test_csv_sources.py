@@ -92,6 +92,14 @@ def test_globs_are_expanded_level_by_level(spark, tmp_path, glob, found):
     assert sorted(row.fields[0] for row in scan_drop_folders(spark, [f"{root}/{glob}"]).collect()) == list(found)
 
 
+def test_every_glob_must_name_a_folder_but_none_needs_a_file(spark, tmp_path):
+    empty = [write_files(tmp_path / name, {}) for name in "ab"]
+    assert tuples(scan_drop_folders(spark, empty)) == []
+    for globs in ([f"{tmp_path}/c*"], [f"{tmp_path}/c*", f"{tmp_path}/d"], [*empty, f"{tmp_path}/*/deeper"]):
+        with pytest.raises(FileNotFoundError):
+            scan_drop_folders(spark, globs)
+
+
 def test_inbox_keeps_odd_file_names(spark, tmp_path):
     inbox = write_files(tmp_path, {"-4__a b+c%20.csv ": "1"})
     assert tuples(scan_inbox(spark, inbox)) == [(-4, "_a b+c%20.csv ", 1, ("1",))]
