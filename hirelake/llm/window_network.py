@@ -1,15 +1,17 @@
 """A small network that predicts a word from the words on both sides of it, written in NumPy.
 
 The neighbours' embeddings pass through one hidden layer. A softmax over the whole vocabulary would cost a thousand
-times the rest, so a word's id is spelled as digits and predicted digit by digit. How likely a digit is after the ones
-before it is known from the corpus counts; the network scales these odds by what the context suggests. The result is a
-proper distribution over all words, and that of an untrained network is the words' frequency.
+times the rest, so the output is hierarchical. Words of about equal frequency form small families, and families form
+bands of about equal mass. The network picks the band, the corpus counts pick the family in it, and the network picks
+the word, by a vector that each word has of its own. Both choices start from the counts, so the result is a proper
+distribution over all words, and that of an untrained network is their frequency.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,31 +21,32 @@ _BATCH = 1024
 _MAX_LOGIT = 30.0
 _TINY = np.float32(1e-30)
 
-# Embeddings take plain gradient steps, this many times the rate at which Adam moves the dense layers.
-_EMBEDDING_PACE = 50
+# The words' vectors take plain gradient steps, this many times the rate at which Adam moves the dense layers.
+_VECTOR_PACE = 15
 
 
 @dataclass(frozen=True)
 class Shape:
-    """``reach`` words on either side, their embedding and the hidden layer's width, and how ids are spelled."""
+    """``reach`` words on either side, the widths of a word's vectors and of the hidden layer, and the hierarchy."""
 
     reach: int = 2
-    embedding: int = 12
+    embedding: int = 8
     hidden: int = 32
-    digits: int = 3
-    base: int = 32
+    bands: int = 32
+    families: int = 4096
+    family_size: int = 8
 
     @property
     def vocabulary(self) -> int:
         """The number of ids. One more embedding stands for the edge of a document."""
-        return self.base**self.digits
+        return self.families * self.family_size
 
     @property
     def layers(self) -> list[tuple[int, ...]]:
-        """The embeddings, then the weights and biases of the hidden and the output layer."""
-        inputs, outputs = 2 * self.reach * self.embedding, self.digits * self.base
-        dense = [(inputs, self.hidden), (self.hidden,), (self.hidden, outputs), (outputs,)]
-        return [(self.vocabulary + 1, self.embedding), *dense]
+        """The input and output vectors, then the weights and biases of the hidden and the output layer."""
+        inputs, outputs = 2 * self.reach * self.embedding, self.bands + self.embedding
+        vectors = [(self.vocabulary + 1, self.embedding), (self.families, self.family_size * self.embedding)]
+        return [*vectors, (inputs, self.hidden), (self.hidden,), (self.hidden, outputs), (outputs,)]
 
     def split(self, parameters: np.ndarray) -> list[np.ndarray]:
         """The layers as views of one flat array."""
@@ -51,46 +54,54 @@ class Shape:
         return [part.reshape(layer) for part, layer in zip(parts, self.layers)]
 
     def initial_parameters(self, seed: int) -> np.ndarray:
-        """Random inputs and a silent output layer."""
+        """Random, except for the last factor of each output."""
         parameters = np.zeros(sum(map(prod, self.layers)), np.float32)
-        embeddings, weights, *_ = self.split(parameters)
+        embeddings, _, into_hidden, _, into_output, _ = self.split(parameters)
         random = np.random.default_rng(seed)
-        embeddings[:] = random.normal(0, 0.3, embeddings.shape)
-        weights[:] = random.normal(0, (2 / len(weights)) ** 0.5, weights.shape)
+        for layer in (embeddings, into_hidden, into_output[:, self.bands :]):
+            layer[:] = random.normal(0, 0.2, layer.shape)
         return parameters
 
 
+class _Pass(NamedTuple):
+    """What the network works out for a batch. ``odds`` are those of the bands, then of the target's family."""
+
+    inputs: np.ndarray
+    hidden: np.ndarray
+    query: np.ndarray
+    family: np.ndarray
+    odds: np.ndarray
+    right: np.ndarray
+
+
 class WindowNetwork:
     """The network with its own copy of the parameters. ``counts`` holds how often the corpus has each id."""
 
     def __init__(self, shape: Shape, parameters: np.ndarray, counts: np.ndarray):
         self.shape, self.parameters = shape, parameters.copy()
-        self._embeddings, *self._dense = shape.split(self.parameters)
+        self._embeddings, self._vectors, *self._dense = shape.split(self.parameters)
         self._around = np.array([step for step in range(-shape.reach, shape.reach + 1) if step])
-        self._of_digit = np.repeat(np.eye(shape.digits, dtype=np.float32), shape.base, axis=0)
+        self._of_choice = np.repeat(np.eye(2, dtype=np.float32), [shape.bands, shape.family_size], axis=0)
 
-        # The lowest digit comes first, so the most frequent words each have an output of their own.
-        ids, scales = np.arange(shape.vocabulary)[:, None], shape.base ** np.arange(shape.digits)
-        tables = [counts.reshape(-1, shape.base, scale).sum(axis=0).T for scale in scales]
-        self._odds = np.vstack([table / table.sum(axis=1, keepdims=True).clip(1) for table in tables]).astype("f4")
-        self._odds_rows = offsets_of(scales)[:-1] + ids % scales
-        self._outputs = np.arange(shape.digits) * shape.base + ids // scales % shape.base
+        members = counts.reshape(shape.families, shape.family_size)
+        in_family = members.sum(axis=1)
+        self._band = ((np.cumsum(in_family) - in_family) * shape.bands / (counts.sum() + 1)).astype(np.int64)
+        in_band = np.bincount(self._band, in_family, shape.bands)
+        self._band_odds = (in_band / counts.sum()).astype(np.float32)
+        self._log_family_share = np.log(in_family.clip(1) / in_band[self._band].clip(1))
+        self._member_odds = (members / in_family.clip(1)[:, None]).astype(np.float32)
 
         self._steps = 0
-        self._moments = np.zeros((2, self.parameters.size - self._embeddings.size), np.float32)
-        # A word's gradients add up within a batch, so frequent words take smaller steps.
-        per_batch = _BATCH * np.append(counts / counts.sum(), 0.05)
-        self._word_rates = (_EMBEDDING_PACE / np.sqrt(1 + per_batch)).astype(np.float32)
+        self._moments = np.zeros((2, sum(layer.size for layer in self._dense)), np.float32)
 
     def log_probabilities(self, lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The log-probability of each word given its neighbours, for documents laid end to end."""
         padded, places = self._pad(lengths, ids)
-        result = np.zeros(len(ids))
+        result = self._log_family_share[ids // self.shape.family_size]
         for first in range(0, len(ids), _BATCH):
             some = places[first : first + _BATCH]
-            _, _, odds, right = self._forward(padded[some[:, None] + self._around], padded[some])
-            chances = odds.take(right) / (odds @ self._of_digit)
-            result[first : first + _BATCH] = np.log(chances + _TINY) @ np.ones(self.shape.digits)
+            *_, odds, right = self._forward(padded[some[:, None] + self._around], padded[some])
+            result[first : first + _BATCH] += np.log(odds.take(right) / (odds @ self._of_choice) + _TINY) @ np.ones(2)
         return result
 
     def learn(self, lengths: np.ndarray, ids: np.ndarray, rate: float, random: np.random.Generator) -> None:
@@ -99,25 +110,26 @@ class WindowNetwork:
         random.shuffle(places)
         for first in range(0, len(ids), _BATCH):
             some = places[first : first + _BATCH]
-            context = padded[some[:, None] + self._around]
-            by_input, by_dense = self.gradients(context, padded[some])
+            context, targets = padded[some[:, None] + self._around], padded[some]
+            by_embedding, by_family, by_dense = self.gradients(context, targets)
+            _move_rows(self._embeddings, context.ravel(), by_embedding, rate * _VECTOR_PACE)
+            _move_rows(self._vectors, targets // self.shape.family_size, by_family, rate * _VECTOR_PACE)
             self._adam_step(by_dense / len(some), rate)
-            by_input = by_input.reshape(-1, self.shape.embedding)
-            by_input *= (-rate * self._word_rates.take(context.ravel()))[:, None]
-            cells = (context.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)).ravel()
-            np.add.at(self.parameters, cells, by_input.ravel())
 
-    def gradients(self, context: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the summed loss by each context's embeddings, and by the dense layers as one array."""
+    def gradients(self, context: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gradient of the summed loss: by each context's embeddings, each target's family, and the dense layers."""
         into_hidden, _, into_output, _ = self._dense
-        inputs, hidden, by_output, right = self._forward(context, targets)
-        by_output *= (1 / (by_output @ self._of_digit)) @ self._of_digit.T
-        by_output.ravel()[right] -= 1
+        inputs, hidden, query, family, by_logit, right = self._forward(context, targets)
+        by_logit *= (1 / (by_logit @ self._of_choice)) @ self._of_choice.T
+        by_logit.ravel()[right] -= 1
+        by_band, by_member = np.hsplit(by_logit, [self.shape.bands])
+        by_output = np.hstack([by_band, np.einsum("nm,nme->ne", by_member, family)])
         by_hidden = by_output @ into_output.T
-        by_hidden *= hidden > 0
+        by_hidden *= np.square(1 - np.abs(hidden))
         each = np.ones(len(targets), np.float32)
         by_dense = [inputs.T @ by_hidden, each @ by_hidden, hidden.T @ by_output, each @ by_output]
-        return by_hidden @ into_hidden.T, np.concatenate([part.ravel() for part in by_dense])
+        by_family = np.einsum("nm,ne->nme", by_member, query)
+        return by_hidden @ into_hidden.T, by_family, np.concatenate([part.ravel() for part in by_dense])
 
     def _pad(self, lengths: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids with edge marks around every document, and where the words now lie."""
@@ -126,17 +138,23 @@ class WindowNetwork:
         padded[places] = ids
         return padded, places
 
-    def _forward(self, context: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs, the hidden layer, the odds of all digits, and the flat indices of the right ones."""
+    def _forward(self, context: np.ndarray, targets: np.ndarray) -> _Pass:
         into_hidden, hidden_bias, into_output, output_bias = self._dense
         inputs = self._embeddings.take(context, axis=0).reshape(len(targets), -1)
-        hidden = np.maximum(inputs @ into_hidden + hidden_bias, 0)
-        odds = hidden @ into_output
-        odds += output_bias
+        hidden = inputs @ into_hidden + hidden_bias
+        # Bounded and never flat, so that a long run neither blows up nor leaves units dead.
+        hidden /= 1 + np.abs(hidden)
+        band_logits, query = np.hsplit(hidden @ into_output + output_bias, [self.shape.bands])
+        families, members = np.divmod(targets, self.shape.family_size)
+        family = self._vectors.take(families, axis=0).reshape(len(targets), self.shape.family_size, -1)
+
+        odds = np.hstack([band_logits, np.einsum("nme,ne->nm", family, query)])
         np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-        odds *= self._odds.take(self._odds_rows.take(targets, axis=0), axis=0).reshape(odds.shape)
-        right = self._outputs.take(targets, axis=0) + np.arange(0, odds.size, odds.shape[1])[:, None]
-        return inputs, hidden, odds, right
+        odds[:, : self.shape.bands] *= self._band_odds
+        odds[:, self.shape.bands :] *= self._member_odds.take(families, axis=0)
+        rows = np.arange(0, odds.size, odds.shape[1])
+        right = np.column_stack([rows + self._band[families], rows + self.shape.bands + members])
+        return _Pass(inputs, hidden, query, family, odds, right)
 
     def _adam_step(self, gradient: np.ndarray, rate: float) -> None:
         self._steps += 1
@@ -144,4 +162,11 @@ class WindowNetwork:
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient * gradient - square)
         unbiased_rate = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.parameters[self._embeddings.size :] -= unbiased_rate * mean / (np.sqrt(square) + 1e-6)
+        self.parameters[-len(mean) :] -= unbiased_rate * mean / (np.sqrt(square) + 1e-6)
+
+
+def _move_rows(table: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+    """A gradient step on some rows. Those of a repeated row add up, so it takes smaller ones."""
+    width = table.shape[1]
+    steps = gradients.reshape(-1, width) * (-rate / np.sqrt(np.bincount(rows)[rows])).astype(np.float32)[:, None]
+    np.add.at(table.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), steps.ravel())

@@ -14,7 +14,7 @@ from hirelake.llm.window_network import Shape, WindowNetwork
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, with_clashing_columns
 from tests.support import frame, tuples
 
-SMALL = Shape(reach=2, embedding=8, hidden=32, digits=2, base=6)
+SMALL = Shape(reach=2, embedding=8, hidden=32, bands=12, families=6, family_size=6)
 
 
 def counting(rng):
@@ -51,9 +51,10 @@ def test_an_untrained_network_gives_the_frequencies():
 
 def test_gradients_equal_finite_differences(network):
     ids, context = np.array([3, 9, 17, 1, 20]), [3, 9, 1, 20]
-    by_input, by_dense = network.gradients(np.array([context]), ids[2:3])
-    embeddings = [word * SMALL.embedding + column for word in context for column in range(SMALL.embedding)]
-    for place, gradient in zip([*embeddings, *range(-len(by_dense), 0)], [*by_input[0], *by_dense]):
+    by_input, by_family, by_dense = network.gradients(np.array([context]), ids[2:3])
+    embeddings, families, *_ = SMALL.split(np.arange(len(network.parameters)))
+    places = [*embeddings[context].ravel(), *families[17 // SMALL.family_size], *range(-len(by_dense), 0)]
+    for place, gradient in zip(places, [*by_input.ravel(), *by_family.ravel(), *by_dense], strict=True):
         before, losses = network.parameters[place], []
         for step in (2e-3, -2e-3, 0):
             network.parameters[place] = before + step
@@ -89,11 +90,11 @@ def test_a_model_of_no_documents_still_scores(spark):
     assert tuples(empty.score(documents(spark, ["a b"]))) == [(0, 2, 0.0, 1.0)]
 
 
-def test_context_helps_on_held_out_sample_documents(spark, sample):
-    docs = read_table(spark, sample, "documents")
+def test_context_helps_on_held_out_sample_documents(spark, data_dir):
+    docs = read_table(spark, str(data_dir / "sf0.1"), "documents").repartition(3)
     trained = fit_masked_model(docs.where("doc_id % 5 != 0"))
     frequencies = replace(trained, parameters=trained.shape.initial_parameters(0))
     held_out = docs.where("doc_id % 5 = 0")
     per_word = "sum(log_likelihood) / sum(n_tokens)"
     with_context, without = (model.score(held_out).selectExpr(per_word).first()[0] for model in (trained, frequencies))
-    assert with_context > without + 0.1
+    assert with_context > without + 0.5
