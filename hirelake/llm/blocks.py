@@ -3,20 +3,28 @@
 Both deduplicators first ask which of a document's fingerprints occur anywhere else, as that rules out most of the
 corpus. Fingerprints are nearly as many as words, so they travel in arrays, four bytes each, and without their
 documents: a block asks once about each, however often it holds it, and hears back only of the shared ones.
+
+There are as many counters as blocks. If each of millions of blocks wrote to every counter, the arrays would shrink to
+one key each. The blocks of a large corpus therefore ask through a square grid of relays, in which nobody writes to
+more receivers than the grid is wide. The answers are the same either way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hirelake.llm.arrays import from_lists, look_up, runs, to_lists
 
+# The most counters that a block writes to itself. Beyond this, the headers of its rows cost more than a second hop.
+MAX_RECEIVERS = 16_384
+
 # What a row costs besides its text, so that a flood of empty texts still makes many blocks.
 _ROW_BYTES = 64
 _HALF = np.uint64(32)
@@ -31,6 +39,14 @@ class Blocks(NamedTuple):
     count: int
 
 
+class _Tally(NamedTuple):
+    """What one block or relay asks about: distinct keys, ascending, with their counter in the upper half."""
+
+    sender: int
+    keys: np.ndarray
+    counts: np.ndarray
+
+
 def deal(docs: DataFrame, block_bytes: int, draw: Column) -> Blocks:
     """Deal rows by the hash ``draw`` into blocks with about ``block_bytes`` of ``text`` each."""
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0]
@@ -43,41 +59,90 @@ def with_key_frequencies(
     keys_of: Callable[[pa.Table], np.ndarray],
     use: Callable[[pa.Table, Frequency], pa.Table],
     schema: str,
+    max_receivers: int = MAX_RECEIVERS,
 ) -> DataFrame:
     """Count the 64-bit hashes ``keys_of(block)`` over all blocks, then return ``use(block, frequency)`` of each.
 
     ``frequency`` gives the count of each of the block's keys, and every block gets the same answer for a key.
     Keys that agree in their counter and their low 32 bits are counted together, so a count is now and then too
-    high, but never too low.
+    high, but never too low. ``max_receivers`` shapes the work, not the result.
     """
     counters = np.uint64(blocks.count)
 
     def shortened(keys: np.ndarray) -> np.ndarray:
         return ((keys >> _HALF) * counters >> _HALF << _HALF) | keys.astype(np.uint32)
 
-    def ask(block: pa.Table) -> pa.Table:
+    def tally(block: pa.Table) -> _Tally:
         keys = shortened(keys_of(block))
         keys.sort()
         firsts, counts = runs(keys)
-        keys = keys[firsts]
-        return _messages(block["block"][0].as_py(), (keys >> _HALF).view(np.int64), keys.astype(np.int32), counts)
+        return _Tally(block["block"][0].as_py(), keys[firsts], counts)
+
+    def finish(block: pa.Table, total: Frequency) -> pa.Table:
+        return use(block, lambda wanted: total(shortened(wanted)))
+
+    by_block = blocks.rows.groupBy("block")
+    if blocks.count <= max_receivers:
+        return _ask_counters(by_block, tally, finish, schema)
+    return _ask_relays(by_block, tally, finish, schema, width=math.isqrt(blocks.count - 1) + 1)
+
+
+def _ask_counters(
+    groups: GroupedData, tally: Callable[[pa.Table], _Tally], use: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """``use(group, total)`` of every group. The upper half of a key is its address, so only the lower one travels."""
+
+    def ask(group: pa.Table) -> pa.Table:
+        sender, keys, counts = tally(group)
+        return _messages(sender, (keys >> _HALF).view(np.int64), keys.astype(np.int32), counts)
 
     def answer(questions: pa.Table) -> pa.Table:
         senders, keys, counts = _contents(questions.sort_by("sender"))
         same = pa.array(keys).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(same, counts)[same]
-        shared = totals > 1
-        return _messages(questions["receiver"][0].as_py(), senders[shared], keys[shared], totals[shared])
+        return _replies(questions, senders, keys, np.bincount(same, counts)[same])
 
-    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
         senders, keys, totals = _contents(answers)
         shared = senders.view(np.uint64) << _HALF | keys.view(np.uint32)
-        return use(block, lambda wanted: look_up(shortened(wanted), shared, totals, default=1))
+        return use(group, lambda wanted: look_up(wanted, shared, totals, default=1))
 
     message = "sender long, receiver long, keys array<int>, counts array<int>"
-    by_block = blocks.rows.groupBy("block")
-    answers = by_block.applyInArrow(ask, message).groupBy("receiver").applyInArrow(answer, message)
-    return by_block.cogroup(answers.groupBy("receiver")).applyInArrow(finish, schema)
+    answers = groups.applyInArrow(ask, message).groupBy("receiver").applyInArrow(answer, message)
+    return groups.cogroup(answers.groupBy("receiver")).applyInArrow(finish, schema)
+
+
+def _ask_relays(
+    groups: GroupedData, tally: Callable[[pa.Table], _Tally], use: Callable[..., pa.Table], schema: str, width: int
+) -> DataFrame:
+    """The same by way of relays. Each adds up what ``width`` groups have for ``width`` counters, and asks for them."""
+
+    def ask(group: pa.Table) -> pa.Table:
+        sender, keys, counts = tally(group)
+        relays = sender // width * width + (keys >> _HALF).view(np.int64) // width
+        return _messages(sender, relays, keys.view(np.int64), counts)
+
+    def add_up(questions: pa.Table) -> _Tally:
+        _, keys, counts = _contents(questions)
+        distinct, same = np.unique(keys.view(np.uint64), return_inverse=True)
+        return _Tally(questions["receiver"][0].as_py(), distinct, np.bincount(same, counts))
+
+    def answer(questions: pa.Table, total: Frequency) -> pa.Table:
+        senders, keys, _ = _contents(questions.sort_by("sender"))
+        return _replies(questions, senders, keys, total(keys.view(np.uint64)))
+
+    def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
+        _, shared, totals = _contents(answers)
+        return use(group, lambda wanted: look_up(wanted, shared.view(np.uint64), totals, default=1))
+
+    message = "sender long, receiver long, keys array<long>, counts array<int>"
+    answers = _ask_counters(groups.applyInArrow(ask, message).groupBy("receiver"), add_up, answer, message)
+    return groups.cogroup(answers.groupBy("receiver")).applyInArrow(finish, schema)
+
+
+def _replies(questions: pa.Table, senders: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Only keys that occur more than once are answered."""
+    shared = totals > 1
+    return _messages(questions["receiver"][0].as_py(), senders[shared], keys[shared], totals[shared])
 
 
 def _messages(sender: int, receivers: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
