@@ -3,6 +3,7 @@
 A word is a run of digits, ASCII letters and characters beyond ASCII, with A to Z in lower case. A window is
 ``window`` consecutive words of a benchmark item, or the whole of a shorter item that has any. The windows' hashes
 are broadcast, so the corpus is scanned where it lies; only the few windows that pass are spelled out and compared.
+Where windows differ in length, the first words at each place tell which lengths are worth hashing there.
 
 Null text has no words. An item without an id still causes hits but is not listed. Documents may lack or repeat
 ids: each row is judged by its own text.
@@ -44,13 +45,10 @@ def find_hits(
     windows = settled(_benchmark_windows(benchmark, window))
     per_length = dict(windows.groupBy("length").count().collect())
     scans = sum(per_length.values()) // broadcast_hashes + 1
-    hashes = windows.select("hash").distinct()
+    shortest, longest = min(per_length, default=window), max(per_length, default=window)
 
-    sliding = _document_windows(docs, sorted(per_length) or [window])
-    passed = (
-        sliding.join(F.broadcast(hashes.where(F.pmod("hash", F.lit(scans)) == scan)), "hash", "left_semi")
-        for scan in range(scans)
-    )
+    shares = (windows.where(F.pmod("hash", F.lit(scans)) == scan) for scan in range(scans))
+    passed = (_windows_with_known_hashes(docs, share, shortest, longest) for share in shares)
     place = F.struct("start", "length").alias("place")
     n_words = F.size("words").cast("long").alias("n_words")
     suspects = union_all(rows.select("document", n_words, place, _phrase()) for rows in passed)
@@ -134,11 +132,22 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.select("item_id", "length", _window_hash(window).alias("hash"), _phrase()).distinct()
 
 
-def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row for each window of each length. Generated code passes the arrays along by reference."""
+def _windows_with_known_hashes(docs: DataFrame, known: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """A row for each window that hashes like a known one. Generated code passes the arrays along by reference."""
     rows = _with_word_hashes(docs.select(_identity(docs).alias("document"), _words("text").alias("words")))
-    windows = rows.withColumn("length", F.explode(F.lit(lengths))).withColumn("start", _starts())
-    return windows.withColumn("hash", _window_hash(lengths[-1]))
+    windows = rows.withColumn("length", F.lit(shortest)).withColumn("start", _starts())
+    windows = windows.withColumn("hash", _window_hash(shortest))
+    if shortest < longest:
+        windows = windows.drop("length").join(F.broadcast(_openings(known, shortest)), "hash")
+        fits = F.col("start") + F.col("length") <= F.size("words")
+        windows = windows.where(fits).withColumn("hash", _window_hash(longest))
+    return windows.join(F.broadcast(known.select("hash").distinct()), "hash", "left_semi")
+
+
+def _openings(windows: DataFrame, words: int) -> DataFrame:
+    """The ``hash`` of the first ``words`` words and the whole ``length``: at most a row for each distinct window."""
+    rows = _with_word_hashes(windows.select("length", F.lit(0).alias("start"), _words("phrase").alias("words")))
+    return rows.select(_window_hash(words).alias("hash"), "length").distinct()
 
 
 def _covered_words(places: Column) -> Column:

@@ -55,6 +55,17 @@ def test_the_report_equals_brute_force_in_one_scan_or_several(spark, planted, br
     assert_same_rows(tuples(found.drop("spans")), [(n, *brute_force(text, items)) for n, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize("lengths", [range(1, 16), range(4, 16), [6]])
+def test_items_of_many_lengths_that_begin_alike(spark, lengths):
+    rng = random.Random(18)
+    items = [(length, " ".join(rng.choices("ab", k=length))) for length in lengths]
+    texts = [" ".join(rng.choices("aaabbbc", k=rng.randrange(60))) for _ in range(60)]
+    texts += [text for _, item in items for text in (item, item[:-1], f"c {item}")]
+    docs = documents(spark, texts)
+    found = report(docs, find_hits(docs, frame(spark, items, ITEM)))
+    assert_same_rows(tuples(found.drop("spans")), [(n, *brute_force(text, items)) for n, text in enumerate(texts)])
+
+
 def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_window_hash", lambda longest: F.xxhash64("length"))
     hits = find_hits(documents(spark, ["a b c", "a b d"]), frame(spark, [(1, "a b c")], ITEM))
