@@ -3,7 +3,11 @@
 Each word in turn is hidden and predicted from both sides by a ``window_network``; the sum of the log-probabilities is
 the document's score. The model is trained here, on every document: words are counted over the whole corpus, and in
 each step every task trains a copy of the network on its share of the documents, after which the copies are averaged.
-The scores thus vary a little with the partitioning. The model's size is fixed by its ``Shape``.
+The scores thus vary a little with the partitioning.
+
+The network's size is fixed by its ``Shape``, and it knows all but the most frequent words as one class, the rare words.
+The last level of the output picks the word in that class by its count. The counts of all words stay in a distributed
+table, which grows with the corpus and is joined to the documents' rare words.
 
 A word is a run of letters and digits with A to Z in lower case. Null text has none. Rows count as often as they occur.
 """
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.arrays import from_lists, look_up, row_numbers, runs, to_lists
 from hirelake.llm.texts import Texts, small_batches
 from hirelake.llm.window_network import Shape, WindowNetwork
-from hirelake.scratch import settled, short_lived_stages
+from hirelake.scratch import settled, staged
 
 STEPS_PER_EPOCH = 3
 LEARNING_RATE = 0.01
@@ -33,12 +37,16 @@ _PARAMETERS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. ``words`` are the hashes of the ids from 1 on, and id 0 stands for the ``rare_words`` others."""
+    """A trained model. ``words`` are the hashes of the ids from 1 on, and id 0 stands for the rare words.
+
+    ``word_counts`` has ``(word, count)`` for every word of the corpus, and lasts as long as the session. ``counts`` has
+    the count of each id, where that of id 0 includes one sighting set aside for words that the corpus lacks.
+    """
 
     shape: Shape
     words: np.ndarray
     counts: np.ndarray
-    rare_words: int
+    word_counts: DataFrame
     parameters: np.ndarray
 
     def network(self) -> WindowNetwork:
@@ -48,26 +56,47 @@ class MaskedModel:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words, and their ids end to end."""
         lengths, hashes = _word_hashes(column)
-        return lengths, look_up(hashes, self.words, np.arange(1, len(self.words) + 1), default=0)
+        return lengths, self._ids(hashes)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, n_tokens, log_likelihood, pseudo_perplexity)`` for every row; other columns are ignored.
+        """``(doc_id, n_tokens, log_likelihood, pseudo_perplexity)`` for every row, in order; other columns are ignored.
 
-        Rare words share the probability of id 0 evenly with one that the corpus lacks. A text without words has a
-        log-likelihood of 0 and a null perplexity.
+        Rare words share the probability of id 0 by their counts, and one that the corpus lacks counts as seen once. A
+        text without words has a log-likelihood of 0 and a null perplexity.
         """
+        # Ids may repeat or be null, so rows get numbers of their own, which staging makes final.
+        rows = staged(self._network_scores(docs).withColumn("row", F.monotonically_increasing_id()))
+        rare = rows.select("row", F.inline(F.arrays_zip("word", "times")))
+        counted = rare.join(self.word_counts.hint("merge"), "word", "left")
+        share = F.coalesce("count", F.lit(1)) / float(self.counts[0])
+        last_level = counted.select("row", (F.col("times") * F.log(share)).alias("log_likelihood"))
+        levels = rows.drop("word", "times").unionByName(last_level, allowMissingColumns=True)
+        own = [F.max(name).alias(name) for name in ("doc_id", "n_tokens")]
+        scored = levels.groupBy("row").agg(*own, F.sum("log_likelihood").alias("log_likelihood")).orderBy("row")
+        return scored.drop("row").withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+    def for_tasks(self) -> MaskedModel:
+        """The model without its table, which cannot travel in a closure."""
+        return replace(self, word_counts=None)
+
+    def _ids(self, hashes: np.ndarray) -> np.ndarray:
+        return look_up(hashes, self.words, np.arange(1, len(self.words) + 1), default=0)
+
+    def _network_scores(self, docs: DataFrame) -> DataFrame:
+        """Each row's score up to the last level, with every rare ``word`` in it and the ``times`` that it occurs."""
+        model = self.for_tasks()
 
         def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network = self.network()
+            network = model.network()
             for batch in small_batches(batches):
-                lengths, ids = self.encode(batch["text"])
-                each = network.log_probabilities(lengths, ids) - (ids == 0) * np.log1p(self.rare_words)
-                totals = np.bincount(row_numbers(lengths), each, len(lengths)).astype(np.float64)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": lengths, "log_likelihood": totals})
+                lengths, hashes = _word_hashes(batch["text"])
+                ids, owners = model._ids(hashes), row_numbers(lengths)
+                totals = np.bincount(owners, network.log_probabilities(lengths, ids), len(lengths)).astype(np.float64)
+                scores = {"doc_id": batch["doc_id"], "n_tokens": lengths, "log_likelihood": totals}
+                yield pa.record_batch(scores | _tallies(owners[ids == 0], hashes[ids == 0], len(lengths)))
 
-        rows = docs.select(F.col("doc_id").cast("long"), "text")
-        scored = rows.mapInArrow(score_batches, "doc_id long, n_tokens long, log_likelihood double")
-        return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        schema = "doc_id long, n_tokens long, log_likelihood double, word array<long>, times array<long>"
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score_batches, schema)
 
 
 def fit_masked_model(
@@ -84,7 +113,8 @@ def fit_masked_model(
     for done in range(epochs * steps):
         epoch, step = divmod(done, steps)
         part = texts.where(F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(steps)) == step)
-        model = replace(model, parameters=_trained_on(part, model, rate * (1 - done / (epochs * steps)), done))
+        falling = rate * (1 - done / (epochs * steps))
+        model = replace(model, parameters=_trained_on(part, model.for_tasks(), falling, done))
     return model
 
 
@@ -94,6 +124,14 @@ def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(words.offsets), texts.hashes(words.starts, words.lengths).view(np.int64)
 
 
+def _tallies(owners: np.ndarray, hashes: np.ndarray, texts: int) -> dict[str, pa.ListArray]:
+    """For each text the distinct words that it owns, and how many times it has each."""
+    words, numbers = np.unique(hashes, return_inverse=True)
+    pairs, times = np.unique(owners << 32 | numbers, return_counts=True)
+    lengths = np.bincount(pairs >> 32, minlength=texts)
+    return {"word": to_lists(lengths, words[pairs.astype(np.uint32)]), "times": to_lists(lengths, times)}
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
         words = np.concatenate(parts)
@@ -112,17 +150,16 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(pending)
 
 
-@short_lived_stages()
-def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The most frequent words, the count of every id, and the number of other words."""
+def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
+    """The most frequent words, the count of every id, and the table of all words' counts."""
     counts = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     counts = settled(counts)
-    distinct, total = counts.agg(F.count("*"), F.sum("count")).first()
+    (total,) = counts.agg(F.sum("count")).first()
     frequent = counts.orderBy(F.desc("count"), "word").limit(size - 1).toArrow()
     by_id = np.zeros(size)
     by_id[1 : len(frequent) + 1] = frequent["count"].to_numpy()
     by_id[0] = (total or 0) - by_id.sum() + 1
-    return frequent["word"].to_numpy(), by_id, distinct - len(frequent)
+    return frequent["word"].to_numpy(), by_id, counts
 
 
 def _trained_on(texts: DataFrame, model: MaskedModel, rate: float, seed: int) -> np.ndarray:

@@ -78,7 +78,8 @@ class WindowNetwork:
     """The network with its own copy of the parameters. ``counts`` holds how often the corpus has each id."""
 
     def __init__(self, shape: Shape, parameters: np.ndarray, counts: np.ndarray):
-        self.shape, self.parameters = shape, parameters.copy()
+        # An unpickled array has a dtype object of its own, on which np.add.at is several times slower.
+        self.shape, self.parameters = shape, parameters.view(parameters.dtype.type).copy()
         self._embeddings, self._vectors, *self._dense = shape.split(self.parameters)
         self._around = np.array([step for step in range(-shape.reach, shape.reach + 1) if step])
         self._of_choice = np.repeat(np.eye(2, dtype=np.float32), [shape.bands, shape.family_size], axis=0)

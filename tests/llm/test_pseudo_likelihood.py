@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -84,6 +85,22 @@ def test_odd_rows_are_scored_each_on_its_own(spark, model):
         assert scored_id == doc_id and math.isfinite(total) and total == pytest.approx(alone, rel=1e-4)
 
 
+def test_words_beyond_the_network_are_scored_by_their_own_counts(spark):
+    counts = Counter({f"w{n}": n for n in range(1, 3 * SMALL.vocabulary)})
+    trained = fit_masked_model(documents(spark, [f"{word} " * times for word, times in counts.items()]), SMALL, steps=1)
+
+    alone = trained.score(documents(spark, ["unseen", *counts])).select("doc_id", "log_likelihood")
+    chances = np.exp([total for _, total in sorted(tuples(alone))])
+    assert chances[40] == pytest.approx(40 * chances[0]) and chances.sum() == pytest.approx(1, abs=1e-5)
+
+    rows = [(1, "w40 w2 w40 w100"), (1, "w3"), (1, "w3"), (None, "unseen w9"), (None, ""), (2, " ".join(counts))]
+    sightings = sum(counts.values()) + 1
+    expected = [sum(math.log(counts.get(word, 1) / sightings) for word in text.split()) for _, text in rows]
+    untrained = replace(trained, parameters=SMALL.initial_parameters(0))
+    ids, _, totals, _ = zip(*tuples(untrained.score(frame(spark, rows, DOCUMENT))))
+    assert list(ids) == [doc_id for doc_id, _ in rows] and list(totals) == pytest.approx(expected, rel=1e-5)
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     empty = fit_masked_model(documents(spark, []), SMALL, steps=1)
     assert tuples(empty.score(documents(spark, []))) == []
