@@ -7,19 +7,26 @@ as the automaton dies, so a word meets only a sliver of the lexicon. Many words
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from string import digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from hirelake.llm.arrays import cuts, offsets_of, ranges, row_numbers
+from hirelake.llm.term_context import DISGUISES
 from hirelake.llm.texts import Texts
 
 # The letters that a term needs for one and for two edits to be allowed. Short terms have too many innocent neighbours.
 LETTERS_PER_EDIT = (5, 9)
 MAX_EDITS = len(LETTERS_PER_EDIT)
 
+# A shorter term is still found in disguise, if that leaves two letters to know it by.
+_LETTERS_TO_DISGUISE = 3
+_STAND_INS = DISGUISES.decode() + digits
+_SIMILAR_LETTERS = {"u": "v"}
+
 _MAX_WORD_LETTERS = 63
 MAX_TERM_LETTERS = _MAX_WORD_LETTERS - MAX_EDITS
 
@@ -33,6 +40,14 @@ def allowed_edits(term: str) -> int:
     return sum(len(term) >= letters for letters in LETTERS_PER_EDIT)
 
 
+def _disguises(term: str) -> Iterator[str]:
+    """The spellings of a term with one letter doubled, or replaced by a sign, a digit or a letter of its shape."""
+    for place, letter in enumerate(term):
+        if letter.isalpha():
+            for other in (2 * letter, *_STAND_INS, *_SIMILAR_LETTERS.get(letter, "")):
+                yield term[:place] + other + term[place + 1 :]
+
+
 class FuzzyTrie:
     """Terms of 1 to ``MAX_TERM_LETTERS`` letters. Nodes are numbered level by level, so siblings are neighbours."""
 
@@ -60,6 +75,18 @@ class FuzzyTrie:
                 lengths_below[node] |= ((1 << 2 * edits + 1) - 1) << len(term) - edits
         self._edits_below, self._lengths_below = np.array(edits_below), np.array(lengths_below, np.uint64)
 
+        short = [n for n, term in enumerate(terms) if len(term) >= _LETTERS_TO_DISGUISE and not allowed_edits(term)]
+        disguised = {word: number for number in reversed(short) for word in _disguises(terms[number])}
+        self._disguises = pa.array(list(disguised), pa.string())
+        self._disguised_term = np.array([*disguised.values(), -1])
+
+    def find(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``match``, but the disguise of a term too short for free edits also counts, at a distance of one."""
+        term, distance = self.match(words)
+        hidden = self._disguised_term[pc.index_in(words, value_set=self._disguises).fill_null(-1).to_numpy()]
+        better = (hidden >= 0) & ((term < 0) | (distance > 1) | (distance == 1) & (hidden < term))
+        return np.where(better, hidden, term), np.where(better, 1, distance)
+
     def match(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """For each word the number of the nearest term in reach, the earlier of equally near ones, and its distance.
 

@@ -54,7 +54,7 @@ class Lexicon:
 
         For texts that the lexicon was learned from, ``labels`` takes each one's own evidence out again.
         """
-        terms, distances = self.trie.match(passage.vocabulary)
+        terms, distances = self.trie.find(passage.vocabulary)
         terms[pc.is_in(passage.vocabulary, self.innocent).to_numpy(zero_copy_only=False)] = -1
         words = np.flatnonzero((terms >= 0)[passage.ids])
         terms, distances = terms[passage.ids[words]], distances[passage.ids[words]]
@@ -123,7 +123,7 @@ def _look_alikes(
 
     def nearest_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            term, distance = trie.match(batch["word"])
+            term, distance = trie.find(batch["word"])
             yield batch.append_column("term", pa.array(term)).filter(distance > 0)
 
     counts = words.select("word", "toxic", "clean")

@@ -28,7 +28,7 @@ CUE_WINDOW, QUOTE_WINDOW = 4, 12
 _PLAIN, _QUOTED, _REPORTED, _ADDRESSED = 3.0, -5.0, -2.5, 1.0
 
 # Characters that stand in for a letter when they lie between two others.
-_DISGUISES = b"!$*@"
+DISGUISES = b"!$*@"
 
 
 class Passage:
@@ -38,7 +38,7 @@ class Passage:
         self._texts = texts = Texts(pc.utf8_lower(column))
         self._inside = inside = texts.is_alphanumeric()
         gaps = np.flatnonzero(inside[:-2] & ~inside[1:-1] & inside[2:] & (texts.data[1:-1] != ord(" "))) + 1
-        gaps = gaps[np.isin(texts.data[gaps], list(_DISGUISES))]
+        gaps = gaps[np.isin(texts.data[gaps], list(DISGUISES))]
         inside[gaps[~np.isin(gaps, texts.offsets) & ~np.isin(gaps + 1, texts.offsets)]] = True
         self._starts, lengths, self.offsets = texts.words(inside)
         coded = to_binaries(lengths, texts.data[inside]).view(pa.string()).dictionary_encode()

@@ -75,6 +75,20 @@ def test_misspellings_count_and_known_look_alikes_do_not(spark, model):
     assert min(found[: len(abusive)]) >= THRESHOLD and 0 <= min(found) and max(found[len(abusive) :]) < 0.1
 
 
+def test_short_terms_are_found_in_disguise_but_not_in_their_neighbours(spark):
+    # Made-up insults and disguises. The clean text shows that one spelling is a word of its own.
+    short = fit_toxicity_model(documents(spark, ["a zuurg"]), frame(spark, [(0, 0)], LABEL), ["grum", "zib", "zurg"])
+    abusive = ["gr*m", "grvm", "grumm", "6rum", "z1b", "z!b", "zurg"]
+    harmless = ["gram", "rum", "grump", "g*2m", "zip", "zuurg"]
+    found = scores(spark, short, abusive + harmless)
+    assert min(found[: len(abusive)]) >= THRESHOLD and max(found[len(abusive) :]) < 0.1
+
+
+def test_a_disguise_yields_to_an_exact_term_and_to_an_earlier_one():
+    terms, distances = FuzzyTrie(["grump", "grum", "gr0m", "agrum"]).find(pa.array(["gr0m", "grumm", "ggrum", "x"]))
+    assert (terms.tolist(), distances.tolist()) == ([2, 0, 1, -1], [0, 1, 1, -1])
+
+
 def test_quotation_is_told_from_abuse(spark, model):
     quoted = ['He wrote "you are a glorp" and was banned.', "Das Wort „Würmling“ ist alt.", "the word glorp is rude"]
     meant = ['"Hello," I say, "go away." Such a glorp. "Bye"', 'a stray " mark', "glorp", 'another" stray mark']
