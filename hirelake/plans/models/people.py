@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
 from hirelake.functions.names import name_key, names_a_person, word_orders
 from hirelake.operators.hire_counts import PAIR
-from hirelake.operators.keys import among, first_per_key, union_all
+from hirelake.operators.keys import WINDOW_LIMIT, among, first_per_key, split_off_crowded, union_all
 from hirelake.operators.match_odds import with_match_probability
+from hirelake.operators.near_texts import near_texts
 from hirelake.operators.one_edit import one_edit_pairs, swap_pairs
 from hirelake.operators.running import OrderedRows
 from hirelake.operators.upload_rules import is_header, is_short, typed_lines
 from hirelake.plans.validation.folders import usable_folder_hires
 from hirelake.schemas import CREATE_REQUESTS, FOLDER_FILES, HIRE_BATCHES, HIRE_VALUES, HIRES, UPLOADS
-from hirelake.scratch import staged
+from hirelake.scratch import settled, settled_alone, staged
 from hirelake.session import side_by_side
 from hirelake.sources.requests import asks_to_create
 from hirelake.sources.routing import is_meant_for
@@ -32,6 +33,8 @@ _DAY_LIMITS = (0, 7, 45)
 # Hires without a valid date sort after all others.
 _NO_DAY = 2**31 - 1
 
+_IN_TIME = ("day", "is_stored", "row")
+
 
 def link_people_across_feeds(spark: SparkSession, location: str, min_probability: float = 0.5) -> DataFrame:
     """Find, for each hire in the four feeds, the stored hire that is most likely the same person.
@@ -44,18 +47,10 @@ def link_people_across_feeds(spark: SparkSession, location: str, min_probability
     hire's fields, each batch row and each hire request. It is identified by its ``source`` table, the ``item_id`` of
     its upload, file, batch or request, and its ``position`` there.
     """
-    hires = staged(_all_hires(Warehouse(spark, location))).where(names_a_person(F.col("key")))
+    hires = settled(_all_hires(Warehouse(spark, location))).where(names_a_person(F.col("key")))
     # Names and origins stay behind until the links are known. A row number stands for them.
     bare = hires.select("row", "is_stored", "key", "day", *PAIR)
-    stored, incoming = bare.where("is_stored"), bare.where(~F.col("is_stored"))
-
-    spelled = incoming.withColumn("key", F.explode(word_orders(F.col("key"))))
-    misspelt = spelled.join(_misspellings(stored.unionByName(spelled)), "key")
-    misspelt = misspelt.withColumns({"key": F.col("stored_key"), "name_level": F.lit(1)}).drop("stored_key")
-    stored, incoming, misspelt = (rows.withColumn("key", F.xxhash64("key")) for rows in (stored, incoming, misspelt))
-    searches = staged(among(incoming, stored, ["key"]).withColumn("name_level", F.lit(0)).unionByName(misspelt))
-    namesakes = staged(among(stored, searches, ["key"]))
-    pairs = with_match_probability(staged(_compared(_nearest_in_time(searches, namesakes))))
+    pairs = with_match_probability(settled_alone(partial(_candidate_pairs, bare)))
 
     likely = pairs.where(F.col("probability") >= min_probability)
     likely = likely.withColumns({"doubt": -F.col("probability"), "gap": F.coalesce("days_apart", F.lit(_NO_DAY))})
@@ -96,11 +91,27 @@ def _all_hires(warehouse: Warehouse) -> DataFrame:
     return hires.withColumns(added).drop("datetime")
 
 
+def _candidate_pairs(hires: DataFrame) -> DataFrame:
+    """Compare each incoming hire with the nearest stored ones that bear its name, or a misspelling of it."""
+    stored, incoming = hires.where("is_stored"), hires.where(~F.col("is_stored"))
+    spelled = incoming.withColumn("key", F.explode(word_orders(F.col("key"))))
+    slips = settled_alone(partial(_misspellings, stored.unionByName(spelled)))
+
+    hashed = (rows.withColumn("key", F.xxhash64("key")) for rows in (stored, incoming, spelled, slips))
+    stored, incoming, spelled, slips = hashed
+    misspelt = spelled.join(slips, "key").withColumns({"key": F.xxhash64("stored_key"), "name_level": F.lit(1)})
+    searches = incoming.withColumn("name_level", F.lit(0)).unionByName(settled(misspelt.drop("stored_key")))
+    return _compared(_nearest_in_time(searches, stored))
+
+
 def _misspellings(hires: DataFrame) -> DataFrame:
     """``(key, stored_key)`` for incoming and stored names one slip apart that meet in a department or a job."""
     group = ["shared_column", "shared_id"]
-    sides = hires.withColumnRenamed("key", "text").unpivot(["text", "is_stored"], list(PAIR), *group)
-    spellings = sides.dropna().groupBy(*group, "text")
+    names = hires.select(F.col("key").alias("text"), "is_stored", *PAIR)
+    names = settled(near_texts(names, any_of=PAIR, side="is_stored"))
+    sides = names.unpivot(["text", "is_stored"], list(PAIR), *group)
+    # Names with a very common beginning or ending were all kept. Within one department or job they can be sifted too.
+    spellings = near_texts(sides.dropna(), group, side="is_stored").groupBy(*group, "text")
     spellings = spellings.agg(F.bool_or("is_stored").alias("stored"), (~F.bool_and("is_stored")).alias("incoming"))
     spellings = staged(spellings.withColumn("id", F.monotonically_increasing_id()))
 
@@ -109,7 +120,7 @@ def _misspellings(hires: DataFrame) -> DataFrame:
     stored = spellings.where("stored").select(F.col("id").alias("b"), F.col("text").alias("stored_key"))
     searches = [partial(slips, spellings, group, F.col("incoming")) for slips in (one_edit_pairs, swap_pairs)]
     pairs = union_all(side_by_side(hires.sparkSession, *searches)).select(F.inline(both_ways))
-    return staged(pairs.join(incoming, "a").join(stored, "b").select("key", "stored_key").distinct())
+    return pairs.join(incoming, "a").join(stored, "b").select("key", "stored_key").distinct()
 
 
 def _nearest_in_time(searches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -119,19 +130,49 @@ def _nearest_in_time(searches: DataFrame, stored: DataFrame) -> DataFrame:
     other namesake agrees in no more respects and lies further off than one of these eight. So the best
     match is found without pairing everybody who bears a common name.
     """
-    department, job = map(F.col, PAIR)
-    kinds = [
+    rows = searches.unionByName(stored, allowMissingColumns=True)
+    ordinary, crowded = split_off_crowded(rows, F.col("key"), WINDOW_LIMIT)
+    flanked = _flanked_by_name(ordinary).unionByName(_flanked_by_range(crowded))
+    return flanked.withColumn("match", F.explode(F.array_distinct("flanks"))).dropna(subset="match")
+
+
+def _kinds_of_namesake() -> list[tuple[Column, list[str]]]:
+    """For each kind, whether it applies to a hire, and the columns that it shares besides the name."""
+    department, job = PAIR
+    return [
         (~F.col("name_level").eqNullSafe(1), []),
-        (department.isNotNull(), [department]),
-        (job.isNotNull(), [job]),
-        (department.isNotNull() & job.isNotNull(), [department, job]),
+        (F.isnotnull(department), [department]),
+        (F.isnotnull(job), [job]),
+        (F.isnotnull(department) & F.isnotnull(job), [department, job]),
     ]
-    scopes = [F.when(applies, F.xxhash64(F.lit(kind), *shared)) for kind, (applies, shared) in enumerate(kinds)]
-    rows = searches.unionByName(stored, allowMissingColumns=True).withColumn("scope", F.explode(F.array(*scopes)))
-    candidate = F.when(F.col("is_stored"), F.struct("day", "row", *PAIR))
-    ordered = OrderedRows.of(rows.dropna(subset="scope"), ["day", "is_stored", "row"], group=["key", "scope"])
-    flanked = ordered.max_before("before", candidate).min_after("after", candidate).rows.where(~F.col("is_stored"))
-    return flanked.withColumn("match", F.explode(F.array("before", "after"))).dropna(subset="match")
+
+
+def _candidate() -> Column:
+    return F.when(F.col("is_stored"), F.struct("day", "row", *PAIR))
+
+
+def _flanked_by_name(rows: DataFrame) -> DataFrame:
+    """The searches with their nearest namesakes as ``flanks``. One shuffle by name serves every kind."""
+    by_name = Window.partitionBy("key")
+    meets = F.bool_or("is_stored").over(by_name) & ~F.bool_and("is_stored").over(by_name)
+    flanked = rows.withColumn("meets", meets).where("meets").withColumn("candidate", _candidate())
+    flanks = []
+    for applies, shared in _kinds_of_namesake():
+        in_time = Window.partitionBy("key", *shared).orderBy(*_IN_TIME)
+        flanks += [F.when(applies, F.expr(f"{way}(candidate) IGNORE NULLS").over(in_time)) for way in ("lag", "lead")]
+    return flanked.select(*rows.columns, F.array(*flanks).alias("flanks")).where(~F.col("is_stored"))
+
+
+def _flanked_by_range(rows: DataFrame) -> DataFrame:
+    """The same for names with too many bearers for one task, at the price of several shuffles for each kind."""
+    stored, searches = rows.where("is_stored"), rows.where(~F.col("is_stored"))
+    meeting = staged(among(searches, stored, ["key"]).unionByName(among(stored, searches, ["key"])))
+    kinds = enumerate(_kinds_of_namesake())
+    scopes = [F.when(applies, F.xxhash64(F.lit(kind), *shared)) for kind, (applies, shared) in kinds]
+    scoped = meeting.withColumn("scope", F.explode(F.array(*scopes))).dropna(subset="scope")
+    ordered = OrderedRows.of(scoped, _IN_TIME, group=["key", "scope"])
+    flanked = ordered.max_before("before", _candidate()).min_after("after", _candidate()).rows
+    return flanked.select(*rows.columns, F.array("before", "after").alias("flanks")).where(~F.col("is_stored"))
 
 
 def _compared(pairs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hirelake import scratch
 from hirelake.schemas import KEYED_TABLES, SCHEMAS
 from hirelake.session import settings
 from hirelake.sources.warehouse import Warehouse
@@ -104,6 +105,19 @@ def many_partitions(spark):
     return settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@contextmanager
+def staged_sizes():
+    """Collect the number of rows of every intermediate table that the block writes."""
+    sizes, write = [], scratch.write_parquet
+
+    def write_and_count(rows, path):
+        write(rows, path)
+        sizes.append(sum(pq.read_metadata(part).num_rows for part in Path(path.removeprefix("file:")).glob("part-*")))
+
+    with mock.patch.object(scratch, "write_parquet", write_and_count):
+        yield sizes
+
+
 @contextmanager
 def stopped_at_commit(version, published=False):
     """Expect the block to die just before the warehouse reaches ``version``, or with ``published`` just after."""
