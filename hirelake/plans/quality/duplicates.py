@@ -9,11 +9,11 @@ from hirelake.functions import dates
 from hirelake.functions.text import folded
 from hirelake.operators.components import connected_components
 from hirelake.operators.hire_counts import PAIR
-from hirelake.operators.keys import among, join_summary
+from hirelake.operators.keys import WINDOW_LIMIT, among, join_summary, split_off_crowded
 from hirelake.operators.missing import HIRE_DEFAULTS, lacks_any
 from hirelake.operators.one_edit import one_edit_pairs
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES
-from hirelake.scratch import staged
+from hirelake.scratch import settled, staged
 from hirelake.sources.warehouse import open_for_writing, read_table
 
 
@@ -62,11 +62,11 @@ def same_person_clusters(spark: SparkSession, location: str, hours: int = 168) -
     Two hires are linked if they have the same folded name, lie at most ``hours`` apart, and share the
     department or the job. A cluster is all that chains of links join.
     """
-    hires = _sharing(read_table(spark, location, HIRES).withColumn("name", folded(F.col("name"))), F.xxhash64("name"))
+    hires = read_table(spark, location, HIRES).withColumn("name", folded(F.col("name")))
     hires = staged(hires.select("id", "name", *PAIR, dates.epoch_micros(F.col("datetime")).alias("time")))
     hires = hires.where(F.col("time").isNotNull() & ~F.col("name").isin("", HIRE_DEFAULTS["name"].lower()))
 
-    members = connected_components(_links(hires, hours * dates.MICROS_PER_HOUR)).toDF("id", "cluster_id")
+    members = connected_components(settled(_links(hires, hours * dates.MICROS_PER_HOUR))).toDF("id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_summary(members, sizes, ["cluster_id"]).select("id", "cluster_id", "cluster_size")
 
@@ -79,7 +79,24 @@ def _sharing(hires: DataFrame, fingerprint: Column) -> DataFrame:
 
 
 def _links(hires: DataFrame, gap: int) -> DataFrame:
-    """Edges that join the same hires as all links would, at most two per hire and one per cell.
+    """Edges that join the same hires as all links would, at most a few per hire."""
+    ordinary, crowded = split_off_crowded(hires, F.xxhash64("name"), WINDOW_LIMIT)
+    return _links_by_name(ordinary, gap).unionByName(_links_by_cell(crowded, gap))
+
+
+def _links_by_name(hires: DataFrame, gap: int) -> DataFrame:
+    """Tie each hire to the namesake just before it in its department, and in its job. One shuffle serves both."""
+    earlier = []
+    for shared in PAIR:
+        in_time = Window.partitionBy("name", shared).orderBy("time", "id")
+        is_near = F.isnotnull(shared) & (F.col("time") - F.lag("time").over(in_time) <= gap)
+        earlier.append(F.when(is_near, F.lag("id").over(in_time)))
+    tied = hires.repartition("name").select(F.array(*earlier).alias("earlier"), "id")
+    return tied.select(F.explode(F.array_distinct("earlier")).alias("a"), F.col("id").alias("b")).dropna()
+
+
+def _links_by_cell(hires: DataFrame, gap: int) -> DataFrame:
+    """Edges for names with too many bearers for one task, at most two per hire and one per cell.
 
     Time is cut into cells as long as the gap. Hires in one cell are all linked, so each is tied to the
     cell's first hire. Two cells are linked if the last hire of one is near the first of the next.
