@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import dates
@@ -11,6 +11,7 @@ from hirelake.operators.components import connected_components
 from hirelake.operators.hire_counts import PAIR
 from hirelake.operators.keys import WINDOW_LIMIT, among, join_summary, split_off_crowded
 from hirelake.operators.missing import HIRE_DEFAULTS, lacks_any
+from hirelake.operators.near_texts import near_texts
 from hirelake.operators.one_edit import one_edit_pairs
 from hirelake.schemas import HIRE_COLUMNS, HIRE_VALUES, HIRES
 from hirelake.scratch import settled, staged
@@ -37,9 +38,9 @@ def near_duplicate_hires(spark: SparkSession, location: str) -> DataFrame:
     group = [*PAIR, "day"]
     spelling = [*group, "text"]
     hires = read_table(spark, location, HIRES).dropna(subset=list(PAIR))
-    hires = _sharing(hires.withColumn("day", dates.utc_day(F.col("datetime"))), F.xxhash64(*group))
-    hires = staged(hires.select("id", "name", *group, folded(F.col("name")).alias("text")))
+    hires = hires.withColumns({"day": dates.utc_day(F.col("datetime")), "text": folded(F.col("name"))})
     hires = hires.where(F.col("day").isNotNull() & (F.col("text") != ""))
+    hires = settled(near_texts(hires.select("id", "name", *spelling), group))
     spellings = staged(hires.groupBy(*spelling).agg(F.min("id").alias("id")))
 
     pairs = staged(one_edit_pairs(spellings, group))
@@ -71,13 +72,6 @@ def same_person_clusters(spark: SparkSession, location: str, hours: int = 168) -
     return join_summary(members, sizes, ["cluster_id"]).select("id", "cluster_id", "cluster_size")
 
 
-def _sharing(hires: DataFrame, fingerprint: Column) -> DataFrame:
-    """The hires whose 64-bit fingerprint recurs. Only the fingerprints of the others are ever shuffled."""
-    marked = hires.withColumn("fingerprint", fingerprint)
-    recurring = staged(marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-    return marked.join(recurring, "fingerprint").drop("fingerprint")
-
-
 def _links(hires: DataFrame, gap: int) -> DataFrame:
     """Edges that join the same hires as all links would, at most a few per hire."""
     ordinary, crowded = split_off_crowded(hires, F.xxhash64("name"), WINDOW_LIMIT)
