Decontamination: cut text into words more cheaply

Symptom: benchmark_contamination spent most of its JVM CPU on finding words, once to search and once to count them.
Evidence: The word pattern tried four character ranges on every character, and translate mapped each whole text one character at a time. Timed alone, each cost several times the scan.
Fix: List the separators one by one so that Java looks them up in a table, split on them, and use translate only for words with characters beyond ASCII.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 895 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6765 -> 2338 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 156 -> 75 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 383 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -25,8 +25,9 @@ MIN_PERCENT = 5
 # The most hashes in one broadcast, about 150 MB as a hash table. A larger benchmark takes several scans.
 BROADCAST_HASHES = 2_000_000
 
-# The ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The ASCII characters that are neither letters nor digits, one by one. Java looks listed characters up in a table,
+# while it tries ranges in turn on every character of the text, which is several times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
@@ -69,7 +70,7 @@ def report(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
     ``spans`` are the longest runs of hit words, each from its ``start``, counted from 0, up to its ``end``.
     """
-    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    n_words = F.coalesce(F.array_size(_words_as_written("text")), F.lit(0)).cast("long")
     counted = docs.select("doc_id", n_words.alias("n_words"), _identity(docs).alias("document"))
     without_hits = {"n_hit": F.lit(0), "item_ids": F.array(), "spans": F.array(), "contaminated": F.lit(False)}
     filled = [F.coalesce(name, default).alias(name) for name, default in without_hits.items()]
@@ -102,8 +103,18 @@ def _identity(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 
+def _words_as_written(text: str) -> Column:
+    return F.array_remove(F.split(text, f"[{_SEPARATORS}]+"), "")
+
+
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    return F.transform(_words_as_written(text), _lower_ascii)
+
+
+def _lower_ascii(word: Column) -> Column:
+    """``lower`` is far cheaper than ``translate``, but it would also change letters beyond ASCII."""
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
 
 
 def _with_word_hashes(rows: DataFrame) -> DataFrame:

@@ -43,6 +43,11 @@ def with_clashing_columns(docs, *names):
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in names))
 
 
+def optimized_plan(rows):
+    """The text of the plan that Spark makes of a DataFrame, a line for each step."""
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def corpus_sql(location, statement):
     """The column names and rows of a DuckDB statement over the corpus tables at a location."""
     with duckdb.connect() as database:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hirelake.llm import decontamination
 from hirelake.llm.decontamination import find_hits, remove_documents, remove_spans, report
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashing_columns
+from hirelake.scratch import settled
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, optimized_plan, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 ITEM = "item_id long, text string"
@@ -66,6 +67,28 @@ def test_items_of_many_lengths_that_begin_alike(spark, lengths):
     assert_same_rows(tuples(found.drop("spans")), [(n, *brute_force(text, items)) for n, text in enumerate(texts)])
 
 
+def test_every_ascii_character_and_odd_row_is_read_as_brute_force_reads_it(spark):
+    # Made up for the test: letters whose Unicode lower case is ASCII, is longer, or depends on what follows.
+    items = [(1, "left right"), (2, "ké Iş"), (3, "ΟΔΟΣ x"), (4, "k i"), (None, None)]
+    texts = [f"{sign}LEFT{sign}Right{sign}" for sign in map(chr, range(257))]
+    texts += ["Ké iş", "KÉ IŞ", "ΟΔΟΣ.X", "οδος x", "\u212a i", "k İ", "K I", *ODD_TEXTS]
+    rows = [*enumerate(texts), (0, texts[0]), (0, "other"), (None, "left, right"), (None, None)]
+    docs = frame(spark, rows, DOCUMENT)
+    found = report(docs, find_hits(docs, frame(spark, items, ITEM)))
+    assert_same_rows(tuples(found.drop("spans")), [(doc_id, *brute_force(text, items)) for doc_id, text in rows])
+
+
+def test_no_costly_string_function_runs_on_all_text(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(decontamination, "settled", lambda rows: plans.append(optimized_plan(rows)) or settled(rows))
+    docs = documents(spark, ["a b c", None])
+    counting = optimized_plan(report(docs, find_hits(docs, frame(spark, [(1, "a b")], ITEM))))
+    search = plans[-1]
+    for plan in (search, counting):
+        assert plan.count("split(text") == 1
+        assert "translate(text" not in plan and r"-\x" not in plan
+
+
 def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_window_hash", lambda longest: F.xxhash64("length"))
     hits = find_hits(documents(spark, ["a b c", "a b d"]), frame(spark, [(1, "a b c")], ITEM))
