Decontamination: spell out only the windows whose hash is known

Symptom: The search stage of benchmark_contamination took 143 JVM CPU s on 0.51 GB, though few windows match the benchmark.
Evidence: The plan tested the joined phrase for null below the hash lookup, so it built the 13-word text of every window in the corpus.
Fix: Build the phrase with concat_ws, which cannot be null, so Spark adds no such filter.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 895 -> 464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 60 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6765 -> 2338 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 156 -> 75 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 383 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -129,7 +129,8 @@ def _window_hash(longest: int) -> Column:
 
 
 def _phrase() -> Column:
-    return F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("phrase")
+    """Never null: Spark would test a nullable join key ahead of the hash lookup, and so spell out every window."""
+    return F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("length"))).alias("phrase")
 
 
 def _starts() -> Column:

@@ -84,6 +84,7 @@ def test_no_costly_string_function_runs_on_all_text(spark, monkeypatch):
     docs = documents(spark, ["a b c", None])
     counting = optimized_plan(report(docs, find_hits(docs, frame(spark, [(1, "a b")], ITEM))))
     search = plans[-1]
+    assert not [step for step in search.splitlines() if "Filter" in step and "slice(" in step]
     for plan in (search, counting):
         assert plan.count("split(text") == 1
         assert "translate(text" not in plan and r"-\x" not in plan
