Near duplicates: keep the pair screen short enough to be compiled

Symptom: near_duplicate_components took 352 CPU s a GB on 0.51 GB, and screening candidate pairs was its costliest JVM stage at 31 s.
Evidence: Bounds and null checks on each word of two nested arrays made the generated join longer than the JVM compiles, so every pair ran in the interpreter.
Fix: Give each word of the screen a plain column that cannot be null. The join is now about half of the JVM's limit.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 586 -> 547 s, shuffle 2.28 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 292 -> 292 MB; at 6 GB of input CPU 13904 -> 2511 s, shuffle 30.30 -> 30.23 GB, spill 0.00 -> 0.00 GB, read 26.51 -> 26.51 GB, longest task 260 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 9693 -> 481 s, shuffle 0.73 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.92 GB, longest task 1006 -> 10 s, peak JVM execution memory of a task 642 -> 141 MB.

@@ -113,20 +113,22 @@ class SketchedCorpus:
         role = F.struct("key", "cells", (F.col("component") != F.col("main")).alias("is_outsider"))
         roles = mixed.groupBy("fingerprint", "component").agg(F.collect_list(role).alias("roles"))
         members = settled(roles.join(self._distinct.drop("keys", "oddness"), "fingerprint"))
-        members = members.select("node", "component", "n_shingles", "screen", F.inline("roles"))
+        # With a bounds and a null check for every word, the generated join is too long for the JVM to compile.
+        # A column for each word that cannot be null needs neither.
+        screen = {f"screen_{word}": F.coalesce(F.get("screen", word), F.lit(0)) for word in range(SCREEN_WORDS)}
+        compared = ["node", "component", "n_shingles", *screen]
+        members = members.withColumns(screen).select(*compared, F.inline("roles"))
 
         held = members.withColumn("cell", F.pmod(F.xxhash64("node"), F.col("cells")))
         every_cell = F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell")
-        visitor = F.struct("node", "component", "n_shingles", "screen").alias("visitor")
-        met = members.where("is_outsider").select("key", every_cell, visitor).join(held, ["key", "cell"])
-        once = ~F.col("is_outsider") | (F.col("visitor.node") < F.col("node"))
-        distance = sum(
-            F.bit_count(F.col("screen")[word].bitwiseXOR(F.col("visitor.screen")[word])) for word in range(SCREEN_WORDS)
-        )
-        size, other_size = F.col("n_shingles"), F.col("visitor.n_shingles")
+        visitor = [F.col(name).alias(f"visitor_{name}") for name in compared]
+        met = members.where("is_outsider").select("key", every_cell, *visitor).join(held, ["key", "cell"])
+        once = ~F.col("is_outsider") | (F.col("visitor_node") < F.col("node"))
+        distance = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(f"visitor_{word}"))) for word in screen)
+        size, other_size = F.col("n_shingles"), F.col("visitor_n_shingles")
         is_close = self._allows(F.greatest(F.abs(size - other_size), distance), size + other_size)
-        close = met.where(once & (F.col("component") != F.col("visitor.component")) & is_close)
-        return _distinct_pairs(close.withColumn("other", F.col("visitor.node")))
+        close = met.where(once & (F.col("component") != F.col("visitor_component")) & is_close)
+        return _distinct_pairs(close.withColumn("other", F.col("visitor_node")))
 
     def _allows(self, difference: Column, total_size: Column) -> Column:
         """Whether two sets are similar enough if they differ in so many members."""

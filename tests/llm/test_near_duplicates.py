@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from hirelake.llm import parity_sketch
 from hirelake.llm.near_duplicates import SketchedCorpus, drop_near_duplicates
+from hirelake.session import settings as spark_settings
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, frame, tuples
 
@@ -89,6 +91,22 @@ def test_classes_and_their_links_equal_brute_force(corpus, texts):
     assert_same_rows(tuples(corpus.links()), between_classes)
 
 
+def test_the_code_that_screens_pairs_is_short_enough_to_be_compiled(spark, corpus, capsys):
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        corpus._candidates(corpus._distinct.selectExpr("*", "node AS component")).explain("codegen")
+    # The JVM interprets every method of more bytes than this.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_rows_with_one_id_are_one_node_and_rows_without_words_stay_alone(spark):
+    rng = random.Random(6)
+    text, other = prose(rng, 200), prose(rng, 200)
+    rows = [(1, text), (2, edited(rng, text, 1)), (2, other), (3, edited(rng, other, 1))]
+    rows += [(4, None), (4, None), (5, ""), (None, text)]
+    found = SketchedCorpus.of(frame(spark, rows, DOCUMENT), block_bytes=2_000).components().drop("n_shingles")
+    assert_same_rows(tuples(found), [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4), (4, 4), (5, 5)])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rng = random.Random(5)
     text, other = prose(rng, 200), prose(rng, 50)
