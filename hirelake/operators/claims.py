@@ -13,8 +13,9 @@ What remains are chains, which have to be walked in order: unrelated ones side b
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -62,13 +63,18 @@ def first_refusals(
 
 
 def _at_risk(claims: DataFrame, key: Sequence[str], stored: DataFrame | None = None) -> DataFrame:
-    """The claims that share their key with another, and those that are ``lost`` whatever the others do."""
+    """The claims that share their key with another, and those that are ``lost`` whatever the others do.
+
+    Claims without a fault are not read again to look for one. Staging the disputed keys shows Spark when there are
+    few or none, and a plain test for null lets the scan skip the row groups in which every claim has its key.
+    """
     uses = claims.dropna(subset=list(key)).select(*key, F.lit(False).alias("lost"))
     if stored is not None:
-        uses = uses.unionByName(taken_ids(stored, claims, key).withColumn("lost", F.lit(True)))
+        asked = claims.limit(0) if stored.isEmpty() else claims
+        uses = uses.unionByName(taken_ids(stored, asked, key).withColumn("lost", F.lit(True)))
     keys = uses.groupBy(*key).agg(F.count("*").alias("uses"), F.bool_or("lost").alias("lost"))
-    disputed = keys.where(F.col("uses") > 1).drop("uses")
-    keyless = claims.where(F.array_contains(F.array(*map(F.isnull, key)), True)).withColumn("lost", F.lit(True))
+    disputed = staged(keys.where(F.col("uses") > 1).drop("uses"))
+    keyless = claims.where(reduce(or_, map(F.isnull, key))).withColumn("lost", F.lit(True))
     return join_summary(claims, disputed, key).unionByName(keyless)
 
 
