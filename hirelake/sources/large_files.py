@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions import csv_text
-from hirelake.scratch import staged
+from hirelake.scratch import Shelves, staged
+from hirelake.session import settings
 
 FILE = ("folder", "file_name", "stamp")
 
@@ -27,6 +28,10 @@ _SPLIT = [*FILE, "split_start"]
 # One way to read a line: whether a quote is open at its start and at its end, and the split's records so far.
 _READING = "struct<starts_open: boolean, ends_open: boolean, records: long>"
 
+# Lines are staged by kind, so that most are read only once: those with no quote open at either end, those with one
+# only if their split starts inside quotes, and the other quoted ones together with every split's last line.
+_KINDS = _PLAIN, _QUOTED_IF_OPEN, _QUOTED_OR_LAST = range(3)
+
 
 def lines_in_splits(splits: DataFrame) -> DataFrame:
     """Every file's lines, numbered from 1."""
@@ -38,13 +43,24 @@ def lines_in_splits(splits: DataFrame) -> DataFrame:
 
 def records_in_splits(splits: DataFrame) -> DataFrame:
     """Every file's quoted-CSV records, numbered from 1. Only records of several lines are shuffled."""
-    lines = staged(_read_both_ways(_lines(splits)))
-    lines = lines.join(staged(_split_entries(lines)), _SPLIT).withColumn("read", _true_reading())
-    lines = lines.withColumn("number", F.col("earlier_records") + F.col("read.records"))
+    shelves = Shelves(splits.sparkSession, "kind")
+    # With more writers than kinds, a task does not sort its lines before it writes them.
+    with settings(splits.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(_KINDS) + 1)}):
+        shelves.add(_read_both_ways(_lines(splits)))
+    plain, quoted_if_open, quoted_or_last = map(shelves.read, _KINDS)
+    entries = staged(_split_entries(quoted_or_last))
 
     is_part = F.col("read.starts_open") | F.col("read.ends_open")
+    lines = _numbered(plain.unionByName(quoted_if_open).unionByName(quoted_or_last), entries)
     one_line = lines.where(~is_part & (F.col("text") != "")).select(*FILE, "number", "text")
-    return one_line.unionByName(_put_together(lines.where(is_part)))
+    quoted = _numbered(quoted_or_last, entries).unionByName(_numbered(quoted_if_open, entries.where("entered_open")))
+    return one_line.unionByName(_put_together(quoted.where(is_part)))
+
+
+def _numbered(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lines of the splits in ``entries``, with how each is truly ``read`` and the ``number`` of its record."""
+    lines = lines.join(entries, _SPLIT).withColumn("read", _true_reading())
+    return lines.withColumn("number", F.col("earlier_records") + F.col("read.records"))
 
 
 def _lines(splits: DataFrame) -> DataFrame:
@@ -72,6 +88,7 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
 
     Whatever state a line is entered in, it keeps it, flips it, or forces it to open or closed. The state after
     a line is thus the last forced one, turned over by each flip since, which needs no loop over the lines.
+    The line's ``kind`` follows from the two readings.
     """
 
     def read(rows: pa.RecordBatch, is_open: bool, records: int) -> pa.StructArray:
@@ -83,6 +100,12 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
         so_far = records + np.cumsum(filled & ~starts_open, dtype=np.int64)
         return pa.StructArray.from_arrays([starts_open, ends_open, so_far], ["starts_open", "ends_open", "records"])
 
+    def kinds(readings: list[pa.StructArray]) -> pa.Array:
+        quoted = [np.logical_or(way.field("starts_open"), way.field("ends_open")) for way in readings]
+        kind = np.select(quoted, [_QUOTED_OR_LAST, _QUOTED_IF_OPEN], _PLAIN)
+        kind[-1] = _QUOTED_OR_LAST
+        return pa.array(kind, pa.int64())
+
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cuts = (np.flatnonzero(np.asarray(batch["serial"])[1:] == 0) + 1).tolist()
@@ -91,7 +114,8 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
                     states = [(False, 0), (True, 0)]
                 readings = [read(rows, *state) for state in states]
                 states = [(way[-1]["ends_open"].as_py(), way[-1]["records"].as_py()) for way in readings]
-                yield pa.record_batch([*rows.select(kept).columns, *readings], [*kept, "if_closed", "if_open"])
+                columns = [*rows.select(kept).columns, *readings, kinds(readings)]
+                yield pa.record_batch(columns, [*kept, "if_closed", "if_open", "kind"])
 
     kept, text = lines.columns, F.col("text")
     flags = {
@@ -99,7 +123,7 @@ def _read_both_ways(lines: DataFrame) -> DataFrame:
         "stays_open": csv_text.ends_inside_quotes(text, starts_inside=True),
         "filled": text != "",
     }
-    schema = f"{lines.schema.toDDL()}, if_closed {_READING}, if_open {_READING}"
+    schema = f"{lines.schema.toDDL()}, if_closed {_READING}, if_open {_READING}, kind long"
     return lines.withColumns(flags).mapInArrow(follow, schema)
 
 

@@ -118,6 +118,15 @@ def staged_sizes():
         yield sizes
 
 
+def rows_read(spark):
+    """How many rows the session's tasks have read from files so far, by the number of their stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).toVector()
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
 @contextmanager
 def stopped_at_commit(version, published=False):
     """Expect the block to die just before the warehouse reaches ``version``, or with ``published`` just after."""

@@ -9,7 +9,8 @@ from hirelake.plans.ingest.transfer import (
     export_tables,
     restore_tables,
 )
-from tests.support import tuples, write_tables
+from hirelake.sources.csv_files import WHOLE_FILE_LIMIT
+from tests.support import assert_same_rows, rows_read, tuples, write_tables
 
 
 def test_a_second_move_changes_nothing(spark, odd, tmp_path):
@@ -18,6 +19,23 @@ def test_a_second_move_changes_nothing(spark, odd, tmp_path):
     assert tuples(export_and_restore(spark, restored).select("changed").distinct()) == [(False,)]
 
 
+@pytest.mark.parametrize("odd_names", [[None, ""], ["VP, Sales", "two\nlines", '"']])
+def test_a_move_reads_each_row_seven_times(spark, tmp_path, odd_names):
+    names = [*odd_names, *["Clerk" * 200] * (WHOLE_FILE_LIMIT // 900)]
+    location, earlier = write_tables(tmp_path, jobs=list(enumerate(names))), rows_read(spark)
+    moved = export_and_restore(spark, location)
+    # To export, parse, check the ids, report on the files and write; and both sides to compare.
+    assert sum(rows for stage, rows in rows_read(spark).items() if stage not in earlier) < 7.1 * len(names)
+    expected = [(number, name or "", name is None) for number, name in enumerate(names)]
+    assert_same_rows(tuples(moved.select("id", "name", "changed")), expected)
+
+
+@pytest.mark.parametrize("bad_id", [1, None])
+def test_a_repeated_or_missing_id_stops_the_move(spark, tmp_path, bad_id):
+    with pytest.raises(TransferError, match="1 of 3 rows"):
+        export_and_restore(spark, write_tables(tmp_path, jobs=[(1, "Clerk"), (bad_id, "Cook"), (3, "Nurse")]))
+
+
 def test_lost_rows_and_unfinished_exports_are_errors(spark, tmp_path, output):
     location, export = write_tables(tmp_path / "tables", jobs=[(1, "Clerk"), (2, "VP, Sales")]), tmp_path / "export"
     with pytest.raises(TransferError, match="no finished export"):
