Fingerprint counts: hash only the keys that repeat

Symptom: In near_duplicate_components, adding up fingerprint counts took 22 task s on 0.51 GB, of which the JVM had only 5.
Evidence: Every counter put all its keys into a hash table, though most come once. Sorting them costs a small part of that.
Fix: Sort the keys to find the repeated ones, and build the table from those alone.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 586 -> 547 s, shuffle 2.28 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 292 -> 292 MB; at 6 GB of input CPU 13904 -> 2511 s, shuffle 30.30 -> 30.23 GB, spill 0.00 -> 0.00 GB, read 26.51 -> 26.51 GB, longest task 260 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 9693 -> 481 s, shuffle 0.73 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.92 GB, longest task 1006 -> 10 s, peak JVM execution memory of a task 642 -> 141 MB.

@@ -98,8 +98,7 @@ def _ask_counters(
 
     def answer(questions: pa.Table) -> pa.Table:
         senders, keys, counts = _contents(questions.sort_by("sender"))
-        same = pa.array(keys).dictionary_encode().indices.to_numpy()
-        return _replies(questions, senders, keys, np.bincount(same, counts)[same])
+        return _replies(questions, senders, keys, _totals(keys, counts))
 
     def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
         senders, keys, totals = _contents(answers)
@@ -139,6 +138,15 @@ def _ask_relays(
     return groups.cogroup(answers.groupBy("receiver")).applyInArrow(finish, schema)
 
 
+def _totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of all counts of each key. Most keys come once, so a sort finds the few that need a hash table."""
+    ordered = np.sort(keys)
+    firsts, sizes = runs(ordered)
+    repeated = ordered[firsts[sizes > 1]]
+    same = look_up(keys, repeated, np.arange(len(repeated)), default=len(repeated))
+    return np.where(same < len(repeated), np.bincount(same, counts)[same], counts)
+
+
 def _replies(questions: pa.Table, senders: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
     """Only keys that occur more than once are answered."""
     shared = totals > 1

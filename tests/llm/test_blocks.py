@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hirelake.llm.arrays import from_lists, scramble
-from hirelake.llm.blocks import Blocks, with_key_frequencies
+from hirelake.llm.arrays import from_lists, look_up, scramble
+from hirelake.llm.blocks import Blocks, _totals, with_key_frequencies
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -33,6 +34,15 @@ def test_counts_equal_those_of_the_whole_corpus(spark, count, max_receivers):
     assert_same_rows(frequencies(spark, rows, count, max_receivers), [(n, totals[n]) for n in numbers])
 
 
+@pytest.mark.parametrize("keys", [[], [5], [3, 1, 2], [4] * 9, [-1, 8, 0, -1, 2**31 - 1, 0, 6, -1]])
+def test_a_counter_adds_up_all_keys_but_hashes_only_the_repeated_ones(keys):
+    counts = range(2, len(keys) + 2)
+    with mock.patch("hirelake.llm.blocks.look_up", wraps=look_up) as table:
+        totals = _totals(np.array(keys, np.int32), np.array(counts, np.int32))
+    assert totals.tolist() == [sum(count for other, count in zip(keys, counts) if other == key) for key in keys]
+    assert table.call_args.args[1].tolist() == sorted({key for key in keys if keys.count(key) > 1})
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [])]])
 def test_relays_without_keys(spark, rows):
     assert frequencies(spark, rows, count=9, max_receivers=2) == []
